@@ -76,12 +76,12 @@ class Classifier(Learner):
     features: Sequence[str]
     label: str
 
-    def _class_sizes(self, frame: DataFrame) -> dict:
-        """Rows per class, by ascending class."""
-        sizes = frame.groupBy(named(self.label)).count().dropna().limit(MAX_CLASSES + 1).collect()
-        if len(sizes) > MAX_CLASSES:
+    def _classes(self, frame: DataFrame) -> list:
+        """The distinct labels in ascending order."""
+        found = frame.select(named(self.label)).distinct().limit(MAX_CLASSES + 1).collect()
+        if len(found) > MAX_CLASSES:
             raise ValueError(f"{self.label} has more than {MAX_CLASSES} classes.")
-        return dict(sorted(sizes))
+        return sorted(label for (label,) in found)
 
     def out_of_fold(self, frame: DataFrame, folds: int) -> DataFrame:
         """`fold`, the label and the `probability` of class 1, each row scored by a model of the other folds."""
@@ -91,7 +91,9 @@ class Classifier(Learner):
             scored = model.transform(frame.where(F.col("fold") == fold))
             return materialize(scored.select("fold", named(self.label), model.probability_of(1).alias("probability")))
 
-        return reduce(DataFrame.union, concurrently(frame.sparkSession, [partial(score, fold) for fold in range(folds)]))
+        # Two fits at a time keep the cluster busy between jobs, without caching the rows once per fold.
+        scored = concurrently(frame.sparkSession, [partial(score, fold) for fold in range(folds)], at_once=2)
+        return reduce(DataFrame.union, scored)
 
 
 def save_model(spark: SparkSession, model: Transformer, path: str) -> None:

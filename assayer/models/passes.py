@@ -32,7 +32,8 @@ class TrainingRows:
             yield pa.RecordBatch.from_pydict({"place": np.arange(sums.size), "value": sums.ravel()})
 
         size = math.prod(shape)
-        partial = self.frame.mapInArrow(partial_sums, "place bigint, value double")
+        numbered = self.frame.toDF(*[f"column_{place}" for place in range(len(self.frame.columns))])
+        partial = numbered.mapInArrow(partial_sums, "place bigint, value double")
         if self.partitions * size > _COLLECTED_VALUES:
             partial = partial.groupBy("place").sum("value")
         places, values = np.array(partial.collect()).reshape(-1, 2).T
@@ -40,7 +41,7 @@ class TrainingRows:
 
 
 @contextmanager
-def training_rows(frame: DataFrame, rows_per_task: int) -> Iterator[TrainingRows]:
+def training_rows(frame: DataFrame, rows_per_task: int = 20_000) -> Iterator[TrainingRows]:
     """Cache `frame` for many passes. One of few partitions is split as far as its rows are worth it."""
     with cached(frame):
         count, partitions = frame.count(), frame.rdd.getNumPartitions()

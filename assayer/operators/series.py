@@ -8,13 +8,14 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from assayer.functions.batches import as_lists, as_matrix
+from assayer.functions.batches import as_lists
 from assayer.functions.columns import all_named, named
+from assayer.operators.joins import group_key
 from assayer.operators.ordering import group_total, over_sorted, position
 
 BLOCK_ROWS = 16_384
@@ -73,20 +74,27 @@ def _filter_in_blocks(
     smooth: Callable[[np.ndarray], np.ndarray],
 ) -> DataFrame:
     """Apply `smooth` to the rows-by-columns matrix of each block and `reach` rows on both its sides."""
-    size, kept = max(BLOCK_ROWS, reach), frame.columns
+    size = max(BLOCK_ROWS, reach)
 
     def filter_block(block: pa.Table) -> pa.Table:
-        block = block.sort_by("_place")
-        own = block["_place"].to_numpy() // size == block["_block"].to_numpy()
+        block = block.sort_by("place")
+        own = block["place"].to_numpy() // size == block["block"].to_numpy()
+        values = pc.list_flatten(block["values"]).to_numpy().reshape(len(block), -1)
         with np.errstate(invalid="ignore"):
-            smoothed = smooth(as_matrix(block[name] for name in columns))
-        return block.select(kept).filter(own).append_column("_smoothed", as_lists(smoothed[own]))
+            return pa.table({"row": block["row"].filter(own), "smoothed": as_lists(smooth(values)[own])})
 
     placed = over_sorted(frame, by, [named(order)], _place=position(), _length=group_total(F.lit(1)))
     first = F.expr(f"greatest(_place - {reach}, 0) div {size}")
     last = F.expr(f"least(_place + {reach}, _length - 1) div {size}")
-    blocks = placed.withColumn("_block", F.explode(F.sequence(first, last))).drop("_length")
-    schema = StructType([*frame.schema.toNullable(), StructField("_smoothed", ArrayType(DoubleType()))])
-    filtered = blocks.groupBy(*all_named(by), "_block").applyInArrow(filter_block, schema)
-    results = {f"{name}_smoothed": F.col("_smoothed")[place] for place, name in enumerate(columns)}
-    return filtered.withColumns(results).drop("_smoothed")
+    blocks = placed.select(
+        group_key(by).alias("series"),
+        F.explode(F.sequence(first, last)).alias("block"),
+        F.col("_place").alias("place"),
+        F.array(*all_named(columns)).cast("array<double>").alias("values"),
+        F.struct(*all_named(frame.columns)).alias("row"),
+    )
+    schema = blocks.select("row", F.col("values").alias("smoothed")).schema
+    filtered = blocks.groupBy("series", "block").applyInArrow(filter_block, schema)
+    return filtered.select(
+        "row.*", *[F.col("smoothed")[place].alias(f"{name}_smoothed") for place, name in enumerate(columns)]
+    )

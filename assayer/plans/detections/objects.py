@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayer.catalog import job
 from assayer.operators.detections import compare_detectors, decode_anchors, label_detections, suppress_overlaps
 from assayer.sources.tables import read_table, write_table
 from assayer.workspace import concurrently, output_folder
@@ -26,6 +27,7 @@ CLASS_NAMES = {
 _RUN = ["photo_id", "model_name"]
 
 
+@job
 def photo_detection_labels(
     spark: SparkSession,
     source: str,
@@ -48,17 +50,20 @@ def photo_detection_labels(
     return concurrently(spark, writes)[0]
 
 
+@job
 def detector_comparison(spark: SparkSession, source: str, threshold: float = 0.3) -> DataFrame:
     """What the two detectors find in the same photos, class by class."""
     return compare_detectors(read_table(spark, source, "net_outputs"), *DETECTORS, threshold)
 
 
+@job
 def anchor_decoding(spark: SparkSession, source: str) -> DataFrame:
     """The single-shot detector's offsets and logits as boxes with class scores."""
     outputs = read_table(spark, source, "net_outputs").where(F.col("model_name") == "ssd")
     return decode_anchors(outputs.select("photo_id", "anchors").dropDuplicates(["photo_id"]), ["photo_id"])
 
 
+@job
 def overlap_suppression(spark: SparkSession, source: str) -> DataFrame:
     """The single-shot detector's final detections per photo, after overlapping boxes are suppressed."""
     return suppress_overlaps(anchor_decoding(spark, source), "photo_id")

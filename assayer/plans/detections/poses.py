@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayer.catalog import job
 from assayer.operators.poses import keypoints, limbs, locate_joints
 from assayer.sources.tables import read_table, write_tables
 from assayer.workspace import materialize, output_folder
@@ -12,11 +13,13 @@ def _joints(spark: SparkSession, source: str, threshold: float) -> DataFrame:
     return locate_joints(read_table(spark, source, "net_outputs").where(F.col("model_name") == "pose"), threshold)
 
 
+@job
 def pose_keypoints(spark: SparkSession, source: str, threshold: float = 0.1) -> DataFrame:
     """The confidence and pixel position of 15 body joints in each photo."""
     return keypoints(_joints(spark, source, threshold))
 
 
+@job
 def pose_skeletons(spark: SparkSession, source: str, output: str | None = None, threshold: float = 0.1) -> DataFrame:
     """The limbs of each photo's skeleton. Writes them, the keypoints, and the absent or misshapen maps."""
     joints = materialize(_joints(spark, source, threshold))

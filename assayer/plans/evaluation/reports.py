@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayer.catalog import job
 from assayer.operators.evaluation import Evaluation
 from assayer.sources.tables import read_table, write_tables
 from assayer.workspace import output_folder
@@ -12,6 +13,7 @@ def _per_model(spark: SparkSession, source: str) -> Evaluation:
     return Evaluation(read_table(spark, source, "eval_cases"), by=["model_name"])
 
 
+@job
 def classifier_scorecard(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Accuracy, log loss and ROC area of every model, over its cases with a label and a prediction.
 
@@ -25,21 +27,25 @@ def classifier_scorecard(spark: SparkSession, source: str, output: str | None =
     return write_tables(spark, output_folder(spark, output, "classifier_scorecard"), reports)["scorecard"]
 
 
+@job
 def confusion_matrix(spark: SparkSession, source: str) -> DataFrame:
     """Each model's actual against predicted classes, as counts and as shares of the actual class."""
     return _per_model(spark, source).confusion_matrix()
 
 
+@job
 def classification_report(spark: SparkSession, source: str) -> DataFrame:
     """Precision, recall and F1 per model and class, with macro and weighted averages."""
     return _per_model(spark, source).classification_report()
 
 
+@job
 def roc_curve(spark: SparkSession, source: str) -> DataFrame:
     """Each model's exact ROC curve, without the points that add nothing to its shape."""
     return _per_model(spark, source).roc_curve()
 
 
+@job
 def sensitivity_threshold(spark: SparkSession, source: str, target: float = 0.95) -> DataFrame:
     """Each model's cut-off at which sensitivity first exceeds `target`, and the specificity left there."""
     return _per_model(spark, source).sensitivity_threshold(target)

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayer.catalog import job
 from assayer.operators.detections import face_boxes
 from assayer.operators.images import CAMERA_FILTERS, IMAGE, CameraFilters, is_readable
 from assayer.operators.inference import Network, run_network
@@ -26,6 +27,7 @@ def quarter_means(batch: np.ndarray) -> dict[str, np.ndarray]:
 QUARTER_MEANS = Network(lambda: quarter_means, height=300, width=300, means=(104, 117, 123), mirror=True)
 
 
+@job
 def frame_batch_inference(
     spark: SparkSession, source: str, output: str | None = None, network: Network = QUARTER_MEANS
 ) -> DataFrame:
@@ -38,6 +40,7 @@ def frame_batch_inference(
     return outputs.dropDuplicates(FRAME)
 
 
+@job
 def face_detection_stream(
     spark: SparkSession, source: str, output: str | None = None, threshold: float = 0.7
 ) -> DataFrame:
@@ -47,6 +50,7 @@ def face_detection_stream(
     return append_to_table(face_boxes(frames, FRAME, threshold).dropDuplicates([*FRAME, "position"]), folder, "faces")
 
 
+@job
 def camera_filter_stream(
     spark: SparkSession, source: str, output: str | None = None, filters: Collection[str] = CAMERA_FILTERS
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayer.catalog import job
 from assayer.operators.appearance import appearance_observations
 from assayer.operators.tracking import FRAME, as_rectangles, detected_observations, follow, marked_box
 from assayer.sources.tables import read_table, write_tables
@@ -11,6 +12,7 @@ from assayer.streaming.tracks import keep_tracks
 from assayer.workspace import materialize, output_folder
 
 
+@job
 def object_tracking(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The object's box, or its loss, in every frame, by linking overlapping detections.
 
@@ -25,6 +27,7 @@ def object_tracking(spark: SparkSession, source: str, output: str | None = None)
     return write_tables(spark, output_folder(spark, output, "object_tracking"), tables)["tracks"]
 
 
+@job
 def object_tracking_stream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Keep the tracks of `object_tracking` current as frames arrive, revising them for late frames."""
     folder = output_folder(spark, output, "object_tracking_stream")
@@ -32,6 +35,7 @@ def object_tracking_stream(spark: SparkSession, source: str, output: str | None
     return as_rectangles(keep_tracks(frames, f"{folder}/tracks"))
 
 
+@job
 def appearance_tracking(spark: SparkSession, source: str, min_similarity: float = 0.3) -> DataFrame:
     """The object's box, or its loss, in every frame, from the pixels alone.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayer.catalog import job
 from assayer.functions.columns import lookup
 from assayer.operators.images import channel_histograms, color_profile, color_statistics, is_readable
 from assayer.operators.joins import with_totals
@@ -46,6 +47,7 @@ def _class_balance(photos: DataFrame) -> DataFrame:
     return counts.select("classname", lookup(F.col("classname"), ACTIVITIES).alias("activity"), "images", "share")
 
 
+@job
 def image_folder_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Decode the files under `imgs/` into a stored pixel table, and list those that cannot be read.
 
@@ -59,11 +61,13 @@ def image_folder_ingest(spark: SparkSession, source: str, output: str | None = N
     return images
 
 
+@job
 def driver_class_balance(spark: SparkSession, source: str) -> DataFrame:
     """The number and share of the photos of each activity."""
     return _class_balance(read_photos(spark, source))
 
 
+@job
 def narrowest_images(spark: SparkSession, source: str, k: int = 100) -> DataFrame:
     """The `k` narrowest photos by their stated size, with how many photos share their resolution."""
     photos = read_photos(spark, source).select("image_id", "width", "height")
@@ -73,12 +77,14 @@ def narrowest_images(spark: SparkSession, source: str, k: int = 100) -> DataFram
     return listed.select("rank", *photos.columns, _dimension(), "same_size")
 
 
+@job
 def image_class_sample(spark: SparkSession, source: str, draws: int = 32, seed: int = 0) -> DataFrame:
     """Draw photos from every class at random, with replacement, for a person to look through."""
     labelled = read_photos(spark, source).where(F.isnotnull("classname")).select("classname", "image_id", _path())
     return sample_per_group(labelled, ["classname"], "image_id", draws, seed).select("classname", "draw", "image_id", "path")
 
 
+@job
 def image_grey_sample(spark: SparkSession, source: str, share: float = 0.5, seed: int = 0) -> DataFrame:
     """Estimate the share of grey photos by testing a random half of the readable ones."""
     photos = spread(read_photos(spark, source)).where(is_readable())
@@ -88,16 +94,19 @@ def image_grey_sample(spark: SparkSession, source: str, share: float = 0.5, seed
     return with_totals(tested, grey_share=F.avg(F.col("is_grey").cast("double")))
 
 
+@job
 def image_channel_histograms(spark: SparkSession, source: str, bins: int = 255) -> DataFrame:
     """An intensity histogram for each colour channel of every photo."""
     return channel_histograms(spread(read_photos(spark, source)), ["image_id"], bins)
 
 
+@job
 def class_color_profile(spark: SparkSession, source: str) -> DataFrame:
     """The mean grey level, hue, saturation and value over all pixels of each class."""
     return color_profile(spread(read_photos(spark, source)).where(F.isnotnull("classname")), ["classname"])
 
 
+@job
 def driver_image_survey(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The path, resolution, greyness, channel intensities and dominant colour of every photo.
 

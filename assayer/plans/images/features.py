@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayer.catalog import job
 from assayer.functions.columns import is_complete
 from assayer.models.classifiers import Softmax
 from assayer.operators.images import CANNY_THRESHOLDS, canny_density, corners, sobel_strength
@@ -17,6 +18,7 @@ from assayer.workspace import output_folder
 _KEEP = ["image_id", "classname"]
 
 
+@job
 def image_sobel_profile(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The Sobel edge strength of every photo's grey and colour planes. Also writes the means per class."""
     folder = output_folder(spark, output, "image_sobel_profile")
@@ -26,6 +28,7 @@ def image_sobel_profile(spark: SparkSession, source: str, output: str | None = N
     return planes.select("image_id", "plane", "classname", "mean_edge", "max_edge")
 
 
+@job
 def image_canny_edges(
     spark: SparkSession, source: str, output: str | None = None, thresholds: tuple[int, int] = CANNY_THRESHOLDS
 ) -> DataFrame:
@@ -36,6 +39,7 @@ def image_canny_edges(
     return edges
 
 
+@job
 def image_corners(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Up to 50 strong, well-separated corners of every photo. Also writes the corner counts per class."""
     folder = output_folder(spark, output, "image_corners")
@@ -45,6 +49,7 @@ def image_corners(spark: SparkSession, source: str, output: str | None = None) -
     return found.drop("classname")
 
 
+@job
 def driver_softmax_head(spark: SparkSession, source: str, channels: int = 16) -> DataFrame:
     """Average each stored feature map over its cells, train a softmax layer on that, and classify all."""
     size = F.size("feature_map")

@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from assayer.catalog import job
 from assayer.functions.pixels import resize_bilinear, to_bytes
 from assayer.operators.images import augment, derive, resize
 from assayer.plans.images.corpus import read_photos
@@ -36,17 +37,20 @@ VARIANTS = {
 }
 
 
+@job
 def image_crop_zoom_flip(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store three flips of every photo, a patched copy, its middle third and that third at double size."""
     derived = derive(spread(read_photos(spark, source)), ["image_id"], VARIANTS)
     return write_table(derived, f"{output_folder(spark, output, 'image_crop_zoom_flip')}/derived_images")
 
 
+@job
 def image_area_resize(spark: SparkSession, source: str, width: int = 100, height: int | None = None) -> DataFrame:
     """Bring every photo to one width, keeping its aspect ratio unless a `height` is given too."""
     return resize(spread(read_photos(spark, source)), ["image_id"], width, height)
 
 
+@job
 def image_augmentation(spark: SparkSession, source: str, variants: int = 4, seed: int = 0) -> DataFrame:
     """Randomly rotated, zoomed, shifted, mirrored and relit variants of every photo."""
     return augment(spread(read_photos(spark, source)), "image_id", ["classname"], variants, seed=seed)

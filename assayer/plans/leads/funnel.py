@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayer.catalog import job
 from assayer.operators.funnel import funnel_counts, with_stage_flags
 from assayer.operators.joins import latest_per_key
 from assayer.sources.delimited import write_csv
@@ -26,6 +27,7 @@ def _flagged(leads: DataFrame, strict: bool = False) -> DataFrame:
     return with_stage_flags(leads.withColumnRenamed("started_classes", "class_starts"), STAGES, strict)
 
 
+@job
 def lead_funnel_export(
     spark: SparkSession, source: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -38,6 +40,7 @@ def lead_funnel_export(
     return write_csv(numbered, f"{output_folder(spark, output, 'lead_funnel_export')}/funnel").drop("row_number")
 
 
+@job
 def lead_strict_funnel(spark: SparkSession, source: str) -> DataFrame:
     """Leads per programme and stage by their latest export, as recorded and without skipped stages."""
     milestones = list(STAGES.values())
@@ -46,6 +49,7 @@ def lead_strict_funnel(spark: SparkSession, source: str) -> DataFrame:
     return funnel_counts(current, milestones, by=["program"]).withColumnRenamed("total", "leads")
 
 
+@job
 def lead_flags_upsert_stream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Keep one row of stage flags per lead, from its newest export, as exports arrive in any order."""
     folder = output_folder(spark, output, "lead_flags_upsert_stream")

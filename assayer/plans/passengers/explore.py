@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayer.catalog import job
 from assayer.functions.text import name_title
 from assayer.operators.distributions import histogram
 from assayer.operators.profiling import crosstab, group_means, missing_profile, value_counts
@@ -21,33 +22,39 @@ TITLE_PATTERNS = {
 }
 
 
+@job
 def passenger_missing_profile(spark: SparkSession, source: str) -> DataFrame:
     """The type, filled count and missing percentage of every column."""
     return missing_profile(read_table(spark, source, "passengers"))
 
 
+@job
 def passenger_value_counts(spark: SparkSession, source: str) -> DataFrame:
     """The count and share of every value of the categorical columns, the class balance among them."""
     return value_counts(read_table(spark, source, "passengers"), ["survived", "pclass", *_TEXT_COLUMNS])
 
 
+@job
 def passenger_group_means(spark: SparkSession, source: str) -> DataFrame:
     """The means of the numeric columns by outcome, sex, cabin, ticket and port."""
     numeric = ["survived", "pclass", "age", "sibsp", "parch", "fare"]
     return group_means(read_table(spark, source, "passengers"), ["survived", *_TEXT_COLUMNS], numeric)
 
 
+@job
 def passenger_crosstabs(spark: SparkSession, source: str) -> DataFrame:
     """Deaths and survivals for every sex, cabin, ticket and port."""
     return crosstab(read_table(spark, source, "passengers"), _TEXT_COLUMNS, "survived", _OUTCOMES)
 
 
+@job
 def passenger_histograms(spark: SparkSession, source: str) -> DataFrame:
     """Equal-width histograms of the numeric columns. The long-tailed fare gets finer bins."""
     bins = {"pclass": 10, "age": 10, "sibsp": 10, "parch": 10, "fare": 50}
     return histogram(read_table(spark, source, "passengers"), bins)
 
 
+@job
 def title_pattern_survival(spark: SparkSession, source: str) -> DataFrame:
     """Survival by the title keyword that each pattern finds first in a passenger's title."""
     titled = read_table(spark, source, "passengers").withColumn("title", name_title(F.col("full_name")))

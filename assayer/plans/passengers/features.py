@@ -4,6 +4,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayer.catalog import job
 from assayer.models.base import save_model
 from assayer.models.preparation import (
     Imputer,
@@ -67,6 +68,7 @@ def labelled_features(spark: SparkSession, source: str) -> DataFrame:
     return fit_preparation(labelled).transform(labelled).select(KEY, LABEL, *FEATURES, "fare_squared")
 
 
+@job
 def passenger_features(
     spark: SparkSession, source: str, output: str | None = None, constant: bool = False
 ) -> DataFrame:
@@ -83,6 +85,7 @@ def passenger_features(
     return prepared.select(KEY, LABEL, "title", "profession", *FEATURES)
 
 
+@job
 def passenger_sparse_encoding(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """One-hot encode every text column without a cap, as each passenger's list of active level numbers.
 
@@ -94,6 +97,7 @@ def passenger_sparse_encoding(spark: SparkSession, source: str, output: str | No
     return encode_levels(passengers, KEY, TEXT_COLUMNS, levels).withColumn("levels", levels.agg(F.count("*")).scalar())
 
 
+@job
 def passenger_holdout_split(spark: SparkSession, source: str, test_share: float = 0.2, seed: int = 0) -> DataFrame:
     """Give exactly `test_share` of the labelled passengers, rounded up, the role 'test' at random."""
     labelled = labelled_passengers(spark, source)
@@ -101,6 +105,7 @@ def passenger_holdout_split(spark: SparkSession, source: str, test_share: float
     return labelled.select(KEY, LABEL, role.alias("role"))
 
 
+@job
 def passenger_stratified_folds(spark: SparkSession, source: str, seed: int = 0) -> DataFrame:
     """Two sets of folds that keep the class shares: ten in order of id, and three shuffled."""
     labelled = labelled_passengers(spark, source).select(KEY, LABEL)

@@ -7,6 +7,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayer.catalog import job
 from assayer.operators.joins import latest_per_key
 from assayer.operators.search import Search, find_posts, newest_posts
 from assayer.sources.json_lines import iso_instant, json_object, write_json_lines
@@ -33,11 +34,13 @@ SAVED_SEARCHES = (
 _DELIVERED_FIELDS = "id bigint, date string, content string, user struct<username: string>"
 
 
+@job
 def post_search(spark: SparkSession, source: str, limits: Mapping[Search, int] = NEWEST_POSTS) -> DataFrame:
     """The newest posts for searches by mention, keyword, author and date range."""
     return newest_posts(read_table(spark, source, "posts"), limits)
 
 
+@job
 def post_search_archive(
     spark: SparkSession, source: str, output: str | None = None, searches: Sequence[Search] = SAVED_SEARCHES
 ) -> DataFrame:
@@ -74,12 +77,14 @@ def _delivered_lines(spark: SparkSession, source: str) -> DataFrame:
     return posts.withColumn("problem", problem.when(F.isnull("posted_at"), "no ISO 8601 date with an offset"))
 
 
+@job
 def post_jsonl_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Load the JSON-lines files under `posts/` into a typed table, setting broken lines aside."""
     lines = _delivered_lines(spark, source).drop("modified_at")
     return store_with_quarantine(lines, output_folder(spark, output, "post_jsonl_ingest"), "posts")
 
 
+@job
 def post_table_merge(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Upsert the delivered posts into a stored table that starts as `posts`, and list what changed.
 

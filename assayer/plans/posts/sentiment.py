@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayer.catalog import job
 from assayer.functions.columns import number, utc_day
 from assayer.functions.text import clean_post
 from assayer.operators.distributions import bin_of
@@ -47,31 +48,37 @@ def _opinions(posts: DataFrame, scores: DataFrame, keys: list[str]) -> DataFrame
     return posts.join(scores.where(F.col("polarity") != 0).select(*keys, "sentiment"), keys)
 
 
+@job
 def post_clean_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Save every post's raw and cleaned text as CSV without loss, and return it as read back."""
     return write_csv(_corpus(spark, source), f"{output_folder(spark, output, 'post_clean_export')}/posts")
 
 
+@job
 def post_polarity(spark: SparkSession, source: str) -> DataFrame:
     """The polarity and subjectivity of every cleaned post, labelled negative, neutral or positive."""
     return polarity_scores(_corpus(spark, source), ["post_id"], "cleaned", _lexicon(spark, source))
 
 
+@job
 def post_valence(spark: SparkSession, source: str) -> DataFrame:
     """The rule-based compound sentiment of every post, from its raw text, where capitals and '!' count."""
     return valence_scores(_corpus(spark, source), ["post_id"], "content", _lexicon(spark, source))
 
 
+@job
 def post_stem_vocabulary(spark: SparkSession, source: str) -> DataFrame:
     """The frequency and English stem of every token of the cleaned corpus."""
     return stem_vocabulary(_corpus(spark, source), "cleaned")
 
 
+@job
 def post_top_words(spark: SparkSession, source: str, k: int = 20) -> DataFrame:
     """The commonest stems of the cleaned corpus that are not stop words."""
     return top_stems(_corpus(spark, source), "cleaned", _lexicon(spark, source).where("is_stop"), k)
 
 
+@job
 def sentiment_term_weights(spark: SparkSession, source: str, k: int = 200) -> DataFrame:
     """The weighted terms behind the word clouds of the positive and of the negative posts."""
     posts, lexicon = _corpus(spark, source), _lexicon(spark, source)
@@ -79,6 +86,7 @@ def sentiment_term_weights(spark: SparkSession, source: str, k: int = 200) -> Da
     return term_weights(opinions, "cleaned", lexicon.where("is_stop"), k, by=["sentiment"])
 
 
+@job
 def sentiment_collocations(spark: SparkSession, source: str, threshold: float = 30.0) -> DataFrame:
     """The two-word phrases that belong together in the positive and in the negative posts."""
     posts, lexicon = _corpus(spark, source), _lexicon(spark, source)
@@ -86,6 +94,7 @@ def sentiment_collocations(spark: SparkSession, source: str, threshold: float =
     return collocations(opinions, "cleaned", lexicon.where("is_stop"), ["sentiment"], threshold)
 
 
+@job
 def post_distinct_approx(spark: SparkSession, source: str) -> DataFrame:
     """Rows and estimated numbers of distinct posts and authors, per UTC month and overall."""
     month = F.left(utc_day(F.col("posted_at")).cast("string"), F.lit(len("yyyy-MM")))
@@ -93,6 +102,7 @@ def post_distinct_approx(spark: SparkSession, source: str) -> DataFrame:
     return estimate_distinct(posts, "period", {"distinct_posts": "post_id", "distinct_authors": "username"})
 
 
+@job
 def post_sentiment_stream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Keep the daily count and mean scores of each sentiment current as posts arrive late or twice."""
     folder, lexicon = output_folder(spark, output, "post_sentiment_stream"), _lexicon(spark, source)
@@ -110,6 +120,7 @@ def post_sentiment_stream(spark: SparkSession, source: str, output: str | None =
     )
 
 
+@job
 def post_sentiment_report(
     spark: SparkSession, source: str, output: str | None = None, topics: Sequence[Search] = TOPICS
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayer.catalog import job
 from assayer.operators.distributions import histogram
 from assayer.operators.joins import join_with_hot_keys
 from assayer.operators.profiling import describe
@@ -49,11 +50,13 @@ def _traces(readings: DataFrame) -> DataFrame:
     )
 
 
+@job
 def unit_lifetime_histogram(spark: SparkSession, source: str) -> DataFrame:
     """How the cycles to failure are distributed over each dataset's engines, in ten bins."""
     return _lifetime_histogram(_lifetimes(read_table(spark, source, "sensor_readings")))
 
 
+@job
 def unit_lifetime_stream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Keep each engine's number of cycles and last cycle current as readings arrive late or twice."""
     folder = output_folder(spark, output, "unit_lifetime_stream")
@@ -65,11 +68,13 @@ def unit_lifetime_stream(spark: SparkSession, source: str, output: str | None =
     return keep_totals(readings, f"{folder}/lifetimes", UNIT, cycles, cycles=F.sum, last_cycle=F.max)
 
 
+@job
 def sensor_smoothed_traces(spark: SparkSession, source: str) -> DataFrame:
     """Every sensor of every engine, raw and under a 51-point cubic filter, beside the first setting."""
     return _traces(_distinct_readings(spark, source, ["op_1", *ENGINE_SENSORS]))
 
 
+@job
 def sensor_moving_average(
     spark: SparkSession, source: str, column: str = "meas_2", kernel: Sequence[float] = BOX_KERNEL
 ) -> DataFrame:
@@ -78,12 +83,14 @@ def sensor_moving_average(
     return smoothed.withColumnRenamed(f"{column}_smoothed", "smoothed")
 
 
+@job
 def sensor_describe_approx(spark: SparkSession, source: str, rank_error: float = 1e-4) -> DataFrame:
     """Count, mean, range and approximate quartiles of every setting and sensor per dataset, in one pass."""
     readings = read_table(spark, source, "sensor_readings")
     return describe(readings, ENGINE_SETTINGS + ENGINE_SENSORS, ["dataset"], rank_error).drop("missing", "std")
 
 
+@job
 def sensor_log_study(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Turn raw logs (`sensors/<batch>/train_<dataset>.txt`) into readings with their engine's lifetime.
 

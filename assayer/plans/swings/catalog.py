@@ -1,12 +1,15 @@
 """Matching clip annotations to video files, and cutting them into training and validation sets."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayer.catalog import job
 from assayer.operators.catalog import file_number, unbox, with_preset_folds
 from assayer.operators.profiling import distinct_count
 from assayer.sources.landing import landed_files
-from assayer.sources.tables import read_table, write_table, write_tables
+from assayer.sources.tables import read_table, write_tables
 from assayer.workspace import output_folder
 
 VIDEO_FOLDER = "videos_160"
@@ -31,12 +34,14 @@ def _video_files(spark: SparkSession, source: str) -> DataFrame:
     return landed_files(spark, source, VIDEO_FOLDER).select(file_number(name).alias("clip_id"), "file_path")
 
 
+@job
 def swing_catalog(spark: SparkSession, source: str) -> DataFrame:
     """The annotations in plain columns, each paired with every video file that bears its clip id."""
     annotations = unbox(read_table(spark, source, "swing_clips"), _BOX_DEPTHS)
     return annotations.join(_video_files(spark, source), "clip_id").select(*annotations.columns, "file_path")
 
 
+@job
 def swing_fold_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write a training and a validation set for each of the four preset folds, and list their members.
 
@@ -47,6 +52,12 @@ def swing_fold_export(spark: SparkSession, source: str, output: str | None = Non
     stored = write_tables(spark, folder, {"catalog": swing_catalog(spark, source), "unnumbered_files": unnumbered})
     catalog = stored["catalog"]
     summary = catalog.agg(F.count("*").alias("pairs"), distinct_count(F.col("source_video")).alias("source_videos"))
-    write_table(summary, f"{folder}/summary")
-    sets = write_table(with_preset_folds(catalog, "split", FOLDS), f"{folder}/folds", ["fold", "role"])
-    return sets.select("fold", "role", "record_no", "clip_id", "split", "file_path")
+    members = with_preset_folds(catalog, "split", FOLDS)
+    sets = {
+        f"folds/{role}_{fold}": members.where((F.col("fold") == fold) & (F.col("role") == role))
+        for fold in FOLDS
+        for role in ("train", "val")
+    }
+    written = write_tables(spark, folder, {**sets, "summary": summary})
+    listed = reduce(DataFrame.union, [written[name] for name in sets])
+    return listed.select("fold", "role", "record_no", "clip_id", "split", "file_path")

@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from assayer.catalog import job
 from assayer.operators.distributions import correlations, mean_intervals, pair_density
 from assayer.operators.profiling import counts_with_shares, describe
 from assayer.operators.quantiles import box_stats
@@ -20,33 +21,39 @@ def _by_feature(figures: DataFrame) -> DataFrame:
     return figures.selectExpr("column_name AS feature", "*").drop("column_name")
 
 
+@job
 def wine_csv_info(spark: SparkSession, source: str) -> DataFrame:
     """The position, inferred type and filled count of each column of the CSV files under `wines/`."""
     return infer_columns(spread(landed_files(spark, source, "wines")), index_columns=1)
 
 
+@job
 def wine_mean_intervals(spark: SparkSession, source: str, seed: int = 0) -> DataFrame:
     """The means of six measurements per quality, each with a 95% interval from 1,000 resamples."""
     rated = read_table(spark, source, "wines").dropna(subset="quality")
     return _by_feature(mean_intervals(rated, _CHARTED_MEANS, ["quality"], seed=seed))
 
 
+@job
 def wine_box_stats(spark: SparkSession, source: str) -> DataFrame:
     """Exact quartiles, whiskers and outlier counts of every measurement per quality."""
     rated = read_table(spark, source, "wines").dropna(subset="quality")
     return _by_feature(box_stats(rated, WINE_MEASUREMENTS, ["quality"]))
 
 
+@job
 def wine_correlations(spark: SparkSession, source: str) -> DataFrame:
     """The Pearson correlation of every pair of measurements and quality."""
     return correlations(read_table(spark, source, "wines"), [*WINE_MEASUREMENTS, "quality"])
 
 
+@job
 def wine_pair_density(spark: SparkSession, source: str, bins: int = 20) -> DataFrame:
     """The table behind a pair plot: wines per grid cell for every pair of measurements."""
     return pair_density(read_table(spark, source, "wines"), WINE_MEASUREMENTS, bins)
 
 
+@job
 def wine_explore_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Describe every column exactly, and write the tables behind the exploratory charts."""
     wines = read_table(spark, source, "wines")

@@ -5,6 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayer.catalog import job
 from assayer.functions.columns import band
 from assayer.models.base import Classifier, save_model
 from assayer.models.classifiers import Forest, GaussianNaiveBayes, KernelSvm, Softmax
@@ -33,6 +34,7 @@ def _projection(wines: DataFrame) -> Projection:
     return PrincipalComponents(WINE_MEASUREMENTS, COMPONENTS).fit(wines)
 
 
+@job
 def wine_standardize(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Every wine's band and its measurements scaled to mean 0 and deviation 1. Stores the scaling."""
     wines = _wines(spark, source)
@@ -41,11 +43,13 @@ def wine_standardize(spark: SparkSession, source: str, output: str | None = None
     return scaling.transform(wines).select("wine_id", "band", "scaled")
 
 
+@job
 def wine_pca_variance(spark: SparkSession, source: str, target: float = 0.9) -> DataFrame:
     """How much variance each principal component explains, and which are needed to reach `target`."""
     return _projection(_complete_wines(spark, source)).variance_table(spark, target)
 
 
+@job
 def wine_pca_projection(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Every complete wine's coordinates on the eight leading components. Stores the scaling and the axes."""
     wines = _complete_wines(spark, source)
@@ -62,16 +66,19 @@ def _band_probabilities(wines: DataFrame, classifier: type[Classifier]) -> DataF
     return model.transform(projected).select("wine_id", "band", *probabilities, F.col("prediction").cast("string"))
 
 
+@job
 def wine_softmax(spark: SparkSession, source: str) -> DataFrame:
     """Every complete wine's band probabilities under a three-class logistic model."""
     return _band_probabilities(_complete_wines(spark, source), Softmax)
 
 
+@job
 def wine_naive_bayes(spark: SparkSession, source: str) -> DataFrame:
     """Every complete wine's band probabilities under Gaussian naive Bayes."""
     return _band_probabilities(_complete_wines(spark, source), GaussianNaiveBayes)
 
 
+@job
 def wine_kernel_svm(spark: SparkSession, source: str, seed: int = 0) -> DataFrame:
     """Every rated, complete wine's band by a radial-kernel SVM that is trained on three quarters of them."""
     wines = _complete_wines(spark, source)
@@ -83,6 +90,7 @@ def wine_kernel_svm(spark: SparkSession, source: str, seed: int = 0) -> DataFram
     )
 
 
+@job
 def wine_model_comparison(spark: SparkSession, source: str, output: str | None = None, seed: int = 0) -> DataFrame:
     """Four classifiers' bands for every rated, complete wine, with their accuracy on one held-out quarter.
 
