@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from assayer.functions.pixels import grey
 
@@ -46,6 +47,16 @@ def box_blur(image: np.ndarray, side: int) -> np.ndarray:
     return ((box_sums(image, side) + side**2 // 2) // side**2).astype(np.uint8)
 
 
+def gaussian_blur(plane: np.ndarray, sigma: float) -> np.ndarray:
+    """A floating-point plane smoothed by a bell of that width, with reflected borders."""
+    reach = round(4 * sigma)
+    bell = np.exp(-((np.arange(-reach, reach + 1) / sigma) ** 2) / 2).astype(plane.dtype)
+    plane = extended(plane, reach, reflected)
+    for _ in range(2):
+        plane = np.einsum("yxw,w->xy", sliding_window_view(plane, len(bell), axis=0), bell / bell.sum()).copy()
+    return plane
+
+
 def sobel(planes: np.ndarray, border: Border) -> tuple[np.ndarray, np.ndarray]:
     """The unscaled 3 by 3 Sobel derivatives, rightward and downward."""
     wide = extended(planes, 1, border).astype(np.int32)

@@ -45,6 +45,18 @@ def _between(positions: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray,
     return lower, np.minimum(lower + 1, size - 1), positions - lower
 
 
+def read_between(planes: np.ndarray, y: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Read a stack of planes bilinearly at real positions, which are clamped to the planes."""
+    count, height, width = planes.shape
+    (left, right, across), (top, bottom, down) = _between(x, width), _between(y, height)
+    flat = planes.reshape(count, -1)
+    upper, lower = (
+        flat.take(row * width + left, axis=1) * (1 - across) + flat.take(row * width + right, axis=1) * across
+        for row in (top, bottom)
+    )
+    return upper + (lower - upper) * down
+
+
 def resize_bilinear(values: np.ndarray, height: int, width: int, axes: tuple[int, int] = (0, 1)) -> np.ndarray:
     """Resample floating-point values along their vertical and horizontal `axes`, aligning pixel centres."""
     for axis, size in ((axes[1], width), (axes[0], height)):
@@ -79,16 +91,10 @@ def warp(
 
     Angles are in degrees and shifts in fractions of the size. Reading is bilinear and clamped.
     """
-    height, width, channels = image.shape
+    height, width, _ = image.shape
     rotation, shear = math.radians(rotation), math.radians(shear)
     x, y = (np.arange(width) - (width - 1) / 2) * zoom[0], (np.arange(height)[:, None] - (height - 1) / 2) * zoom[1]
     x, y = x - y * math.sin(shear) + shift[0] * width, y * math.cos(shear) + shift[1] * height
     x, y = x * math.cos(rotation) - y * math.sin(rotation), x * math.sin(rotation) + y * math.cos(rotation)
-    left, right, across = _between(x + (width - 1) / 2, width)
-    top, bottom, down = _between(y + (height - 1) / 2, height)
-    planes = image.reshape(-1, channels).T.astype(float, order="C")
-    upper, lower = (
-        planes.take(row * width + left, axis=1) * (1 - across) + planes.take(row * width + right, axis=1) * across
-        for row in (top, bottom)
-    )
-    return np.moveaxis(upper + (lower - upper) * down, 0, 2)
+    planes = np.moveaxis(image, 2, 0).astype(float, order="C")
+    return np.moveaxis(read_between(planes, y + (height - 1) / 2, x + (width - 1) / 2), 0, 2)

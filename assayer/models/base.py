@@ -106,7 +106,7 @@ def save_model(spark: SparkSession, model: Transformer, path: str) -> None:
             state.pop(name).write().overwrite().save(f"{path}/{place}-{name}")
         module = type(step).__module__.removeprefix(__package__)
         entries.append({"module": module, "step": type(step).__name__, "state": state, "nested": nested})
-    storage.write_text(spark, f"{path}/steps.json", json.dumps(entries, indent=1))
+    storage.write_bytes(spark, f"{path}/steps.json", json.dumps(entries, indent=1).encode())
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:

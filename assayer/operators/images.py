@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from assayer.functions.batches import expand_rows
 from assayer.functions.columns import all_named, named, uniform
 from assayer.functions.filters import box_blur, canny, repeated, sobel, strong_corners
+from assayer.functions.keypoints import find_keypoints
 from assayer.functions.pixels import GREY_WEIGHTS, as_bgr, grey, hsv, is_grey, resize_area, to_bytes, warp
 
 IMAGE = ("height", "width", "channels", "pixels")
@@ -150,6 +151,17 @@ def corners(
     return map_images(images, keep, measure, "rank int, x int, y int, strength double")
 
 
+def scale_invariant_keypoints(images: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per SIFT keypoint, strongest first: place, diameter, angle in degrees and 128-byte descriptor."""
+
+    def measure(image: np.ndarray) -> Iterator[tuple]:
+        for rank, keypoint in enumerate(find_keypoints(grey(image) / 255), start=1):
+            yield rank, *keypoint
+
+    results = "rank int, x double, y double, size double, angle double, response double, descriptor array<smallint>"
+    return map_images(images, keep, measure, results)
+
+
 def derive(images: DataFrame, keep: Sequence[str], variants: Mapping[str, Callable[[np.ndarray], np.ndarray]]) -> DataFrame:
     """One image per named `variant` of every image. A variant that comes out empty is left out."""
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from assayer.catalog import job
 from assayer.functions.columns import is_complete
 from assayer.models.classifiers import Softmax
-from assayer.operators.images import CANNY_THRESHOLDS, canny_density, corners, sobel_strength
+from assayer.operators.images import CANNY_THRESHOLDS, canny_density, corners, scale_invariant_keypoints, sobel_strength
 from assayer.operators.inference import Network, run_network
 from assayer.plans.images.corpus import read_photos
 from assayer.sources.tables import spread, write_table
@@ -49,6 +49,20 @@ def image_corners(spark: SparkSession, source: str, output: str | None = None) -
     return found.drop("classname")
 
 
+@job
+def image_sift_keypoints(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """The scale-invariant keypoints of every photo with their descriptors. Also writes a summary per class."""
+    folder = output_folder(spark, output, "image_sift_keypoints")
+    found = write_table(scale_invariant_keypoints(spread(read_photos(spark, source)), _KEEP), f"{folder}/keypoints")
+    per_class = found.groupBy("classname").agg(
+        F.count("*").alias("keypoints"),
+        F.count_if(F.col("rank") == 1).alias("images_with_keypoints"),
+        F.avg("size").alias("mean_size"),
+    )
+    write_table(per_class, f"{folder}/class_keypoints")
+    return found
+
+
 @job
 def driver_softmax_head(spark: SparkSession, source: str, channels: int = 16) -> DataFrame:
     """Average each stored feature map over its cells, train a softmax layer on that, and classify all."""

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from assayer.catalog import job
 from assayer.functions.text import name_title
 from assayer.operators.distributions import histogram
-from assayer.operators.profiling import crosstab, group_means, missing_profile, value_counts
+from assayer.operators.profiling import crosstab, describe, group_means, missing_profile, value_counts
 from assayer.sources.tables import read_table
 
+_NUMERIC_COLUMNS = ["survived", "pclass", "age", "sibsp", "parch", "fare"]
 _TEXT_COLUMNS = ["sex", "cabin", "ticket", "embarked"]
 _OUTCOMES = {"n_died": 0, "n_survived": 1}
 # Title keywords by pattern. Of two that start at the same place the earlier wins, so Mrs yields Mr.
@@ -28,6 +29,12 @@ def passenger_missing_profile(spark: SparkSession, source: str) -> DataFrame:
     return missing_profile(read_table(spark, source, "passengers"))
 
 
+@job
+def passenger_describe(spark: SparkSession, source: str) -> DataFrame:
+    """The count, mean, deviation, range and exact quartiles of every numeric column."""
+    return describe(read_table(spark, source, "passengers"), _NUMERIC_COLUMNS)
+
+
 @job
 def passenger_value_counts(spark: SparkSession, source: str) -> DataFrame:
     """The count and share of every value of the categorical columns, the class balance among them."""
@@ -37,8 +44,7 @@ def passenger_value_counts(spark: SparkSession, source: str) -> DataFrame:
 @job
 def passenger_group_means(spark: SparkSession, source: str) -> DataFrame:
     """The means of the numeric columns by outcome, sex, cabin, ticket and port."""
-    numeric = ["survived", "pclass", "age", "sibsp", "parch", "fare"]
-    return group_means(read_table(spark, source, "passengers"), ["survived", *_TEXT_COLUMNS], numeric)
+    return group_means(read_table(spark, source, "passengers"), ["survived", *_TEXT_COLUMNS], _NUMERIC_COLUMNS)
 
 
 @job

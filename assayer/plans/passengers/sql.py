@@ -1,5 +1,6 @@
 """The results of the passenger jobs that involve no fitting or chance, restated in DuckDB SQL."""
 
+from assayer.plans.passengers.features import FEATURES, LABEL
 from assayer.sources.schemas import TABLES
 
 _LABELLED = "labelled AS (SELECT * FROM passengers WHERE survived IN (0, 1))"
@@ -117,3 +118,22 @@ numbered AS (
 SELECT passenger_id, list(level ORDER BY level) AS active, (SELECT max(level) + 1 FROM numbered) AS levels
 FROM numbered GROUP BY passenger_id
 """
+
+PASSENGER_DESCRIBE = f"""
+SELECT column_name, count(x) AS n, count(*) - count(x) AS missing, avg(x) AS mean, stddev_samp(x) AS std,
+       min(x) AS minimum, quantile_cont(x, 0.25) AS q1, median(x) AS median, quantile_cont(x, 0.75) AS q3,
+       max(x) AS maximum
+FROM (SELECT column_name, nullif(value, 'nan')::DOUBLE AS x
+      FROM {_stacked("passengers", "survived", "pclass", "age", "sibsp", "parch", "fare")})
+GROUP BY column_name
+"""
+
+FEATURE_CORRELATIONS = f"""
+WITH cells AS (
+    SELECT passenger_id, unnest({[LABEL, *FEATURES]}) AS name, unnest(range({1 + len(FEATURES)})) AS place,
+           unnest([{LABEL}, {", ".join(FEATURES)}]) AS x
+    FROM ({PASSENGER_FEATURES}) WHERE survived IN (0, 1)
+)
+SELECT a.name AS column_a, b.name AS column_b, count(*) AS n, nullif(corr(a.x, b.x), 'NaN') AS correlation
+FROM cells a JOIN cells b ON a.passenger_id = b.passenger_id AND a.place > b.place GROUP BY ALL
+"""

@@ -68,4 +68,4 @@ class KeyedTable:
         if kind == _SNAPSHOT and earlier:
             rows = self._overlay(self.read(before=version), rows)
         rows.write.parquet(self._folder(version, kind), mode="overwrite")
-        storage.write_text(self.spark, f"{self.path}/commits/{version:08d}-{kind}", "")
+        storage.write_bytes(self.spark, f"{self.path}/commits/{version:08d}-{kind}", b"")

@@ -6,12 +6,20 @@ import numpy as np
 import pytest
 
 from assayer.operators.images import AUGMENTATION
-from assayer.operators.inference import Network
+from assayer.operators.inference import Network, onnx_loader
 from assayer.plans.frames.camera import camera_filter_stream, frame_batch_inference
 from assayer.plans.images.corpus import driver_image_survey, image_class_sample, image_grey_sample
-from assayer.plans.images.features import driver_softmax_head, image_canny_edges, image_corners, image_sobel_profile
+from assayer.plans.images.features import (
+    driver_softmax_head,
+    image_canny_edges,
+    image_corners,
+    image_sift_keypoints,
+    image_sobel_profile,
+    store_network_outputs,
+)
 from assayer.plans.images.variants import image_area_resize, image_augmentation, image_crop_zoom_flip
 from tests import plain_pixels as plain
+from tests.awkward_rows import image_row
 from tests.support import assert_same_rows, read_rows, stored, tuples, write_source
 
 
@@ -171,3 +179,48 @@ def test_a_callers_model_gets_its_own_size_order_and_scale(spark, awkward, frame
         for key, frame in frames.items()
     ]
     assert_same_rows(frame_batch_inference(spark, awkward, network=network), expected, tolerance=1e-4)
+
+
+def _blobs(zoom, spots):
+    y, x = (np.indices((64 * zoom, 64 * zoom)) + 0.5) / zoom - 0.5
+    shade = sum(gain * np.exp(-((x - cx) ** 2 + (y - cy) ** 2) / (2 * sigma**2)) for cx, cy, sigma, gain in spots)
+    return (128 + shade).clip(0, 255)[:, :, None]
+
+
+def test_keypoints_are_found_again_after_turning_and_enlarging(spark, tmp_path):
+    spots = np.random.default_rng(0).uniform((12, 12, 1.5, -110), (52, 52, 3.5, 110), (30, 4))
+    images = [_blobs(1, [(20.3, 40.6, 4, 120)]), _blobs(1, spots), np.rot90(_blobs(3, spots)), np.zeros((40, 40, 3))]
+    rows = [{"image_id": key, **image_row(image)} for key, image in enumerate(images)]
+    found = image_sift_keypoints(spark, write_source(tmp_path, driver_images=rows)).toPandas()
+    lone, scene, turned = (keypoints for _, keypoints in found.groupby("image_id"))
+    assert np.allclose(lone[["x", "y"]], (20.3, 40.6), atol=0.2) and np.allclose(lone["size"], 8, rtol=0.15)
+
+    distances = np.linalg.norm(np.stack(scene.descriptor)[:, None] - np.stack(turned.descriptor).astype(float), axis=2)
+    nearest = turned.iloc[distances.argmin(axis=1)].set_index(scene.index)
+    same_place = np.hypot(nearest.x - (3 * scene.y + 1), nearest.y - (190 - 3 * scene.x)) < 3
+    same_shape = (abs(nearest["size"] / scene["size"] - 3) < 0.6) & (abs((scene.angle - nearest.angle) % 360 - 90) < 10)
+    assert len(scene) > 10 and (same_place & same_shape).mean() > 0.75
+
+
+def test_keypoints_lie_inside_photos_of_any_size(spark, awkward, photos):
+    rows = image_sift_keypoints(spark, awkward).collect()
+    assert rows
+    for row in rows:
+        height, width, _ = photos[row.image_id, row.classname].shape
+        assert 0 <= row.x < width and 0 <= row.y < height and 0 <= row.angle < 360 and len(row.descriptor) == 128
+
+
+def test_an_onnx_file_is_loaded_as_a_model(spark):
+    datasets = pytest.importorskip("onnxruntime.datasets")
+    predict = onnx_loader(spark, datasets.get_example("sigmoid.onnx"))()
+    assert np.allclose(predict(np.zeros((3, 4, 5), dtype=np.float32))["y"], 0.5)
+
+
+def test_every_networks_tensors_are_stored(spark, awkward, photos, tmp_path):
+    networks = {
+        "one": Network(lambda: lambda batch: {"top": batch.max(axis=(2, 3)), "first": batch[:, 0]}, 2, 4),
+        "other": Network(lambda: lambda batch: {"all": batch}, 1, 1),
+    }
+    outputs = store_network_outputs(spark, awkward, networks, str(tmp_path))
+    shapes = [("one", "top", [3]), ("one", "first", [2, 4]), ("other", "all", [3, 1, 1])]
+    assert_same_rows(outputs.groupBy("model_name", "tensor", "shape").count(), [(*row, len(photos)) for row in shapes])

@@ -207,15 +207,15 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
 
 
 def test_a_merge_can_be_repeated_and_resumed(spark, awkward, tmp_path, monkeypatch):
-    expected, write_text = tuples(post_table_merge(spark, awkward)), storage.write_text
+    expected, write_bytes = tuples(post_table_merge(spark, awkward)), storage.write_bytes
 
-    def fail_second_commit(session, path, text):
+    def fail_second_commit(session, path, content):
         if "changes" in path:
             raise OSError("stopped")
-        write_text(session, path, text)
+        write_bytes(session, path, content)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(storage, "write_text", fail_second_commit)
+        patch.setattr(storage, "write_bytes", fail_second_commit)
         post_table_merge(spark, awkward, str(tmp_path))
     for _ in range(2):
         assert_same_rows(post_table_merge(spark, awkward, str(tmp_path)), expected)
