@@ -34,7 +34,8 @@ def matrix_function(function: Callable[[np.ndarray], np.ndarray], columns: Seque
         result = function(as_matrix(arrays))
         return as_lists(result) if result.ndim == 2 else pa.array(result)
 
-    return F.arrow_udf(apply, returns)(*all_named(columns))
+    # The mark keeps Spark from copying the call, and all that feeds it, into later filters.
+    return F.arrow_udf(apply, returns).asNondeterministic()(*all_named(columns))
 
 
 def matrix_literal(matrix: Sequence[Sequence[float]], kind: str = "double") -> Column:

@@ -74,9 +74,11 @@ def band(value: Column, bands: Mapping[str, tuple[float, float]]) -> Column:
 
 
 def weighted_sum(names: Sequence[str], weights: Sequence[float], constant: float = 0.0) -> Column:
-    """`constant` plus the named columns times their weights."""
-    terms = [f"{quoted(name)} * double('{weight}')" for name, weight in zip(names, weights, strict=True)]
-    return F.expr(" + ".join([f"double('{constant}')", *terms]))
+    """`constant` plus the named columns times their weights; null if one of them is missing."""
+    # Carrying gaps as NaN spares a null test per term, which keeps the generated code small enough to compile.
+    values = [f"coalesce({quoted(name)}, double('NaN'))" for name in names]
+    terms = [f"{value} * double('{weight}')" for value, weight in zip(values, weights, strict=True)]
+    return number(F.expr(" + ".join([f"double('{constant}')", *terms])))
 
 
 def sigmoid(value: Column) -> Column:

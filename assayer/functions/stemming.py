@@ -95,4 +95,5 @@ def stem(token: Column) -> Column:
     def stems(tokens: pd.Series) -> pd.Series:
         return tokens.map(stem_word, na_action="ignore")
 
-    return F.pandas_udf(stems, "string")(token)
+    # The mark keeps Spark from moving a filter on the stem, and so the stemming, ahead of an aggregation.
+    return F.pandas_udf(stems, "string").asNondeterministic()(token)

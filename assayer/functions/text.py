@@ -52,7 +52,9 @@ def bare_tokens(text: Column) -> Column:
 
 def holds_term(text: Column, term: str) -> Column:
     """Whether `term` occurs, in any ASCII case, with no ASCII letter, digit or underscore next to it."""
-    return text.rlike(f"(?i)(?<!{_HANDLE_CHARACTER}){re.escape(term)}(?!{_HANDLE_CHARACTER})")
+    # Looking behind only after the term has been found is several times faster than before it.
+    literal = re.escape(term)
+    return text.rlike(f"(?i){literal}(?<!{_HANDLE_CHARACTER}{literal})(?!{_HANDLE_CHARACTER})")
 
 
 def equals_term(text: Column, term: str) -> Column:
@@ -62,5 +64,4 @@ def equals_term(text: Column, term: str) -> Column:
 
 def name_title(name: Column) -> Column:
     """The title of a name written as `Family, Title. Given`, or null if it has none."""
-    title = F.regexp_extract(name, r"\A[^,]*,([^,.]*)", 1)
-    return F.regexp_substr(title, F.lit(f"(?s){_NOT_SPACE}(?:.*{_NOT_SPACE})?"))
+    return F.nullif(F.regexp_extract(name, rf"\A[^,]*+,{_SPACE}*+([^,.]*[^,.{_SPACE}])", 1), F.lit(""))

@@ -15,7 +15,7 @@ from pyspark.ml import Estimator, Model, PipelineModel, Transformer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayer.functions.columns import named
+from assayer.functions.columns import all_named, named
 from assayer.sources import storage
 from assayer.workspace import concurrently, materialize
 
@@ -76,12 +76,15 @@ class Classifier(Learner):
     features: Sequence[str]
     label: str
 
-    def _classes(self, frame: DataFrame) -> list:
-        """The distinct labels in ascending order."""
-        found = frame.select(named(self.label)).distinct().limit(MAX_CLASSES + 1).collect()
-        if len(found) > MAX_CLASSES:
+    def _labelled(self, frame: DataFrame) -> DataFrame:
+        return frame.where(named(self.label).isNotNull()).select(*all_named([self.label, *self.features]))
+
+    def _classes(self, labelled: DataFrame) -> tuple[list, int]:
+        """The distinct labels in ascending order, and the number of rows."""
+        sizes = dict(labelled.groupBy(named(self.label)).count().limit(MAX_CLASSES + 1).collect())
+        if len(sizes) > MAX_CLASSES:
             raise ValueError(f"{self.label} has more than {MAX_CLASSES} classes.")
-        return sorted(label for (label,) in found)
+        return sorted(sizes), sum(sizes.values())
 
     def out_of_fold(self, frame: DataFrame, folds: int) -> DataFrame:
         """`fold`, the label and the `probability` of class 1, each row scored by a model of the other folds."""

@@ -1,0 +1,182 @@
+"""The two ways of holding boosting's training cells and their margins.
+
+A cell stands for all rows with the same `bins` and `fold`: their number in `rows`, and how many of
+them have label 1 in `ones`. Trees and scores are exchanged by the number of their trial.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
+from typing import Protocol
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from assayer.functions.batches import as_lists
+from assayer.functions.columns import sigmoid
+from assayer.models.trees import NO_SPLIT, Slots, Tree, descend, leaves, probabilities
+from assayer.operators.evaluation import Evaluation
+from assayer.workspace import materialize
+
+NODES_PER_TASK = 1024
+TREES_PER_CHECKPOINT = 10
+
+Scores = dict[int, tuple[float | None, float]]
+
+
+class Cells(Protocol):
+    """What boosting asks of its training data."""
+
+    def grow(self, trees: Mapping[int, Tree]) -> None:
+        """Extend each tree by one level."""
+
+    def add(self, trees: Mapping[int, Tree]) -> None:
+        """Add each finished tree to its trial's margins."""
+
+    def validate(self, trials: Sequence[int]) -> Scores:
+        """The ROC area and accuracy of each trial that has held-out rows."""
+
+
+def _matrix(cells: pa.RecordBatch | pa.Table, column: str, width: int) -> np.ndarray:
+    return np.asarray(pc.list_flatten(cells[column])).reshape(-1, width)
+
+
+def as_arrays(cells: pa.RecordBatch | pa.Table, slots: Slots) -> tuple[np.ndarray, ...]:
+    """The `bins`, `fold`, `rows` and `ones` of cells."""
+    return _matrix(cells, "bins", slots.features), *[np.asarray(cells[name]) for name in ("fold", "rows", "ones")]
+
+
+def _derivatives(margins: np.ndarray, rows: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each cell's gradient and Hessian of the log loss."""
+    probability = probabilities(margins)
+    return rows * probability - ones, rows * probability * (1 - probability)
+
+
+class DistributedCells:
+    """Cells as a Spark table that carries every trial's margins. Each step is one job for all trials."""
+
+    def __init__(self, cells: DataFrame, slots: Slots, held_out_folds: Sequence[int]) -> None:
+        self.slots, self.held_out_folds = slots, list(held_out_folds)
+        self.state = cells.withColumn("margins", F.array_repeat(F.lit(0.0), len(held_out_folds)))
+        self.added = 0
+
+    def _histograms(self, trees: Mapping[int, Tree]) -> DataFrame:
+        """The gradient and Hessian sums per trial and `place`, which numbers open nodes and their slots."""
+        slots, held_out_folds = self.slots, self.held_out_folds
+
+        def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                bins, fold, rows, ones = as_arrays(batch, slots)
+                margins = _matrix(batch, "margins", len(held_out_folds))
+                entry_cells, entry_slots = slots.entries(bins)
+                for trial, tree in trees.items():
+                    node = leaves(tree.nodes, bins) - tree.first_open
+                    counted = ((node >= 0) & (fold != held_out_folds[trial]))[entry_cells]
+                    if counted.any():
+                        cells = entry_cells[counted]
+                        places, groups = np.unique_inverse(node[cells] * slots.count + entry_slots[counted])
+                        g, h = (np.bincount(groups, own[cells]) for own in _derivatives(margins[:, trial], rows, ones))
+                        yield pa.record_batch({"trial": np.full_like(places, trial), "place": places, "g": g, "h": h})
+
+        partial = self.state.mapInArrow(sum_batches, "trial bigint, place bigint, g double, h double")
+        return partial.groupBy("trial", "place").agg(F.sum("g").alias("g"), F.sum("h").alias("h"))
+
+    def grow(self, trees: Mapping[int, Tree]) -> None:
+        """Extend each tree by one level. Splits are searched on the cluster, and only the best come back."""
+        width, span = self.slots.count, NODES_PER_TASK
+
+        def search(key: tuple, sums: pa.Table) -> pa.Table:
+            trial, first = (part.as_py() for part in key)
+            nodes = min(span, trees[trial].open_nodes - first)
+            histograms = np.zeros((2, nodes * width))
+            histograms[:, np.asarray(sums["place"]) - first * width] = sums["g"], sums["h"]
+            best = trees[trial].best_splits(histograms.reshape(2, nodes, width))
+            return pa.table({"trial": [trial], "first": [first], "best": [best.tolist()]})
+
+        groups = self._histograms(trees).groupBy("trial", F.expr(f"place div {span * width} * {span} AS first"))
+        found = groups.applyInArrow(search, "trial bigint, first bigint, best array<array<double>>")
+        splits = {trial: np.tile(NO_SPLIT, (tree.open_nodes, 1)) for trial, tree in trees.items()}
+        for trial, first, best in found.collect():
+            splits[trial][first : first + len(best)] = best
+        for trial, tree in trees.items():
+            tree.extend(splits[trial])
+
+    def add(self, trees: Mapping[int, Tree]) -> None:
+        """Add finished trees to the margins. Regular checkpoints bound what a lost executor costs."""
+        features, trials = self.slots.features, len(self.held_out_folds)
+
+        def add_leaf_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                bins, margins = _matrix(batch, "bins", features), _matrix(batch, "margins", trials).copy()
+                for trial, tree in trees.items():
+                    margins[:, trial] += tree.nodes.value[leaves(tree.nodes, bins)]
+                yield batch.drop_columns("margins").append_column("margins", as_lists(margins))
+
+        self.added += 1
+        updated = self.state.mapInArrow(add_leaf_values, self.state.schema.toNullable())
+        updated = (updated if self.added % TREES_PER_CHECKPOINT else materialize(updated)).persist()
+        updated.count()
+        self.close()
+        self.state = updated
+
+    def validate(self, trials: Sequence[int]) -> Scores:
+        """The ROC area and accuracy of each trial that has held-out rows."""
+        trial, score = F.col("trial"), sigmoid(F.col("margins")[F.col("trial")])
+        per_trial = self.state.withColumn("trial", F.explode(F.lit(list(trials))))
+        cases = per_trial.where(F.col("fold") == F.lit(self.held_out_folds)[trial]).select(
+            trial,
+            score.alias("score"),
+            (score > 0.5).cast("int").alias("prediction"),
+            F.expr("stack(2, 0, rows - ones, 1, ones) AS (label, cases)"),
+        )
+        scorecard = Evaluation(cases, by=["trial"], weight="cases").scorecard()
+        return {row["trial"]: (row["auc"], row["accuracy"]) for row in scorecard.collect()}
+
+    def close(self) -> None:
+        """Release the cached margins."""
+        self.state.unpersist()
+
+
+class BroadcastCells:
+    """One trial's margins over cells that are few enough to have been broadcast to its task."""
+
+    def __init__(self, cells: Sequence[np.ndarray], slots: Slots, held_out_fold: int) -> None:
+        bins, fold, rows, ones = cells
+        held = fold == held_out_fold
+        self.bins, self.rows, self.ones = bins[~held], rows[~held], ones[~held]
+        self.held_bins, self.held_rows, self.held_ones = bins[held], rows[held], ones[held]
+        self.margins, self.held_margins = np.zeros(len(self.bins)), np.zeros(len(self.held_bins))
+        self.entry_cells, self.entry_slots = slots.entries(self.bins)
+        self._start_tree()
+
+    def _start_tree(self) -> None:
+        self.at = np.zeros(len(self.bins), dtype=int)
+        self.derivatives = [own[self.entry_cells] for own in _derivatives(self.margins, self.rows, self.ones)]
+
+    def grow(self, trees: Mapping[int, Tree]) -> None:
+        """Extend the tree by one level."""
+        (tree,) = trees.values()
+        # Cells in finished leaves are summed into a spare first node.
+        nodes, width = tree.open_nodes + 1, tree.slots.count
+        places = (np.maximum(self.at - tree.first_open + 1, 0) * width)[self.entry_cells] + self.entry_slots
+        sums = np.array([np.bincount(places, own, nodes * width) for own in self.derivatives])
+        tree.extend(tree.best_splits(sums.reshape(2, nodes, width)[:, 1:]))
+        self.at = descend(tree.nodes, self.bins, self.at)
+
+    def add(self, trees: Mapping[int, Tree]) -> None:
+        """Add the finished tree to the margins."""
+        (tree,) = trees.values()
+        self.margins += tree.nodes.value[self.at]
+        self.held_margins += tree.nodes.value[leaves(tree.nodes, self.held_bins)]
+        self._start_tree()
+
+    def validate(self, trials: Sequence[int]) -> Scores:
+        """The trial's ROC area and accuracy, if it has held-out rows."""
+        if not len(self.held_bins):
+            return {}
+        scores, steps = np.unique(probabilities(self.held_margins), return_inverse=True)
+        ones, zeros = np.bincount(steps, self.held_ones), np.bincount(steps, self.held_rows - self.held_ones)
+        pairs = ones.sum() * zeros.sum()
+        area = ones @ (zeros.cumsum() - zeros / 2) / pairs if pairs else None
+        return {trials[0]: (area, np.where(scores > 0.5, ones, zeros).sum() / self.held_rows.sum())}

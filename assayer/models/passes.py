@@ -13,44 +13,19 @@ from assayer.functions.batches import as_matrix
 from assayer.functions.columns import quoted
 from assayer.workspace import cached
 
+ROWS_PER_TASK = 20_000
 _COLLECTED_VALUES = 200_000
 
 
-@dataclass(frozen=True)
-class TrainingRows:
-    """A cached table and its size."""
-
-    frame: DataFrame
-    count: int
-    partitions: int
-
-    def total(self, statistic: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
-        """The sum of `statistic`, an array of the given `shape`, over all batches of rows."""
-
-        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = sum((statistic(as_matrix(batch.columns)) for batch in batches), np.zeros(shape))
-            yield pa.RecordBatch.from_pydict({"place": np.arange(sums.size), "value": sums.ravel()})
-
-        size = math.prod(shape)
-        numbered = self.frame.toDF(*[f"column_{place}" for place in range(len(self.frame.columns))])
-        partial = numbered.mapInArrow(partial_sums, "place bigint, value double")
-        if self.partitions * size > _COLLECTED_VALUES:
-            partial = partial.groupBy("place").sum("value")
-        places, values = np.array(partial.collect()).reshape(-1, 2).T
-        return np.bincount(places.astype(int), values, size).reshape(shape)
-
-
 @contextmanager
-def training_rows(frame: DataFrame, rows_per_task: int = 20_000) -> Iterator[TrainingRows]:
-    """Cache `frame` for many passes. One of few partitions is split as far as its rows are worth it."""
-    with cached(frame):
-        count, partitions = frame.count(), frame.rdd.getNumPartitions()
-        wanted = min(count // rows_per_task, frame.sparkSession.sparkContext.defaultParallelism)
-        if wanted <= partitions:
-            yield TrainingRows(frame, count, partitions)
-        else:
-            with cached(frame.repartition(wanted)) as split:
-                yield TrainingRows(split, count, wanted)
+def shared_out(frame: DataFrame, rows: int, rows_per_task: int = ROWS_PER_TASK) -> Iterator[DataFrame]:
+    """A cached `frame`, split over more cores if it has few partitions and enough `rows` to be worth it."""
+    wanted = min(rows // rows_per_task, frame.sparkSession.sparkContext.defaultParallelism)
+    if wanted <= 1 or wanted <= frame.rdd.getNumPartitions():
+        yield frame
+    else:
+        with cached(frame.repartition(wanted)) as split:
+            yield split
 
 
 @dataclass(frozen=True)
@@ -66,26 +41,97 @@ class Spread:
         """The population standard deviation of each column."""
         return np.sqrt(np.diag(self.covariance))
 
+    @property
+    def scales(self) -> np.ndarray:
+        """The deviations, with 1 for constant columns so that they can be divided by."""
+        return np.where(self.deviations > 0, self.deviations, 1.0)
+
     @property
     def correlation(self) -> np.ndarray:
         """The correlation matrix, with zeros for constant columns."""
-        scale = np.where(self.deviations > 0, self.deviations, 1.0)
-        return self.covariance / np.outer(scale, scale)
+        return self.covariance / np.outer(self.scales, self.scales)
+
+
+@dataclass(frozen=True)
+class RowBlocks:
+    """Numeric rows packed into one matrix per Arrow batch, so that a pass converts no single values."""
+
+    blocks: DataFrame
+    width: int
+    partitions: int
+
+    def total(self, statistic: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+        """The sum of `statistic`, an array of the given `shape`, over all blocks of rows."""
+        width = self.width
+
+        def of_batch(batch: pa.RecordBatch) -> np.ndarray:
+            return sum(statistic(np.frombuffer(block.as_py()).reshape(width, -1).T) for block in batch["block"])
+
+        return _sum_over_batches(self.blocks, of_batch, shape, self.partitions)
+
+
+def _sum_over_batches(
+    frame: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...], partitions: float
+) -> np.ndarray:
+    """Each task sums its own batches. Spark merges those sums too, unless they are known to be few."""
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = sum(map(statistic, batches), np.zeros(shape))
+        yield pa.RecordBatch.from_pydict({"place": np.arange(sums.size), "value": sums.ravel()})
+
+    size = math.prod(shape)
+    partial = frame.mapInArrow(partial_sums, "place bigint, value double")
+    if partitions * size > _COLLECTED_VALUES:
+        partial = partial.groupBy("place").sum("value")
+    places, values = np.array(partial.collect()).reshape(-1, 2).T
+    return np.bincount(places.astype(int), values, size).reshape(shape)
+
+
+def _numbered(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return frame.selectExpr(*[f"double({quoted(name)}) AS column_{place}" for place, name in enumerate(columns)])
+
+
+def _products_about(pivot: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    design = np.column_stack([np.ones(len(rows)), rows - pivot])
+    return design.T @ design
+
+
+def _pivot(numbers: DataFrame) -> np.ndarray:
+    """Any one row. Sums of products about it keep their precision, and are exactly 0 for constant columns."""
+    return np.array(numbers.first() or [0] * len(numbers.columns), dtype=float)
+
+
+def _spread(pivot: np.ndarray, products: np.ndarray, columns: Sequence[str]) -> Spread:
+    if unusable := [name for name, size in zip(columns, np.diag(products)[1:], strict=True) if not np.isfinite(size)]:
+        raise ValueError(f"Every value must be present and finite in: {', '.join(unusable)}.")
+    count = int(products[0, 0])
+    offsets, squares = products[0, 1:] / max(count, 1), products[1:, 1:] / max(count, 1)
+    return Spread(count, pivot + offsets, squares - np.outer(offsets, offsets))
 
 
 def measure_spread(frame: DataFrame, columns: Sequence[str]) -> Spread:
     """The `Spread` of numeric columns without missing values, in one pass."""
-    names = [quoted(name) for name in columns]
-    lower = np.tril_indices(len(names))
-    figures = (
-        [f"avg({name})" for name in names],
-        [f"double(min({name}) < max({name}))" for name in names],
-        [f"covar_pop({names[row]}, {names[column]})" for row, column in zip(*lower, strict=True)],
-    )
-    count, *measured = frame.selectExpr("count(*)", *[f"array({', '.join(terms)})" for terms in figures]).first()
-    means, varies, products = (np.array([value or 0.0 for value in values]) for values in measured)
-    if not np.isfinite(products).all():
-        raise ValueError(f"Every value of {', '.join(columns)} must be finite.")
-    covariance = np.zeros((len(names), len(names)))
-    covariance[lower] = covariance.T[lower] = products
-    return Spread(count, means, covariance * np.outer(varies, varies))
+    numbers = _numbered(frame, columns)
+    pivot, shape = _pivot(numbers), (len(columns) + 1,) * 2
+
+    def products(batch: pa.RecordBatch) -> np.ndarray:
+        return _products_about(pivot, as_matrix(batch.columns))
+
+    return _spread(pivot, _sum_over_batches(numbers, products, shape, partitions=math.inf), columns)
+
+
+@contextmanager
+def row_blocks(frame: DataFrame, columns: Sequence[str]) -> Iterator[tuple[RowBlocks, Spread]]:
+    """Cache numeric columns without missing values for many passes, and measure their spread on the way."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"block": [as_matrix(batch.columns).T.tobytes()]})
+
+    numbers = _numbered(frame, columns)
+    pivot, shape = _pivot(numbers), (len(columns) + 1,) * 2
+    with cached(numbers.mapInArrow(pack, "block binary")) as packed:
+        rows = RowBlocks(packed, len(columns), packed.rdd.getNumPartitions())
+        spread = _spread(pivot, rows.total(lambda block: _products_about(pivot, block), shape), columns)
+        with shared_out(packed, spread.count) as split:
+            yield RowBlocks(split, len(columns), split.rdd.getNumPartitions()), spread

@@ -8,10 +8,11 @@ from pyspark.sql.types import DoubleType, FloatType, StructField
 
 from assayer.functions.columns import all_named, clipped, named, number, stacked
 from assayer.operators.joins import group_key, with_totals
-from assayer.operators.quantiles import QUARTILES, exact_quantiles
+from assayer.operators.quantiles import QUARTILES, exact_quantiles, numeric_values
 
 # 2**14 registers give a standard error below 1%.
 _SKETCH_BITS = 14
+_SKETCHES_PER_MERGE = 1_000
 
 
 def _present(field: StructField) -> Column:
@@ -49,51 +50,58 @@ def require_complete(frame: DataFrame, columns: Sequence[str]) -> None:
         raise ValueError(f"Values are missing in: {counts}.")
 
 
-def _per_column(frame: DataFrame, figures: Mapping[str, Sequence[Column]], by: Sequence[str]) -> DataFrame:
-    """Aggregate all columns' figures in one pass and give each column its own row."""
-    entries = [F.struct(F.lit(name).alias("column_name"), *values) for name, values in figures.items()]
-    wide = frame.groupBy(*all_named(by)).agg(F.array(*entries).alias("_columns"))
-    return wide.select(*all_named(by), F.inline("_columns"))
-
+def describe(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Count, missing count, mean, sample deviation, range and exact quartiles per group and numeric column."""
+    keys = [*by, "column_name"]
+    count, least, greatest = F.count("value"), F.min("value"), F.max("value")
+    moments = (
+        numeric_values(frame, columns, by)
+        .groupBy(*all_named(keys))
+        .agg(
+            count.alias("n"),
+            (F.count("*") - count).alias("missing"),
+            # Rounding in a long sum must not carry the mean of equal values out of their range.
+            clipped(F.avg("value"), least, greatest).alias("mean"),
+            F.stddev_samp("value").alias("std"),
+            least.alias("minimum"),
+            greatest.alias("maximum"),
+        )
+    )
+    key = group_key(keys).alias("_group")
+    quartiles = exact_quantiles(frame, columns, QUARTILES, by).select(key, *QUARTILES)
+    described = moments.select(key, "*").join(quartiles, "_group", "left")
+    return described.select(*all_named(keys), "n", "missing", "mean", "std", "minimum", *QUARTILES, "maximum")
 
-def moments(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Count, missing count, mean, sample deviation and range of numeric columns."""
-    return _per_column(frame, {name: _moments(number(named(name))) for name in columns}, by)
 
+def describe_approximately(
+    frame: DataFrame, columns: Sequence[str], by: Sequence[str] = (), sketch_size: int = 8192
+) -> DataFrame:
+    """Exact count, mean and range with sketched quartiles, per group and numeric column, in one pass.
 
-def _moments(value: Column) -> list[Column]:
-    count, least, greatest = F.count(value), F.min(value), F.max(value)
-    return [
+    With 99% confidence a quartile's rank is off by less than 3 in `sketch_size` of the values.
+    Sketches are merged in two stages, so that no task receives one from every input partition.
+    """
+    keys = all_named([*by, "column_name"])
+    parts = (
+        numeric_values(frame, columns, by)
+        .groupBy(*keys, F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .agg(
+            F.count("value").alias("n"),
+            F.sum("value").alias("total"),
+            F.min("value").alias("minimum"),
+            F.max("value").alias("maximum"),
+            F.kll_sketch_agg_double("value", sketch_size).alias("sketch"),
+        )
+    )
+    count, least, greatest = F.sum("n"), F.min("minimum"), F.max("maximum")
+    sketch = F.when(count > 0, F.kll_merge_agg_double("sketch", sketch_size))
+    return parts.groupBy(*keys).agg(
         count.alias("n"),
-        (F.count("*") - count).alias("missing"),
-        # Rounding in a long sum must not carry the mean of equal values out of their range.
-        clipped(F.avg(value), least, greatest).alias("mean"),
-        F.stddev_samp(value).alias("std"),
+        clipped(F.try_divide(F.sum("total"), count), least, greatest).alias("mean"),
         least.alias("minimum"),
+        *[F.kll_sketch_get_quantile_double(sketch, F.lit(rank)).alias(name) for name, rank in QUARTILES.items()],
         greatest.alias("maximum"),
-    ]
-
-
-def describe(
-    frame: DataFrame, columns: Sequence[str], by: Sequence[str] = (), rank_error: float = 0.0
-) -> DataFrame:
-    """The `moments` and quartiles of numeric columns, one row per group and column.
-
-    Quartiles are exact by default. With a `rank_error` they come from a sketch, in the same pass as
-    the other figures, and may be off by that share of the values.
-    """
-    keys = [*by, "column_name"]
-    if rank_error:
-        values = stacked({name: number(named(name)) for name in columns}, "column_name", "value")
-        sketch = F.percentile_approx("value", list(QUARTILES.values()), round(1 / rank_error))
-        quartiles = [sketch[place].alias(name) for place, name in enumerate(QUARTILES)]
-        grouped = frame.select(*all_named(by), values).groupBy(*all_named(keys))
-        described = grouped.agg(*_moments(F.col("value")), *quartiles)
-    else:
-        key = group_key(keys).alias("_group")
-        quartiles = exact_quantiles(frame, columns, QUARTILES, by).select(key, *QUARTILES)
-        described = moments(frame, columns, by).select(key, "*").join(quartiles, "_group", "left")
-    return described.select(*all_named(keys), "n", "missing", "mean", "std", "minimum", *QUARTILES, "maximum")
+    )
 
 
 def counts_with_shares(

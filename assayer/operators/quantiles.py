@@ -13,10 +13,15 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 _FENCE_TOLERANCE = 1e-9
 
 
-def tally(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """How often (`weight`) each present `value` of each numeric column (`column_name`) occurs."""
+def numeric_values(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Numeric columns in long form: `column_name` and a double `value`, with NaN as null."""
     values = stacked({name: number(named(name)) for name in columns}, "column_name", "value")
-    present = frame.select(*all_named(by), values).where(F.col("value").isNotNull())
+    return frame.select(*all_named(by), values)
+
+
+def tally(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """How often (`weight`) each present `value` of each numeric column occurs."""
+    present = numeric_values(frame, columns, by).where(F.isnotnull("value"))
     return present.groupBy(*all_named(by), "column_name", "value").agg(F.count("*").alias("weight"))
 
 

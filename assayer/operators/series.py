@@ -8,14 +8,12 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
-from assayer.functions.batches import as_lists
-from assayer.functions.columns import all_named, named
-from assayer.operators.joins import group_key
+from assayer.functions.batches import as_lists, as_matrix
 from assayer.operators.ordering import group_total, over_sorted, position
 
 BLOCK_ROWS = 16_384
@@ -75,26 +73,22 @@ def _filter_in_blocks(
 ) -> DataFrame:
     """Apply `smooth` to the rows-by-columns matrix of each block and `reach` rows on both its sides."""
     size = max(BLOCK_ROWS, reach)
+    # Spark's Python operators cannot take names with dots, so the columns travel under their numbers.
+    alias = {name: f"column_{place}" for place, name in enumerate(frame.columns)}
+    rows, series = frame.toDF(*alias.values()), [alias[name] for name in by]
 
     def filter_block(block: pa.Table) -> pa.Table:
         block = block.sort_by("place")
         own = block["place"].to_numpy() // size == block["block"].to_numpy()
-        values = pc.list_flatten(block["values"]).to_numpy().reshape(len(block), -1)
         with np.errstate(invalid="ignore"):
-            return pa.table({"row": block["row"].filter(own), "smoothed": as_lists(smooth(values)[own])})
-
-    placed = over_sorted(frame, by, [named(order)], _place=position(), _length=group_total(F.lit(1)))
-    first = F.expr(f"greatest(_place - {reach}, 0) div {size}")
-    last = F.expr(f"least(_place + {reach}, _length - 1) div {size}")
-    blocks = placed.select(
-        group_key(by).alias("series"),
-        F.explode(F.sequence(first, last)).alias("block"),
-        F.col("_place").alias("place"),
-        F.array(*all_named(columns)).cast("array<double>").alias("values"),
-        F.struct(*all_named(frame.columns)).alias("row"),
-    )
-    schema = blocks.select("row", F.col("values").alias("smoothed")).schema
-    filtered = blocks.groupBy("series", "block").applyInArrow(filter_block, schema)
-    return filtered.select(
-        "row.*", *[F.col("smoothed")[place].alias(f"{name}_smoothed") for place, name in enumerate(columns)]
-    )
+            smoothed = smooth(as_matrix(block[alias[name]] for name in columns))[own]
+        kept = block.drop_columns(["place", "block"]).slice(own.argmax(), len(smoothed))
+        return kept.append_column("smoothed", as_lists(smoothed))
+
+    placed = over_sorted(rows, series, [F.col(alias[order])], place=position(), length=group_total(F.lit(1)))
+    first, last = f"greatest(place - {reach}, 0) div {size}", f"least(place + {reach}, length - 1) div {size}"
+    blocks = placed.selectExpr(*rows.columns, "place", f"explode(sequence({first}, {last})) AS block")
+    schema = rows.schema.toNullable().add("smoothed", ArrayType(DoubleType()))
+    filtered = blocks.groupBy(*series, "block").applyInArrow(filter_block, schema)
+    unpacked = filtered.selectExpr(*rows.columns, *[f"smoothed[{place}]" for place in range(len(columns))])
+    return unpacked.toDF(*frame.columns, *[f"{name}_smoothed" for name in columns])

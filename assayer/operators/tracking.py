@@ -12,6 +12,7 @@ The result equals that of one pass through the whole video. Boxes are lists of x
 pixels, and the empty list stands for a track that has not started.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
@@ -52,42 +53,56 @@ def detected_observations(frames: DataFrame) -> DataFrame:
 
 def _overlap(box: Box, other: Box) -> float:
     """The intersection over union, or -1 for boxes that share no area."""
+    if other[0] >= box[2] or other[2] <= box[0] or other[1] >= box[3] or other[3] <= box[1]:
+        return -1.0
     width = min(box[2], other[2]) - max(box[0], other[0])
     height = min(box[3], other[3]) - max(box[1], other[1])
-    if not (width > 0 and height > 0):
+    if width <= 0 or height <= 0:
         return -1.0
     areas = (box[2] - box[0]) * (box[3] - box[1]) + (other[2] - other[0]) * (other[3] - other[1])
     return width * height / (areas - width * height)
 
 
+def _next_box(box: Box | None, frame: dict) -> Box | None:
+    """The box that a frame gives a track: its own mark, or else the candidate that overlaps `box` most."""
+    if frame["start"] or not box:
+        return frame["start"]
+    best, best_overlap = None, -1.0
+    for candidate in frame["candidates"] or ():
+        if (overlap := _overlap(box, candidate)) > best_overlap:
+            best, best_overlap = candidate, overlap
+    return best
+
+
 def _track(box: Box | None, frames: Sequence[dict]) -> Iterator[tuple[int, str, Box | None]]:
     """The number, status and box of each frame from the track's start on."""
     for frame in frames:
-        if frame["start"]:
-            box = frame["start"]
-            yield frame["frame_no"], "start", box
-        elif box:
-            best, best_overlap = None, -1.0
-            for candidate in frame["candidates"] or ():
-                if (overlap := _overlap(box, candidate)) > best_overlap:
-                    best, best_overlap = candidate, overlap
-            box = best or box
-            yield frame["frame_no"], "tracked" if best else "lost", best
+        found = _next_box(box, frame)
+        if box := found or box:
+            yield frame["frame_no"], "start" if frame["start"] else "tracked" if found else "lost", found
 
 
-def _changed_to(entry: Box, frames: Sequence[dict]) -> Box | None:
-    """The box that leaves a block, or None if nothing in the block affects the entering one."""
-    return reduce(lambda latest, step: step[2] or latest, _track(entry, frames), None)
+def _changes(entries: Sequence[Box], frames: Sequence[dict]) -> Iterator[tuple[Box, Box | None]]:
+    """For each entering box, the one that leaves the block, or None if nothing in the block affects it."""
+    # Tracks that meet stay together, so they are followed as one.
+    tracks = {(tuple(entry), False): [entry] for entry in entries}
+    for frame in frames:
+        moved = defaultdict(list)
+        for (box, changed), members in tracks.items():
+            found = _next_box(box, frame)
+            moved[(tuple(found), True) if found else (box, changed)] += members
+        tracks = moved
+    return ((entry, box if changed else None) for (box, changed), members in tracks.items() for entry in members)
 
 
 def _possible_exits(frames: Sequence[dict]) -> list[tuple[Box]]:
     """The block's own boxes with which a track could leave it."""
-    if restarted := _changed_to([], frames):
-        return [(restarted,)]
+    if any(frame["start"] for frame in frames):
+        return [(box,) for _, box in _changes([[]], frames)]
     exits: list[Box] = []
     for frame in frames:
         fresh = [box for box in frame["candidates"] or () if box[0] < box[2] and box[1] < box[3]]
-        exits = [box for box in exits if not any(_overlap(box, other) >= 0 for other in fresh)] + fresh
+        exits = [box for box in exits if not _next_box(box, frame)] + fresh
     return [(box,) for box in exits]
 
 
@@ -98,17 +113,17 @@ def _first_entries(blocks: DataFrame) -> DataFrame:
 def _transitions(blocks: DataFrame) -> DataFrame:
     """For every box that could enter a block, the `exit` box that enters the `next_block`."""
     exits = expand_rows(blocks, _BLOCK, ["frames"], _possible_exits, "entry array<double>")
-    waiting = exits.withColumn("block", F.col("block") + 1).union(_first_entries(blocks)).distinct()
+    waiting = materialize(exits.withColumn("block", F.col("block") + 1).union(_first_entries(blocks)).distinct())
     found, reach = [], 1
     while not waiting.isEmpty():
         ahead = F.explode(F.sequence("origin", F.col("origin") + reach - 1))
-        visits = waiting.withColumnRenamed("block", "origin").withColumn("block", ahead).join(blocks, _BLOCK)
-        outcomes = expand_rows(
-            visits, [*_STATE, "origin"], ["entry", "frames"], lambda *visit: [(_changed_to(*visit),)], "changed array<double>"
-        )
-        found.append(materialize(outcomes))
-        untouched = found[-1].where(F.isnull("changed")).groupBy("video_id", "origin", "entry").count()
-        waiting = untouched.where(F.col("count") == reach).selectExpr("video_id", f"origin + {reach} AS block", "entry")
+        visits = waiting.withColumnRenamed("block", "origin").withColumn("block", ahead)
+        visited = visits.groupBy(_BLOCK).agg(F.collect_set("entry").alias("entries")).join(blocks, _BLOCK)
+        results = "entry array<double>, changed array<double>"
+        found.append(materialize(expand_rows(visited, _BLOCK, ["entries", "frames"], _changes, results)))
+        passed = visits.join(found[-1].where(F.isnull("changed")), _STATE).groupBy("video_id", "origin", "entry").count()
+        still_open = passed.where(F.col("count") == reach)
+        waiting = materialize(still_open.selectExpr("video_id", f"origin + {reach} AS block", "entry"))
         reach *= 2
     steps = reduce(DataFrame.union, found).dropDuplicates(_STATE)
     return steps.selectExpr(*_STATE, "block + 1 AS next_block", "coalesce(changed, entry) AS exit")

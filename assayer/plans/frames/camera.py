@@ -12,7 +12,7 @@ from assayer.operators.images import CAMERA_FILTERS, IMAGE, CameraFilters, is_re
 from assayer.operators.inference import Network, run_network
 from assayer.operators.tracking import FRAME
 from assayer.sources.tables import read_table, spread, write_table
-from assayer.streaming.feeds import append_to_table, follow_table
+from assayer.streaming.feeds import append_to_table, first_arrivals, follow_table
 from assayer.workspace import output_folder
 
 
@@ -47,7 +47,7 @@ def face_detection_stream(
     """Append the confident face boxes of arriving frames, in pixels, to a table. Each frame counts once."""
     folder = output_folder(spark, output, "face_detection_stream")
     frames = follow_table(spark, source, "video_frames", [*FRAME, "height", "width", "detections"], folder)
-    return append_to_table(face_boxes(frames, FRAME, threshold).dropDuplicates([*FRAME, "position"]), folder, "faces")
+    return append_to_table(first_arrivals(face_boxes(frames, FRAME, threshold), [*FRAME, "position"]), folder, "faces")
 
 
 @job
@@ -59,7 +59,7 @@ def camera_filter_stream(
     Unreadable frames are kept as they came, in the table's `readable=false` partition.
     """
     chosen, folder = CameraFilters(filters), output_folder(spark, output, "camera_filter_stream")
-    frames = follow_table(spark, source, "video_frames", [*FRAME, *IMAGE], folder).dropDuplicates(FRAME)
+    frames = first_arrivals(follow_table(spark, source, "video_frames", [*FRAME, *IMAGE], folder), FRAME)
     marks = {"readable": is_readable(), "quarantined": F.when(~is_readable(), F.struct(*IMAGE))}
     filtered = chosen.apply(frames.withColumns(marks), [*FRAME, *marks])
     return append_to_table(filtered, folder, "frames", partition_by=["readable"]).where("readable").drop(*marks)

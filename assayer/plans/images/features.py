@@ -76,7 +76,7 @@ def driver_softmax_head(spark: SparkSession, source: str, channels: int = 16) ->
     means = F.transform(F.sequence(F.lit(0), F.lit(channels - 1)), channel_mean)
     features = {f"channel_{channel}": F.col("pooled")[channel] for channel in range(channels)}
     pooled = usable.select(*_KEEP, means.alias("pooled")).withColumns(features)
-    scored = Softmax(list(features), "classname").fit(pooled).transform(pooled)
+    scored = Softmax(list(features), "classname", tolerance=1e-6).fit(pooled).transform(pooled)
     return scored.select(*_KEEP, "pooled", F.col("scores").alias("probabilities"), F.col("prediction").cast("string"))
 
 

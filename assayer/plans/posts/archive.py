@@ -81,7 +81,7 @@ def _delivered_lines(spark: SparkSession, source: str) -> DataFrame:
 def post_jsonl_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Load the JSON-lines files under `posts/` into a typed table, setting broken lines aside."""
     lines = _delivered_lines(spark, source).drop("modified_at")
-    return store_with_quarantine(lines, output_folder(spark, output, "post_jsonl_ingest"), "posts")
+    return store_with_quarantine(lines, f"{output_folder(spark, output, 'post_jsonl_ingest')}/delivered_posts")
 
 
 @job
@@ -92,22 +92,23 @@ def post_table_merge(spark: SparkSession, source: str, output: str | None = None
     stored ones are written, so merging the same files again, or after a failure, is harmless.
     `change` compares the merged table with the starting one.
     """
-    path = f"{output_folder(spark, output, 'post_table_merge')}/posts"
-    table = KeyedTable(spark, path, ddl("posts"), keys=["post_id"])
+    path = f"{output_folder(spark, output, 'post_table_merge')}/merged_posts"
+    table = KeyedTable(spark, path, f"{ddl('posts')}, change string", keys=["post_id"])
     if table.next_version == 0:
-        table.upsert(read_table(spark, source, "posts").dropDuplicates(["post_id"]))
+        starting = read_table(spark, source, "posts").dropDuplicates(["post_id"])
+        table.upsert(starting.withColumn("change", F.lit("unchanged")))
 
     precedence = ["modified_at", "file_path", "content", "username", "posted_at"]
     winners = latest_per_key(accepted(_delivered_lines(spark, source)), ["post_id"], precedence)
-    compared = _with_change(winners.select(*TABLES["posts"]), table.read())
-    changed = materialize(compared.where(F.col("change") != "unchanged").drop("change"))
-    if not changed.isEmpty():
-        table.upsert(changed)
-    return _with_change(table.read(), table.read(before=1))
+    compared = _with_change(materialize(winners.select(*TABLES["posts"])), table)
+    news = materialize(compared.where(F.col("change") != "unchanged").drop("change"))
+    if not news.isEmpty():
+        table.upsert(_with_change(news, table.before(1)))
+    return table.read()
 
 
-def _with_change(posts: DataFrame, earlier: DataFrame) -> DataFrame:
+def _with_change(posts: DataFrame, table: KeyedTable) -> DataFrame:
     values = F.struct("posted_at", "content", "username")
-    change = F.when(F.isnull("earlier"), "inserted").when(F.col("earlier") == values, "unchanged")
-    joined = posts.join(earlier.select("post_id", values.alias("earlier")), "post_id", "left")
+    change = F.when(F.isnull("stored"), "inserted").when(F.col("stored") == values, "unchanged")
+    joined = posts.join(table.look_up(posts).select("post_id", values.alias("stored")), "post_id", "left")
     return joined.select(*posts.columns, change.otherwise("updated").alias("change"))

@@ -17,7 +17,7 @@ from assayer.operators.sentiment import polarity_scores, valence_scores
 from assayer.operators.vocabulary import collocations, stem_vocabulary, term_weights, top_stems
 from assayer.sources.delimited import write_csv
 from assayer.sources.tables import read_table, write_table, write_tables
-from assayer.streaming.feeds import follow_table
+from assayer.streaming.feeds import first_arrivals, follow_table
 from assayer.streaming.upserts import keep_totals
 from assayer.workspace import output_folder
 
@@ -107,7 +107,7 @@ def post_sentiment_stream(spark: SparkSession, source: str, output: str | None =
     """Keep the daily count and mean scores of each sentiment current as posts arrive late or twice."""
     folder, lexicon = output_folder(spark, output, "post_sentiment_stream"), _lexicon(spark, source)
     arrivals = follow_table(spark, source, "posts", ["post_id", "posted_at", "content"], folder)
-    posts = arrivals.where(F.col("content").isNotNull()).dropDuplicates(["post_id"])
+    posts = first_arrivals(arrivals.where(F.isnotnull("content")), ["post_id"])
 
     def scores(batch: DataFrame) -> DataFrame:
         dated = _with_cleaned(batch).withColumn("day", utc_day(F.col("posted_at")))

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from assayer.catalog import job
 from assayer.operators.distributions import histogram
 from assayer.operators.joins import join_with_hot_keys
-from assayer.operators.profiling import describe
+from assayer.operators.profiling import describe_approximately
 from assayer.operators.series import convolve, savitzky_golay
 from assayer.sources.delimited import parse_number_lines
 from assayer.sources.landing import landed_lines
 from assayer.sources.quarantine import store_with_quarantine
 from assayer.sources.schemas import ENGINE_SENSORS, ENGINE_SETTINGS, TABLES
 from assayer.sources.tables import read_table, write_table
-from assayer.streaming.feeds import follow_table
+from assayer.streaming.feeds import first_arrivals, follow_table
 from assayer.streaming.upserts import keep_totals
 from assayer.workspace import concurrently, output_folder
 
@@ -60,7 +60,7 @@ def unit_lifetime_histogram(spark: SparkSession, source: str) -> DataFrame:
 def unit_lifetime_stream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Keep each engine's number of cycles and last cycle current as readings arrive late or twice."""
     folder = output_folder(spark, output, "unit_lifetime_stream")
-    readings = follow_table(spark, source, "sensor_readings", READING, folder).dropDuplicates()
+    readings = first_arrivals(follow_table(spark, source, "sensor_readings", READING, folder), READING)
 
     def cycles(batch: DataFrame) -> DataFrame:
         return batch.select(*UNIT, F.lit(1).alias("cycles"), F.col("time_cycles").alias("last_cycle"))
@@ -84,10 +84,10 @@ def sensor_moving_average(
 
 
 @job
-def sensor_describe_approx(spark: SparkSession, source: str, rank_error: float = 1e-4) -> DataFrame:
+def sensor_describe_approx(spark: SparkSession, source: str) -> DataFrame:
     """Count, mean, range and approximate quartiles of every setting and sensor per dataset, in one pass."""
     readings = read_table(spark, source, "sensor_readings")
-    return describe(readings, ENGINE_SETTINGS + ENGINE_SENSORS, ["dataset"], rank_error).drop("missing", "std")
+    return describe_approximately(readings, ENGINE_SETTINGS + ENGINE_SENSORS, ["dataset"])
 
 
 @job
@@ -101,7 +101,7 @@ def sensor_log_study(spark: SparkSession, source: str, output: str | None = None
     lines = landed_lines(spark, source, "sensors").where(F.col("file_path").rlike(_LOG_PATH))
     lines = lines.select("file_path", F.regexp_extract("file_path", _LOG_PATH, 1).alias("dataset"), "line")
     fields = {name: kind for name, kind in TABLES["sensor_readings"].items() if name != "dataset"}
-    readings = store_with_quarantine(parse_number_lines(lines, fields), folder, "readings", ["dataset"])
+    readings = store_with_quarantine(parse_number_lines(lines, fields), f"{folder}/readings", ["dataset"])
 
     def write_lifetimes() -> DataFrame:
         stored = write_table(_lifetimes(readings), f"{folder}/lifetimes")

@@ -37,6 +37,7 @@ def _video_files(spark: SparkSession, source: str) -> DataFrame:
 @job
 def swing_catalog(spark: SparkSession, source: str) -> DataFrame:
     """The annotations in plain columns, each paired with every video file that bears its clip id."""
+    # Both sides are plain scans, which lets adaptive execution split the partition of a very common id.
     annotations = unbox(read_table(spark, source, "swing_clips"), _BOX_DEPTHS)
     return annotations.join(_video_files(spark, source), "clip_id").select(*annotations.columns, "file_path")
 

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assayer.sources import storage
+
 _ARCHIVE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": False}
 _STRICT = {"allowSingleQuotes": "false"}
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
@@ -10,6 +12,7 @@ _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d
 
 def write_json_lines(frame: DataFrame, path: str) -> DataFrame:
     """Replace the JSON-lines folder at `path` and return its rows as read back."""
+    storage.require_replaceable(frame.sparkSession, path)
     frame.write.save(path, "json", "overwrite", **_ARCHIVE_OPTIONS)
     return frame.sparkSession.read.load(path, "json", frame.schema, **_ARCHIVE_OPTIONS)
 

@@ -1,27 +1,31 @@
 """A Parquet table that takes upserts by key."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from assayer.operators.joins import latest_per_key
+from assayer.operators.joins import broadcast_if_small, latest_per_key
 from assayer.sources import storage
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
 
+def _version(commit: str) -> int:
+    return int(commit.partition("-")[0])
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """One current row per key, kept as a snapshot and the numbered changes since.
 
     An upsert writes only the changed rows, to a new folder, and then a commit marker. A writer that
     stops midway therefore leaves the table as it was, and writing a version again gives the same
-    table. Every `snapshot_every` versions a new snapshot is written instead, after which older
-    folders are no longer read and may be expired. Keys are never null, and there is one writer.
+    table. Every `snapshot_every` versions a new snapshot is written instead, after which the current
+    rows no longer depend on older folders. Keys are never null, and there is one writer at a time.
     """
 
     spark: SparkSession
@@ -29,43 +33,60 @@ class KeyedTable:
     schema: StructType | str
     keys: Sequence[str]
     snapshot_every: int = 16
+    first_hidden_version: int | None = None
 
-    def _commits(self, before: int | None = None) -> list[tuple[int, str]]:
-        """The version and kind of the latest snapshot and of every commit after it."""
-        names = (name.split("-") for name in storage.children(self.spark, f"{self.path}/commits"))
-        commits = sorted((int(version), kind) for version, kind in names if before is None or int(version) < before)
-        start = max((place for place, (_, kind) in enumerate(commits) if kind == _SNAPSHOT), default=0)
-        return commits[start:]
-
-    def _folder(self, version: int, kind: str) -> str:
-        return f"{self.path}/{version:08d}-{kind}"
-
-    def _load(self, *commits: tuple[int, str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*[self._folder(*commit) for commit in commits])
-
-    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        return older.join(newer, list(self.keys), "left_anti").unionByName(newer).select(older.columns)
+    def before(self, version: int) -> "KeyedTable":
+        """The table as it stood before that version was written."""
+        return replace(self, first_hidden_version=version)
 
     @property
     def next_version(self) -> int:
         """The number that the next upsert takes by default; 0 for a table that was never written."""
-        return max((version + 1 for version, _ in self._commits()), default=0)
+        return max((_version(commit) + 1 for commit in self._commits()), default=0)
+
+    def read(self) -> DataFrame:
+        """All current rows."""
+        commits = self._commits()
+        snapshot = self._load(*commits[:1])
+        return self._overlay(snapshot, self._latest(self._history(commits[1:]))) if commits[1:] else snapshot
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before a given version."""
-        commits = self._commits(before)
-        if len(commits) < 2:
-            return self._load(*commits)
-        changes = [self._load(commit).withColumn("_version", F.lit(commit[0])) for commit in commits[1:]]
-        latest = latest_per_key(reduce(DataFrame.unionByName, changes), self.keys, ["_version"])
-        return self._overlay(self._load(commits[0]), latest.drop("_version"))
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of `wanted`, a stored table, in the key columns that it has.
+
+        Rows are picked out before versions are merged, so the table is scanned but not shuffled.
+        """
+        commits, on = self._commits(), [key for key in self.keys if key in wanted.columns]
+        if not commits:
+            return self._load()
+        return self._latest(self._history(commits).join(broadcast_if_small(wanted.select(on)), on, "left_semi"))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert `rows`, which have distinct keys, replacing the stored rows of those keys."""
         version = self.next_version if version is None else version
-        earlier = len(self._commits(before=version))
-        kind = _CHANGES if 0 < earlier < self.snapshot_every else _SNAPSHOT
-        if kind == _SNAPSHOT and earlier:
-            rows = self._overlay(self.read(before=version), rows)
-        rows.write.parquet(self._folder(version, kind), mode="overwrite")
-        storage.write_bytes(self.spark, f"{self.path}/commits/{version:08d}-{kind}", b"")
+        earlier = len(self.before(version)._commits())
+        if earlier >= self.snapshot_every:
+            rows = self._overlay(self.before(version).read(), rows)
+        commit = f"{version:010d}-{_CHANGES if 0 < earlier < self.snapshot_every else _SNAPSHOT}"
+        rows.write.parquet(f"{self.path}/{commit}", mode="overwrite")
+        storage.write_bytes(self.spark, f"{self.path}/commits/{commit}", b"")
+
+    def _commits(self) -> list[str]:
+        """The folder names of the latest snapshot and of every commit after it."""
+        commits = sorted(storage.children(self.spark, f"{self.path}/commits"))
+        if self.first_hidden_version is not None:
+            commits = [commit for commit in commits if _version(commit) < self.first_hidden_version]
+        start = max((place for place, commit in enumerate(commits) if commit.endswith(_SNAPSHOT)), default=0)
+        return commits[start:]
+
+    def _load(self, *commits: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{commit}" for commit in commits])
+
+    def _history(self, commits: Sequence[str]) -> DataFrame:
+        parts = [self._load(commit).withColumn("_version", F.lit(_version(commit))) for commit in commits]
+        return reduce(DataFrame.union, parts)
+
+    def _latest(self, history: DataFrame) -> DataFrame:
+        return latest_per_key(history, self.keys, ["_version"]).drop("_version")
+
+    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
+        return older.join(newer, list(self.keys), "left_anti").unionByName(newer).select(older.columns)

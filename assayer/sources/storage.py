@@ -32,6 +32,13 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Raise `FileExistsError` if `folder` holds anything but what Spark writes, so that it is not overwritten."""
+    names = children(spark, folder)
+    if foreign := [name for name in names if not (name.startswith(("part-", "_", ".")) or "=" in name)]:
+        raise FileExistsError(f"{folder} is not an earlier output: it holds {foreign[0]}.")
+
+
 def file_count(spark: SparkSession, folder: str) -> int:
     """The number of files at any depth below `folder`."""
     system, location = _locate(spark, folder)

@@ -1,10 +1,13 @@
-"""Parquet tables: a source folder holds one file or folder `<table>.parquet` per table."""
+"""Input and output tables. A source folder holds one file or folder `<table>.parquet` per table."""
 
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from assayer.sources import storage
 from assayer.sources.schemas import TABLES
 from assayer.workspace import concurrently
 
@@ -22,11 +25,25 @@ def require_columns(frame: DataFrame, expected: Iterable[str], description: str)
 
 
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """The declared columns of a table. Fails at once if one is absent."""
-    path = table_path(source, table)
+    """The declared columns of a table. Fails at once if one is absent.
+
+    A flat table may also be given as `<table>.csv`, in whose headings case does not matter and dots
+    stand for underscores.
+    """
+    path, csv_path, types = table_path(source, table), f"{source}/{table}.csv", TABLES[table]
+    if storage.exists(spark, csv_path) and not storage.exists(spark, path):
+        return _read_csv_table(spark, csv_path, types)
     frame = spark.read.parquet(path)
-    require_columns(frame, TABLES[table], path)
-    return frame.select(*TABLES[table])
+    require_columns(frame, types, path)
+    return frame.select(*types)
+
+
+def _read_csv_table(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
+    texts = spark.read.csv(path, header=True, multiLine=True, escape='"')
+    texts = texts.toDF(*[re.sub(r"\W", "_", heading.lower()) for heading in texts.columns])
+    require_columns(texts, types, path)
+    texts = texts.replace("NA", None, [name for name, kind in types.items() if kind != "string"])
+    return texts.select(*[F.col(name).cast(kind) for name, kind in types.items()])
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -38,6 +55,7 @@ def spread(scan: DataFrame) -> DataFrame:
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at `path` and return it as stored."""
+    storage.require_replaceable(frame.sparkSession, path)
     frame.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).to(frame.schema.toNullable())
 

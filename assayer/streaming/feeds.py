@@ -4,6 +4,8 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -38,6 +40,22 @@ def follow_table(spark: SparkSession, source: str, table: str, columns: Sequence
     return spark.readStream.schema(ddl(table)).option("maxFilesPerTrigger", files_per_batch).parquet(path).select(*columns)
 
 
+def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's first row, however much later it is repeated.
+
+    A stream shuffles rows before it drops repeats, so a flood of one row would land on one task.
+    Repeats within each Arrow batch are therefore dropped before the shuffle.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(list(keys))).append_column("_row", [np.arange(len(batch))])
+            firsts = numbered.group_by(list(keys), use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(keys))
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Choose RocksDB for streams started in the block, unless the session has made its own choice."""

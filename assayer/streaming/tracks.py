@@ -3,23 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assayer.operators.joins import broadcast_if_small
 from assayer.operators.tracking import FRAME, detected_observations, follow
 from assayer.sources.keyed_table import KeyedTable
 from assayer.streaming.upserts import keep_current
 from assayer.workspace import materialize
 
-_OBSERVED = [*FRAME, "start", "candidates"]
 _STORED = (
     "video_id bigint, frame_no bigint, start array<double>, candidates array<array<double>>,"
     " status string, box array<double>"
 )
 
 
-def _revise(batch: DataFrame, stored: DataFrame) -> DataFrame:
+def _revise(new: DataFrame, stored: KeyedTable) -> DataFrame:
     """Track each video again from its earliest new frame on, starting with the box that it had there."""
-    new = materialize(detected_observations(batch).join(stored, FRAME, "left_anti"))
-    history = stored.join(new.groupBy("video_id").agg(F.min("frame_no").alias("since")), "video_id")
-    redone = new.union(history.where("frame_no > since").select(_OBSERVED))
+    videos = materialize(new.groupBy("video_id").agg(F.min("frame_no").alias("since")))
+    history = stored.look_up(videos).join(broadcast_if_small(videos), "video_id")
+    redone = materialize(new.union(history.where("frame_no > since").select(new.columns)).dropDuplicates(FRAME))
     last_boxes = (
         history.where("frame_no < since AND box IS NOT NULL")
         .groupBy("video_id")
@@ -34,5 +34,6 @@ def keep_tracks(frames: DataFrame, path: str) -> DataFrame:
     The table holds each frame's candidate boxes beside its result, without pixels, so that a late
     frame can revise the frames after it. Frames that come in order cost only their own tracking.
     """
-    stored = keep_current(frames, KeyedTable(frames.sparkSession, path, _STORED, FRAME), _revise)
+    table = KeyedTable(frames.sparkSession, path, _STORED, FRAME)
+    stored = keep_current(frames, table, condense=detected_observations, revise=_revise)
     return stored.where(F.isnotnull("status")).select(*FRAME, "status", "box")

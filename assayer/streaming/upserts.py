@@ -10,39 +10,45 @@ from assayer.sources.keyed_table import KeyedTable
 from assayer.streaming.feeds import catch_up
 from assayer.workspace import materialize
 
-Revision = Callable[[DataFrame, DataFrame], DataFrame]
-"""From a batch's rows and the table as it stood before them, the rows to upsert."""
+Transform = Callable[[DataFrame], DataFrame]
 
 
-def keep_current(stream: DataFrame, table: KeyedTable, revise: Revision) -> DataFrame:
-    """Upsert each batch's revisions under the batch's number, and return the table once caught up."""
+def keep_current(
+    stream: DataFrame, table: KeyedTable, condense: Transform, revise: Callable[[DataFrame, KeyedTable], DataFrame]
+) -> DataFrame:
+    """Upsert every batch into `table`, and return its rows once the stream has caught up.
+
+    `condense` reduces a batch to its news. `revise` takes those and the table as it stood before the
+    batch, and returns the rows to upsert. They are written under the batch's number, so a batch that
+    is replayed after a failure takes effect once.
+    """
 
     def apply(batch: DataFrame, number: int) -> None:
-        table.upsert(revise(materialize(batch), table.read(before=number)), version=number)
+        table.upsert(revise(materialize(condense(batch)), table.before(number)), version=number)
 
     catch_up(stream.sparkSession, stream.writeStream.foreachBatch(apply), table.path)
     return table.read()
 
 
-def _with_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return stored.join(rows, list(keys), "left_semi").unionByName(rows)
+def _keep_merged(stream: DataFrame, path: str, keys: Sequence[str], prepare: Transform, merge: Transform) -> DataFrame:
+    """Keep the result of `merge`, which leaves one row per key, over all prepared rows so far."""
+    spark = stream.sparkSession
+    schema = merge(prepare(spark.createDataFrame([], stream.schema))).schema
+    return keep_current(
+        stream,
+        KeyedTable(spark, path, schema, keys),
+        condense=lambda batch: merge(prepare(batch)),
+        revise=lambda news, stored: merge(news.unionByName(stored.look_up(news))),
+    )
 
 
 def keep_latest(stream: DataFrame, path: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's row with the greatest `order` values. A late, older row never replaces it."""
-
-    def revise(batch: DataFrame, stored: DataFrame) -> DataFrame:
-        return latest_per_key(_with_stored(latest_per_key(batch, keys, order), stored, keys), keys, order)
-
-    return keep_current(stream, KeyedTable(stream.sparkSession, path, stream.schema, keys), revise)
+    return _keep_merged(stream, path, keys, lambda batch: batch, lambda rows: latest_per_key(rows, keys, order))
 
 
 def keep_totals(
-    stream: DataFrame,
-    path: str,
-    keys: Sequence[str],
-    contributions: Callable[[DataFrame], DataFrame],
-    **merges: Callable[[str], Column],
+    stream: DataFrame, path: str, keys: Sequence[str], contributions: Transform, **merges: Callable[[str], Column]
 ) -> DataFrame:
     """Keep running aggregates per key.
 
@@ -53,9 +59,4 @@ def keep_totals(
     def merged(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*all_named(keys)).agg(*[merge(name).alias(name) for name, merge in merges.items()])
 
-    def revise(batch: DataFrame, stored: DataFrame) -> DataFrame:
-        return merged(_with_stored(materialize(merged(contributions(batch))), stored, keys))
-
-    spark = stream.sparkSession
-    schema = merged(contributions(spark.createDataFrame([], stream.schema))).schema
-    return keep_current(stream, KeyedTable(spark, path, schema, keys), revise)
+    return _keep_merged(stream, path, keys, contributions, merged)

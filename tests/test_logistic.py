@@ -6,9 +6,11 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from assayer.models import passes
+from assayer.models.classifiers import FromMllib
 from assayer.models.diagnostics import LogitAnalysis, variance_inflation
 from assayer.models.logistic import Logistic
 from assayer.plans.passengers import regression, survival
@@ -19,7 +21,7 @@ from assayer.plans.passengers.features import (
     passenger_stratified_folds,
 )
 from tests.plain_models import design, fit_logistic, labelled_table, passenger_table, sigmoid
-from tests.support import assert_same_rows, read_rows, roc_area, write_source
+from tests.support import assert_same_rows, read_rows, roc_area, tuples, write_source
 
 
 def _inference(table, features):
@@ -181,6 +183,13 @@ def test_cross_validation(spark, source):
     assert_same_rows(survival.survival_cross_validation(spark, source), [(*row, *means) for row in rows], 1e-7)
 
 
+def test_folds_fitted_one_by_one_agree_with_folds_fitted_together(spark, small):
+    features = ["age", "sex_male"]
+    together = survival.survival_cross_validation(spark, small, Logistic(features, "survived", c=math.inf), folds=3)
+    one_by_one = FromMllib(features, "survived", LogisticRegression(tol=1e-12))
+    assert_same_rows(survival.survival_cross_validation(spark, small, one_by_one, folds=3), tuples(together), 1e-5)
+
+
 def test_feature_elimination(spark, source):
     def eliminate(table):
         features = sorted(MODEL_FEATURES)

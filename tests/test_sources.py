@@ -26,6 +26,7 @@ from assayer.sources.delimited import read_csv, write_csv
 from assayer.sources.json_lines import write_json_lines
 from assayer.sources.keyed_table import KeyedTable
 from assayer.sources.schemas import TABLES
+from assayer.sources.tables import read_table
 from tests.awkward_rows import NOON, TEXTS
 from tests.support import assert_same_rows, read_rows, stored, tuples, write_source
 
@@ -85,7 +86,8 @@ def test_passenger_files_equal_pythons_csv_reader(spark, source, tmp_path):
 
     passenger_csv_ingest(spark, source, str(tmp_path))
     assert_same_rows(passenger_csv_ingest(spark, source, str(tmp_path)), good)
-    assert sorted((row["file_path"], row["line"]) for row in stored(tmp_path, "rejected")) == sorted(bad)
+    rejected = stored(tmp_path, "delivered_passengers/status=rejected")
+    assert sorted((row["file_path"], row["line"]) for row in rejected) == sorted(bad)
 
 
 def test_unexpected_headers_are_listed(spark, awkward, tmp_path):
@@ -94,10 +96,13 @@ def test_unexpected_headers_are_listed(spark, awkward, tmp_path):
     assert problem["unexpected"] == ["Extra"] and "Pclass" in problem["absent"] and "Survived" not in problem["absent"]
 
 
-@pytest.mark.parametrize(("job", "folder"), [(post_jsonl_ingest, "posts/"), (sensor_log_study, "sensors/")])
-def test_every_line_is_kept_or_set_aside(spark, medium, tmp_path, job, folder):
+@pytest.mark.parametrize(
+    ("job", "folder", "table"),
+    [(post_jsonl_ingest, "posts/", "delivered_posts"), (sensor_log_study, "sensors/", "readings")],
+)
+def test_every_line_is_kept_or_set_aside(spark, medium, tmp_path, job, folder, table):
     job(spark, medium, str(tmp_path))
-    kept, rejected = job(spark, medium, str(tmp_path)).count(), stored(tmp_path, "rejected")
+    kept, rejected = job(spark, medium, str(tmp_path)).count(), stored(tmp_path, f"{table}/status=rejected")
     assert rejected and kept + len(rejected) == sum(map(len, _lines(medium, folder).values()))
 
 
@@ -170,6 +175,19 @@ def test_the_lead_export_is_numbered_private_and_replaced(spark, small, tmp_path
     assert list(rows[0])[:2] == ["row_number", "crm_reference_id"] and "ip_address" not in rows[0]
 
 
+def test_a_folder_of_other_files_is_never_replaced(spark, small, tmp_path):
+    (tmp_path / "funnel").mkdir()
+    (tmp_path / "funnel" / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        lead_funnel_export(spark, small, str(tmp_path))
+    assert (tmp_path / "funnel" / "notes.txt").read_text() == "keep"
+
+
+def test_a_table_may_be_given_as_csv_with_loose_headings(spark, tmp_path):
+    (tmp_path / "eval_cases.csv").write_bytes(b'"",CASE_ID,Model.Name,label,prediction,score\r\n0,7,007,1,NA,0.5\r\n')
+    assert tuples(read_table(spark, str(tmp_path), "eval_cases")) == [(7, "007", 1, None, 0.5)]
+
+
 def test_an_absent_column_is_named(spark, small, tmp_path):
     pq.write_table(pq.read_table(f"{small}/leads.parquet").drop_columns("date_inq"), tmp_path / "leads.parquet")
     with pytest.raises(ValueError, match="lacks the expected columns: date_inq"):
@@ -195,7 +213,8 @@ def test_a_keyed_table_equals_a_dictionary_across_snapshots_and_replays(spark, t
             table.upsert(small_table(spark, changes.items(), table.schema), version)
         expected |= changes
         assert_same_rows(table.read(), expected.items())
-        assert_same_rows(table.read(before=version), before)
+        assert_same_rows(table.before(version).read(), before)
+        assert_same_rows(table.look_up(small_table(spark, [(0,), (99,)], "key int")), [(0, expected[0])])
 
 
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
@@ -219,4 +238,4 @@ def test_a_merge_can_be_repeated_and_resumed(spark, awkward, tmp_path, monkeypat
         post_table_merge(spark, awkward, str(tmp_path))
     for _ in range(2):
         assert_same_rows(post_table_merge(spark, awkward, str(tmp_path)), expected)
-    assert len(storage.children(spark, f"{tmp_path}/posts/commits")) == 2
+    assert len(storage.children(spark, f"{tmp_path}/merged_posts/commits")) == 2
