@@ -7,16 +7,25 @@ import logging
 from collections.abc import Sequence
 
 from assayer.catalog import all_jobs, summary
+from assayer.operators.search import Search
 from assayer.session import build_session
 from assayer.sources.tables import write_table
 
 
+def _json_object(fields: dict) -> Search | dict:
+    """A saved search if it has a term, else a mapping whose keys may be whole numbers."""
+    if "term" in fields:
+        return Search(**fields)
+    return {int(key) if key.isdigit() else key: value for key, value in fields.items()}
+
+
 def _option(text: str) -> tuple[str, object]:
+    """A name and a value, which is JSON or else plain text."""
     name, equals, value = text.partition("=")
     if not equals:
         raise argparse.ArgumentTypeError(f"{text!r} is not NAME=VALUE")
     try:
-        return name, json.loads(value)
+        return name, json.loads(value, object_hook=_json_object)
     except ValueError:
         return name, value
 

@@ -21,7 +21,9 @@ def _to_pixels(fraction: Column, size: str) -> Column:
     return (fraction.cast("double") * F.col(size)).try_cast("int")
 
 
-def confident_detections(outputs: DataFrame, keys: Sequence[str], threshold: float, keep: Sequence[str] = ()) -> DataFrame:
+def confident_detections(
+    outputs: DataFrame, keys: Sequence[str], threshold: float, keep: Sequence[str] = ()
+) -> DataFrame:
     """Per distinct row of parallel lists, the `detections` that have a class and reach `threshold`.
 
     The lists are thinned before repeated rows are dropped, so only confident entries are shuffled.
@@ -152,7 +154,8 @@ def suppress_overlaps(
     """
     scored = boxes.select("*", F.posexplode("scores").alias("class_id", "score")).drop("scores")
     best_first = [F.desc("score"), F.col("class_id"), F.col("anchor")]
-    candidates = top_k(scored.where((F.col("class_id") > 0) & (F.col("score") > min_score)), top, best_first, [key, "class_id"])
+    plausible = scored.where((F.col("class_id") > 0) & (F.col("score") > min_score))
+    candidates = top_k(plausible, top, best_first, [key, "class_id"])
 
     area = ((F.col("x2") - F.col("x1")) * (F.col("y2") - F.col("y1"))).alias("area")
     in_order = F.sort_array(F.collect_list(F.struct("rank", "anchor", "score", *CORNERS, area))).alias("boxes")

@@ -162,7 +162,9 @@ def scale_invariant_keypoints(images: DataFrame, keep: Sequence[str]) -> DataFra
     return map_images(images, keep, measure, results)
 
 
-def derive(images: DataFrame, keep: Sequence[str], variants: Mapping[str, Callable[[np.ndarray], np.ndarray]]) -> DataFrame:
+def derive(
+    images: DataFrame, keep: Sequence[str], variants: Mapping[str, Callable[[np.ndarray], np.ndarray]]
+) -> DataFrame:
     """One image per named `variant` of every image. A variant that comes out empty is left out."""
 
     def measure(image: np.ndarray) -> Iterator[tuple]:

@@ -44,7 +44,8 @@ def locate_joints(outputs: DataFrame, threshold: float = 0.1) -> DataFrame:
 
 def keypoints(located: DataFrame) -> DataFrame:
     """The result of `locate_joints` with one row per photo and `joint`."""
-    return located.select("photo_id", F.posexplode("joints").alias("joint", "peak")).select("photo_id", "joint", "peak.*")
+    peaks = located.select("photo_id", F.posexplode("joints").alias("joint", "peak"))
+    return peaks.select("photo_id", "joint", "peak.*")
 
 
 def limbs(located: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Saved searches over a table of posts."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time
 from functools import reduce
@@ -24,12 +24,14 @@ def _midnight(day: str) -> datetime:
 class Search:
     """Posts that hold a keyword, phrase, hashtag or mention, or that are `from:` an author.
 
-    `since` (inclusive) and `until` (exclusive) are UTC dates such as `2022-12-06`.
+    `since` (inclusive) and `until` (exclusive) are UTC dates such as `2022-12-06`. `newest` is how many
+    posts `newest_posts` lists; `find_posts` finds them all.
     """
 
     term: str
     since: str | None = None
     until: str | None = None
+    newest: int = 100
 
     def in_period(self) -> Column:
         """Whether a post was made within the search's dates."""
@@ -53,9 +55,9 @@ def find_posts(posts: DataFrame, searches: Sequence[Search]) -> DataFrame:
     return hits.dropDuplicates(["search", "post_id"])
 
 
-def newest_posts(posts: DataFrame, limits: Mapping[Search, int]) -> DataFrame:
-    """The newest posts of each search up to its limit, with `rank` from 1. Ties go to the greater id."""
-    newest_first = [F.col("posted_at").desc(), F.col("post_id").desc()]
-    ranked = top_k(find_posts(posts, list(limits)), max(limits.values()), newest_first, by=["search"])
-    limit = lookup(F.col("search"), {search.term: count for search, count in limits.items()})
-    return ranked.where(F.col("rank") <= limit).select("search", "rank", *posts.columns)
+def newest_posts(posts: DataFrame, searches: Sequence[Search]) -> DataFrame:
+    """The `newest` posts of each search, with `rank` from 1. Ties go to the greater id."""
+    limits = {search.term: search.newest for search in searches}
+    newest_first = [F.desc("posted_at"), F.desc("post_id")]
+    ranked = top_k(find_posts(posts, searches), max(limits.values()), newest_first, by=["search"])
+    return ranked.where(F.col("rank") <= lookup(F.col("search"), limits)).select("search", "rank", *posts.columns)

@@ -48,7 +48,7 @@ def polarity_scores(texts: DataFrame, keys: Sequence[str], text: str, lexicon: D
     A hit is a word with a polarity. An intensifier before it scales both values, and a negation
     before it or before that intensifier halves and reverses the polarity. Null text gives null scores.
     """
-    split = texts.select(*all_named(keys), named(text).isNotNull().alias("_has_text"), words(named(text)).alias("_words"))
+    split = texts.withColumns({"_has_text": named(text).isNotNull(), "_words": words(named(text))})
     rows = _look_up(_in_context(split, [*keys, "_has_text"], reach=2), F.col("_word_0"), lexicon, "_own")
     is_hit = F.col("_own.polarity").isNotNull()
     rows = _look_up(rows, F.when(is_hit, F.col("_word_1")), lexicon, "_previous")

@@ -121,8 +121,8 @@ def _transitions(blocks: DataFrame) -> DataFrame:
         visited = visits.groupBy(_BLOCK).agg(F.collect_set("entry").alias("entries")).join(blocks, _BLOCK)
         results = "entry array<double>, changed array<double>"
         found.append(materialize(expand_rows(visited, _BLOCK, ["entries", "frames"], _changes, results)))
-        passed = visits.join(found[-1].where(F.isnull("changed")), _STATE).groupBy("video_id", "origin", "entry").count()
-        still_open = passed.where(F.col("count") == reach)
+        passed = visits.join(found[-1].where(F.isnull("changed")), _STATE)
+        still_open = passed.groupBy("video_id", "origin", "entry").count().where(F.col("count") == reach)
         waiting = materialize(still_open.selectExpr("video_id", f"origin + {reach} AS block", "entry"))
         reach *= 2
     steps = reduce(DataFrame.union, found).dropDuplicates(_STATE)
@@ -148,7 +148,8 @@ def follow(observations: DataFrame, block_frames: int = BLOCK_FRAMES) -> DataFra
     A frame with a `start` box (re)starts the track. In any other, the candidate that overlaps the last
     box most is 'tracked', the earliest on ties. Without one the frame is 'lost' and the last box stays.
     """
-    placed = over_sorted(observations, ["video_id"], [F.col("frame_no")], place=position(), length=group_total(F.lit(1)))
+    scans = {"place": position(), "length": group_total(F.lit(1))}
+    placed = over_sorted(observations, ["video_id"], [F.col("frame_no")], **scans)
     numbers = F.expr(f"place div {block_frames} AS block"), F.expr(f"(length - 1) div {block_frames} AS last_block")
     frames = F.sort_array(F.collect_list(F.struct("frame_no", "start", "candidates"))).alias("frames")
     blocks = materialize(placed.groupBy("video_id", *numbers).agg(frames))
@@ -156,9 +157,11 @@ def follow(observations: DataFrame, block_frames: int = BLOCK_FRAMES) -> DataFra
         blocks = blocks.join(_entering_boxes(blocks, last_block), _BLOCK, "left")
     else:
         blocks = blocks.withColumn("entry", F.array().cast("array<double>"))
-    return expand_rows(blocks, ["video_id"], ["entry", "frames"], _track, "frame_no bigint, status string, box array<double>")
+    results = "frame_no bigint, status string, box array<double>"
+    return expand_rows(blocks, ["video_id"], ["entry", "frames"], _track, results)
 
 
 def as_rectangles(tracks: DataFrame) -> DataFrame:
     """Tracks with their box as `x`, `y`, `w` and `h`."""
-    return tracks.selectExpr(*FRAME, "status", "box[0] AS x", "box[1] AS y", "box[2] - box[0] AS w", "box[3] - box[1] AS h")
+    x1, y1, x2, y2 = (F.col("box")[place] for place in range(4))
+    return tracks.select(*FRAME, "status", x1.alias("x"), y1.alias("y"), (x2 - x1).alias("w"), (y2 - y1).alias("h"))

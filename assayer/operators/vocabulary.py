@@ -49,6 +49,8 @@ def top_stems(
 
 def _as_terms(counts: DataFrame, columns: Sequence[str], by: Sequence[str], stop_words: DataFrame) -> DataFrame:
     """Merge possessives into their word, and drop stop words, numbers and single characters."""
+    # Storing the counts keeps Spark from moving these filters ahead of the counting.
+    counts = materialize(counts)
     for column in columns:
         counts = counts.withColumn(column, F.regexp_replace(column, r"'s\z", ""))
         counts = counts.where((F.length(column) >= 2) & F.col(column).rlike(r"\P{Nd}"))
@@ -61,7 +63,8 @@ def term_weights(
 ) -> DataFrame:
     """The `k` commonest terms with their `weight`: occurrences relative to the commonest term's."""
     counts = _count(texts.select(*all_named(by), F.explode(words(named(text))).alias("term")), [*by, "term"])
-    ranked = top_k(_as_terms(materialize(counts), ["term"], by, stop_words), k, [F.desc("occurrences"), F.col("term")], by)
+    terms = _as_terms(counts, ["term"], by, stop_words)
+    ranked = top_k(terms, k, [F.desc("occurrences"), F.col("term")], by)
     weight = F.col("occurrences") / F.max("occurrences").over(Window.partitionBy(*all_named(by)))
     return ranked.select(*all_named(by), "rank", "term", "occurrences", weight.alias("weight"))
 
@@ -78,7 +81,7 @@ def collocations(
     adjacent = split.select("*", F.posexplode_outer("words").alias("place", "second_term")).where("place > 0")
     pair = ["first_term", "second_term"]
     counts = _count(adjacent.withColumn("first_term", F.expr("words[place - 1]")), [*by, *pair])
-    pairs = materialize(_as_terms(materialize(counts), pair, by, stop_words))
+    pairs = materialize(_as_terms(counts, pair, by, stop_words))
 
     margins = with_totals(pairs, by, total=F.sum("occurrences"))
     for term in pair:

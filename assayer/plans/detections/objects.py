@@ -43,8 +43,9 @@ def photo_detection_labels(
     outputs = read_table(spark, source, "net_outputs").where(F.col("model_name").isin(*DETECTORS))
     lengths = [F.array_size(f"detection_{name}").alias(name) for name in ("boxes", "scores", "classes")]
     uneven = outputs.select(*_RUN, *lengths).where("NOT (boxes <=> scores AND scores <=> classes)").distinct()
+    boxes = label_detections(outputs, _RUN, threshold, class_names)
     writes = [
-        partial(write_table, label_detections(outputs, _RUN, threshold, class_names), f"{folder}/boxes", ["model_name"]),
+        partial(write_table, boxes, f"{folder}/boxes", ["model_name"]),
         partial(write_table, uneven, f"{folder}/uneven_lists"),
     ]
     return concurrently(spark, writes)[0]

@@ -81,7 +81,8 @@ def narrowest_images(spark: SparkSession, source: str, k: int = 100) -> DataFram
 def image_class_sample(spark: SparkSession, source: str, draws: int = 32, seed: int = 0) -> DataFrame:
     """Draw photos from every class at random, with replacement, for a person to look through."""
     labelled = read_photos(spark, source).where(F.isnotnull("classname")).select("classname", "image_id", _path())
-    return sample_per_group(labelled, ["classname"], "image_id", draws, seed).select("classname", "draw", "image_id", "path")
+    drawn = sample_per_group(labelled, ["classname"], "image_id", draws, seed)
+    return drawn.select("classname", "draw", "image_id", "path")
 
 
 @job

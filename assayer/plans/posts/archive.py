@@ -1,6 +1,6 @@
 """Finding, archiving, loading and merging posts."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial, reduce
 from urllib.parse import quote
 
@@ -18,12 +18,12 @@ from assayer.sources.schemas import TABLES, ddl
 from assayer.sources.tables import read_table
 from assayer.workspace import cached, concurrently, materialize, output_folder
 
-NEWEST_POSTS = {
-    Search("@QuorvaneAir", since="2022-01-01"): 10_000,
-    Search("zelmocoin", since="2022-09-01"): 1_000,
-    Search("Velandrix", since="2022-12-06", until="2022-12-07"): 20,
-    Search("from:quorv_ping_bot"): 100,
-}
+NEWEST_POSTS = (
+    Search("@QuorvaneAir", since="2022-01-01", newest=10_000),
+    Search("zelmocoin", since="2022-09-01", newest=1_000),
+    Search("Velandrix", since="2022-12-06", until="2022-12-07", newest=20),
+    Search("from:quorv_ping_bot", newest=100),
+)
 SAVED_SEARCHES = (
     Search("@QuorvaneAir", since="2022-12-14", until="2022-12-21"),
     Search("#lanthornfiles", since="2022-12-06", until="2022-12-07"),
@@ -35,9 +35,9 @@ _DELIVERED_FIELDS = "id bigint, date string, content string, user struct<usernam
 
 
 @job
-def post_search(spark: SparkSession, source: str, limits: Mapping[Search, int] = NEWEST_POSTS) -> DataFrame:
+def post_search(spark: SparkSession, source: str, searches: Sequence[Search] = NEWEST_POSTS) -> DataFrame:
     """The newest posts for searches by mention, keyword, author and date range."""
-    return newest_posts(read_table(spark, source, "posts"), limits)
+    return newest_posts(read_table(spark, source, "posts"), searches)
 
 
 @job

@@ -114,7 +114,8 @@ def post_sentiment_stream(spark: SparkSession, source: str, output: str | None =
         return polarity_scores(dated, ["post_id", "day"], "cleaned", lexicon).withColumn("posts", F.lit(1))
 
     keys = ["day", "sentiment"]
-    sums = keep_totals(posts, f"{folder}/daily_sentiment", keys, scores, posts=F.sum, polarity=F.sum, subjectivity=F.sum)
+    merges = {"posts": F.sum, "polarity": F.sum, "subjectivity": F.sum}
+    sums = keep_totals(posts, f"{folder}/daily_sentiment", keys, scores, **merges)
     return sums.selectExpr(
         *keys, "posts", "polarity / posts AS mean_polarity", "subjectivity / posts AS mean_subjectivity"
     )

@@ -101,7 +101,8 @@ def wine_model_comparison(spark: SparkSession, source: str, output: str | None =
     wines = with_holdout(_complete_wines(spark, source).dropna(subset="band"), "wine_id", 0.25, seed)
     projection = _projection(wines.where(~F.col("held_out")))
     features = projection.components
-    rows = write_table(projection.transform(wines).select("wine_id", "band", "held_out", *features), f"{folder}/components")
+    projected = projection.transform(wines).select("wine_id", "band", "held_out", *features)
+    rows = write_table(projected, f"{folder}/components")
     classifiers = {
         "logistic": Softmax(features, "band"),
         "forest": Forest(features, "band", trees=100, max_depth=10, seed=seed),

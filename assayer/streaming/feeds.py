@@ -37,7 +37,8 @@ def follow_table(spark: SparkSession, source: str, table: str, columns: Sequence
             rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="overwrite")
     backlog = storage.file_count(spark, path) - storage.exists(spark, f"{path}/_SUCCESS")
     files_per_batch = min(max(1, math.ceil(backlog / BACKLOG_BATCHES)), MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(ddl(table)).option("maxFilesPerTrigger", files_per_batch).parquet(path).select(*columns)
+    reader = spark.readStream.schema(ddl(table)).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path).select(*columns)
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -33,8 +33,8 @@ POSTS = [
 ]
 
 _NAMES = [
-    None, "", "No comma", "A,", "A, . B", "A,\u00a0Dr\u2003. B", "A, the Countess. of B", "A, dr. B", "A, Col, Major. C",
-    "A, Drum Major", "É, Mrs. Z", "\uffff, Dona. Z", "🙂, Capt. Z",
+    None, "", "No comma", "A,", "A, . B", "A,\u00a0Dr\u2003. B", "A, the Countess. of B", "A, dr. B",
+    "A, Col, Major. C", "A, Drum Major", "É, Mrs. Z", "\uffff, Dona. Z", "🙂, Capt. Z",
 ]
 PASSENGERS = [
     {
@@ -206,7 +206,8 @@ def _heat_map(joint, height, width, probs):
 
 def _anchor(**changes):
     offsets = dict(zip(("ty", "tx", "th", "tw"), _random.normal(size=4), strict=True))
-    return {"layer": 1, "grid": 3, "cell_y": 1, "cell_x": 2, "shape": 0, **offsets, "logits": [9.0, 1.0, 1.0], **changes}
+    place = {"layer": 1, "grid": 3, "cell_y": 1, "cell_x": 2, "shape": 0}
+    return {**place, **offsets, "logits": [9.0, 1.0, 1.0], **changes}
 
 
 _BOX = [-0.013, 0.5, 1.2, 0.999]

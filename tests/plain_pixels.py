@@ -33,7 +33,8 @@ def bounce(index, size):
 
 def correlate(plane, kernel, border):
     reach, result = len(kernel) // 2, np.zeros(plane.shape, dtype=np.int64)
-    rows, columns = ([[border(at + step, size) for step in range(-reach, reach + 1)] for at in range(size)] for size in plane.shape)
+    steps = range(-reach, reach + 1)
+    rows, columns = ([[border(at + step, size) for step in steps] for at in range(size)] for size in plane.shape)
     for y, x in np.ndindex(plane.shape):
         result[y, x] = (plane[rows[y]][:, columns[x]] * kernel).sum()
     return result
@@ -111,7 +112,8 @@ def stretch(image, height, width):
 
 def area_resize(image, height, width):
     def overlaps(old, new):
-        return np.array([[max(0, min((i + 1) * old, (j + 1) * new) - max(i * old, j * new)) for j in range(old)] for i in range(new)])
+        i, j = np.indices((new, old))
+        return (np.minimum((i + 1) * old, (j + 1) * new) - np.maximum(i * old, j * new)).clip(0)
 
     down, across = overlaps(image.shape[0], height), overlaps(image.shape[1], width)
     sums = np.dstack([down @ image[:, :, channel] @ across.T for channel in range(image.shape[2])])

@@ -33,14 +33,15 @@ def _components(source):
 
 def test_principal_components(spark, source):
     keys, _, coordinates, shares = _components(source)
-    assert_same_rows(quality.wine_pca_projection(spark, source), list(zip(keys, coordinates.tolist(), strict=True)), 1e-8)
+    assert_same_rows(quality.wine_pca_projection(spark, source), zip(keys, coordinates.tolist(), strict=True), 1e-8)
     needed = np.argmax(shares.cumsum() >= 0.9)
     expected = [(place + 1, share, shares.cumsum()[place], place <= needed) for place, share in enumerate(shares)]
     assert_same_rows(quality.wine_pca_variance(spark, source), expected)
 
 
 def test_constant_measurements_have_no_components(spark, tmp_path):
-    source = write_source(tmp_path, wines=[{"wine_id": key, **dict.fromkeys(WINE_MEASUREMENTS, 0.1)} for key in range(3)])
+    wines = [{"wine_id": key, **dict.fromkeys(WINE_MEASUREMENTS, 0.1)} for key in range(3)]
+    source = write_source(tmp_path, wines=wines)
     assert quality.wine_pca_variance(spark, source).isEmpty()
     assert_same_rows(quality.wine_pca_projection(spark, source), [(key, [0.0] * 8) for key in range(3)])
 
@@ -55,7 +56,8 @@ def _naive_bayes_scores(x, known, bands):
     for band in np.unique(bands):
         own = known[bands == band]
         variances = own.var(axis=0) + 1e-9 * known.var(axis=0).max()
-        columns.append(math.log(len(own)) - (np.log(variances) + (x - own.mean(axis=0)) ** 2 / variances).sum(axis=1) / 2)
+        misfit = np.log(variances) + (x - own.mean(axis=0)) ** 2 / variances
+        columns.append(math.log(len(own)) - misfit.sum(axis=1) / 2)
     return np.column_stack(columns)
 
 
@@ -134,7 +136,8 @@ def test_the_survival_study(spark, medium, tmp_path):
 
 def test_feature_vectors_are_written_in_order(spark, small, tmp_path):
     features = passenger_features(spark, small, str(tmp_path), constant=True).collect()
-    vectors = {row.passenger_id: list(row.features.toArray()) for row in spark.read.parquet(f"{tmp_path}/vectors").collect()}
+    written = spark.read.parquet(f"{tmp_path}/vectors").collect()
+    vectors = {row.passenger_id: list(row.features.toArray()) for row in written}
     assert vectors == {row.passenger_id: [1.0, *[row[name] for name in FEATURES]] for row in features}
 
 

@@ -132,7 +132,7 @@ def test_the_image_overview_writes_its_tables_without_pixels(spark, awkward, pho
 
 def test_the_softmax_head_matches_the_nearest_class_mean(spark, source):
     maps = {row["image_id"]: np.array(row["feature_map"] or [], float) for row in read_rows(source, "driver_images")}
-    usable = {key: cells for key, cells in maps.items() if cells.size and not (cells.size % 16 or np.isnan(cells).any())}
+    usable = {key: own for key, own in maps.items() if own.size and not (own.size % 16 or np.isnan(own).any())}
     result = driver_softmax_head(spark, source).toPandas()
     classes = sorted(result.classname.dropna().unique())
     assert set(result.image_id) == set(usable)

@@ -121,7 +121,8 @@ def degenerate(spark):
 
 def test_determined_features_have_no_inflation_factor(degenerate):
     factors = variance_inflation(degenerate, ["a.1", "b", "total", "fixed", "free"])
-    assert_same_rows(factors, [("free", 1.0, False), *[(term, None, True) for term in ("a.1", "b", "total", "fixed", "const")]])
+    determined = [(term, None, True) for term in ("a.1", "b", "total", "fixed", "const")]
+    assert_same_rows(factors, [("free", 1.0, False), *determined])
 
 
 @pytest.mark.parametrize(
@@ -154,7 +155,8 @@ def test_odds_ratios_and_batch_scoring(spark, source):
 
     unlabelled = passenger_table(source).query("survived != survived")
     p = sigmoid(design(unlabelled, MODEL_FEATURES) @ weights)
-    _assert_columns_equal(survival.survival_batch_scoring(spark, source), unlabelled.assign(probability=p, prediction=p > 0.5))
+    scored = unlabelled.assign(probability=p, prediction=p > 0.5)
+    _assert_columns_equal(survival.survival_batch_scoring(spark, source), scored)
 
 
 def test_one_outcome_gives_no_model(spark, small, tmp_path):

@@ -70,7 +70,8 @@ def test_totals_keep_the_null_group(skewed):
 def test_hot_key_join_equals_a_plain_join(skewed):
     facts = skewed.withColumnRenamed("the.group", "group")
     sizes = facts.groupBy("group").count()
-    assert_same_rows(join_with_hot_keys(facts, sizes, ["group"], "count", hot_keys=5), tuples(facts.join(sizes, "group")))
+    joined = join_with_hot_keys(facts, sizes, ["group"], "count", hot_keys=5)
+    assert_same_rows(joined, tuples(facts.join(sizes, "group")))
 
 
 def test_only_a_measured_small_table_is_marked_for_broadcast(skewed):
@@ -79,13 +80,21 @@ def test_only_a_measured_small_table_is_marked_for_broadcast(skewed):
 
 
 def test_latest_row_is_taken_whole(spark):
-    rows = spark.createDataFrame([(1, 1, "old"), (1, 2, None), (1, None, "undated"), (2, None, "only")], "k int, v int, t string")
+    versions = [(1, 1, "old"), (1, 2, None), (1, None, "undated"), (2, None, "only")]
+    rows = spark.createDataFrame(versions, "k int, v int, t string")
     assert_same_rows(latest_per_key(rows, ["k"], ["v"]), [(1, 2, None), (2, None, "only")])
 
 
 @pytest.mark.parametrize(
     ("rows", "share", "rounding", "expected"),
-    [(15, 0.2, math.ceil, 3), (16, 0.2, math.ceil, 4), (5, 0.5, round, 2), (7, 0.5, round, 4), (9, 0, round, 0), (9, 1, round, 9)],
+    [
+        (15, 0.2, math.ceil, 3),
+        (16, 0.2, math.ceil, 4),
+        (5, 0.5, round, 2),
+        (7, 0.5, round, 4),
+        (9, 0, round, 0),
+        (9, 1, round, 9),
+    ],
 )
 def test_samples_have_an_exact_size(spark, rows, share, rounding, expected):
     frame = spark.range(rows)

@@ -11,7 +11,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from assayer.functions.batches import small_table
 from assayer.plans.images.corpus import image_folder_ingest
@@ -115,8 +114,10 @@ def test_real_folders_give_the_same_rows_as_packed_ones(spark, source, tmp_path,
 
 def test_one_odd_value_decides_a_columns_type(spark, tmp_path):
     header = b'"","whole","a,b","text","none"\n'
-    files = {"wines/1.csv": header + b'"1",1,2,3,NA\n', "wines/2.csv": header + b'"1",-2,2.5,<1,\n\n', "wines/3.csv": header}
-    expected = [(0, "whole", "bigint", 2, 2), (1, "a,b", "double", 2, 2), (2, "text", "string", 2, 2), (3, "none", "double", 0, 2)]
+    bodies = [b'"1",1,2,3,NA\n', b'"1",-2,2.5,<1,\n\n', b""]
+    files = {f"wines/{number}.csv": header + body for number, body in enumerate(bodies)}
+    columns = [("whole", "bigint", 2), ("a,b", "double", 2), ("text", "string", 2), ("none", "double", 0)]
+    expected = [(place, *column, 2) for place, column in enumerate(columns)]
     assert_same_rows(wine_csv_info(spark, _packed(tmp_path, files)), expected)
 
 
@@ -221,7 +222,7 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
     table.upsert(spark.range(2))
     with pytest.raises(Exception, match="lost"):
-        table.upsert(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("lost")).alias("id")))
+        table.upsert(spark.range(9).selectExpr("if(id < 8, id, raise_error('lost')) AS id"))
     assert_same_rows(table.read(), [(0,), (1,)])
 
 

@@ -60,3 +60,4 @@ def test_a_single_file_is_streamed_in_several_batches_once(spark, small, tmp_pat
     first = tuples(face_detection_stream(spark, small, str(tmp_path)))
     assert_same_rows(face_detection_stream(spark, small, str(tmp_path)), first)
     assert len(_commits(tmp_path)) == 3
+    assert list(tmp_path.glob("checkpoint/state/**/*.changelog")), "the keys should be kept in RocksDB"
