@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from assayer.functions.columns import all_named
-from assayer.operators.joins import group_key
+from assayer.functions.columns import all_named, named
+from assayer.operators.joins import broadcast_if_small, group_key
 from assayer.workspace import materialize
 
 _GROUP, _SLICE, _SERIAL = "_group", "_slice", "_serial"
@@ -24,12 +24,14 @@ class Scan:
     """A window function in three parts.
 
     `summary` aggregates one slice of a group. `carry` turns the group's ordered summaries into the
-    value that a slice needs from the others. `finish` combines that with the slice's ordered rows.
+    value that a slice needs from the others. `finish` combines that with the slice's ordered rows,
+    and `windowed` says whether it needs a window to do so.
     """
 
     summary: Column
     carry: Callable[[Column, WindowSpec], Column]
     finish: Callable[[Column, WindowSpec], Column]
+    windowed: bool = True
 
 
 def _sum_before(value: Column, window: WindowSpec) -> Column:
@@ -42,6 +44,7 @@ def position() -> Scan:
         F.struct(F.count("*").alias("rows"), F.min(_SERIAL).alias("first")),
         lambda summary, slices: _sum_before(summary["rows"], slices) - summary["first"],
         lambda carried, _: carried + F.col(_SERIAL),
+        windowed=False,
     )
 
 
@@ -51,6 +54,7 @@ def group_total(value: Column) -> Scan:
         F.sum(value),
         lambda summary, slices: F.sum(summary).over(slices.rowsBetween(_FIRST, _LAST)),
         lambda carried, _: carried,
+        windowed=False,
     )
 
 
@@ -90,12 +94,33 @@ def over_sorted(frame: DataFrame, by: Sequence[str], order: Sequence[Column], **
 
     slices = Window.partitionBy(_GROUP).orderBy(_SLICE)
     summaries = sliced.groupBy(_GROUP, _SLICE).agg(*[scan.summary.alias(name) for name, scan in scans.items()])
-    carries = [scan.carry(F.col(name), slices).alias(f"_carried_{name}") for name, scan in scans.items()]
+    carries = summaries.select(
+        _GROUP, _SLICE, *[scan.carry(F.col(name), slices).alias(f"_carried_{name}") for name, scan in scans.items()]
+    )
+    if not any(scan.windowed for scan in scans.values()):
+        # Without a window, a broadcast spares the rows a second shuffle.
+        carries = broadcast_if_small(materialize(carries))
 
     rows = Window.partitionBy(_GROUP, _SLICE).orderBy(_SERIAL)
     results = [scan.finish(F.col(f"_carried_{name}"), rows).alias(name) for name, scan in scans.items()]
-    joined = sliced.join(summaries.select(_GROUP, _SLICE, *carries), [_GROUP, _SLICE])
-    return joined.select(*all_named(frame.columns), *results)
+    return sliced.join(carries, [_GROUP, _SLICE]).select(*all_named(frame.columns), *results)
+
+
+def split_by_length(frame: DataFrame, by: Sequence[str], order: str, most: int) -> tuple[DataFrame, DataFrame | None]:
+    """Separate the groups of up to `most` rows from longer ones. Rows equal in `by` and `order` count once.
+
+    The short groups come back partitioned by group, after one shuffle. The rows of the long ones, if
+    there are any, come back with their `place` from 0 and their group's `length`, ready to be cut up.
+    """
+    key, identity = group_key(by).alias(_GROUP), [*by, order]
+    too_long = materialize(frame.groupBy(*all_named(by)).count().where(F.col("count") > most).select(key))
+    short, long = frame, None
+    if not too_long.isEmpty():
+        keyed, too_long = frame.select("*", key), broadcast_if_small(too_long)
+        short, rest = (keyed.join(too_long, _GROUP, how).drop(_GROUP) for how in ("left_anti", "left_semi"))
+        scans = {"place": position(), "length": group_total(F.lit(1))}
+        long = over_sorted(rest.dropDuplicates(identity), by, [named(order)], **scans)
+    return short.repartition(*all_named(by) or [F.lit(0)]).dropDuplicates(identity), long
 
 
 def top_k(frame: DataFrame, k: int, order: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:

@@ -1,7 +1,8 @@
 """Smoothing of ordered series of any length.
 
-A series is cut into blocks of bounded size that overlap by the filter's reach. Each block is filtered
-on its own and keeps only its own rows, which gives the same values as filtering the series whole.
+A long series is cut into blocks of bounded size that overlap by the filter's reach. Each block is
+filtered on its own and keeps only its own rows, which gives the same values as filtering the series
+whole. Rows that repeat a series' `order` value count once.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,11 +11,10 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from assayer.functions.batches import as_lists, as_matrix
-from assayer.operators.ordering import group_total, over_sorted, position
+from assayer.operators.ordering import split_by_length
 
 BLOCK_ROWS = 16_384
 
@@ -78,17 +78,22 @@ def _filter_in_blocks(
     rows, series = frame.toDF(*alias.values()), [alias[name] for name in by]
 
     def filter_block(block: pa.Table) -> pa.Table:
-        block = block.sort_by("place")
-        own = block["place"].to_numpy() // size == block["block"].to_numpy()
+        block = block.sort_by(alias[order])
+        own = block["own"].to_numpy()
         with np.errstate(invalid="ignore"):
             smoothed = smooth(as_matrix(block[alias[name]] for name in columns))[own]
-        kept = block.drop_columns(["place", "block"]).slice(own.argmax(), len(smoothed))
+        kept = block.drop_columns(["block", "own"]).slice(own.argmax(), len(smoothed))
         return kept.append_column("smoothed", as_lists(smoothed))
 
-    placed = over_sorted(rows, series, [F.col(alias[order])], place=position(), length=group_total(F.lit(1)))
-    first, last = f"greatest(place - {reach}, 0) div {size}", f"least(place + {reach}, length - 1) div {size}"
-    blocks = placed.selectExpr(*rows.columns, "place", f"explode(sequence({first}, {last})) AS block")
-    schema = rows.schema.toNullable().add("smoothed", ArrayType(DoubleType()))
-    filtered = blocks.groupBy(*series, "block").applyInArrow(filter_block, schema)
-    unpacked = filtered.selectExpr(*rows.columns, *[f"smoothed[{place}]" for place in range(len(columns))])
+    def filtered(blocks: DataFrame) -> DataFrame:
+        schema = rows.schema.toNullable().add("smoothed", ArrayType(DoubleType()))
+        return blocks.groupBy(*series, "block").applyInArrow(filter_block, schema)
+
+    short, long = split_by_length(rows, series, alias[order], size)
+    result = filtered(short.selectExpr("*", "0 AS block", "true AS own"))
+    if long is not None:
+        first, last = f"greatest(place - {reach}, 0) div {size}", f"least(place + {reach}, length - 1) div {size}"
+        copies = long.selectExpr("*", f"explode(sequence({first}, {last})) AS block")
+        result = result.union(filtered(copies.selectExpr(*rows.columns, "block", f"block = place div {size} AS own")))
+    unpacked = result.selectExpr(*rows.columns, *[f"smoothed[{place}]" for place in range(len(columns))])
     return unpacked.toDF(*frame.columns, *[f"{name}_smoothed" for name in columns])

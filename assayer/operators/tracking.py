@@ -1,6 +1,6 @@
 """Following a marked object through videos of any length.
 
-Each frame's box depends on the one before, yet a fixed camera may hold much of all frames. So videos
+Each frame's box depends on the one before, yet a fixed camera may hold much of all frames. So long videos
 are cut into blocks of bounded size, and the box that enters each block is worked out in parallel:
 
 1. A block can only be left with a box that nothing later in the block overlaps. Those are few.
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from assayer.functions.batches import expand_rows
 from assayer.functions.columns import is_complete
 from assayer.operators.detections import ENTRY_LENGTH, FIRST_CORNER_PLACE
-from assayer.operators.ordering import group_total, over_sorted, position
+from assayer.operators.ordering import split_by_length
 from assayer.workspace import materialize
 
 FRAME = ["video_id", "frame_no"]
@@ -40,7 +40,7 @@ def marked_box() -> Column:
 
 
 def detected_observations(frames: DataFrame) -> DataFrame:
-    """Per distinct frame: the marked `start` box, if any, and all whole detections as `candidates`."""
+    """Per frame: the marked `start` box, if any, and all whole detections as `candidates`."""
 
     def in_pixels(entry: Column) -> Column:
         sides = enumerate(("width", "height", "width", "height"), start=FIRST_CORNER_PLACE)
@@ -48,7 +48,7 @@ def detected_observations(frames: DataFrame) -> DataFrame:
 
     whole = F.filter("detections", lambda entry: is_complete(entry, ENTRY_LENGTH))
     candidates = F.when(F.isnotnull("width") & F.isnotnull("height"), F.transform(whole, in_pixels))
-    return frames.select(*FRAME, marked_box().alias("start"), candidates.alias("candidates")).dropDuplicates(FRAME)
+    return frames.select(*FRAME, marked_box().alias("start"), candidates.alias("candidates"))
 
 
 def _overlap(box: Box, other: Box) -> float:
@@ -106,8 +106,12 @@ def _possible_exits(frames: Sequence[dict]) -> list[tuple[Box]]:
     return [(box,) for box in exits]
 
 
+def _not_started() -> Column:
+    return F.array().cast("array<double>")
+
+
 def _first_entries(blocks: DataFrame) -> DataFrame:
-    return blocks.where("block = 0").select(*_BLOCK, F.array().cast("array<double>").alias("entry"))
+    return blocks.where("block = 0").select(*_BLOCK, _not_started().alias("entry"))
 
 
 def _transitions(blocks: DataFrame) -> DataFrame:
@@ -129,9 +133,10 @@ def _transitions(blocks: DataFrame) -> DataFrame:
     return steps.selectExpr(*_STATE, "block + 1 AS next_block", "coalesce(changed, entry) AS exit")
 
 
-def _entering_boxes(blocks: DataFrame, last_block: int) -> DataFrame:
+def _entering_boxes(blocks: DataFrame) -> DataFrame:
     """The true `entry` of every block, found by following transitions in jumps that double in length."""
-    followed = blocks.where("block < last_block")
+    (last_block,) = blocks.agg(F.max("last_block")).first()
+    followed = blocks.where("block = 0 OR block < last_block")
     known, jumps = _first_entries(followed), _transitions(followed)
     for _ in range(last_block.bit_length()):
         jumps = materialize(jumps)
@@ -147,18 +152,17 @@ def follow(observations: DataFrame, block_frames: int = BLOCK_FRAMES) -> DataFra
 
     A frame with a `start` box (re)starts the track. In any other, the candidate that overlaps the last
     box most is 'tracked', the earliest on ties. Without one the frame is 'lost' and the last box stays.
+    Repeated frames count once.
     """
-    scans = {"place": position(), "length": group_total(F.lit(1))}
-    placed = over_sorted(observations, ["video_id"], [F.col("frame_no")], **scans)
-    numbers = F.expr(f"place div {block_frames} AS block"), F.expr(f"(length - 1) div {block_frames} AS last_block")
     frames = F.sort_array(F.collect_list(F.struct("frame_no", "start", "candidates"))).alias("frames")
-    blocks = materialize(placed.groupBy("video_id", *numbers).agg(frames))
-    if last_block := blocks.agg(F.max("last_block")).first()[0]:
-        blocks = blocks.join(_entering_boxes(blocks, last_block), _BLOCK, "left")
-    else:
-        blocks = blocks.withColumn("entry", F.array().cast("array<double>"))
+    short, long = split_by_length(observations, ["video_id"], "frame_no", block_frames)
+    runs = short.groupBy("video_id").agg(_not_started().alias("entry"), frames)
+    if long is not None:
+        numbers = f"place div {block_frames} AS block", f"(length - 1) div {block_frames} AS last_block"
+        blocks = materialize(long.groupBy("video_id", *map(F.expr, numbers)).agg(frames))
+        runs = runs.union(blocks.join(_entering_boxes(blocks), _BLOCK).select(runs.columns))
     results = "frame_no bigint, status string, box array<double>"
-    return expand_rows(blocks, ["video_id"], ["entry", "frames"], _track, results)
+    return expand_rows(runs, ["video_id"], ["entry", "frames"], _track, results)
 
 
 def as_rectangles(tracks: DataFrame) -> DataFrame:

@@ -26,10 +26,6 @@ BOX_KERNEL = (1 / WINDOW,) * WINDOW
 _LOG_PATH = r"\Asensors/[^/]+/train_([^/]+)\.txt\z"
 
 
-def _distinct_readings(spark: SparkSession, source: str, columns: Sequence[str]) -> DataFrame:
-    return read_table(spark, source, "sensor_readings").select(*READING, *columns).dropDuplicates(READING)
-
-
 def _lifetimes(readings: DataFrame) -> DataFrame:
     return readings.groupBy(UNIT).agg(
         F.count_distinct("time_cycles").alias("life_cycles"), F.count("*").alias("readings")
@@ -41,7 +37,6 @@ def _lifetime_histogram(lifetimes: DataFrame) -> DataFrame:
 
 
 def _traces(readings: DataFrame) -> DataFrame:
-    """One row per reading and sensor, from readings that are distinct by unit and cycle."""
     columns = ["op_1", *ENGINE_SENSORS]
     smoothed = savitzky_golay(readings.select(*READING, *columns), UNIT, "time_cycles", columns, WINDOW, degree=3)
     cells = ", ".join(f"'{sensor}', {sensor}, {sensor}_smoothed" for sensor in ENGINE_SENSORS)
@@ -71,7 +66,7 @@ def unit_lifetime_stream(spark: SparkSession, source: str, output: str | None =
 @job
 def sensor_smoothed_traces(spark: SparkSession, source: str) -> DataFrame:
     """Every sensor of every engine, raw and under a 51-point cubic filter, beside the first setting."""
-    return _traces(_distinct_readings(spark, source, ["op_1", *ENGINE_SENSORS]))
+    return _traces(read_table(spark, source, "sensor_readings"))
 
 
 @job
@@ -79,8 +74,8 @@ def sensor_moving_average(
     spark: SparkSession, source: str, column: str = "meas_2", kernel: Sequence[float] = BOX_KERNEL
 ) -> DataFrame:
     """One sensor of every engine convolved with a kernel of odd length, by default a 51-point box."""
-    smoothed = convolve(_distinct_readings(spark, source, [column]), UNIT, "time_cycles", [column], kernel)
-    return smoothed.withColumnRenamed(f"{column}_smoothed", "smoothed")
+    readings = read_table(spark, source, "sensor_readings").select(*READING, column)
+    return convolve(readings, UNIT, "time_cycles", [column], kernel).withColumnRenamed(f"{column}_smoothed", "smoothed")
 
 
 @job

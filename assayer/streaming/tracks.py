@@ -15,6 +15,10 @@ _STORED = (
 )
 
 
+def _observe(batch: DataFrame) -> DataFrame:
+    return detected_observations(batch).dropDuplicates(FRAME)
+
+
 def _revise(new: DataFrame, stored: KeyedTable) -> DataFrame:
     """Track each video again from its earliest new frame on, starting with the box that it had there."""
     videos = materialize(new.groupBy("video_id").agg(F.min("frame_no").alias("since")))
@@ -35,5 +39,5 @@ def keep_tracks(frames: DataFrame, path: str) -> DataFrame:
     frame can revise the frames after it. Frames that come in order cost only their own tracking.
     """
     table = KeyedTable(frames.sparkSession, path, _STORED, FRAME)
-    stored = keep_current(frames, table, condense=detected_observations, revise=_revise)
+    stored = keep_current(frames, table, condense=_observe, revise=_revise)
     return stored.where(F.isnotnull("status")).select(*FRAME, "status", "box")

@@ -20,6 +20,7 @@ MOST_SHUFFLES = {
     "pose_keypoints": 1,
     "post_polarity": 1,
     "post_valence": 1,
+    "sensor_smoothed_traces": 1,
 }
 
 

@@ -15,7 +15,7 @@ SERIES = {length: np.random.default_rng(length).normal(size=length) for length i
 def readings(spark, many_slices, monkeypatch):
     monkeypatch.setattr(series, "BLOCK_ROWS", 10)
     rows = [(unit, place**2, float(value)) for unit, values in SERIES.items() for place, value in enumerate(values)]
-    return spark.createDataFrame(rows[::-1], "unit int, time int, `x.1` double")
+    return spark.createDataFrame(rows[::-1] + rows[:1] * 40 + rows[3::9], "unit int, time int, `x.1` double")
 
 
 def _expected(smooth):

@@ -34,9 +34,10 @@ def wandering_frames(seed):
     return frames
 
 
-@pytest.mark.parametrize("block_frames", [1, 4, 45])
+@pytest.mark.parametrize("block_frames", [1, 4, 45, 150])
 def test_any_block_size_gives_the_same_tracks(spark, tmp_path, block_frames):
-    source = write_source(tmp_path, video_frames=wandering_frames(block_frames))
+    frames = wandering_frames(block_frames)
+    source = write_source(tmp_path, video_frames=frames + frames[::7] + frames[-1:] * 200)
     tracks = follow(detected_observations(read_table(spark, source, "video_frames")), block_frames)
     expected = tuples(run_sql(source, OBJECT_TRACKING))
     assert {row[2] for row in expected} == {"start", "tracked", "lost"}
