@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -85,3 +85,31 @@ def expand_rows(
 
     narrow = frame.select(*all_named(dict.fromkeys([*keep, *inputs])))
     return narrow.mapInArrow(run, StructType([*[narrow.schema[name] for name in keep], *added]))
+
+
+def map_sorted_groups(
+    frame: DataFrame,
+    by: Sequence[str],
+    order: str,
+    function: Callable[[pa.Table, Sequence[int]], pa.Table],
+    schema: StructType,
+) -> DataFrame:
+    """Call `function` on tables of whole, sorted groups, with the row numbers that divide the groups.
+
+    Groups must be of bounded size. Passing many at once avoids the milliseconds that `applyInArrow`
+    spends on each.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in batches:
+            rows = pa.Table.from_batches([*unfinished, batch])
+            *starts, last_start = np.flatnonzero(rows["_begins"])
+            unfinished = rows.slice(last_start).to_batches()
+            if starts:
+                yield from function(rows.slice(0, last_start).drop_columns("_begins"), starts[1:]).to_batches()
+        if unfinished:
+            yield from function(pa.Table.from_batches(unfinished).drop_columns("_begins"), []).to_batches()
+
+    begins = F.row_number().over(Window.partitionBy(*by).orderBy(order)) == 1
+    return frame.withColumn("_begins", begins).sortWithinPartitions(*by, order).mapInArrow(run, schema)

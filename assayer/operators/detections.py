@@ -21,30 +21,28 @@ def _to_pixels(fraction: Column, size: str) -> Column:
     return (fraction.cast("double") * F.col(size)).try_cast("int")
 
 
-def confident_detections(
-    outputs: DataFrame, keys: Sequence[str], threshold: float, keep: Sequence[str] = ()
-) -> DataFrame:
-    """Per distinct row of parallel lists, the `detections` that have a class and reach `threshold`.
-
-    The lists are thinned before repeated rows are dropped, so only confident entries are shuffled.
-    """
+def confident_detections(threshold: float, with_boxes: bool) -> Column:
+    """A row's parallel lists as one list of the entries that have a class and reach `threshold`."""
 
     def entry(score: Column, position: Column) -> Column:
         fields = {"position": position, "class_id": F.get("detection_classes", position), "score": number(score)}
-        if "detection_boxes" in outputs.columns:
+        if with_boxes:
             fields["box"] = F.get("detection_boxes", position)
         return F.struct(*[value.alias(name) for name, value in fields.items()])
 
-    entries = F.transform("detection_scores", entry)
-    confident = F.filter(entries, lambda found: found["class_id"].isNotNull() & (found["score"] >= threshold))
-    return outputs.select(*all_named([*keys, *keep]), confident.alias("detections")).dropDuplicates(list(keys))
+    entries = F.transform(F.coalesce("detection_scores", F.array()), entry)
+    return F.filter(entries, lambda found: found["class_id"].isNotNull() & (found["score"] >= threshold))
 
 
 def label_detections(
     outputs: DataFrame, keys: Sequence[str], threshold: float, class_names: Mapping[int, str]
 ) -> DataFrame:
-    """One row per confident detection with a whole box: its pixel edges, name, palette index and caption."""
-    found = confident_detections(outputs, keys, threshold, keep=["photo_height", "photo_width"])
+    """One row per confident detection with a whole box: its pixel edges, name, palette index and caption.
+
+    Rows with equal `keys` count once. They are thinned first, so only confident entries are shuffled.
+    """
+    confident = confident_detections(threshold, with_boxes=True).alias("detections")
+    found = outputs.select(*all_named(keys), "photo_height", "photo_width", confident).dropDuplicates(list(keys))
     boxed = found.select("*", F.inline("detections")).where(is_complete(F.col("box"), 4))
     edges = {"top_px": "photo_height", "left_px": "photo_width", "bottom_px": "photo_height", "right_px": "photo_width"}
     name = lookup(F.col("class_id"), class_names)
@@ -65,16 +63,19 @@ def compare_detectors(outputs: DataFrame, first: str, second: str, threshold: fl
 
     A count is 0 where the model saw the photo and found nothing, and null where it did not see it.
     """
-    scores = outputs.where(F.col("model_name").isin(first, second)).drop("detection_boxes")
-    found = confident_detections(scores, ["photo_id", "model_name"], threshold)
-    photos = found.groupBy("photo_id").agg(F.collect_list(F.struct("model_name", "detections")).alias("runs"))
-    runs = photos.select("photo_id", F.col("runs.model_name").alias("seen_by"), F.inline("runs"))
+    models, confident = (first, second), confident_detections(threshold, with_boxes=False)
+    per_model = [F.first(F.when(F.col("model_name") == model, confident), True).alias(model) for model in models]
+    photos = outputs.where(F.col("model_name").isin(*models)).groupBy("photo_id").agg(*per_model)
+    classes = F.array_union(*[F.coalesce(named(model)["class_id"], F.array()) for model in models])
+
     counts, means = {}, {}
-    for model in (first, second):
-        own_score = F.when(F.col("model_name") == model, F.col("score"))
-        counts[model] = F.when(F.bool_or(F.array_contains("seen_by", model)), F.count(own_score))
-        means[model] = F.avg(own_score)
-    return runs.select("*", F.inline("detections")).groupBy("photo_id", "class_id").agg(
+    for model in models:
+        scores = F.filter(named(model), lambda found: found["class_id"] == F.col("class_id"))["score"]
+        counts[model] = F.array_size(scores).cast("bigint")
+        means[model] = F.try_divide(F.aggregate(scores, F.lit(0.0), lambda total, score: total + score), counts[model])
+    return photos.withColumn("class_id", F.explode(classes)).select(
+        "photo_id",
+        "class_id",
         *[count.alias(f"{model}_count") for model, count in counts.items()],
         (counts[first] - counts[second]).alias("difference"),
         *[mean.alias(f"{model}_score") for model, mean in means.items()],

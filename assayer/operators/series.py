@@ -13,12 +13,16 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DoubleType
 
-from assayer.functions.batches import as_lists, as_matrix
+from assayer.functions.batches import as_lists, as_matrix, map_sorted_groups
 from assayer.operators.ordering import split_by_length
 
 BLOCK_ROWS = 16_384
 
 
+def _weighted_windows(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return np.einsum("rcw,w->rc", sliding_window_view(values, len(weights), axis=0), weights)
+
+
 def savitzky_golay(
     frame: DataFrame, by: Sequence[str], order: str, columns: Sequence[str], window: int = 51, degree: int = 3
 ) -> DataFrame:
@@ -37,7 +41,7 @@ def savitzky_golay(
         if len(values) < window:
             return np.full_like(values, np.nan)
         head = fitted_from[:half] @ values[:window]
-        middle = sliding_window_view(values, window, axis=0) @ fitted_from[half]
+        middle = _weighted_windows(values, fitted_from[half])
         tail = fitted_from[half + 1 :] @ values[-window:]
         return np.concatenate([head, middle, tail])
 
@@ -57,8 +61,7 @@ def convolve(
     weights = np.array(kernel, dtype=float)[::-1]
 
     def smooth(values: np.ndarray) -> np.ndarray:
-        padded = np.pad(values, ((half, half), (0, 0)))
-        return np.einsum("rcw,w->rc", sliding_window_view(padded, len(weights), axis=0), weights)
+        return _weighted_windows(np.pad(values, ((half, half), (0, 0))), weights)
 
     return _filter_in_blocks(frame, by, order, columns, half, smooth)
 
@@ -77,17 +80,15 @@ def _filter_in_blocks(
     alias = {name: f"column_{place}" for place, name in enumerate(frame.columns)}
     rows, series = frame.toDF(*alias.values()), [alias[name] for name in by]
 
-    def filter_block(block: pa.Table) -> pa.Table:
-        block = block.sort_by(alias[order])
-        own = block["own"].to_numpy()
+    def filter_blocks(blocks: pa.Table, divides: Sequence[int]) -> pa.Table:
+        values, own = as_matrix(blocks[alias[name]] for name in columns), blocks["own"].to_numpy()
         with np.errstate(invalid="ignore"):
-            smoothed = smooth(as_matrix(block[alias[name]] for name in columns))[own]
-        kept = block.drop_columns(["block", "own"]).slice(own.argmax(), len(smoothed))
-        return kept.append_column("smoothed", as_lists(smoothed))
+            smoothed = np.concatenate([smooth(block) for block in np.split(values, divides)])
+        return blocks.drop_columns(["block", "own"]).filter(own).append_column("smoothed", as_lists(smoothed[own]))
 
     def filtered(blocks: DataFrame) -> DataFrame:
         schema = rows.schema.toNullable().add("smoothed", ArrayType(DoubleType()))
-        return blocks.groupBy(*series, "block").applyInArrow(filter_block, schema)
+        return map_sorted_groups(blocks, [*series, "block"], alias[order], filter_blocks, schema)
 
     short, long = split_by_length(rows, series, alias[order], size)
     result = filtered(short.selectExpr("*", "0 AS block", "true AS own"))

@@ -29,8 +29,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def many_slices(spark):
-    """Plans small tables like large ones: shuffles keep several partitions, and joins are not broadcast."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    """Runs small tables like large ones: in several partitions and batches, without automatic broadcasts."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
+    }
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield

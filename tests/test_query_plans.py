@@ -14,6 +14,7 @@ MOST_SHUFFLES = {
     "passenger_holdout_split": 0,
     "wine_pca_projection": 0,
     "anchor_decoding": 1,
+    "detector_comparison": 1,
     "overlap_suppression": 1,
     "passenger_crosstabs": 1,
     "passenger_group_means": 1,
