@@ -26,8 +26,10 @@ def _option(text: str) -> tuple[str, object]:
         raise argparse.ArgumentTypeError(f"{text!r} is not NAME=VALUE")
     try:
         return name, json.loads(value, object_hook=_json_object)
-    except ValueError:
+    except json.JSONDecodeError:
         return name, value
+    except TypeError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -68,5 +70,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    result = job(build_session(given.master), given.source, **options)
-    (write_table(result, f"{given.output}/result") if given.output else result).show()
+    try:
+        result = job(build_session(given.master), given.source, **options)
+        (write_table(result, f"{given.output}/result") if given.output else result).show()
+    except (ValueError, FileNotFoundError, FileExistsError) as error:
+        parser.exit(1, f"{given.job}: {error}\n")

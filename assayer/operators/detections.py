@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayer.functions.columns import all_named, all_of, is_complete, lookup, number, sigmoid
+from assayer.functions.columns import all_named, all_of, is_complete, lookup, named, number, sigmoid
 from assayer.operators.ordering import top_k
 
 PALETTE_SIZE = 125

@@ -128,10 +128,12 @@ def top_k(frame: DataFrame, k: int, order: Sequence[Column], by: Sequence[str] =
 
     Rows are thinned in parallel first, so the task that ranks a group sees `k` rows per partition.
     """
-    settings = frame.sparkSession.conf
     if not by:
-        frame = frame.orderBy(*order).limit(k)
-    elif k > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        # A limit leaves one partition, in which these ids count up from 0.
+        first = frame.orderBy(*order).limit(k).sortWithinPartitions(*order)
+        return first.withColumn("rank", F.monotonically_increasing_id().cast("int") + 1)
+    settings = frame.sparkSession.conf
+    if k > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         # Spark thins a ranked window on the map side only up to that threshold.
         salt = F.pmod(F.xxhash64("*"), F.lit(int(settings.get("spark.sql.shuffle.partitions"))))
         frame = _ranked(frame, k, order, [*all_named(by), salt]).drop("rank")

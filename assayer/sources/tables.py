@@ -31,7 +31,9 @@ def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     stand for underscores.
     """
     path, csv_path, types = table_path(source, table), f"{source}/{table}.csv", TABLES[table]
-    if storage.exists(spark, csv_path) and not storage.exists(spark, path):
+    if not storage.exists(spark, path):
+        if not storage.exists(spark, csv_path):
+            raise FileNotFoundError(f"{source} holds neither {table}.parquet nor {table}.csv.")
         return _read_csv_table(spark, csv_path, types)
     frame = spark.read.parquet(path)
     require_columns(frame, types, path)

@@ -34,6 +34,13 @@ def test_unknown_jobs_and_options_are_refused(arguments, capsys):
     assert " no " in capsys.readouterr().err
 
 
+def test_a_missing_table_is_named_in_one_line(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    with pytest.raises(SystemExit):
+        cli.main(["run", "roc_curve", str(tmp_path)])
+    assert capsys.readouterr().err == f"roc_curve: {tmp_path} holds neither eval_cases.parquet nor eval_cases.csv.\n"
+
+
 def test_default_outputs_lie_in_the_shared_folder(spark):
     assert output_folder(spark, None, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
 

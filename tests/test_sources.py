@@ -165,6 +165,15 @@ def test_images_decode_to_their_pixels_and_cut_files_do_not(spark, tmp_path):
     assert len(stored(tmp_path, "unreadable_files")) == len(files) - len(encoded)
 
 
+def test_a_real_folder_may_hold_jpeg_files(spark, tmp_path):
+    (tmp_path / "imgs" / "c0").mkdir(parents=True)
+    java, buffered = spark._jvm, spark._jvm.java.awt.image.BufferedImage
+    black = buffered(8, 6, buffered.TYPE_3BYTE_BGR)
+    java.javax.imageio.ImageIO.write(black, "jpg", java.java.io.File(f"{tmp_path}/imgs/c0/a.jpg"))
+    expected = [("imgs/c0/a.jpg", "c0", "a.jpg", True, 6, 8, 3, bytes(6 * 8 * 3))]
+    assert_same_rows(image_folder_ingest(spark, str(tmp_path)), expected)
+
+
 def test_the_lead_export_is_numbered_private_and_replaced(spark, small, tmp_path):
     lead_funnel_export(spark, small, str(tmp_path))
     lead_funnel_export(spark, small, str(tmp_path))
