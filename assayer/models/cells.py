@@ -21,6 +21,7 @@ from assayer.workspace import materialize
 
 NODES_PER_TASK = 1024
 TREES_PER_CHECKPOINT = 10
+_SUMMED_BYTES = 16 << 20
 
 Scores = dict[int, tuple[float | None, float]]
 
@@ -47,6 +48,18 @@ def as_arrays(cells: pa.RecordBatch | pa.Table, slots: Slots) -> tuple[np.ndarra
     return _matrix(cells, "bins", slots.features), *[np.asarray(cells[name]) for name in ("fold", "rows", "ones")]
 
 
+def _in_large_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Join batches up to a bounded size, so that more cells are summed before histograms leave Python."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if len(waiting) * batch.nbytes >= _SUMMED_BYTES:
+            yield pa.Table.from_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def _derivatives(margins: np.ndarray, rows: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each cell's gradient and Hessian of the log loss."""
     probability = probabilities(margins)
@@ -66,18 +79,16 @@ class DistributedCells:
         slots, held_out_folds = self.slots, self.held_out_folds
 
         def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                bins, fold, rows, ones = as_arrays(batch, slots)
-                margins = _matrix(batch, "margins", len(held_out_folds))
-                entry_cells, entry_slots = slots.entries(bins)
+            for cells in _in_large_tables(batches):
+                bins, fold, rows, ones = as_arrays(cells, slots)
+                margins, entries = _matrix(cells, "margins", len(held_out_folds)), slots.entries(bins)
                 for trial, tree in trees.items():
-                    node = leaves(tree.nodes, bins) - tree.first_open
-                    counted = ((node >= 0) & (fold != held_out_folds[trial]))[entry_cells]
-                    if counted.any():
-                        cells = entry_cells[counted]
-                        places, groups = np.unique_inverse(node[cells] * slots.count + entry_slots[counted])
-                        g, h = (np.bincount(groups, own[cells]) for own in _derivatives(margins[:, trial], rows, ones))
-                        yield pa.record_batch({"trial": np.full_like(places, trial), "place": places, "g": g, "h": h})
+                    at = np.where(fold == held_out_folds[trial], -1, leaves(tree.nodes, bins))
+                    derivatives = [own[entries[0]] for own in _derivatives(margins[:, trial], rows, ones)]
+                    sums = tree.histograms(at, entries, derivatives).reshape(2, -1)
+                    places = np.flatnonzero(sums.any(axis=0))
+                    g, h = sums[:, places]
+                    yield pa.record_batch({"trial": np.full_like(places, trial), "place": places, "g": g, "h": h})
 
         partial = self.state.mapInArrow(sum_batches, "trial bigint, place bigint, g double, h double")
         return partial.groupBy("trial", "place").agg(F.sum("g").alias("g"), F.sum("h").alias("h"))
@@ -147,21 +158,17 @@ class BroadcastCells:
         self.bins, self.rows, self.ones = bins[~held], rows[~held], ones[~held]
         self.held_bins, self.held_rows, self.held_ones = bins[held], rows[held], ones[held]
         self.margins, self.held_margins = np.zeros(len(self.bins)), np.zeros(len(self.held_bins))
-        self.entry_cells, self.entry_slots = slots.entries(self.bins)
+        self.entries = slots.entries(self.bins)
         self._start_tree()
 
     def _start_tree(self) -> None:
         self.at = np.zeros(len(self.bins), dtype=int)
-        self.derivatives = [own[self.entry_cells] for own in _derivatives(self.margins, self.rows, self.ones)]
+        self.derivatives = [own[self.entries[0]] for own in _derivatives(self.margins, self.rows, self.ones)]
 
     def grow(self, trees: Mapping[int, Tree]) -> None:
         """Extend the tree by one level."""
         (tree,) = trees.values()
-        # Cells in finished leaves are summed into a spare first node.
-        nodes, width = tree.open_nodes + 1, tree.slots.count
-        places = (np.maximum(self.at - tree.first_open + 1, 0) * width)[self.entry_cells] + self.entry_slots
-        sums = np.array([np.bincount(places, own, nodes * width) for own in self.derivatives])
-        tree.extend(tree.best_splits(sums.reshape(2, nodes, width)[:, 1:]))
+        tree.extend(tree.best_splits(tree.histograms(self.at, self.entries, self.derivatives)))
         self.at = descend(tree.nodes, self.bins, self.at)
 
     def add(self, trees: Mapping[int, Tree]) -> None:

@@ -23,7 +23,7 @@ from assayer.functions.batches import expand_rows
 from assayer.functions.columns import is_complete
 from assayer.operators.detections import ENTRY_LENGTH, FIRST_CORNER_PLACE
 from assayer.operators.ordering import split_by_length
-from assayer.workspace import materialize
+from assayer.workspace import as_table, materialize
 
 FRAME = ["video_id", "frame_no"]
 BLOCK_FRAMES = 4096
@@ -127,7 +127,7 @@ def _transitions(blocks: DataFrame) -> DataFrame:
         found.append(materialize(expand_rows(visited, _BLOCK, ["entries", "frames"], _changes, results)))
         passed = visits.join(found[-1].where(F.isnull("changed")), _STATE)
         still_open = passed.groupBy("video_id", "origin", "entry").count().where(F.col("count") == reach)
-        waiting = materialize(still_open.selectExpr("video_id", f"origin + {reach} AS block", "entry"))
+        waiting = as_table(still_open.selectExpr("video_id", f"origin + {reach} AS block", "entry"))
         reach *= 2
     steps = reduce(DataFrame.union, found).dropDuplicates(_STATE)
     return steps.selectExpr(*_STATE, "block + 1 AS next_block", "coalesce(changed, entry) AS exit")
@@ -139,8 +139,8 @@ def _entering_boxes(blocks: DataFrame) -> DataFrame:
     followed = blocks.where("block = 0 OR block < last_block")
     known, jumps = _first_entries(followed), _transitions(followed)
     for _ in range(last_block.bit_length()):
-        jumps = materialize(jumps)
-        known = materialize(known.union(known.join(jumps, _STATE).select("video_id", "next_block", "exit")))
+        jumps = as_table(jumps)
+        known = as_table(known.union(known.join(jumps, _STATE).select("video_id", "next_block", "exit")))
         onward = jumps.toDF("video_id", "next_block", "exit", "far_block", "far_exit")
         doubled = jumps.join(onward, ["video_id", "next_block", "exit"])
         jumps = doubled.select(*_STATE, "far_block", "far_exit").toDF(*jumps.columns)

@@ -40,6 +40,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def as_table(frame: DataFrame) -> DataFrame:
+    """Like `materialize`, for loops that join a table to itself.
+
+    A checkpoint keeps its plan's size estimate and constraints, which would double in length each time.
+    """
+    spark = frame.sparkSession
+    path = output_folder(spark, None, "step")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep `frame` cached inside the block. Its lineage stays, so lost blocks are recomputed."""

@@ -143,6 +143,15 @@ def test_constant_features_get_no_weight_and_merging_on_the_cluster_changes_noth
     assert coefficients[1] == 0 and classifier.fit(degenerate).coefficients == pytest.approx(coefficients)
 
 
+def test_a_huge_outlier_and_a_tiny_feature_do_not_upset_the_fit(spark, fitted):
+    table = fitted.assign(age=fitted.age * 1e-9)[["survived", *MODEL_FEATURES]]
+    table.loc[table.survived.idxmax(), "fare_squared"] = 1e12
+    model = Logistic(MODEL_FEATURES, "survived").fit(spark.createDataFrame(table))
+    x, weights = design(table, MODEL_FEATURES), np.array([model.intercept, *model.coefficients])
+    gradient = (sigmoid(x @ weights) - table.survived) @ x + [0, *model.coefficients]
+    assert model.converged and np.abs(gradient).max() < 1e-3
+
+
 def test_missing_features_are_refused(degenerate):
     with pytest.raises(ValueError, match="present and finite"):
         Logistic(["b"], "noisy").fit(degenerate.withColumn("b", F.nullif("b", F.lit(0))))
