@@ -8,10 +8,9 @@ from assayer.catalog import job
 from assayer.operators.distributions import correlations, mean_intervals, pair_density
 from assayer.operators.profiling import counts_with_shares, describe
 from assayer.operators.quantiles import box_stats
-from assayer.sources.delimited import infer_columns
-from assayer.sources.landing import landed_files
+from assayer.sources.delimited import infer_columns, landed_csv
 from assayer.sources.schemas import WINE_MEASUREMENTS
-from assayer.sources.tables import read_table, spread, write_tables
+from assayer.sources.tables import read_table, write_tables
 from assayer.workspace import output_folder
 
 _CHARTED_MEANS = ("fixed_acidity", "volatile_acidity", "citric_acid", "free_sulfur_dioxide", "alcohol", "sulphates")
@@ -24,7 +23,7 @@ def _by_feature(figures: DataFrame) -> DataFrame:
 @job
 def wine_csv_info(spark: SparkSession, source: str) -> DataFrame:
     """The position, inferred type and filled count of each column of the CSV files under `wines/`."""
-    return infer_columns(spread(landed_files(spark, source, "wines")), index_columns=1)
+    return infer_columns(landed_csv(spark, source, "wines"), index_columns=1)
 
 
 @job

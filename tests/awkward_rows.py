@@ -135,6 +135,8 @@ _FILES = {
     "passengers/odd/train.csv": "\r\n".join(_CSV_LINES),
     "passengers/odd/test.csv": "",
     "wines/none.csv": None,
+    "passengers/marked/test.csv": chr(0xFEFF) + "PassengerId,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked"
+    "\n1,,,,,,,,,,\n",
     "imgs/train/c0/none.png": None,
     **dict.fromkeys(f"videos_160/{name}" for name in ["900001", "0900001.a.b", "900001x.mp4", "a/900001.mp4"]),
     **dict.fromkeys(f"videos_160/{name}" for name in ["0" * 13 + "900001.mp4", "900001\n", ".mp4"]),

@@ -8,7 +8,7 @@ import pytest
 from assayer.session import build_session
 from assayer.sources.schemas import TABLES
 from tests.awkward_rows import AWKWARD_ROWS
-from tests.support import read_rows, write_source
+from tests.support import read_rows, session_settings, write_source
 
 
 @pytest.fixture(scope="session")
@@ -35,11 +35,8 @@ def many_slices(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
     }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with session_settings(spark, settings):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,7 @@
 """Writing small tables, and comparing rows."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -87,3 +88,14 @@ def roc_area(labels, scores):
 
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def session_settings(spark, settings):
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)

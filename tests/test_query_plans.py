@@ -5,7 +5,7 @@ import re
 import pytest
 
 from assayer.catalog import all_jobs
-from tests.support import physical_plan
+from tests.support import deliver, physical_plan, session_settings
 
 JOBS = all_jobs()
 MOST_SHUFFLES = {
@@ -54,3 +54,17 @@ def test_filters_reach_the_scan(spark, small):
 def test_tokens_are_counted_before_they_are_stemmed(spark, small):
     _, below_stemming = physical_plan(JOBS["post_top_words"](spark, small)).split("ArrowEvalPython")
     assert "hashpartitioning(token" in below_stemming
+
+
+def test_the_partition_of_a_very_common_clip_is_split(spark, many_slices, tmp_path):
+    for part in range(6):
+        numbers = range(part, 6000, 6)
+        deliver(tmp_path, "swing_clips", [{"record_no": n, "clip_id": [[n if n % 5 == 0 else 7]]} for n in numbers])
+    source = deliver(tmp_path, "data_files", [{"file_path": f"videos_160/{number}.mp4"} for number in range(6000)])
+    scaled_down = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with session_settings(spark, scaled_down):
+        catalog = JOBS["swing_catalog"](spark, source)
+        assert len(catalog.collect()) == 6000 and "skew=true" in physical_plan(catalog)

@@ -27,7 +27,7 @@ from assayer.sources.keyed_table import KeyedTable
 from assayer.sources.schemas import TABLES
 from assayer.sources.tables import read_table
 from tests.awkward_rows import NOON, TEXTS
-from tests.support import assert_same_rows, read_rows, stored, tuples, write_source
+from tests.support import assert_same_rows, read_rows, session_settings, stored, tuples, write_source
 
 
 def _packed(folder, files):
@@ -44,9 +44,15 @@ def _unpacked(source, folder):
     return str(folder)
 
 
+@pytest.fixture
+def split_files(spark):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8000", "spark.sql.files.openCostInBytes": "0"}):
+        yield
+
+
 def _lines(source, folder):
     files = [file for file in read_rows(source, "data_files") if file["file_path"].startswith(folder)]
-    texts = {file["file_path"]: (file["content"] or b"").decode() for file in files}
+    texts = {file["file_path"]: (file["content"] or b"").decode("utf-8-sig") for file in files}
     return {path: [line for line in re.split(r"\r?\n", text) if line.strip()] for path, text in texts.items()}
 
 
@@ -108,7 +114,7 @@ def test_every_line_is_kept_or_set_aside(spark, medium, tmp_path, job, folder, t
 @pytest.mark.parametrize(
     "job", [passenger_csv_ingest, post_jsonl_ingest, sensor_log_study, wine_csv_info, image_folder_ingest]
 )
-def test_real_folders_give_the_same_rows_as_packed_ones(spark, source, tmp_path, job):
+def test_real_folders_give_the_same_rows_as_packed_ones(spark, source, tmp_path, split_files, job):
     assert_same_rows(job(spark, _unpacked(source, tmp_path / "a+b c%20")), tuples(job(spark, source)))
 
 
