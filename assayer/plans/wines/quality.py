@@ -14,7 +14,7 @@ from assayer.operators.evaluation import Evaluation
 from assayer.operators.profiling import counts_with_shares
 from assayer.operators.sampling import with_holdout
 from assayer.sources.schemas import WINE_MEASUREMENTS
-from assayer.sources.tables import read_table, write_table, write_tables
+from assayer.sources.tables import read_table, spread, write_table, write_tables
 from assayer.workspace import concurrently, output_folder
 
 # The ratings of poor, fair and good wines.
@@ -111,7 +111,7 @@ def wine_model_comparison(spark: SparkSession, source: str, output: str | None =
     }
 
     def predict(name: str) -> DataFrame:
-        scored = classifiers[name].fit(rows.where(~F.col("held_out"))).transform(rows)
+        scored = classifiers[name].fit(rows.where(~F.col("held_out"))).transform(spread(rows))
         prediction = F.col("prediction").cast("string")
         return scored.select(F.lit(name).alias("model_name"), "wine_id", "band", "held_out", prediction)
 

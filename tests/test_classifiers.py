@@ -72,10 +72,10 @@ def test_band_probabilities(spark, source, job, log_scores, tolerance):
     assert_same_rows(job(spark, source), expected, tolerance)
 
 
-def test_the_kernel_machine_learns_a_ring(spark):
+def test_the_kernel_machine_learns_a_ring_from_much_repeated_rows(spark):
     points = np.random.default_rng(0).normal(size=(900, 2))
     table = pd.DataFrame({"x": points[:, 0], "y": points[:, 1], "ring": np.digitize(np.hypot(*points.T), [0.8, 1.6])})
-    model = KernelSvm(["x", "y"], "ring").fit(spark.createDataFrame(table[:600]))
+    model = KernelSvm(["x", "y"], "ring").fit(spark.createDataFrame(pd.concat([table[:600]] * 50)))
     held = model.transform(spark.createDataFrame(table[600:])).toPandas()
     assert (held.prediction == held.ring).mean() > 0.9
 
