@@ -126,4 +126,4 @@ def wine_model_comparison(spark: SparkSession, source: str, output: str | None =
         "classification_report": evaluation.classification_report(),
     }
     accuracy = write_tables(spark, folder, reports)["accuracy"]
-    return predictions.join(F.broadcast(accuracy.select("model_name", "accuracy")), "model_name")
+    return predictions.join(F.broadcast(accuracy.select("model_name", "accuracy")), "model_name", "left")

@@ -89,6 +89,11 @@ def test_the_kernel_machine_keeps_up_with_softmax_on_wines(spark, medium):
     assert (result.prediction == bands)[held].mean() >= (linear == bands)[held].mean() - 0.03
 
 
+def test_a_single_wine_leaves_nothing_to_train_on(spark, tmp_path):
+    source = write_source(tmp_path, wines=[{"wine_id": 1, **dict.fromkeys(WINE_MEASUREMENTS, 0.1), "quality": 5}])
+    assert [row.prediction for row in quality.wine_model_comparison(spark, source).collect()] == [None] * 4
+
+
 def test_every_wine_model_beats_the_commonest_band(spark, medium, tmp_path):
     result = quality.wine_model_comparison(spark, medium, str(tmp_path)).toPandas()
     assert set(result.model_name) == {"logistic", "forest", "naive_bayes", "svm"}
