@@ -10,8 +10,6 @@ from assayer.functions.pixels import grey
 Border = Callable[[np.ndarray, int], np.ndarray]
 """Maps indexes that may lie outside an axis of the given size to indexes inside it."""
 
-_NEIGHBOURS = [(down, right) for down in (-1, 0, 1) for right in (-1, 0, 1) if down or right]
-
 
 def repeated(indexes: np.ndarray, size: int) -> np.ndarray:
     """Repeat the edge pixel outward."""
@@ -81,16 +79,28 @@ def canny(image: np.ndarray, low: int, high: int) -> np.ndarray:
     # A gradient lies within 22.5 degrees of an axis if |gx| + |gy| is below sqrt(2) times that part.
     horizontal, vertical = strength**2 < 2 * gx**2, strength**2 < 2 * gy**2
     step = np.where(horizontal, 1, np.where(vertical, line, line + np.sign(gx * gy)))
-    on_ridge = (strength > flat[places - step]) & (strength + (horizontal | vertical) > flat[places + step])
+    before, after = flat[places - step], flat[places + step]
+    on_ridge = (strength > before) & np.where(horizontal | vertical, strength >= after, strength > after)
+
+    edges = _connected(places[on_ridge & (strength > high)], places[on_ridge], framed.shape)
+    return edges[1:-1, 1:-1]
+
+
+def _neighbour_steps(line: int) -> list[int]:
+    """How far the eight neighbours lie from a pixel in a flattened plane of that width."""
+    return [line * down + right for down in (-1, 0, 1) for right in (-1, 0, 1) if down or right]
+
 
-    waiting, edges = np.zeros((2, flat.size), dtype=bool)
-    waiting[places[on_ridge]] = True
-    frontier, around = places[on_ridge & (strength > high)], [line * y + x for y, x in _NEIGHBOURS]
+def _connected(seeds: np.ndarray, passable: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    """The mask of what `seeds` reach through `passable` places, both given as flat indexes off the border."""
+    waiting, reached = np.zeros((2, shape[0] * shape[1]), dtype=bool)
+    waiting[passable] = True
+    frontier, steps = seeds, _neighbour_steps(shape[1])
     while len(frontier):
-        edges[frontier], waiting[frontier] = True, False
-        touching = (frontier[:, None] + around).ravel()
+        reached[frontier], waiting[frontier] = True, False
+        touching = (frontier[:, None] + steps).ravel()
         frontier = np.unique(touching[waiting[touching]])
-    return edges.reshape(framed.shape)[1:-1, 1:-1]
+    return reached.reshape(shape)
 
 
 def inner_peaks(values: np.ndarray, floor: float) -> tuple[np.ndarray, np.ndarray]:
@@ -98,7 +108,7 @@ def inner_peaks(values: np.ndarray, floor: float) -> tuple[np.ndarray, np.ndarra
     rows, columns = np.nonzero(values[1:-1, 1:-1] > floor)
     flat, line = values.ravel(), values.shape[1]
     places = (rows + 1) * line + columns + 1
-    places = places[flat[places] >= flat[np.add.outer([line * y + x for y, x in _NEIGHBOURS], places)].max(axis=0)]
+    places = places[flat[places] >= flat[np.add.outer(_neighbour_steps(line), places)].max(axis=0)]
     return np.divmod(places[np.argsort(-flat[places], kind="stable")], line)
 
 

@@ -42,6 +42,7 @@ def find_keypoints(shades: np.ndarray) -> list[Keypoint]:
         for level, y, x, response in _blobs(np.diff(octave, axis=0)):
             plane, centre, sigma = octave[round(level)], complex(x, y), _SIGMA * 2 ** (level / _LEVELS)
             for angle in _main_directions(plane, centre, sigma):
+                # The doubled image's first pixel lies a quarter of a pixel before the original's.
                 place = x * pixel - 0.25, y * pixel - 0.25, 2 * sigma * pixel
                 found.append(Keypoint(*place, math.degrees(angle), response, _descriptor(plane, centre, sigma, angle)))
         base, pixel = octave[_LEVELS][::2, ::2], 2 * pixel
@@ -54,8 +55,9 @@ def _blobs(differences: np.ndarray) -> Iterator[tuple[float, float, float, float
     cubes = sliding_window_view(differences[:, margin:-margin, margin:-margin], (3, 3, 3))
     places = np.argwhere(np.abs(cubes[..., 1, 1, 1]) > _LEAST_CONTRAST / 2)
     cubes = cubes[tuple(places.T)]
-    extreme = (cubes * np.sign(cubes[:, 1:2, 1:2, 1:2])).reshape(-1, 27).argmax(axis=1) == 13
+    extreme = (cubes * np.sign(cubes[:, 1:2, 1:2, 1:2])).reshape(-1, 3**3).argmax(axis=1) == 3**3 // 2
     for place, cube in zip(places[extreme] + (1, _BORDER, _BORDER), cubes[extreme].astype(float), strict=True):
+        # The peak of the parabola through the neighbours places the blob between pixels and levels.
         slopes = np.array(np.gradient(cube, edge_order=2))
         slope, curvature = slopes[:, 1, 1, 1], np.array(np.gradient(slopes, axis=(1, 2, 3)))[..., 1, 1, 1]
         offset = -np.linalg.lstsq(curvature, slope)[0]
@@ -78,6 +80,7 @@ def _direction_votes(plane: np.ndarray, centre: complex, step: complex, spread:
 
 
 def _main_directions(plane: np.ndarray, centre: complex, sigma: float) -> np.ndarray:
+    """The angles of all peaks of the gradient directions that reach 80% of the highest."""
     votes = _direction_votes(plane, centre, sigma / 2, 3, _DIRECTIONS).sum(axis=(0, 1))
     smooth = np.convolve(np.concatenate([votes[-3:], votes, votes[:3]]), [1, 4, 6, 4, 1], "valid")
     before, own, after = smooth[:-2], smooth[1:-1], smooth[2:]
@@ -87,6 +90,7 @@ def _main_directions(plane: np.ndarray, centre: complex, sigma: float) -> np.nda
 
 
 def _descriptor(plane: np.ndarray, centre: complex, sigma: float, angle: float) -> np.ndarray:
+    """Eight gradient directions in each of 4 by 4 cells, capped against glare and scaled to bytes."""
     votes = _direction_votes(plane, centre, 0.75 * sigma * np.exp(1j * angle), 8, 8)
     cell_shares = np.maximum(0, 1 - np.abs((np.arange(16) - 1.5) / 4 - np.arange(4)[:, None]))
     cells = (cell_shares @ (cell_shares @ votes).reshape(16, -1)).ravel()

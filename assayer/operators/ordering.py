@@ -129,8 +129,8 @@ def top_k(frame: DataFrame, k: int, order: Sequence[Column], by: Sequence[str] =
     Rows are thinned in parallel first, so the task that ranks a group sees `k` rows per partition.
     """
     if not by:
-        # A limit leaves one partition, in which these ids count up from 0.
-        first = frame.orderBy(*order).limit(k).sortWithinPartitions(*order)
+        # Within the one sorted partition of at most `k` rows, these ids count up from 0.
+        first = frame.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
         return first.withColumn("rank", F.monotonically_increasing_id().cast("int") + 1)
     settings = frame.sparkSession.conf
     if k > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):

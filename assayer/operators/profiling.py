@@ -50,23 +50,26 @@ def require_complete(frame: DataFrame, columns: Sequence[str]) -> None:
         raise ValueError(f"Values are missing in: {counts}.")
 
 
+def _moments(name: str) -> Column:
+    value = number(named(name))
+    count, least, greatest = F.count(value), F.min(value), F.max(value)
+    return F.struct(
+        F.lit(name).alias("column_name"),
+        count.alias("n"),
+        (F.count("*") - count).alias("missing"),
+        # Rounding in a long sum must not carry the mean of equal values out of their range.
+        clipped(F.avg(value), least, greatest).alias("mean"),
+        F.stddev_samp(value).alias("std"),
+        least.alias("minimum"),
+        greatest.alias("maximum"),
+    )
+
+
 def describe(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Count, missing count, mean, sample deviation, range and exact quartiles per group and numeric column."""
     keys = [*by, "column_name"]
-    count, least, greatest = F.count("value"), F.min("value"), F.max("value")
-    moments = (
-        numeric_values(frame, columns, by)
-        .groupBy(*all_named(keys))
-        .agg(
-            count.alias("n"),
-            (F.count("*") - count).alias("missing"),
-            # Rounding in a long sum must not carry the mean of equal values out of their range.
-            clipped(F.avg("value"), least, greatest).alias("mean"),
-            F.stddev_samp("value").alias("std"),
-            least.alias("minimum"),
-            greatest.alias("maximum"),
-        )
-    )
+    wide = frame.groupBy(*all_named(by)).agg(F.array(*map(_moments, columns)).alias("_columns"))
+    moments = wide.select(*all_named(by), F.inline("_columns"))
     key = group_key(keys).alias("_group")
     quartiles = exact_quantiles(frame, columns, QUARTILES, by).select(key, *QUARTILES)
     described = moments.select(key, "*").join(quartiles, "_group", "left")

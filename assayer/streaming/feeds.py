@@ -37,7 +37,8 @@ def follow_table(spark: SparkSession, source: str, table: str, columns: Sequence
             rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="overwrite")
     backlog = storage.file_count(spark, path) - storage.exists(spark, f"{path}/_SUCCESS")
     files_per_batch = min(max(1, math.ceil(backlog / BACKLOG_BATCHES)), MAX_FILES_PER_BATCH)
-    reader = spark.readStream.schema(ddl(table)).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark ignores new files that are dated a week before the newest one.
+    reader = spark.readStream.schema(ddl(table)).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     return reader.parquet(path).select(*columns)
 
 

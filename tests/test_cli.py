@@ -1,5 +1,6 @@
 """The command line and the shared folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -17,6 +18,11 @@ def test_every_job_is_listed_and_described(capsys):
     assert "test_share = 0.2" in capsys.readouterr().out
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in all_jobs() if f"- `{name}`: " not in readme] == []
+
+
 def test_a_job_runs_with_options(spark, small, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     cli.main(["run", "narrowest_images", small, "--output", str(tmp_path), "--set", "k=3"])

@@ -55,7 +55,7 @@ def test_a_hot_group_is_spread_over_tasks(skewed):
     assert sum(group == "hot" for group, _ in tasks) >= 3
 
 
-@pytest.mark.parametrize(("k", "by"), [(3, []), (3, ["group"]), (1200, ["group"])])
+@pytest.mark.parametrize(("k", "by"), [(3, []), (50_000, []), (3, ["group"]), (1200, ["group"])])
 def test_top_k_equals_a_sort(spark, k, by):
     rows = spark.range(40_000).withColumn("group", (F.col("id") % 100 == 0))
     ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(F.desc("id"))))

@@ -1,6 +1,8 @@
 """Streams give the batch result through any arrival order, repeats, restarts and replayed batches."""
 
+import os
 import random
+import time
 from pathlib import Path
 
 import pytest
@@ -51,6 +53,8 @@ def test_a_stream_survives_disorder_restarts_and_replays(spark, awkward, tmp_pat
     _forget_last_commit(output)
     deliver(source, table, [])
     deliver(source, table, rows[2::3] + rows[::2])
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(max(Path(source).glob(f"{table}.parquet/*")), (a_year_ago, a_year_ago))
     expected = tuples(run_sql(awkward, sql) if sql else job(spark, awkward))
     assert_same_rows(job(spark, source, output), expected)
     assert_same_rows(job(spark, source, output), expected)
