@@ -115,16 +115,19 @@ def driver_image_survey(spark: SparkSession, source: str, output: str | None = N
     share of grey photos and the dominant colours per class.
     """
     folder, photos = output_folder(spark, output, "driver_image_survey"), read_photos(spark, source)
-    described = spread(photos).select("*", _path(), _dimension(), is_readable().alias("readable"))
-    groupings = ["classname", "height", "width"]
-    measured = color_statistics(described, ["image_id", "path", "dimension", "readable", *groupings])
-    images = write_tables(spark, folder, {"images": measured, "missing_values": missing_profile(photos)})["images"]
+    # The sizes stand in for the two large columns, so that those are read only once.
+    sizes = {"pixel_bytes": F.octet_length("pixels"), "feature_values": F.array_size("feature_map")}
+    described = spread(photos).withColumns(sizes).select("*", _path(), _dimension(), is_readable().alias("readable"))
+    details = ["img", "classname", "height", "width", "channels", *sizes]
+    measured = color_statistics(described, ["image_id", "path", "dimension", "readable", *details])
+    images = write_table(measured, f"{folder}/images")
     readable = images.where("readable")
     summaries = {
+        "missing_values": missing_profile(images.select("image_id", *details).toDF(*photos.columns)).drop("data_type"),
         "class_balance": _class_balance(images),
         "resolutions": images.groupBy("height", "width").agg(F.count("*").alias("images")),
         "grey_share": readable.agg(F.avg(F.col("is_grey").cast("double")).alias("grey_share")),
         "dominant_colors": readable.groupBy("classname", "dominant").agg(F.count("*").alias("images")),
     }
     write_tables(spark, folder, summaries)
-    return images.drop(*groupings)
+    return images.drop(*details)

@@ -53,12 +53,15 @@ class KeyedTable:
     def look_up(self, wanted: DataFrame) -> DataFrame:
         """The current rows that agree with a row of `wanted`, a stored table, in the key columns that it has.
 
-        Rows are picked out before versions are merged, so the table is scanned but not shuffled.
+        Rows are picked out before versions are merged, so the table is not shuffled. Files are sorted by
+        key, so the parts outside the wanted range of keys are not even read.
         """
         commits, on = self._commits(), [key for key in self.keys if key in wanted.columns]
         if not commits:
             return self._load()
-        return self._latest(self._history(commits).join(broadcast_if_small(wanted.select(on)), on, "left_semi"))
+        least, greatest = wanted.agg(F.min(on[0]), F.max(on[0])).first()
+        in_range = self._history(commits).where(F.col(on[0]).between(least, greatest))
+        return self._latest(in_range.join(broadcast_if_small(wanted.select(on)), on, "left_semi"))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert `rows`, which have distinct keys, replacing the stored rows of those keys."""
@@ -67,7 +70,7 @@ class KeyedTable:
         if earlier >= self.snapshot_every:
             rows = self._overlay(self.before(version).read(), rows)
         commit = f"{version:010d}-{_CHANGES if 0 < earlier < self.snapshot_every else _SNAPSHOT}"
-        rows.write.parquet(f"{self.path}/{commit}", mode="overwrite")
+        rows.sortWithinPartitions(*self.keys).write.parquet(f"{self.path}/{commit}", mode="overwrite")
         storage.write_bytes(self.spark, f"{self.path}/commits/{commit}", b"")
 
     def _commits(self) -> list[str]:

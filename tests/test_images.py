@@ -127,7 +127,10 @@ def test_the_image_overview_writes_its_tables_without_pixels(spark, awkward, pho
     assert "pixels" not in stored(tmp_path, "images")[0]
     assert sum(row["images"] for row in stored(tmp_path, "resolutions")) == count
     assert sum(row["images"] for row in stored(tmp_path, "dominant_colors")) == len(photos)
-    assert all(stored(tmp_path, name) for name in ("missing_values", "class_balance", "grey_share"))
+    assert stored(tmp_path, "class_balance") and stored(tmp_path, "grey_share")
+    rows = read_rows(awkward, "driver_images")
+    missing = {row["column_name"]: row["missing"] for row in stored(tmp_path, "missing_values")}
+    assert missing == {name: sum(row[name] is None for row in rows) for name in rows[0]}
 
 
 def test_the_softmax_head_matches_the_nearest_class_mean(spark, source):
