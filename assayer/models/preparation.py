@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from assayer.functions.columns import category, named, number, stacked
 from assayer.functions.text import name_title
 from assayer.models.base import Learner, Step
-from assayer.operators.joins import join_with_hot_keys
+from assayer.operators.joins import salted_join
 from assayer.operators.ordering import over_sorted, position
 from assayer.operators.profiling import value_counts
 from assayer.operators.quantiles import exact_quantiles
@@ -145,5 +145,5 @@ def number_levels(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def encode_levels(frame: DataFrame, key: str, columns: Sequence[str], levels: DataFrame) -> DataFrame:
     """Per `key` with any known value: the ascending `active` numbers of its levels, a sparse one-hot row."""
-    numbered = join_with_hot_keys(_text_values(frame, columns, key), levels, ["column_name", "value"], "occurrences")
+    numbered = salted_join(_text_values(frame, columns, key), levels, ["column_name", "value"], "occurrences")
     return numbered.groupBy(named(key)).agg(F.sort_array(F.collect_list("level")).alias("active"))

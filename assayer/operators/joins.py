@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.functions.columns import all_named, named
+from assayer.workspace import materialize
 
 BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 64 << 20
-HOT_KEYS = 10_000
+LEAST_ROWS_PER_SALT = 20_000
+MOST_SALTS = 100_000
 
 
 def group_key(by: Sequence[str]) -> Column:
@@ -28,27 +30,46 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = BROADCAST_ROWS) -> Data
 
 
 def with_totals(frame: DataFrame, by: Sequence[str] = (), **totals: Column) -> DataFrame:
-    """Repeat aggregates of each group on its rows. Unlike a window, this gathers no group in one task."""
+    """Repeat aggregates of each group on its rows. This reads `frame` twice, but gathers no group in one task."""
     packed = F.struct(*[total.alias(name) for name, total in totals.items()]).alias("_totals")
     if by:
         per_group = frame.groupBy(*all_named(by)).agg(packed).select(group_key(by).alias("_group"), "_totals")
-        joined = frame.withColumn("_group", group_key(by)).join(per_group, "_group")
+        joined = frame.withColumn("_group", group_key(by)).join(broadcast_if_small(materialize(per_group)), "_group")
     else:
         joined = frame.withColumn("_totals", frame.agg(packed).scalar())
     return joined.select(*all_named(frame.columns), "_totals.*")
 
 
-def join_with_hot_keys(
-    facts: DataFrame, dimension: DataFrame, on: Sequence[str], weight: str, hot_keys: int = HOT_KEYS
-) -> DataFrame:
-    """Inner join to a dimension with one row per key, whose `weight` tells how many facts have that key.
+def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], weight: str | None = None) -> DataFrame:
+    """An inner join that cuts the rows of every heavy key into parts, on whichever side it is heavy.
 
-    The `hot_keys` heaviest keys are joined by broadcast and the others by shuffle, where no key can
-    then hold more than one part in `hot_keys` of the facts.
+    Each part of one side meets each part of the other in its own place. If `right` has one row per
+    key and a column that tells how many left rows have it, name that as `weight` to save counting them.
     """
-    on = list(on)
-    hot = F.broadcast(dimension.orderBy(named(weight).desc(), *all_named(on)).limit(hot_keys))
-    return facts.join(hot, on).unionByName(facts.join(hot, on, "left_anti").join(dimension, on))
+    on, one, zero = list(on), F.lit(1), F.lit(0)
+    if weight:
+        sizes = right.select(*all_named(on), named(weight), one)
+    else:
+        sides = left.select(*all_named(on), one.alias("_is_left")).union(right.select(*all_named(on), zero))
+        sizes = sides.groupBy(*all_named(on)).agg(F.sum("_is_left"), F.sum(1 - F.col("_is_left")))
+    larger = F.greatest("_left", "_right")
+    heavy = materialize(sizes.toDF(*on, "_left", "_right").where(larger > LEAST_ROWS_PER_SALT))
+    (heavy_rows,) = heavy.agg(F.sum(larger)).first()
+    if not heavy_rows:
+        return left.join(right, on)
+
+    # At most MOST_SALTS keys can be heavier than this, which bounds the broadcast.
+    rows_per_salt = max(LEAST_ROWS_PER_SALT, heavy_rows / MOST_SALTS)
+    hot = F.broadcast(heavy.where(larger > rows_per_salt))
+    parts = {side: F.greatest(F.ceil(F.col(side) / rows_per_salt), one) for side in ("_left", "_right")}
+
+    def salted(frame: DataFrame, own: str, other: str) -> DataFrame:
+        own_salt = F.pmod(F.xxhash64(*all_named(frame.columns)), parts[own]).alias(own)
+        every_other_salt = F.explode(F.sequence(zero, parts[other] - 1)).alias(other)
+        return frame.join(hot, on, "left").select(*all_named(frame.columns), own_salt, every_other_salt)
+
+    joined = salted(left, "_left", "_right").join(salted(right, "_right", "_left"), [*on, *parts])
+    return joined.drop(*parts)
 
 
 def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -16,6 +16,7 @@ from assayer.operators.joins import broadcast_if_small, group_key
 from assayer.workspace import materialize
 
 _GROUP, _SLICE, _SERIAL = "_group", "_slice", "_serial"
+_SALTS_PER_MERGE = 8
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
 
@@ -126,7 +127,7 @@ def split_by_length(frame: DataFrame, by: Sequence[str], order: str, most: int)
 def top_k(frame: DataFrame, k: int, order: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
     """The first `k` rows of each group in `order`, which should leave no ties, with `rank` from 1.
 
-    Rows are thinned in parallel first, so the task that ranks a group sees `k` rows per partition.
+    Rows are thinned in parallel first, so the task that ranks a group sees at most `k` rows per partition.
     """
     if not by:
         # Within the one sorted partition of at most `k` rows, these ids count up from 0.
@@ -135,8 +136,10 @@ def top_k(frame: DataFrame, k: int, order: Sequence[Column], by: Sequence[str] =
     settings = frame.sparkSession.conf
     if k > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         # Spark thins a ranked window on the map side only up to that threshold.
-        salt = F.pmod(F.xxhash64("*"), F.lit(int(settings.get("spark.sql.shuffle.partitions"))))
-        frame = _ranked(frame, k, order, [*all_named(by), salt]).drop("rank")
+        salts = int(settings.get("spark.sql.shuffle.partitions"))
+        while salts > 1:
+            frame = _ranked(frame, k, order, [*all_named(by), F.pmod(F.xxhash64("*"), F.lit(salts))]).drop("rank")
+            salts //= _SALTS_PER_MERGE
     return _ranked(frame, k, order, all_named(by))
 
 

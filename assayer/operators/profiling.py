@@ -9,6 +9,7 @@ from pyspark.sql.types import DoubleType, FloatType, StructField
 from assayer.functions.columns import all_named, clipped, named, number, stacked
 from assayer.operators.joins import group_key, with_totals
 from assayer.operators.quantiles import QUARTILES, exact_quantiles, numeric_values
+from assayer.workspace import materialize
 
 # 2**14 registers give a standard error below 1%.
 _SKETCH_BITS = 14
@@ -112,7 +113,7 @@ def counts_with_shares(
 ) -> DataFrame:
     """Rows per combination of `keys`, their `share` of the `by` group, and any further aggregates."""
     aggregates = [figure.alias(title) for title, figure in figures.items()]
-    counts = frame.groupBy(*all_named([*by, *keys])).agg(F.count("*").alias(name), *aggregates)
+    counts = materialize(frame.groupBy(*all_named([*by, *keys])).agg(F.count("*").alias(name), *aggregates))
     share = (named(name) / F.col("_total")).alias("share")
     return with_totals(counts, by, _total=F.sum(named(name))).select(*all_named([*by, *keys, name]), share, *figures)
 
@@ -123,7 +124,7 @@ def value_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     `distinct_values` is the column's number of values, where missing counts as one more.
     """
     values = frame.select(stacked(_as_text(frame, columns), "column_name", "value"))
-    counts = values.groupBy("column_name", "value").agg(F.count("value").alias("occurrences"))
+    counts = materialize(values.groupBy("column_name", "value").agg(F.count("value").alias("occurrences")))
     totalled = with_totals(counts, ["column_name"], present=F.sum("occurrences"), distinct_values=F.count("*"))
     share = F.try_divide("occurrences", "present").alias("share")
     return totalled.where("occurrences > 0").select(*counts.columns, share, "distinct_values")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from assayer.functions.columns import all_named, named
 from assayer.functions.stemming import stem
 from assayer.functions.text import tokens, words
-from assayer.operators.joins import join_with_hot_keys, with_totals
+from assayer.operators.joins import salted_join, with_totals
 from assayer.operators.ordering import top_k
 from assayer.workspace import materialize
 
@@ -86,7 +86,7 @@ def collocations(
     margins = with_totals(pairs, by, total=F.sum("occurrences"))
     for term in pair:
         totals = _add_up(pairs, [*by, term]).withColumnRenamed("occurrences", f"{term}_total")
-        margins = join_with_hot_keys(margins, totals, [*by, term], weight=f"{term}_total")
+        margins = salted_join(margins, totals, [*by, term], weight=f"{term}_total")
 
     both, total = F.col("occurrences"), F.col("total")
     first, second = F.col("first_term_total"), F.col("second_term_total")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from assayer.catalog import job
 from assayer.operators.distributions import histogram
-from assayer.operators.joins import join_with_hot_keys
+from assayer.operators.joins import salted_join
 from assayer.operators.profiling import describe_approximately
 from assayer.operators.series import convolve, savitzky_golay
 from assayer.sources.delimited import parse_number_lines
@@ -108,7 +108,7 @@ def sensor_log_study(spark: SparkSession, source: str, output: str | None = None
         write_table(_traces(cycles), f"{folder}/traces")
 
     lifetimes, _ = concurrently(spark, [write_lifetimes, write_traces])
-    return join_with_hot_keys(readings, lifetimes, UNIT, weight="readings").select(
+    return salted_join(readings, lifetimes, UNIT, weight="readings").select(
         "file_path",
         *READING,
         F.array(*ENGINE_SETTINGS).alias("settings"),

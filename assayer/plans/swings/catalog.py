@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from assayer.catalog import job
 from assayer.operators.catalog import file_number, unbox, with_preset_folds
+from assayer.operators.joins import salted_join
 from assayer.operators.profiling import distinct_count
 from assayer.sources.landing import landed_files
 from assayer.sources.tables import read_table, write_tables
@@ -37,9 +38,9 @@ def _video_files(spark: SparkSession, source: str) -> DataFrame:
 @job
 def swing_catalog(spark: SparkSession, source: str) -> DataFrame:
     """The annotations in plain columns, each paired with every video file that bears its clip id."""
-    # Both sides are plain scans, which lets adaptive execution split the partition of a very common id.
     annotations = unbox(read_table(spark, source, "swing_clips"), _BOX_DEPTHS)
-    return annotations.join(_video_files(spark, source), "clip_id").select(*annotations.columns, "file_path")
+    pairs = salted_join(annotations, _video_files(spark, source), ["clip_id"])
+    return pairs.select(*annotations.columns, "file_path")
 
 
 @job

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from assayer.operators import sampling
-from assayer.operators.joins import broadcast_if_small, join_with_hot_keys, latest_per_key, with_totals
+from assayer.operators import joins, sampling
+from assayer.operators.joins import broadcast_if_small, latest_per_key, salted_join, with_totals
 from assayer.operators.ordering import following, group_total, last_present, over_sorted, position, running_sum, top_k
 from assayer.operators.sampling import exact_sample, sample_per_group, with_stratified_folds
 from tests.support import assert_same_rows, tuples
@@ -67,11 +67,14 @@ def test_totals_keep_the_null_group(skewed):
     assert_same_rows(with_totals(skewed, ["the.group"], total=F.sum("amount")), tuples(expected))
 
 
-def test_hot_key_join_equals_a_plain_join(skewed):
+@pytest.mark.parametrize("most_salts", [2, 1000])
+def test_a_salted_join_equals_a_plain_join(skewed, monkeypatch, most_salts):
+    monkeypatch.setattr(joins, "LEAST_ROWS_PER_SALT", 10)
+    monkeypatch.setattr(joins, "MOST_SALTS", most_salts)
     facts = skewed.withColumnRenamed("the.group", "group")
-    sizes = facts.groupBy("group").count()
-    joined = join_with_hot_keys(facts, sizes, ["group"], "count", hot_keys=5)
-    assert_same_rows(joined, tuples(facts.join(sizes, "group")))
+    sizes, others = facts.groupBy("group").count(), facts.where("id < 40").selectExpr("group", "id AS other")
+    assert_same_rows(salted_join(facts, sizes, ["group"], weight="count"), tuples(facts.join(sizes, "group")))
+    assert_same_rows(salted_join(others, facts, ["group"]), tuples(others.join(facts, "group")))
 
 
 def test_only_a_measured_small_table_is_marked_for_broadcast(skewed):

@@ -1,11 +1,14 @@
 """Properties of the physical plans that matter at scale."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from assayer.catalog import all_jobs
-from tests.support import deliver, physical_plan, session_settings
+from assayer.operators import joins
+from tests.support import physical_plan, write_source
 
 JOBS = all_jobs()
 MOST_SHUFFLES = {
@@ -56,15 +59,10 @@ def test_tokens_are_counted_before_they_are_stemmed(spark, small):
     assert "hashpartitioning(token" in below_stemming
 
 
-def test_the_partition_of_a_very_common_clip_is_split(spark, many_slices, tmp_path):
-    for part in range(6):
-        numbers = range(part, 6000, 6)
-        deliver(tmp_path, "swing_clips", [{"record_no": n, "clip_id": [[n if n % 5 == 0 else 7]]} for n in numbers])
-    source = deliver(tmp_path, "data_files", [{"file_path": f"videos_160/{number}.mp4"} for number in range(6000)])
-    scaled_down = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with session_settings(spark, scaled_down):
-        catalog = JOBS["swing_catalog"](spark, source)
-        assert len(catalog.collect()) == 6000 and "skew=true" in physical_plan(catalog)
+def test_a_very_common_clip_is_spread_over_tasks(spark, many_slices, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "LEAST_ROWS_PER_SALT", 100)
+    clips = [{"record_no": number, "clip_id": [[7 if number % 5 else number]]} for number in range(6000)]
+    files = [{"file_path": f"videos_160/{number}.mp4"} for number in range(6000)]
+    catalog = JOBS["swing_catalog"](spark, write_source(tmp_path, swing_clips=clips, data_files=files))
+    per_task = Counter(catalog.select(F.spark_partition_id()).collect())
+    assert per_task.total() == 6000 and max(per_task.values()) < 1500
