@@ -86,7 +86,7 @@ def test_the_kernel_machine_keeps_up_with_softmax_on_wines(spark, medium):
     x, bands, held = x[pd.notna(bands)], bands[pd.notna(bands)], result.held_out.to_numpy()
     assert held.sum() == math.ceil(len(x) / 4) and np.allclose(result.gamma, 1 / (8 * x[~held].var()))
     linear = (_softmax_scores(x, x, bands).argmax(axis=1) + 1).astype(str)
-    assert (result.prediction == bands)[held].mean() >= (linear == bands)[held].mean() - 0.03
+    assert (result.prediction == bands)[held].mean() >= (linear == bands)[held].mean() - 0.02
 
 
 def test_a_single_wine_leaves_nothing_to_train_on(spark, tmp_path):
