@@ -1,5 +1,9 @@
 """Small file operations on any file system that the session can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -26,6 +30,12 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().getPath()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with the scheme and host of its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside `folder`, or none if it does not exist."""
     system, location = _locate(spark, folder)
@@ -45,6 +55,25 @@ def file_count(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(location).getFileCount()
 
 
+def file_state(spark: SparkSession, path: str) -> tuple[int, int]:
+    """A file's length in bytes and the millisecond of its last change."""
+    system, location = _locate(spark, path)
+    status = system.getFileStatus(location)
+    return status.getLen(), status.getModificationTime()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder in `parent`, which is removed when the block ends."""
+    made = f"{parent}/scratch-{uuid.uuid4().hex}"
+    system, location = _locate(spark, made)
+    system.mkdirs(location)
+    try:
+        yield made
+    finally:
+        system.delete(location, True)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file."""
     system, location = _locate(spark, path)

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from assayer.sources import storage
 from assayer.sources.schemas import TABLES
 from assayer.workspace import concurrently
 
+_SMALL_SCAN = 256 << 20
+
 
 def table_path(source: str, table: str) -> str:
     """Where `table` lies in the `source` folder."""
@@ -50,8 +53,9 @@ def _read_csv_table(spark: SparkSession, path: str, types: Mapping[str, str]) ->
 
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan of few files, before costly work per row. Large scans pass as is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    too_few = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores
+    spark, files = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    too_few = len(files) < cores and sum(storage.file_state(spark, unquote(file))[0] for file in files) < _SMALL_SCAN
     return scan.repartition(cores) if too_few else scan
 
 

@@ -12,7 +12,12 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from assayer.sources import storage
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def _temporary_folder() -> str:
@@ -49,17 +54,43 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def as_table(frame: DataFrame) -> DataFrame:
+def as_table(frame: DataFrame, path: str | None = None) -> DataFrame:
     """Like `materialize`, for loops that join a table to itself.
 
     A checkpoint keeps its plan's size estimate and constraints, which would double in length each time.
     """
     spark = frame.sparkSession
-    path = output_folder(spark, None, "step")
+    path = output_folder(spark, path, "step")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_FREE_SHUFFLES_SETTING)
+    spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES_SETTING, before)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Yield a function like `as_table` for the steps of a long job, whose tables go when the block ends.
+
+    A step's shuffle files are freed as soon as its table is written, so the job needs disk for its largest
+    step and not for their sum. Pass what must outlive the block to `materialize`.
+    """
+    with storage.temporary_folder(spark, shared_folder(spark)) as folder:
+
+        def store(frame: DataFrame) -> DataFrame:
+            with _freeing_shuffles(spark):
+                return as_table(frame, f"{folder}/{uuid.uuid4().hex}")
+
+        yield store
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep `frame` cached inside the block. Its lineage stays, so lost blocks are recomputed."""
