@@ -33,3 +33,15 @@ def unboxed(frame: DataFrame, **results: Column) -> DataFrame:
     present = {name.lower() for name in names}
     kept = [results.get(name.lower(), F.col("row")[name]).alias(name) for name in names]
     return frame.select(*kept, *[column.alias(name) for name, column in results.items() if name not in present])
+
+
+def outside_spans(items: Column, spans: Column) -> Column:
+    """The items of an array that none of the sorted, disjoint `spans` of `start` and exclusive `end` covers."""
+    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.size(items))
+    return F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice(items, start + 1, end - start)))
+
+
+def span_total(spans: Column) -> Column:
+    """How many items the `spans` cover; 0 for null."""
+    total = F.aggregate(spans, F.lit(0), lambda so_far, span: so_far + span["end"] - span["start"])
+    return F.coalesce(total, F.lit(0)).cast("long")

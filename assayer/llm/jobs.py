@@ -3,8 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayer.llm.jaccard_join import similarity_classes
+from assayer.llm.language_model import score_texts, train_language_model
 from assayer.llm.line_chunks import remove_repeated_chunks
 from assayer.llm.packing import Packing, pack_documents
+from assayer.llm.substrings import remove_repeated_passages
 from assayer.sources.tables import require_columns, spread, table_path
 
 TABLES = {
@@ -51,3 +54,28 @@ def sequence_packing(
 ) -> DataFrame:
     """Pack all documents into training sequences, and say where each piece lies."""
     return packing_layout(_documents(spark, source), capacity, tokenizer)
+
+
+def near_duplicate_classes(spark: SparkSession, source: str, width: int = 5, threshold: float = 0.75) -> DataFrame:
+    """Group the documents that are connected by the similarity of their word shingles."""
+    return similarity_classes(_documents(spark, source), width, threshold)
+
+
+def repeated_passage_report(spark: SparkSession, source: str, min_words: int = 13) -> DataFrame:
+    """Count the words of each document that repeat an earlier one, with a digest of the words that stay."""
+    cleaned = remove_repeated_passages(_documents(spark, source), min_words)
+    kept = F.col("kept")
+    n_kept = F.octet_length(kept) - F.octet_length(F.replace(kept, F.lit(" "))) + (kept != "").cast("int")
+    spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s(?:\s+|(?<! ))", " "))
+    return cleaned.withColumn("kept", spaced).select(
+        "doc_id", (n_kept + F.col("n_removed")).alias("n_words"), "n_removed", F.sha2(kept, 256).alias("kept_sha256")
+    )
+
+
+def language_model_scores(spark: SparkSession, source: str, tokenizer: str = PIECE_MODEL) -> DataFrame:
+    """Score every document with a language model that has learned from six sevenths of them."""
+    docs, held_out = _documents(spark, source), _in_fold(7, 2)
+    model = train_language_model(docs.where(~held_out), tokenizer)
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    scores = score_texts(docs, model).withColumn("held_out", held_out)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayer.llm.documents import identity, unboxed, with_findings
+from assayer.llm.documents import identity, outside_spans, span_total, unboxed, with_findings
 from assayer.workspace import Store, materialize, scratch_tables
 
 
@@ -76,12 +76,10 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, divisor: int = 2, m
         gaps = materialize(store(gaps))
 
     text, lines = F.col("row.text"), F.col("lines")
-    starts, ends = F.array_prepend("gaps.end", 0), F.array_append("gaps.start", F.size(lines))
-    kept = F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start)))
-    removed = F.aggregate("gaps", F.lit(0), lambda total, each: total + each["end"] - each["start"])
+    kept = outside_spans(lines, F.col("gaps"))
     return unboxed(
         with_findings(docs, gaps).withColumn("lines", _lines(text)),
         text=F.when(F.col("gaps").isNull(), text).otherwise(F.array_join(kept, "\n")),
         n_lines=F.coalesce(F.array_size(lines), F.lit(0)).cast("long"),
-        n_removed_lines=F.coalesce(removed, F.lit(0)).cast("long"),
+        n_removed_lines=span_total(F.col("gaps")),
     )

@@ -30,9 +30,15 @@ def tokenizer_file(spark: SparkSession, path: str) -> bytes:
 class WordEncoder:
     """Encodes texts word by word, and remembers the ids of the first words it meets, up to a fixed size."""
 
-    def __init__(self, encode_words: Callable[[list[str]], list[list[int]]], end_id: int):
-        self._encode_words, self._end_id = encode_words, end_id
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+    def __init__(
+        self,
+        encode_words: Callable[[list[str]], list[list[int]]],
+        end_id: int,
+        known_words: pa.Array = pa.array([], pa.string()),
+        known_ids: pa.Array = pa.array([], pa.list_(pa.int32())),
+    ):
+        self._encode_words, self.end_id = encode_words, end_id
+        self._words, self._ids = known_words, known_ids
 
     def _encode(self, words: pa.Array) -> pa.Array:
         encoded = self._encode_words(words.to_numpy(zero_copy_only=False).tolist())
@@ -56,4 +62,4 @@ class WordEncoder:
         """The ids of all the texts, each followed by the end id, and their offsets."""
         ids, word_offsets = flat_lists(self.word_ids(words.vocabulary).take(words.codes))
         offsets = word_offsets[words.offsets]
-        return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
+        return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
