@@ -19,7 +19,7 @@ NO_TOKEN = -1
 
 _BRANCHES = 32
 _LARGEST_LOGIT = 40.0
-_SCORED_AT_ONCE = 1024
+_SCORED_AT_ONCE = 2048
 _FIRST_SQUARES = 1.0
 
 Gradients = dict[str, tuple[np.ndarray | slice, np.ndarray]]
@@ -48,7 +48,7 @@ def _huffman_tree(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class Design:
     """The size of a model. A window predicts `stride` tokens, and sees `overlap` more from the window before."""
 
-    width: int = 16
+    width: int = 8
     stride: int = 16
     overlap: int = 8
 
@@ -68,12 +68,10 @@ class Design:
         return np.lib.stride_tricks.sliding_window_view(padded, lead + self.stride)[firsts], offsets_of(counts)
 
 
-def _runs(keys: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The order that sorts keys below `limit`, where each run of equal keys starts in it, and the runs' keys."""
-    order = np.argsort(keys.astype(np.min_scalar_type(limit)), kind="stable")
-    ordered = keys[order]
-    starts = np.flatnonzero(np.diff(ordered, prepend=-1))
-    return order, starts, ordered[starts]
+def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal keys starts, and its key."""
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return starts, keys[starts]
 
 
 def _row_sums(matrix: np.ndarray) -> np.ndarray:
@@ -81,8 +79,8 @@ def _row_sums(matrix: np.ndarray) -> np.ndarray:
     return (matrix.reshape(-1, width) @ np.ones(width, matrix.dtype)).reshape(*matrix.shape[:-1], 1)
 
 
-def _exponentiate(logits: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(logits, -_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
+def _flipped(stack: np.ndarray) -> np.ndarray:
+    return stack.transpose(0, 2, 1)
 
 
 class Network:
@@ -90,9 +88,12 @@ class Network:
 
     def __init__(self, design: Design, token_counts: np.ndarray):
         self.design, width, window = design, design.width, design.stride + design.overlap
-        self._edges, self._edge_counts = _huffman_tree(token_counts)
+        edges, self._edge_counts = _huffman_tree(token_counts)
+        # Tokens are numbered by their place among the leaves, so that sorting them groups them at every level.
+        leaves = np.lexsort(edges[::-1])
+        self._edges, self._leaf_of = edges[:, leaves], np.argsort(leaves).astype(np.min_scalar_type(len(leaves)))
         distances = np.arange(design.overlap, window)[:, None] - np.arange(window)
-        self._visible, self._distances = (distances >= 0).astype(np.float32), np.maximum(distances, 0)
+        self._future, self._distances = np.where(distances < 0, -np.inf, 0).astype(np.float32), np.maximum(distances, 0)
         self._shapes = {
             "embeddings": (len(token_counts), width),
             "query": (width, width),
@@ -120,87 +121,93 @@ class Network:
 
     def _attend(self, weights: dict[str, np.ndarray], windows: np.ndarray) -> tuple[np.ndarray, ...]:
         """The hidden state before each predicted token, and what the gradients need of the way there."""
-        width = self.design.width
-        seen = weights["embeddings"].take(windows[:, :-1], axis=0)
-        own = seen[:, self.design.overlap :].reshape(-1, width)
-        queries = (own @ weights["query"]).reshape(len(windows), -1, width)
-        attention = queries @ seen.transpose(0, 2, 1)
-        attention += weights["distance"][self._distances]
-        _exponentiate(attention)
-        attention *= self._visible
-        attention /= _row_sums(attention)
-        context = (attention @ seen).reshape(-1, width)
+        seen = weights["embeddings"].take(windows[:, :-1], axis=0, mode="clip")
+        own, keys = seen[:, self.design.overlap :], _flipped(seen).copy()
+        queries = own @ weights["query"]
+        odds = queries @ keys
+        np.clip(odds, -_LARGEST_LOGIT, _LARGEST_LOGIT, out=odds)
+        odds += weights["distance"][self._distances] + self._future
+        totals = _row_sums(np.exp(odds, out=odds)).repeat(self.design.width, axis=2)
+        context = odds @ seen
+        context /= totals
         hidden = own @ weights["own"]
         hidden += context @ weights["context"]
         np.tanh(hidden, out=hidden)
-        hidden[:, 0] = 1
-        return hidden, seen, own, queries, attention, context
-
-    def _decisions(self, tree: np.ndarray, hidden: np.ndarray, windows: np.ndarray) -> Iterator[tuple]:
-        """Per level of the tree: the tokens that reach it, their states, nodes, odds and the cells they choose."""
-        targets = windows[:, -self.design.stride :].ravel()
-        for level in self._edges:
-            edges = level.take(targets)
-            rows = np.flatnonzero(edges >= 0)
-            if not len(rows):
+        hidden[:, :, 0] = 1
+        return hidden, seen, keys, queries, odds, totals, context
+
+    def _by_leaf(self, hidden: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The order that sorts the predicted tokens by their leaves; and the leaves and hidden states in it."""
+        leaves = self._leaf_of.take(windows[:, -self.design.stride :]).ravel()
+        order = np.argsort(leaves, kind="stable")
+        return order, leaves.take(order), hidden.reshape(len(order), -1).take(order, axis=0)
+
+    def _decisions(self, tree: np.ndarray, leaves: np.ndarray, states: np.ndarray) -> Iterator[tuple]:
+        """For each node that tokens pass: their rows, the probabilities of its branches, and the cells they take."""
+        starts, present = _runs(leaves)
+        sizes, places = np.diff(starts, append=len(leaves)), np.arange(len(leaves))
+        for edges in self._edges[:, present]:
+            if edges.max() < 0:
                 return
-            order, starts, nodes = _runs(edges[rows] // _BRANCHES, len(tree))
-            rows = rows[order]
-            states, odds = hidden.take(rows, axis=0), np.empty((len(rows), _BRANCHES), hidden.dtype)
-            bounds = [*starts.tolist(), len(rows)]
-            runs = dict(zip(nodes.tolist(), map(slice, bounds, bounds[1:]), strict=True))
-            for node, run in runs.items():
-                np.dot(states[run], tree[node], out=odds[run])
-            yield rows, states, runs, _exponentiate(odds), np.arange(0, odds.size, _BRANCHES) + edges[rows] % _BRANCHES
+            firsts, nodes = _runs(edges // _BRANCHES)
+            branches, bounds = np.repeat(edges % _BRANCHES, sizes), [*starts[firsts].tolist(), len(leaves)]
+            for node, (start, end) in zip(nodes.tolist(), pairwise(bounds), strict=True):
+                if node >= 0:
+                    odds = np.dot(tree[node].T, states[start:end].T)
+                    np.exp(odds, out=odds)
+                    odds *= 1 / odds.sum(axis=0)
+                    yield node, slice(start, end), odds, branches[start:end] * (end - start) + places[: end - start]
 
     def log_probabilities(self, vector: np.ndarray, windows: np.ndarray) -> np.ndarray:
         """The natural log probability of each predicted token of each window; 0 for `NO_TOKEN`."""
         weights, scores = self.parts(vector), np.zeros((len(windows), self.design.stride), vector.dtype)
         for first in range(0, len(windows), _SCORED_AT_ONCE):
             part = slice(first, first + _SCORED_AT_ONCE)
-            hidden, totals = self._attend(weights, windows[part])[0], scores[part].reshape(-1)
-            for rows, _, _, odds, chosen in self._decisions(weights["tree"], hidden, windows[part]):
-                totals[rows] += np.log(odds.take(chosen) / _row_sums(odds)[:, 0])
+            order, leaves, states = self._by_leaf(self._attend(weights, windows[part])[0], windows[part])
+            logs = np.zeros(len(order), vector.dtype)
+            for _, rows, probabilities, taken in self._decisions(weights["tree"], leaves, states):
+                logs[rows] += np.log(probabilities.take(taken))
+            scores[part].reshape(-1)[order] = logs
         return scores
 
     def _output_gradients(self, tree: np.ndarray, hidden: np.ndarray, windows: np.ndarray) -> tuple:
         """The loss's gradient for the hidden states, and for the nodes of the tree that were reached."""
-        d_hidden, d_nodes = np.zeros_like(hidden), {}
-        for rows, states, runs, errors, chosen in self._decisions(tree, hidden, windows):
-            errors /= _row_sums(errors)
-            errors.reshape(-1)[chosen] -= 1
-            d_states = np.zeros((len(rows) + 1, hidden.shape[1]), hidden.dtype)
-            for node, run in runs.items():
-                d_nodes[node] = np.dot(states[run].T, errors[run])
-                np.dot(errors[run], tree[node].T, out=d_states[run])
-            sources = np.full(len(hidden), len(rows))
-            sources[rows] = np.arange(len(rows))
-            d_hidden += d_states.take(sources, axis=0)
-        return d_hidden, (np.array(list(d_nodes)), np.stack(list(d_nodes.values())))
+        order, leaves, states = self._by_leaf(hidden, windows)
+        d_states, d_nodes, unsorted = np.zeros_like(states), {}, np.empty_like(order)
+        for node, rows, errors, taken in self._decisions(tree, leaves, states):
+            errors.reshape(-1)[taken] -= 1
+            d_nodes[node] = np.dot(errors, states[rows])
+            d_states[rows] += np.dot(errors.T, tree[node].T)
+        unsorted[order] = np.arange(len(order))
+        d_tree = np.array(list(d_nodes)), _flipped(np.array(list(d_nodes.values())))
+        return d_states.take(unsorted, axis=0).reshape(hidden.shape), d_tree
 
     def gradients(self, vector: np.ndarray, windows: np.ndarray) -> Gradients:
         """The gradient of the windows' summed log loss: for each part, the rows it touches and their values."""
-        weights, width = self.parts(vector), self.design.width
-        hidden, seen, own, queries, attention, context = self._attend(weights, windows)
+        weights, overlap, whole = self.parts(vector), self.design.overlap, slice(None)
+        hidden, seen, keys, queries, odds, totals, context = self._attend(weights, windows)
         d_hidden, d_tree = self._output_gradients(weights["tree"], hidden, windows)
         d_hidden *= 1 - hidden * hidden
-        d_context = (d_hidden @ weights["context"].T).reshape(queries.shape)
-        d_scores = d_context @ seen.transpose(0, 2, 1)
-        d_scores -= _row_sums(d_context * context.reshape(queries.shape))
-        d_scores *= attention
-        d_queries = (d_scores @ seen).reshape(-1, width)
-        d_seen = attention.transpose(0, 2, 1) @ d_context
-        d_seen += d_scores.transpose(0, 2, 1) @ queries
-        d_own = d_hidden @ weights["own"].T + d_queries @ weights["query"].T
-        d_seen[:, self.design.overlap :] += d_own.reshape(queries.shape)
-        order, starts, tokens = _runs(np.maximum(windows[:, :-1], 0).ravel(), len(weights["embeddings"]))
-        whole = slice(None)
+        d_mixture = d_hidden @ weights["context"].T.copy()
+        d_mixture /= totals
+        d_scores = d_mixture @ keys
+        d_scores -= _row_sums(d_mixture * context)
+        d_scores *= odds
+        d_queries = d_scores @ seen
+        d_seen = _flipped(odds) @ d_mixture
+        d_seen += _flipped(d_scores) @ queries
+        d_seen[:, overlap:] += d_hidden @ weights["own"].T.copy() + d_queries @ weights["query"].T.copy()
+        inputs = np.maximum(windows[:, :-1], 0).astype(np.intp).ravel()
+        tokens = np.flatnonzero(np.bincount(inputs) > 0)
+        d_embeddings = [np.bincount(inputs, column)[tokens] for column in d_seen.reshape(len(inputs), -1).T]
+        own, context = [each.reshape(-1, self.design.width).T for each in (seen[:, overlap:], context)]
+        d_hidden = d_hidden.reshape(own.T.shape)
         return {
-            "embeddings": (tokens, np.add.reduceat(d_seen.reshape(-1, width).take(order, axis=0), starts)),
-            "query": (whole, own.T @ d_queries),
+            "embeddings": (tokens, np.array(d_embeddings, vector.dtype).T),
+            "query": (whole, own @ d_queries.reshape(own.T.shape)),
             "distance": (whole, np.bincount(self._distances.ravel(), d_scores.sum(axis=0).ravel())),
-            "own": (whole, own.T @ d_hidden),
-            "context": (whole, context.T @ d_hidden),
+            "own": (whole, own @ d_hidden),
+            "context": (whole, context @ d_hidden),
             "tree": d_tree,
         }
 

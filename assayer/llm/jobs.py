@@ -6,9 +6,14 @@ from pyspark.sql import functions as F
 from assayer.llm.jaccard_join import similarity_classes
 from assayer.llm.language_model import score_texts, train_language_model
 from assayer.llm.line_chunks import remove_repeated_chunks
+from assayer.llm.neighbours import nearest_neighbours
 from assayer.llm.packing import Packing, pack_documents
+from assayer.llm.pieces import decode_pieces, encode_pieces, load_codec
+from assayer.llm.quality import classify, train_classifier
 from assayer.llm.substrings import remove_repeated_passages
+from assayer.llm.warc import PAGE_ID_FIELD, read_warc, write_warc
 from assayer.sources.tables import require_columns, spread, table_path
+from assayer.workspace import materialize, output_folder
 
 TABLES = {
     "documents": ("doc_id", "text"),
@@ -18,6 +23,7 @@ TABLES = {
 }
 PACKING_TOKENIZER = "word_bpe_49k.json"
 PACKING_END_ID = 1
+SCORING_TOKENIZER = "byte_bpe_multi_50k.tiktoken"
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
@@ -72,10 +78,62 @@ def repeated_passage_report(spark: SparkSession, source: str, min_words: int = 1
     )
 
 
-def language_model_scores(spark: SparkSession, source: str, tokenizer: str = PIECE_MODEL) -> DataFrame:
+def language_model_scores(spark: SparkSession, source: str, tokenizer: str = SCORING_TOKENIZER) -> DataFrame:
     """Score every document with a language model that has learned from six sevenths of them."""
     docs, held_out = _documents(spark, source), _in_fold(7, 2)
     model = train_language_model(docs.where(~held_out), tokenizer)
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
     scores = score_texts(docs, model).withColumn("held_out", held_out)
     return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def embedding_neighbours(spark: SparkSession, source: str, k: int = 5, query_every: int = 50) -> DataFrame:
+    """The nearest embeddings by cosine, among all rows, for each row whose id is divisible by `query_every`."""
+    vectors = read_corpus_table(spark, source, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % query_every == 0), k)
+
+
+def page_archive_inventory(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Archive all pages as WARC files, read those back, and list each page's payload and record type."""
+    folder = f"{output_folder(spark, output, 'page_archive_inventory')}/archives"
+    write_warc(read_corpus_table(spark, source, "pages"), folder)
+    headers, is_response = F.col("headers"), F.col("record_type") == "response"
+    page_id = headers[PAGE_ID_FIELD.lower()].cast("long").alias("page_id")
+    payload = F.struct(page_id, F.length("payload").cast("long").alias("bytes"), F.sha1("payload").alias("digest"))
+    own = F.when(is_response, payload).alias("own")
+    names = [headers["warc-record-id"].alias("record_id"), headers["warc-refers-to"].alias("refers_to")]
+    records = materialize(read_warc(spark, folder).select(page_id, "record_type", own, *names))
+    responses = records.where(is_response)
+    originals = responses.select(F.col("record_id").alias("refers_to"), F.col("own").alias("original")).distinct()
+    resolved = records.where(~is_response).join(originals, "refers_to", "left")
+    return resolved.unionByName(responses, allowMissingColumns=True).select(
+        "page_id",
+        F.coalesce("own", "original")["bytes"].alias("payload_bytes"),
+        F.coalesce("own", "original")["digest"].alias("payload_digest"),
+        "record_type",
+        F.col("original.page_id").alias("refers_to"),
+    )
+
+
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Score the quality of every document with a classifier that has learned from two thirds of the labels."""
+    held_out = _in_fold(3, 1)
+    labels = read_corpus_table(spark, source, "labels").where(~held_out)
+    model = train_classifier(read_corpus_table(spark, source, "documents"), labels, "quality")
+    score = F.col("probabilities")[1]
+    return classify(_documents(spark, source), model).select(
+        "doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def piece_round_trip(spark: SparkSession, source: str, model: str = PIECE_MODEL) -> DataFrame:
+    """Encode every document as SentencePiece ids, decode those, and say whether the text came back unchanged."""
+    codec = load_codec(spark, model)
+    both = decode_pieces(encode_pieces(_documents(spark, source), codec), codec, into="decoded")
+    return both.select(
+        "doc_id",
+        F.coalesce(F.array_size("ids"), F.lit(0)).cast("long").alias("n_tokens"),
+        "ids",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
+    )

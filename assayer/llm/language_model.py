@@ -4,21 +4,24 @@ Both models learn from every training text. Words are counted exactly. The atten
 stochastic gradient descent in which each task trains on its own texts and the results are averaged.
 """
 
+import base64
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 
 from assayer.llm.attention import Design, Network
 from assayer.llm.averaging import train_and_average
 from assayer.llm.documents import texts_of
+from assayer.llm.sharing import broadcast_object
 from assayer.llm.subwords import WordEncoder, tokenizer_file
 from assayer.llm.words import Words, as_list_array, chunks, flat_lists, run_sums
 from assayer.workspace import as_table, materialize, scratch_tables
@@ -28,28 +31,37 @@ COMMON_WORDS = 200_000
 _COMMON_WORD_BYTES = 64
 
 _WARM_UP_SHARE = 16
-_FEWEST_WINDOWS, _MOST_WINDOWS, _STEPS_PER_DOUBLING = 16, 1024, 32
+_FEWEST_WINDOWS, _MOST_WINDOWS, _STEPS_PER_DOUBLING = 16, 2048, 16
 
 
-@dataclass(frozen=True)
+@dataclass
 class _TaskModel:
     """What every task needs, all of bounded size: the tokenizer, the network, and the commonest words."""
 
-    tokenizer: bytes
+    rank_file: bytes
     network: Network | None = None
     common: pa.RecordBatch | None = None
 
+    @cached_property
     def encoder(self) -> WordEncoder:
-        pieces = SentencePieceProcessor(model_proto=self.tokenizer)
+        """Encodes each word with a space before it. The id after the tokenizer's last one ends a text."""
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.rank_file.splitlines())}
+        tokenizer = tiktoken.Encoding("words", pat_str=" [^ ]+", mergeable_ranks=ranks, special_tokens={})
+        opens_word = np.zeros(max(ranks.values()) + 1, bool)
+        opens_word[[rank for token, rank in ranks.items() if token.startswith(b" ")]] = True
+
+        def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+            ids = tokenizer.encode_to_numpy(" " + " ".join(words))
+            return ids, np.append(np.flatnonzero(opens_word[ids]), len(ids))
+
         known = () if self.common is None else (self.common["word"], self.common["ids"])
-        return WordEncoder(lambda words: pieces.encode(words, num_threads=1), pieces.eos_id(), *known)
+        return WordEncoder(encode, len(opens_word), *known)
 
     def windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         """Each chunk of rows with its words, its windows, and the offsets of each text's windows."""
-        encoder = None
         for chunk in chunks(batches):
-            encoder, words = encoder or self.encoder(), Words.of(chunk["text"], lower=True)
-            yield chunk, words, *self.network.design.windows(*encoder.text_ids(words), encoder.end_id)
+            words = Words.of(chunk["text"], lower=True)
+            yield chunk, words, *self.network.design.windows(*self.encoder.text_ids(words), self.encoder.end_id)
 
 
 @dataclass(frozen=True)
@@ -86,19 +98,18 @@ def _task_model(tokenizer: bytes, design: Design, word_counts: DataFrame, n_text
     short = word_counts.where(F.octet_length("word").between(1, _COMMON_WORD_BYTES))
     common = short.orderBy(F.desc("count"), "word").limit(COMMON_WORDS).toArrow()
     words, counts = common["word"].combine_chunks().cast(pa.string()), common["count"].to_numpy()
-    encoder = _TaskModel(tokenizer).encoder()
+    encoder = _TaskModel(tokenizer).encoder
     ids, offsets = flat_lists(word_ids := encoder.word_ids(words))
-    size = len(SentencePieceProcessor(model_proto=tokenizer))
-    token_counts = np.bincount(ids, np.repeat(counts, np.diff(offsets)), size) + 0.01
+    token_counts = np.bincount(ids, np.repeat(counts, np.diff(offsets)), encoder.end_id + 1) + 0.01
     token_counts[encoder.end_id] += n_texts
     common = pa.record_batch({"word": words, "count": counts, "ids": word_ids})
     return _TaskModel(tokenizer, Network(design, token_counts), common)
 
 
 def train_language_model(
-    docs: DataFrame, tokenizer: str, design: Design = Design(), rate: float = 0.2, epochs: int = 1, seed: int = 0
+    docs: DataFrame, tokenizer: str, design: Design = Design(), rate: float = 0.3, epochs: int = 1, seed: int = 0
 ) -> LanguageModel:
-    """Learn from all of every text, with A to Z lowered. `tokenizer` is a SentencePiece model file.
+    """Learn from all of every text, with A to Z lowered. `tokenizer` is a `tiktoken` file of byte-pair ranks.
 
     Each epoch has a short round on a sixteenth of the texts and a long one on the rest, because copies that
     start from a common trained state average well. A null text is empty, and every row counts, repeated or not.
@@ -109,7 +120,7 @@ def train_language_model(
     ends = F.sum(F.when(F.col("word") == "", F.col("count")))
     totals = word_counts.agg(ends, F.sum("count"), F.count("*")).first()
     n_texts, n_tokens, n_distinct = [total or 0 for total in totals]
-    shared = spark.sparkContext.broadcast(_task_model(tokenizer_file(spark, tokenizer), design, word_counts, n_texts))
+    shared = broadcast_object(spark, _task_model(tokenizer_file(spark, tokenizer), design, word_counts, n_texts))
 
     def train(vector: np.ndarray, batches: Iterator[pa.RecordBatch]) -> int:
         model, random, seen = shared.value, np.random.default_rng(seed), 0

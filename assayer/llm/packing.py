@@ -8,6 +8,7 @@ up the tree; token ids are written once.
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -96,11 +97,12 @@ def _tokenized(batches: Iterable[pa.RecordBatch], definition: str, end_id: int)
         if encoder is None:
             tokenizer = _load(definition)
 
-            def encode(texts: list[str]) -> list[list[int]]:
-                return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+                ids = [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+                return np.fromiter(chain.from_iterable(ids), np.int32), offsets_of(np.fromiter(map(len, ids), int))
 
             encoder = WordEncoder(encode, end_id)
-            ignores_spacing = encode([_WORDWISE_PROBE])[0] == sum(encode(_WORDWISE_PROBE.split()), [])
+            ignores_spacing = np.array_equal(encode([_WORDWISE_PROBE])[0], encode(_WORDWISE_PROBE.split())[0])
         units = Words.of(chunk["text"]) if ignores_spacing else Words.whole(chunk["text"])
         yield chunk["doc_id"], *encoder.text_ids(units)
 

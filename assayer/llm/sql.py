@@ -38,3 +38,14 @@ SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
 FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 """
+
+PAGE_ARCHIVE_INVENTORY = """
+WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
+judged AS (
+    SELECT *, CASE WHEN strlen(payload) >= 1000 THEN nullif(max(page_id) OVER (PARTITION BY payload), page_id) END
+        AS refers_to
+    FROM payloads)
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+    CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to
+FROM judged
+"""

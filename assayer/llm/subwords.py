@@ -2,7 +2,6 @@
 
 import os
 from collections.abc import Callable
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-from assayer.llm.words import Words, as_list_array, flat_lists, offsets_of
+from assayer.llm.words import Words, as_list_array, flat_lists
 from assayer.sources import storage
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -28,11 +27,14 @@ def tokenizer_file(spark: SparkSession, path: str) -> bytes:
 
 
 class WordEncoder:
-    """Encodes texts word by word, and remembers the ids of the first words it meets, up to a fixed size."""
+    """Encodes texts word by word, and remembers the ids of the first words it meets, up to a fixed size.
+
+    `encode_words` maps a list of words to all their ids and the offsets of each word's ids.
+    """
 
     def __init__(
         self,
-        encode_words: Callable[[list[str]], list[list[int]]],
+        encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
         end_id: int,
         known_words: pa.Array = pa.array([], pa.string()),
         known_ids: pa.Array = pa.array([], pa.list_(pa.int32())),
@@ -41,9 +43,8 @@ class WordEncoder:
         self._words, self._ids = known_words, known_ids
 
     def _encode(self, words: pa.Array) -> pa.Array:
-        encoded = self._encode_words(words.to_numpy(zero_copy_only=False).tolist())
-        offsets = offsets_of(np.fromiter(map(len, encoded), np.int64))
-        return as_list_array(np.fromiter(chain.from_iterable(encoded), np.int32), offsets)
+        ids, offsets = self._encode_words(words.to_numpy(zero_copy_only=False).tolist())
+        return as_list_array(ids.astype(np.int32), offsets)
 
     def word_ids(self, words: pa.Array) -> pa.Array:
         """The list of ids of each of these distinct words."""
