@@ -6,14 +6,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from assayer.functions.columns import all_named, clipped, finite, named, number, stacked
+from assayer.functions.draws import poisson_draws
 from assayer.operators.joins import broadcast_if_small, group_key
 from assayer.operators.quantiles import tally
 from assayer.workspace import materialize
 
 # Keeps a value that lies on a bin's lower edge from being rounded into the bin below.
 _EDGE_TOLERANCE = 1e-9
+_RESAMPLED_AT_ONCE = 128
 
 
 def bin_of(value: Column, low: Column | float, high: Column | float, bins: Column | int) -> Column:
@@ -36,6 +39,7 @@ def histogram(frame: DataFrame, bins: Mapping[str, int], by: Sequence[str] = ())
     """Equal-width histograms over each column's finite range, empty bins included.
 
     `bins` gives the number of bins per column. A range of one value is widened by 0.5 each way.
+    Columns of whole numbers are binned in exact arithmetic.
     """
     values = frame.select(
         *all_named(by), stacked({name: finite(named(name)) for name in bins}, "column_name", "value")
@@ -49,10 +53,14 @@ def histogram(frame: DataFrame, bins: Mapping[str, int], by: Sequence[str] = ())
         .select(group_key([*by, "column_name"]).alias("_group"), "low", "high", bin_count.alias("bins"))
     )
     low, high, count, place = F.col("low"), F.col("high"), F.col("bins"), F.col("bin")
+    whole = [name for name in bins if isinstance(frame.schema[name].dataType, IntegralType)]
+    halves = [(2 * (edge - low)).cast("decimal(24)") for edge in (F.col("value"), high)]
+    exact = F.least(F.call_function("div", count * halves[0], halves[1]), count - 1).cast("int")
+    own_bin = F.when(F.col("_group.column_name").isin(whole), exact).otherwise(bin_of(F.col("value"), low, high, count))
     occupied = (
         values.select("_group", "value")
         .join(broadcast_if_small(ranges), "_group")
-        .groupBy("_group", bin_of(F.col("value"), low, high, count).alias("bin"))
+        .groupBy("_group", own_bin.alias("bin"))
         .count()
     )
     grid = ranges.withColumn("bin", F.explode(F.sequence(F.lit(0), count - 1)))
@@ -143,11 +151,12 @@ def _resample_means(values: DataFrame, resamples: int, seed: int) -> DataFrame:
             codes = batch["label"].dictionary_encode().indices.to_numpy()
             first_rows = np.unique(codes, return_index=True)[1]
             sizes, totals = np.zeros((2, len(first_rows), resamples))
-            cells = [batch[name].to_numpy() for name in ("value", "weight", "seed")]
-            for code, value, weight, own_seed in zip(codes, *cells, strict=True):
-                copies = np.random.default_rng(own_seed).poisson(weight, resamples)
-                sizes[code] += copies
-                totals[code] += copies * value
+            value, weight, own_seed = [batch[name].to_numpy() for name in ("value", "weight", "seed")]
+            for rows in np.array_split(np.argsort(weight), len(batch) // _RESAMPLED_AT_ONCE + 1):
+                copies, groups = poisson_draws(own_seed[rows], weight[rows], resamples), np.unique(codes[rows])
+                members = (codes[rows] == groups[:, None]).astype(float)
+                sizes[groups] += members @ copies
+                totals[groups] += (members * value[rows]) @ copies
             sums = {"sizes": list(sizes), "totals": list(totals)}
             yield pa.RecordBatch.from_pydict({"_group": batch["_group"].take(first_rows), **sums})
 
