@@ -1,9 +1,12 @@
 """Small file operations on any file system that the session can reach."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote, urlsplit
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -12,6 +15,13 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def in_task(path: str) -> tuple[fs.FileSystem, str]:
+    """An Arrow file system and the path within it, for tasks, which have no session. Give a `qualified` path."""
+    if urlsplit(path).scheme in ("", "file"):
+        return fs.LocalFileSystem(), re.sub(r"^file:(//)?", "", path)
+    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", path), safe=":/@"))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at `path`."""
     system, location = _locate(spark, path)
@@ -50,9 +60,9 @@ def require_replaceable(spark: SparkSession, folder: str) -> None:
 
 
 def file_count(spark: SparkSession, folder: str) -> int:
-    """The number of files at any depth below `folder`."""
+    """The number of files at any depth below `folder`, less the markers, such as `_SUCCESS`, directly in it."""
     system, location = _locate(spark, folder)
-    return system.getContentSummary(location).getFileCount()
+    return system.getContentSummary(location).getFileCount() - len(system.globStatus(location.suffix("/_*")) or ())
 
 
 def file_state(spark: SparkSession, path: str) -> tuple[int, int]:

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from assayer.sources import storage
@@ -23,19 +24,27 @@ _STATE_SETTINGS = {
 }
 
 
+def _cut_into_feed(rows: DataFrame, file: str, feed: str) -> None:
+    """Add the rows of a file to a folder of smaller files, unless the file is as it was the last time."""
+    spark = rows.sparkSession
+    marker = "{}/_copied-{}-{}".format(feed, *storage.file_state(spark, file))
+    if not storage.exists(spark, marker):
+        rows_per_file = math.ceil(rows.count() / BACKLOG_BATCHES)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(feed, mode="append")
+        storage.write_bytes(spark, marker, b"")
+
+
 def follow_table(spark: SparkSession, source: str, table: str, columns: Sequence[str], folder: str) -> DataFrame:
     """Stream `columns` of a table, working through the files it already has in several batches.
 
-    A table that is a folder is followed in place, so a later run sees the files added since. A table
-    that is one file cannot be streamed as it is, and is cut into files under `folder` once.
+    A table that is a folder is followed in place, so a later run sees the files added since. A table that is
+    one file cannot be streamed as it is. It is cut into files under `folder`, and again whenever it has changed,
+    so its older rows then arrive a second time, as any row may.
     """
     rows, path = read_table(spark, source, table).select(*columns), table_path(source, table)
     if not storage.is_folder(spark, path):
-        path = f"{folder}/feed"
-        if not storage.exists(spark, f"{path}/_SUCCESS"):
-            rows_per_file = math.ceil(rows.count() / BACKLOG_BATCHES)
-            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="overwrite")
-    backlog = storage.file_count(spark, path) - storage.exists(spark, f"{path}/_SUCCESS")
+        _cut_into_feed(rows, path, path := f"{folder}/feed")
+    backlog = storage.file_count(spark, path)
     files_per_batch = min(max(1, math.ceil(backlog / BACKLOG_BATCHES)), MAX_FILES_PER_BATCH)
     # By default Spark ignores new files that are dated a week before the newest one.
     reader = spark.readStream.schema(ddl(table)).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
@@ -46,16 +55,15 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's first row, however much later it is repeated.
 
     A stream shuffles rows before it drops repeats, so a flood of one row would land on one task.
-    Repeats within each Arrow batch are therefore dropped before the shuffle.
+    Repeats within each Arrow batch are therefore dropped before the shuffle. Only the keys go to Python.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(list(keys))).append_column("_row", [np.arange(len(batch))])
-            firsts = numbered.group_by(list(keys), use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].to_numpy())
+    def is_first(*columns: pa.Array) -> pa.Array:
+        names, places = list(map(str, range(len(columns)))), np.arange(len(columns[0]))
+        firsts = pa.table([*columns, places], [*names, "row"]).group_by(names, use_threads=False)
+        return pa.array(np.isin(places, firsts.aggregate([("row", "min")])["row_min"]))
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(keys))
+    return stream.where(F.arrow_udf(is_first, "boolean").asNondeterministic()(*keys)).dropDuplicates(list(keys))
 
 
 @contextmanager

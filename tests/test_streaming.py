@@ -60,6 +60,14 @@ def test_a_stream_survives_disorder_restarts_and_replays(spark, awkward, tmp_pat
     assert_same_rows(job(spark, source, output), expected)
 
 
+@pytest.mark.parametrize(("job", "table", "sql"), STREAMS, ids=[job.__name__ for job, _, _ in STREAMS])
+def test_a_stream_sees_a_single_file_grow(spark, small, tmp_path, job, table, sql):
+    rows, source, output = read_rows(small, table), tmp_path / "in", str(tmp_path / "out")
+    job(spark, write_source(source, lexicon=read_rows(small, "lexicon"), **{table: rows[:1]}), output)
+    grown = job(spark, write_source(source, **{table: rows}), output)
+    assert_same_rows(grown, tuples(run_sql(small, sql) if sql else job(spark, small)))
+
+
 def test_a_single_file_is_streamed_in_several_batches_once(spark, small, tmp_path):
     first = tuples(face_detection_stream(spark, small, str(tmp_path)))
     assert_same_rows(face_detection_stream(spark, small, str(tmp_path)), first)
