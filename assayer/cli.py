@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from assayer.catalog import all_jobs, summary
 from assayer.operators.search import Search
@@ -47,9 +47,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Carry out a command line."""
-    parser, jobs = _parser(), all_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    """Carry out a command line, for the given `jobs` or else those of `assayer.plans`."""
+    parser, jobs = _parser(), jobs or all_jobs()
     given = parser.parse_args(arguments)
     if given.command == "list":
         print("\n".join(f"{name:30} {summary(job)}" for name, job in jobs.items()))

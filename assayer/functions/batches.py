@@ -50,8 +50,8 @@ def _record_batch(rows: Sequence[Sequence], schema: pa.Schema) -> pa.RecordBatch
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A model-sized list of rows, such as coefficients or trials, as a DataFrame."""
-    parsed = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.table(_record_batch(list(rows), to_arrow_schema(parsed))), parsed)
+    parsed, rows = StructType.fromDDL(schema), list(rows)
+    return spark.createDataFrame(pa.table(_record_batch(rows, to_arrow_schema(parsed))) if rows else [], parsed)
 
 
 def expand_rows(

@@ -99,3 +99,19 @@ def session_settings(spark, settings):
     finally:
         for name in settings:
             spark.conf.unset(name)
+
+
+def lose_executors(spark):
+    """Forget all cached blocks and shuffle files, as when the machines that hold them are gone."""
+    environment = spark.sparkContext._jsc.sc().env()
+    for number in list(spark.sparkContext._jsc.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(number, True)
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
+def losing_executors_before(spark, step):
+    def wrapped(*arguments):
+        lose_executors(spark)
+        return step(*arguments)
+
+    return wrapped
