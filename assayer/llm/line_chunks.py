@@ -72,7 +72,7 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, divisor: int = 2, m
     chunks = line_chunks(docs.where(F.col("doc_id").isNotNull()), window, divisor).where(filled >= min_lines)
     gap = F.struct(F.col("first_line").alias("start"), (F.col("first_line") + F.col("n_lines")).alias("end"))
     with scratch_tables(docs.sparkSession) as store:
-        gaps = _later_copies(chunks, store).groupBy("doc").agg(F.sort_array(F.collect_list(gap)).alias("gaps"))
+        gaps = _later_copies(chunks, store).groupBy("doc").agg(F.sort_array(F.collect_set(gap)).alias("gaps"))
         gaps = materialize(store(gaps))
 
     text, lines = F.col("row.text"), F.col("lines")
