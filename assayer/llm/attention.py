@@ -89,6 +89,7 @@ class Network:
     def __init__(self, design: Design, token_counts: np.ndarray):
         self.design, width, window = design, design.width, design.stride + design.overlap
         edges, self._edge_counts = _huffman_tree(token_counts)
+        self._children = np.count_nonzero(self._edge_counts, axis=1).tolist()
         # Tokens are numbered by their place among the leaves, so that sorting them groups them at every level.
         leaves = np.lexsort(edges[::-1])
         self._edges, self._leaf_of = edges[:, leaves], np.argsort(leaves).astype(np.min_scalar_type(len(leaves)))
@@ -155,6 +156,7 @@ class Network:
                 if node >= 0:
                     odds = np.dot(tree[node].T, states[start:end].T)
                     np.exp(odds, out=odds)
+                    odds[self._children[node] :] = 0
                     odds *= 1 / odds.sum(axis=0)
                     yield node, slice(start, end), odds, branches[start:end] * (end - start) + places[: end - start]
 

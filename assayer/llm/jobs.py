@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayer.llm.fingerprints import fingerprints
 from assayer.llm.jaccard_join import similarity_classes
 from assayer.llm.language_model import score_texts, train_language_model
 from assayer.llm.line_chunks import remove_repeated_chunks
@@ -137,3 +138,22 @@ def piece_round_trip(spark: SparkSession, source: str, model: str = PIECE_MODEL)
         F.sha2("decoded", 256).alias("decoded_sha256"),
         F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
     )
+
+
+def document_fingerprints(spark: SparkSession, source: str, samples: int = 64) -> DataFrame:
+    """A fingerprint of every document, in which similar documents share many samples."""
+    return fingerprints(_documents(spark, source), samples=samples)
+
+
+JOBS = (
+    quality_scores,
+    language_model_scores,
+    line_chunk_dedup,
+    near_duplicate_classes,
+    repeated_passage_report,
+    document_fingerprints,
+    embedding_neighbours,
+    page_archive_inventory,
+    piece_round_trip,
+    sequence_packing,
+)

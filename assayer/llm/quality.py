@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assayer.functions.draws import mix
 from assayer.llm.averaging import train_and_average
 from assayer.llm.documents import texts_of
 from assayer.llm.words import (
@@ -26,7 +27,6 @@ from assayer.llm.words import (
     chunks,
     code_points,
     flat_lists,
-    mix,
     offsets_of,
     ranges,
     run_sums,

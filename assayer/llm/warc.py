@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.functions.batches import expand_rows
-from assayer.llm.warc_records import BLANK_LINE, Archive, encode_record, locate
+from assayer.llm.warc_records import BLANK_LINE, Archive, encode_record
 from assayer.sources import storage
 from assayer.workspace import Store, materialize, scratch_tables
 
@@ -99,8 +99,8 @@ def write_warc(
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (system, inner), task, numbers = locate(target), TaskContext.get().partitionId(), count()
-        parts = (batch.slice(start, _ROWS_AT_ONCE) for batch in batches for start in range(0, len(batch), _ROWS_AT_ONCE))
+        (system, inner), task, numbers = storage.in_task(target), TaskContext.get().partitionId(), count()
+        parts = (part for batch in batches for part in pa.table(batch).to_batches(_ROWS_AT_ONCE))
         records = (_page_record(page, stamp, compress) for part in parts for page in part.to_pylist())
         for first in records:
             unfinished, written = f"{inner}/.{uuid.uuid4().hex}", 0
@@ -122,7 +122,7 @@ def write_warc(
 
 @contextmanager
 def _opened(path: str) -> Iterator[Archive]:
-    system, inner = locate(path)
+    system, inner = storage.in_task(path)
     with system.open_input_file(inner) as file:
         yield Archive(file)
 
@@ -130,8 +130,8 @@ def _opened(path: str) -> Iterator[Archive]:
 def _candidates(split_bytes: int, path: str, start: int) -> Iterator[tuple[int, int]]:
     """Each candidate of a split with its `target`: its successor, after all jumps that stay within the split."""
     with _opened(path) as archive:
-        found = ((offset, archive.record(offset, False)) for offset in archive.magic_offsets(start, start + split_bytes))
-        targets = {offset: record.successor for offset, record in found if record}
+        offsets = archive.magic_offsets(start, start + split_bytes)
+        targets = {at: record.successor for at in offsets if (record := archive.record(at, with_block=False))}
     for offset in reversed(targets):
         targets[offset] = targets.get(targets[offset], targets[offset])
     yield from targets.items()

@@ -4,10 +4,8 @@ import re
 import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
-from pyarrow import fs
 
 RECORD_MAGIC = b"WARC/1."
 GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -20,18 +18,11 @@ _INFLATE_BYTES = 1 << 13
 _GZIP_FORMAT = 31
 
 
-def locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system and the inner path for a path as Spark writes it, for use inside tasks."""
-    scheme = urlsplit(path).scheme
-    if scheme in ("", "file"):
-        return fs.LocalFileSystem(), re.sub(r"^file:(//)?", "", path)
-    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", path), safe=":/@"))
-
-
 def encode_record(fields: Mapping[str, object], block: bytes, compress: bool) -> bytes:
     """One record. Fields that are None are left out."""
-    lines = [f"{name}: {value}" for name, value in {**fields, "Content-Length": len(block)}.items() if value is not None]
-    record = "\r\n".join(["WARC/1.1", *lines]).encode() + BLANK_LINE + block + BLANK_LINE
+    lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
+    header = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}"])
+    record = header.encode() + BLANK_LINE + block + BLANK_LINE
     return zlib.compress(record, 1, _GZIP_FORMAT) if compress else record
 
 

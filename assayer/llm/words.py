@@ -11,20 +11,11 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CHUNK_BYTES = 8 << 20
-
-# The multipliers of the SplitMix64 generator, and its increment, which serves as the base of polynomial hashes.
-_MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
-HASH_BASE = 0x9E3779B97F4A7C15
+from assayer.functions.draws import GOLDEN_STEP, mix
 
-
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble unsigned 64-bit integers one to one, so that every bit depends on all the others."""
-    values = values ^ (values >> 30)
-    for multiplier, shift in zip(_MIXERS, (27, 31), strict=True):
-        values *= np.uint64(multiplier)
-        values ^= values >> shift
-    return values
+CHUNK_BYTES = 8 << 20
+# The base of all polynomial hashes. It is odd, and so has an inverse in 64-bit arithmetic.
+HASH_BASE = GOLDEN_STEP
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
