@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from assayer.sources import storage
 
 _ARCHIVE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": False}
-_STRICT = {"allowSingleQuotes": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
 
@@ -19,9 +19,11 @@ def write_json_lines(frame: DataFrame, path: str) -> DataFrame:
 
 def json_object(line: Column, fields: str) -> Column:
     """The declared `fields` of a line that is exactly one JSON object, else null."""
-    # Spark ignores whatever follows a top-level object. Inside an array, that becomes a syntax error.
-    items = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<string>", _STRICT)
-    is_one_object = line.rlike(r"(?s)\A\s*\{.*\}\s*\z") & (F.array_size(items) == 1)
+    # Spark ignores whatever follows a top-level value. So the line goes into an array, before a mark that it
+    # cannot itself contain, and that mark must be reached as the second item.
+    mark = F.md5(line)
+    items = F.from_json(F.concat(F.lit("["), line, F.lit(',"'), mark, F.lit('"]')), "array<string>", _STRICT)
+    is_one_object = line.rlike(r"\A\s*\{") & (F.get(items, 1) == mark)
     return F.when(is_one_object, F.from_json(line, fields, _STRICT))
 
 

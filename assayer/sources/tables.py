@@ -12,6 +12,7 @@ from assayer.sources import storage
 from assayer.sources.schemas import TABLES
 from assayer.workspace import concurrently
 
+MULTI_LINE_SETTING = "spark.assayer.csv.multiLine"
 _SMALL_SCAN = 256 << 20
 
 
@@ -31,7 +32,8 @@ def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     """The declared columns of a table. Fails at once if one is absent.
 
     A flat table may also be given as `<table>.csv`, in whose headings case does not matter and dots
-    stand for underscores.
+    stand for underscores. Its fields may span lines, so one task reads each file; set
+    `spark.assayer.csv.multiLine` to false to have large files split.
     """
     path, csv_path, types = table_path(source, table), f"{source}/{table}.csv", TABLES[table]
     if not storage.exists(spark, path):
@@ -44,7 +46,7 @@ def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
 
 
 def _read_csv_table(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
-    texts = spark.read.csv(path, header=True, multiLine=True, escape='"')
+    texts = spark.read.csv(path, header=True, multiLine=spark.conf.get(MULTI_LINE_SETTING, "true"), escape='"')
     texts = texts.toDF(*[re.sub(r"\W", "_", heading.lower()) for heading in texts.columns])
     require_columns(texts, types, path)
     texts = texts.replace("NA", None, [name for name, kind in types.items() if kind != "string"])
