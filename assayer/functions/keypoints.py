@@ -17,6 +17,7 @@ _LEAST_CONTRAST = 0.04 / _LEVELS
 _EDGE_RATIO = 10
 _BORDER = 5
 _DIRECTIONS = 36
+_BLOBS_AT_ONCE = 128
 
 
 class Keypoint(NamedTuple):
@@ -39,60 +40,82 @@ def find_keypoints(shades: np.ndarray) -> list[Keypoint]:
         octave = [base]
         for extra in np.sqrt(np.diff(sigmas**2)):
             octave.append(gaussian_blur(octave[-1], extra))
-        for level, y, x, response in _blobs(np.diff(octave, axis=0)):
-            plane, centre, sigma = octave[round(level)], complex(x, y), _SIGMA * 2 ** (level / _LEVELS)
-            for angle in _main_directions(plane, centre, sigma):
-                # The doubled image's first pixel lies a quarter of a pixel before the original's.
-                place = x * pixel - 0.25, y * pixel - 0.25, 2 * sigma * pixel
-                found.append(Keypoint(*place, math.degrees(angle), response, _descriptor(plane, centre, sigma, angle)))
+        found += _keypoints_of(np.array(octave), pixel)
         base, pixel = octave[_LEVELS][::2, ::2], 2 * pixel
     return sorted(found, key=lambda keypoint: -keypoint.response)
 
 
-def _blobs(differences: np.ndarray) -> Iterator[tuple[float, float, float, float]]:
-    """The level, y, x and contrast of the extrema in scale and space that do not lie along an edge."""
+def _keypoints_of(octave: np.ndarray, pixel: float) -> Iterator[Keypoint]:
+    """The keypoints of one octave. Blobs that lie on the same plane are described together."""
+    levels, ys, xs, responses = _blobs(np.diff(octave, axis=0))
+    centres, sigmas = xs + 1j * ys, _SIGMA * 2 ** (levels / _LEVELS)
+    for level, plane in enumerate(octave):
+        own = np.flatnonzero(levels.round() == level)
+        for start in range(0, len(own), _BLOBS_AT_ONCE):
+            blobs = own[start : start + _BLOBS_AT_ONCE]
+            turned, angles = _main_directions(plane, centres[blobs], sigmas[blobs])
+            blobs = blobs[turned]
+            # The doubled image's first pixel lies a quarter of a pixel before the original's.
+            places = xs[blobs] * pixel - 0.25, ys[blobs] * pixel - 0.25, 2 * sigmas[blobs] * pixel
+            descriptors = _descriptors(plane, centres[blobs], sigmas[blobs], angles)
+            yield from map(Keypoint, *places, np.degrees(angles), responses[blobs], descriptors)
+
+
+def _blobs(differences: np.ndarray) -> np.ndarray:
+    """The levels, ys, xs and contrasts of the extrema in scale and space that do not lie along an edge."""
     margin = _BORDER - 1
     cubes = sliding_window_view(differences[:, margin:-margin, margin:-margin], (3, 3, 3))
-    places = np.argwhere(np.abs(cubes[..., 1, 1, 1]) > _LEAST_CONTRAST / 2)
-    cubes = cubes[tuple(places.T)]
+    own = cubes[..., 1, 1, 1]
+    promising = np.abs(own) > _LEAST_CONTRAST / 2
+    for before, after in ((cubes[..., 1, 1, 0], cubes[..., 1, 1, 2]), (cubes[..., 1, 0, 1], cubes[..., 1, 2, 1])):
+        promising &= (own - before) * (own - after) >= 0
+    places, cubes = np.argwhere(promising), cubes[promising]
     extreme = (cubes * np.sign(cubes[:, 1:2, 1:2, 1:2])).reshape(-1, 3**3).argmax(axis=1) == 3**3 // 2
-    for place, cube in zip(places[extreme] + (1, _BORDER, _BORDER), cubes[extreme].astype(float), strict=True):
-        # The peak of the parabola through the neighbours places the blob between pixels and levels.
-        slopes = np.array(np.gradient(cube, edge_order=2))
-        slope, curvature = slopes[:, 1, 1, 1], np.array(np.gradient(slopes, axis=(1, 2, 3)))[..., 1, 1, 1]
-        offset = -np.linalg.lstsq(curvature, slope)[0]
-        contrast, planar = abs(cube[1, 1, 1] + slope @ offset / 2), curvature[1:, 1:]
-        is_round = _EDGE_RATIO * planar.trace() ** 2 < (_EDGE_RATIO + 1) ** 2 * np.linalg.det(planar)
-        if is_round and contrast >= _LEAST_CONTRAST and np.abs(offset).max() < 1:
-            yield *(place + offset), contrast
-
-
-def _direction_votes(plane: np.ndarray, centre: complex, step: complex, spread: float, bins: int) -> np.ndarray:
-    """Gradients on a 16 by 16 grid along `step`, faded with distance and shared between adjacent bins."""
+    places, cubes = places[extreme] + (1, _BORDER, _BORDER), cubes[extreme].astype(float)
+    # The peak of the parabola through the neighbours places each blob between pixels and levels.
+    slopes = np.stack(np.gradient(cubes, axis=(1, 2, 3), edge_order=2), axis=1)
+    slope, curvature = slopes[..., 1, 1, 1], np.stack(np.gradient(slopes, axis=(2, 3, 4)), axis=1)[..., 1, 1, 1]
+    offsets = -(np.linalg.pinv(curvature) @ slope[:, :, None])[:, :, 0]
+    contrast, planar = np.abs(cubes[:, 1, 1, 1] + (slope * offsets).sum(axis=1) / 2), curvature[:, 1:, 1:]
+    is_round = _EDGE_RATIO * np.linalg.trace(planar) ** 2 < (_EDGE_RATIO + 1) ** 2 * np.linalg.det(planar)
+    kept = is_round & (contrast >= _LEAST_CONTRAST) & (np.abs(offsets) < 1).all(axis=1)
+    return np.column_stack([places + offsets, contrast])[kept].T
+
+
+def _direction_votes(
+    plane: np.ndarray, centres: np.ndarray, steps: np.ndarray, spread: float, bins: int, pooled: int
+) -> np.ndarray:
+    """Gradients on a 16 by 16 grid along each step, faded with distance and shared between adjacent bins.
+
+    Each run of `pooled` grid points gives one histogram.
+    """
     offsets = np.arange(18) - 8.5
     grid = offsets + 1j * offsets[:, None]
-    points = centre + step * grid
-    (patch,) = read_between(plane[None], points.imag, points.real)
-    gradient = patch[1:-1, 2:] - patch[1:-1, :-2] + 1j * (patch[2:, 1:-1] - patch[:-2, 1:-1])
-    weight = np.abs(gradient) * np.exp(-np.abs(grid[1:-1, 1:-1] / spread) ** 2 / 2)
-    away = np.abs((np.angle(gradient) % math.tau * bins / math.tau)[:, :, None] - np.arange(bins))
-    return weight[:, :, None] * np.maximum(0, 1 - np.minimum(away, bins - away))
-
-
-def _main_directions(plane: np.ndarray, centre: complex, sigma: float) -> np.ndarray:
-    """The angles of all peaks of the gradient directions that reach 80% of the highest."""
-    votes = _direction_votes(plane, centre, sigma / 2, 3, _DIRECTIONS).sum(axis=(0, 1))
-    smooth = np.convolve(np.concatenate([votes[-3:], votes, votes[:3]]), [1, 4, 6, 4, 1], "valid")
-    before, own, after = smooth[:-2], smooth[1:-1], smooth[2:]
-    peaks = np.flatnonzero((own > before) & (own >= after) & (own >= 0.8 * own.max()))
-    refined = peaks + (before - after)[peaks] / (before - 2 * own + after)[peaks] / 2
-    return (refined + _DIRECTIONS) % _DIRECTIONS * math.tau / _DIRECTIONS
-
-
-def _descriptor(plane: np.ndarray, centre: complex, sigma: float, angle: float) -> np.ndarray:
+    points = centres[:, None, None] + steps[:, None, None] * grid
+    (patches,) = read_between(plane[None], points.imag, points.real).astype(np.float32)
+    across, down = patches[:, 1:-1, 2:] - patches[:, 1:-1, :-2], patches[:, 2:, 1:-1] - patches[:, :-2, 1:-1]
+    weights = (np.hypot(across, down) * np.exp(-np.abs(grid[1:-1, 1:-1] / spread) ** 2 / 2)).ravel()
+    turns = np.arctan2(down, across).ravel() * (bins / math.tau) + bins
+    lower, firsts = turns.astype(int), np.arange(len(turns)) // pooled * bins
+    upper_share, size = turns - lower, len(turns) // pooled * bins
+    votes = np.bincount(firsts + lower % bins, weights * (1 - upper_share), size)
+    return (votes + np.bincount(firsts + (lower + 1) % bins, weights * upper_share, size)).reshape(-1, bins)
+
+
+def _main_directions(plane: np.ndarray, centres: np.ndarray, sigmas: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The blob and the angle of every peak of the gradient directions that reaches 80% of its blob's highest."""
+    votes = _direction_votes(plane, centres, sigmas / 2, 3, _DIRECTIONS, pooled=16 * 16)
+    own = sum(weight * np.roll(votes, shift, axis=1) for shift, weight in enumerate([1, 4, 6, 4, 1], start=-2))
+    before, after = np.roll(own, 1, axis=1), np.roll(own, -1, axis=1)
+    blobs, places = peaks = np.nonzero((own > before) & (own >= after) & (own >= 0.8 * own.max(axis=1, keepdims=True)))
+    refined = places + (before - after)[peaks] / (before - 2 * own + after)[peaks] / 2
+    return blobs, (refined + _DIRECTIONS) % _DIRECTIONS * math.tau / _DIRECTIONS
+
+
+def _descriptors(plane: np.ndarray, centres: np.ndarray, sigmas: np.ndarray, angles: np.ndarray) -> np.ndarray:
     """Eight gradient directions in each of 4 by 4 cells, capped against glare and scaled to bytes."""
-    votes = _direction_votes(plane, centre, 0.75 * sigma * np.exp(1j * angle), 8, 8)
+    votes = _direction_votes(plane, centres, 0.75 * sigmas * np.exp(1j * angles), 8, 8, pooled=1)
     cell_shares = np.maximum(0, 1 - np.abs((np.arange(16) - 1.5) / 4 - np.arange(4)[:, None]))
-    cells = (cell_shares @ (cell_shares @ votes).reshape(16, -1)).ravel()
-    capped = np.minimum(cells, 0.2 * np.linalg.norm(cells))
-    return np.minimum(512 * capped / np.linalg.norm(capped), 255).round().astype(np.int16)
+    cells = (cell_shares @ (cell_shares @ votes.reshape(-1, 16, 8)).reshape(-1, 16, 32)).reshape(len(centres), -1)
+    capped = np.minimum(cells, 0.2 * np.linalg.norm(cells, axis=1, keepdims=True))
+    return np.minimum(512 * capped / np.linalg.norm(capped, axis=1, keepdims=True), 255).round().astype(np.int16)

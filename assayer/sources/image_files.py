@@ -8,18 +8,24 @@ formats that they use: 8-bit grey or RGB PNG, and 24-bit BMP.
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.functions.batches import expand_rows, small_table
 from assayer.operators.images import IMAGE, IMAGE_FIELDS, as_columns, is_readable
+from assayer.sources import storage
 from assayer.sources.landing import is_packed, landed_files, relative_path
 from assayer.sources.tables import spread
+from assayer.workspace import materialize
 
 _PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 _PNG_CHANNELS = {0: 1, 2: 3}
+_FROM_LEFT, _FROM_ABOVE = 1, 2
+MAX_IMAGE_BYTES = 256 << 20
 
 
 def landed_images(spark: SparkSession, source: str, folder: str) -> DataFrame:
@@ -33,15 +39,33 @@ def landed_images(spark: SparkSession, source: str, folder: str) -> DataFrame:
     return images.select("file_path", is_readable().alias("readable"), *if_readable)
 
 
+def _list_files(path: str) -> Iterator[tuple[str, str, bool, int]]:
+    """The visible entries directly in a folder: each one's path, name, whether it is a folder, and size."""
+    system, inner = storage.in_task(path)
+    for entry in system.get_file_info(FileSelector(inner)):
+        if not entry.base_name.startswith(("_", ".")):
+            yield f"{path}/{entry.base_name}", entry.base_name, not entry.is_file, entry.size
+
+
+def _empty_files(spark: SparkSession, source: str, folder: str) -> DataFrame:
+    """The `file_path` of the files that Spark does not scan. Tasks walk the folders, one level at a time."""
+    folders = small_table(spark, [(folder, storage.qualified(spark, f"{source}/{folder}"))], "parent string, at string")
+    levels = []
+    while not folders.isEmpty():
+        fields = "path string, name string, is_folder boolean, size long"
+        shared = folders.repartition(spark.sparkContext.defaultParallelism)
+        entries = expand_rows(shared, ["parent"], ["at"], _list_files, fields).where("is_folder OR size = 0")
+        entries = materialize(entries.withColumn("file_path", F.concat_ws("/", "parent", "name")))
+        levels.append(entries.where("NOT is_folder").select("file_path"))
+        folders = entries.where("is_folder").select("file_path", "path").toDF("parent", "at")
+    return reduce(DataFrame.union, levels)
+
+
 def _read_folder(spark: SparkSession, source: str, folder: str) -> DataFrame:
     scan = spark.read.load(f"{source}/{folder}", "image", recursiveFileLookup=True)
     path = relative_path(spark, source, F.col("_metadata.file_path"))
     images = scan.select(path, "image.height", "image.width", "image.nChannels", "image.data").toDF("file_path", *IMAGE)
-    # Spark lists empty files but does not scan them.
-    listed = small_table(spark, [(name,) for name in scan.inputFiles()], "name string")
-    listed = listed.select(relative_path(spark, source, F.col("name")).alias("file_path"))
-    empty = listed.join(landed_files(spark, source, folder), "file_path", "left_anti")
-    return images.unionByName(empty, allowMissingColumns=True)
+    return images.unionByName(_empty_files(spark, source, folder), allowMissingColumns=True)
 
 
 def _decode(content: bytes | None) -> Iterator[tuple]:
@@ -77,13 +101,30 @@ def _png(content: bytes) -> np.ndarray:
     width, height, depth, color, interlaced = struct.unpack(">iiBB2xB", chunks[0][1])
     if depth != 8 or color not in _PNG_CHANNELS or interlaced or min(width, height) <= 0:
         raise ValueError("Not a plain 8-bit grey or RGB PNG.")
-    data = zlib.decompress(b"".join(body for kind, body in chunks if kind == b"IDAT"))
-    rows = np.frombuffer(data, np.uint8).reshape(height, 1 + width * _PNG_CHANNELS[color])
+    line = 1 + width * _PNG_CHANNELS[color]
+    if height * line > MAX_IMAGE_BYTES:
+        raise ValueError("The image is too large to decode.")
+    inflater = zlib.decompressobj()
+    data = inflater.decompress(b"".join(body for kind, body in chunks if kind == b"IDAT"), height * line + 1)
+    if not inflater.eof:
+        raise ValueError("The pixel data does not end where the header says.")
+    rows = np.frombuffer(data, np.uint8).reshape(height, line)
     return _unfilter(rows[:, 1:].reshape(height, width, -1), rows[:, :1])[:, :, ::-1]
 
 
 def _unfilter(differences: np.ndarray, filters: np.ndarray) -> np.ndarray:
-    """Undo PNG's row filters. A pixel depends only on those above and left, so each diagonal is one step."""
+    """Undo PNG's row filters: by whole rows, unless some row mixes the pixels to the left and above."""
+    if filters.max() > _FROM_ABOVE:
+        return _unfilter_diagonals(differences, filters)
+    image, from_left = differences.copy(), filters[:, 0] == _FROM_LEFT
+    image[from_left] = image[from_left].cumsum(axis=1, dtype=np.uint8)
+    for y in np.flatnonzero(filters[1:, 0] == _FROM_ABOVE):
+        image[y + 1] += image[y]
+    return image
+
+
+def _unfilter_diagonals(differences: np.ndarray, filters: np.ndarray) -> np.ndarray:
+    """A pixel depends only on those above and to the left, so each diagonal is one step."""
     height, width, channels = differences.shape
     image = np.zeros((height + 1, width + 1, channels), dtype=np.int16)
     for diagonal in range(height + width - 1):
