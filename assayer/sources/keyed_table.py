@@ -3,36 +3,41 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from assayer.operators.joins import broadcast_if_small, latest_per_key
 from assayer.sources import storage
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+POINT_LOOK_UPS = 100
 
 
 def _version(commit: str) -> int:
     return int(commit.partition("-")[0])
 
 
+def _first_version(commit: str) -> int:
+    return int(commit.rpartition("-")[2])
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """One current row per key, kept as a snapshot and the numbered changes since.
 
-    An upsert writes only the changed rows, to a new folder, and then a commit marker. A writer that
-    stops midway therefore leaves the table as it was, and writing a version again gives the same
-    table. Every `snapshot_every` versions a new snapshot is written instead, after which the current
-    rows no longer depend on older folders. Keys are never null, and there is one writer at a time.
+    An upsert writes only the changed rows, to a new folder, and then a commit marker. A writer that stops
+    midway therefore leaves the table as it was, and writing a version again gives the same table. Every
+    `merge_every` changes are merged into one, every `merge_every` of those again, and so on, so a row is
+    rewritten only logarithmically often. Keys are never null, and there is one writer at a time.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | str
     keys: Sequence[str]
-    snapshot_every: int = 16
+    merge_every: int = 16
     first_hidden_version: int | None = None
 
     def before(self, version: int) -> "KeyedTable":
@@ -46,40 +51,66 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """All current rows."""
-        commits = self._commits()
-        snapshot = self._load(*commits[:1])
-        return self._overlay(snapshot, self._latest(self._history(commits[1:]))) if commits[1:] else snapshot
+        return self._current(self._commits())
 
-    def look_up(self, wanted: DataFrame) -> DataFrame:
+    def look_up(self, wanted: DataFrame, after: str | None = None) -> DataFrame:
         """The current rows that agree with a row of `wanted`, a stored table, in the key columns that it has.
 
-        Rows are picked out before versions are merged, so the table is not shuffled. Files are sorted by
-        key, so the parts outside the wanted range of keys are not even read.
+        `after` names a column of `wanted` that a row's last key must exceed. Rows are picked out before versions
+        are merged, so the table is not shuffled. Files are sorted by key, and their parts are read only if they
+        hold one of a few wanted keys, or lie within the range of many.
         """
         commits, on = self._commits(), [key for key in self.keys if key in wanted.columns]
         if not commits:
             return self._load()
-        least, greatest = wanted.agg(F.min(on[0]), F.max(on[0])).first()
-        in_range = self._history(commits).where(F.col(on[0]).between(least, greatest))
-        return self._latest(in_range.join(broadcast_if_small(wanted.select(on)), on, "left_semi"))
+        bound = F.col(after) if after else F.lit(None)
+        spans = wanted.select(on[0], on[0], bound).take(POINT_LOOK_UPS + 1)
+        if len(spans) > POINT_LOOK_UPS:
+            spans = wanted.agg(F.min(on[0]), F.max(on[0]), F.min(bound)).collect()
+
+        def beyond(least: object) -> Column:
+            return F.col(self.keys[-1]) > least if after else F.lit(True)
+
+        in_spans = [F.col(on[0]).between(low, high) & beyond(least) for low, high, least in spans]
+        near = reduce(or_, in_spans, F.lit(False))
+        sought = broadcast_if_small(wanted.select(F.struct(*on).alias("_key"), bound.alias("_after")))
+        agrees = (F.struct(*on) == F.col("_key")) & beyond(F.col("_after"))
+        return self._latest(self._history(commits).where(near).join(sought, agrees, "left_semi"))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert `rows`, which have distinct keys, replacing the stored rows of those keys."""
         version = self.next_version if version is None else version
-        earlier = len(self.before(version)._commits())
-        if earlier >= self.snapshot_every:
-            rows = self._overlay(self.before(version).read(), rows)
-        commit = f"{version:010d}-{_CHANGES if 0 < earlier < self.snapshot_every else _SNAPSHOT}"
+        earlier, span = self.before(version)._commits(), 1
+        while (version + 1) % (span * self.merge_every) == 0:
+            span *= self.merge_every
+        merged = [commit for commit in earlier if _first_version(commit) > version - span]
+        if merged:
+            rows = self._overlay(self._current(merged), rows)
+        kind, first = "snapshot" if merged == earlier else "changes", _first_version(merged[0]) if merged else version
+        commit = f"{version:010d}-{kind}-{first}"
         rows.sortWithinPartitions(*self.keys).write.parquet(f"{self.path}/{commit}", mode="overwrite")
         storage.write_bytes(self.spark, f"{self.path}/commits/{commit}", b"")
 
+    def superseded(self) -> list[str]:
+        """The folders that neither the current rows nor a replay of the last version need, and which may expire."""
+        needed = {*self._commits(), *self.before(self.next_version - 1)._commits()}
+        return [f"{self.path}/{commit}" for commit in self._all_commits() if commit not in needed]
+
+    def _all_commits(self) -> list[str]:
+        commits, hidden = sorted(storage.children(self.spark, f"{self.path}/commits")), self.first_hidden_version
+        return [commit for commit in commits if hidden is None or _version(commit) < hidden]
+
     def _commits(self) -> list[str]:
-        """The folder names of the latest snapshot and of every commit after it."""
-        commits = sorted(storage.children(self.spark, f"{self.path}/commits"))
-        if self.first_hidden_version is not None:
-            commits = [commit for commit in commits if _version(commit) < self.first_hidden_version]
-        start = max((place for place, commit in enumerate(commits) if commit.endswith(_SNAPSHOT)), default=0)
-        return commits[start:]
+        """The folder names, oldest first, of the commits that no later one has merged."""
+        live = []
+        for commit in reversed(self._all_commits()):
+            if not live or _version(commit) < _first_version(live[0]):
+                live.insert(0, commit)
+        return live
+
+    def _current(self, commits: Sequence[str]) -> DataFrame:
+        oldest = self._load(*commits[:1])
+        return self._overlay(oldest, self._latest(self._history(commits[1:]))) if commits[1:] else oldest
 
     def _load(self, *commits: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{commit}" for commit in commits])

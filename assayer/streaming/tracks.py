@@ -11,25 +11,36 @@ from assayer.workspace import materialize
 
 _STORED = (
     "video_id bigint, frame_no bigint, start array<double>, candidates array<array<double>>,"
-    " status string, box array<double>"
+    " status string, box array<double>, box_frame bigint"
 )
+# Under this frame number each video keeps its last box, with the number of the frame that gave it.
+_HEAD = 2**63 - 1
 
 
 def _observe(batch: DataFrame) -> DataFrame:
     return detected_observations(batch).dropDuplicates(FRAME)
 
 
+def _last_boxes(boxes: DataFrame) -> DataFrame:
+    last = F.max("frame_no").alias("frame_no"), F.max_by("box", "frame_no").alias("box")
+    return boxes.where(F.isnotnull("box")).groupBy("video_id").agg(*last)
+
+
 def _revise(new: DataFrame, stored: KeyedTable) -> DataFrame:
     """Track each video again from its earliest new frame on, starting with the box that it had there."""
     videos = materialize(new.groupBy("video_id").agg(F.min("frame_no").alias("since")))
-    history = stored.look_up(videos).join(broadcast_if_small(videos), "video_id")
-    redone = materialize(new.union(history.where("frame_no > since").select(new.columns)).dropDuplicates(FRAME))
-    last_boxes = (
-        history.where("frame_no < since AND box IS NOT NULL")
-        .groupBy("video_id")
-        .agg(F.max("frame_no").alias("frame_no"), F.max_by("box", "frame_no").alias("start"))
-    )
-    return redone.join(follow(redone.unionByName(last_boxes, allowMissingColumns=True)), FRAME, "left")
+    later = materialize(stored.look_up(videos, after="since"))
+    redone = materialize(new.union(later.where(F.col("frame_no") < _HEAD).select(new.columns)).dropDuplicates(FRAME))
+    heads = later.where(F.col("frame_no") == _HEAD).join(videos, "video_id")
+    entries = heads.where("box_frame < since").select("video_id", F.col("box_frame").alias("frame_no"), "box")
+    # Only a frame that comes before its video's last box needs the earlier history.
+    late = materialize(heads.where("box_frame >= since").select("video_id", "since"))
+    earlier = stored.look_up(late).join(broadcast_if_small(late), "video_id").where("frame_no < since")
+    entries = materialize(entries.union(_last_boxes(earlier)))
+    starts = entries.withColumnRenamed("box", "start")
+    tracks = materialize(follow(redone.unionByName(starts, allowMissingColumns=True)))
+    new_heads = _last_boxes(tracks).withColumns({"box_frame": F.col("frame_no"), "frame_no": F.lit(_HEAD)})
+    return redone.join(tracks, FRAME, "left").unionByName(new_heads, allowMissingColumns=True)
 
 
 def keep_tracks(frames: DataFrame, path: str) -> DataFrame:

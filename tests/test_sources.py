@@ -20,12 +20,12 @@ from assayer.plans.posts.archive import post_jsonl_ingest, post_table_merge
 from assayer.plans.sensors.engines import sensor_log_study
 from assayer.plans.swings.catalog import swing_fold_export
 from assayer.plans.wines.explore import wine_csv_info
-from assayer.sources import storage
+from assayer.sources import image_files, storage
 from assayer.sources.delimited import read_csv, write_csv
 from assayer.sources.json_lines import write_json_lines
 from assayer.sources.keyed_table import KeyedTable
 from assayer.sources.schemas import TABLES
-from assayer.sources.tables import read_table
+from assayer.sources.tables import MULTI_LINE_SETTING, read_table
 from tests.awkward_rows import NOON, TEXTS
 from tests.support import assert_same_rows, read_rows, session_settings, stored, tuples, write_source
 
@@ -171,6 +171,21 @@ def test_images_decode_to_their_pixels_and_cut_files_do_not(spark, tmp_path):
     assert len(stored(tmp_path, "unreadable_files")) == len(files) - len(encoded)
 
 
+def test_png_rows_are_undone_whole_and_oversized_images_are_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(image_files, "MAX_IMAGE_BYTES", 100)
+    image = np.random.default_rng(0).integers(0, 256, (3, 40, 3), dtype=np.uint8)
+    source = _packed(tmp_path, {"imgs/c0/fits.png": _png(image[:, :9]), "imgs/c0/large.png": _png(image)})
+    expected = [("imgs/c0/fits.png", image[:, :9].tobytes()), ("imgs/c0/large.png", None)]
+    assert_same_rows(image_folder_ingest(spark, source).select("file_path", "pixels"), expected)
+
+
+def test_a_csv_table_of_single_lines_can_be_split_over_tasks(spark, tmp_path):
+    (tmp_path / "eval_cases.csv").write_text(",".join(TABLES["eval_cases"]) + "\n" + "1,m,1,1,0.5\n" * 1000)
+    with session_settings(spark, {MULTI_LINE_SETTING: "false", "spark.sql.files.maxPartitionBytes": "4000"}):
+        cases = read_table(spark, str(tmp_path), "eval_cases")
+        assert cases.rdd.getNumPartitions() > 1 and cases.count() == 1000
+
+
 def test_a_real_folder_may_hold_jpeg_files(spark, tmp_path):
     (tmp_path / "imgs" / "c0").mkdir(parents=True)
     java, buffered = spark._jvm, spark._jvm.java.awt.image.BufferedImage
@@ -221,7 +236,7 @@ def test_the_fold_export_writes_eight_sets_and_a_summary(spark, awkward, tmp_pat
 
 
 def test_a_keyed_table_equals_a_dictionary_across_snapshots_and_replays(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"], snapshot_every=3), {}
+    table, expected = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"], merge_every=2), {}
     assert table.read().isEmpty()
     for version in range(7):
         before, changes = list(expected.items()), {version % 4: version, 10 + version: None}
@@ -231,6 +246,8 @@ def test_a_keyed_table_equals_a_dictionary_across_snapshots_and_replays(spark, t
         assert_same_rows(table.read(), expected.items())
         assert_same_rows(table.before(version).read(), before)
         assert_same_rows(table.look_up(small_table(spark, [(0,), (99,)], "key int")), [(0, expected[0])])
+    assert [len(stored(tmp_path, f"000000000{name}")) for name in ("3-snapshot-0", "5-changes-4")] == [8, 4]
+    assert len(table.superseded()) == 4
 
 
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
