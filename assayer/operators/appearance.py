@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from assayer.functions.filters import window_sums
 from assayer.functions.pixels import as_bgr
 from assayer.operators.images import IMAGE, map_images
+from assayer.operators.joins import broadcast_if_small
 from assayer.operators.ordering import last_present, over_sorted
 from assayer.operators.tracking import FRAME, marked_box
+from assayer.workspace import materialize
 
 _LEVELS = 16
 _FULL_WEIGHT = 255
@@ -60,5 +62,7 @@ def appearance_observations(frames: DataFrame, min_similarity: float = 0.3) -> D
     marks = map_images(frames.where(F.isnotnull("start")), FRAME, _describe, _APPEARANCE, ["start"], unknown)
     timeline = frames.select(FRAME).distinct().join(marks.dropDuplicates(FRAME), FRAME, "left")
     latest = over_sorted(timeline, ["video_id"], [F.col("frame_no")], sought=last_present(F.col("appearance")))
-    watched = frames.dropDuplicates(FRAME).join(latest.where(F.isnotnull("sought")), FRAME)
-    return map_images(watched, [*FRAME, "start"], search, "candidates array<array<double>>", ["sought"], (None,))
+    watched = frames.join(broadcast_if_small(materialize(latest.select(*FRAME, "sought").dropna())), FRAME)
+    # Dropping repeats afterwards shuffles the candidates instead of the pixels.
+    found = map_images(watched, [*FRAME, "start"], search, "candidates array<array<double>>", ["sought"], (None,))
+    return found.dropDuplicates(FRAME)

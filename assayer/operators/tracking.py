@@ -12,15 +12,13 @@ The result equals that of one pass through the whole video. Boxes are lists of x
 pixels, and the empty list stands for a track that has not started.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayer.functions.batches import expand_rows
-from assayer.functions.columns import is_complete
+from assayer.functions.columns import all_of, is_complete
 from assayer.operators.detections import ENTRY_LENGTH, FIRST_CORNER_PLACE
 from assayer.operators.ordering import split_by_length
 from assayer.workspace import as_table, materialize
@@ -30,8 +28,6 @@ BLOCK_FRAMES = 4096
 _BLOCK = ["video_id", "block"]
 _STATE = [*_BLOCK, "entry"]
 
-Box = Sequence[float]
-
 
 def marked_box() -> Column:
     """The corners of a frame's `start_box` (x, y, w, h), or null unless it has exactly those four values."""
@@ -51,59 +47,73 @@ def detected_observations(frames: DataFrame) -> DataFrame:
     return frames.select(*FRAME, marked_box().alias("start"), candidates.alias("candidates"))
 
 
-def _overlap(box: Box, other: Box) -> float:
-    """The intersection over union, or -1 for boxes that share no area."""
-    if other[0] >= box[2] or other[2] <= box[0] or other[1] >= box[3] or other[3] <= box[1]:
-        return -1.0
-    width = min(box[2], other[2]) - max(box[0], other[0])
-    height = min(box[3], other[3]) - max(box[1], other[1])
-    if width <= 0 or height <= 0:
-        return -1.0
-    areas = (box[2] - box[0]) * (box[3] - box[1]) + (other[2] - other[0]) * (other[3] - other[1])
-    return width * height / (areas - width * height)
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of a value that is computed once, however often `use` refers to it."""
+    return F.transform(F.array(value), lambda computed: use(computed))[0]
+
+
+def _no_box() -> Column:
+    return F.lit(None).cast("array<double>")
+
+
+def _shared_sides(box: Column, other: Column) -> list[Column]:
+    return [F.least(box[axis + 2], other[axis + 2]) - F.greatest(box[axis], other[axis]) for axis in (0, 1)]
+
+
+def _meet(box: Column, other: Column) -> Column:
+    return all_of(side > 0 for side in _shared_sides(box, other))
 
 
-def _next_box(box: Box | None, frame: dict) -> Box | None:
+def _overlap(box: Column, other: Column) -> Column:
+    """The intersection over union of two boxes that meet."""
+    width, height = _shared_sides(box, other)
+    areas = sum((each[2] - each[0]) * (each[3] - each[1]) for each in (box, other))
+    return F.try_divide(width * height, areas - width * height)
+
+
+def _next_box(box: Column, frame: Column) -> Column:
     """The box that a frame gives a track: its own mark, or else the candidate that overlaps `box` most."""
-    if frame["start"] or not box:
-        return frame["start"]
-    best, best_overlap = None, -1.0
-    for candidate in frame["candidates"] or ():
-        if (overlap := _overlap(box, candidate)) > best_overlap:
-            best, best_overlap = candidate, overlap
-    return best
-
-
-def _track(box: Box | None, frames: Sequence[dict]) -> Iterator[tuple[int, str, Box | None]]:
-    """The number, status and box of each frame from the track's start on."""
-    for frame in frames:
-        found = _next_box(box, frame)
-        if box := found or box:
-            yield frame["frame_no"], "start" if frame["start"] else "tracked" if found else "lost", found
-
-
-def _changes(entries: Sequence[Box], frames: Sequence[dict]) -> Iterator[tuple[Box, Box | None]]:
-    """For each entering box, the one that leaves the block, or None if nothing in the block affects it."""
-    # Tracks that meet stay together, so they are followed as one.
-    tracks = {(tuple(entry), False): [entry] for entry in entries}
-    for frame in frames:
-        moved = defaultdict(list)
-        for (box, changed), members in tracks.items():
-            found = _next_box(box, frame)
-            moved[(tuple(found), True) if found else (box, changed)] += members
-        tracks = moved
-    return ((entry, box if changed else None) for (box, changed), members in tracks.items() for entry in members)
-
-
-def _possible_exits(frames: Sequence[dict]) -> list[tuple[Box]]:
-    """The block's own boxes with which a track could leave it."""
-    if any(frame["start"] for frame in frames):
-        return [(box,) for _, box in _changes([[]], frames)]
-    exits: list[Box] = []
-    for frame in frames:
-        fresh = [box for box in frame["candidates"] or () if box[0] < box[2] and box[1] < box[3]]
-        exits = [box for box in exits if not _next_box(box, frame)] + fresh
-    return [(box,) for box in exits]
+
+    def ranked(candidate: Column, place: Column) -> Column:
+        return F.struct(_overlap(box, candidate), -place, candidate.alias("box"))
+
+    meeting = F.filter(frame["candidates"], lambda candidate: _meet(box, candidate))
+    return F.coalesce(frame["start"], F.when(F.size(box) > 0, F.array_max(F.transform(meeting, ranked))["box"]))
+
+
+def _found_boxes() -> Column:
+    """The box, or null, that each of the `frames` gives a track which comes in with `entry`."""
+
+    def state(box: Column, found: Column) -> Column:
+        return F.struct(box.alias("box"), found.alias("found"))
+
+    def step(so_far: Column, frame: Column) -> Column:
+        def moved(box: Column) -> Column:
+            return state(F.coalesce(box, so_far["box"]), F.concat(so_far["found"], F.array(box)))
+
+        return _let(_next_box(so_far["box"], frame), moved)
+
+    return F.aggregate("frames", state(F.col("entry"), F.array_repeat(_no_box(), 0)), step)["found"]
+
+
+def _change() -> Column:
+    """The box with which a track that comes in with `entry` leaves the `frames`, or null if none affects it."""
+
+    def step(changed: Column, frame: Column) -> Column:
+        return F.coalesce(_next_box(F.coalesce(changed, "entry"), frame), changed)
+
+    return F.aggregate("frames", _no_box(), step)
+
+
+def _possible_exits() -> Column:
+    """The block's own boxes with which a track could leave its `frames`."""
+
+    def step(exits: Column, frame: Column) -> Column:
+        fresh = F.filter(F.coalesce(frame["candidates"], F.array()), lambda box: _meet(box, box))
+        untouched = F.filter(exits, lambda box: ~F.exists(fresh, lambda candidate: _meet(box, candidate)))
+        return F.when(frame["start"].isNull(), F.concat(untouched, fresh)).otherwise(F.array(frame["start"]))
+
+    return F.aggregate("frames", F.array_repeat(_no_box(), 0), step)
 
 
 def _not_started() -> Column:
@@ -116,15 +126,14 @@ def _first_entries(blocks: DataFrame) -> DataFrame:
 
 def _transitions(blocks: DataFrame) -> DataFrame:
     """For every box that could enter a block, the `exit` box that enters the `next_block`."""
-    exits = expand_rows(blocks, _BLOCK, ["frames"], _possible_exits, "entry array<double>")
+    exits = blocks.select(*_BLOCK, F.explode(_possible_exits()).alias("entry"))
     waiting = materialize(exits.withColumn("block", F.col("block") + 1).union(_first_entries(blocks)).distinct())
     found, reach = [], 1
     while not waiting.isEmpty():
         ahead = F.explode(F.sequence("origin", F.col("origin") + reach - 1))
         visits = waiting.withColumnRenamed("block", "origin").withColumn("block", ahead)
-        visited = visits.groupBy(_BLOCK).agg(F.collect_set("entry").alias("entries")).join(blocks, _BLOCK)
-        results = "entry array<double>, changed array<double>"
-        found.append(materialize(expand_rows(visited, _BLOCK, ["entries", "frames"], _changes, results)))
+        visited = visits.select(_STATE).distinct().join(blocks, _BLOCK)
+        found.append(materialize(visited.select(*_STATE, _change().alias("changed"))))
         passed = visits.join(found[-1].where(F.isnull("changed")), _STATE)
         still_open = passed.groupBy("video_id", "origin", "entry").count().where(F.col("count") == reach)
         waiting = as_table(still_open.selectExpr("video_id", f"origin + {reach} AS block", "entry"))
@@ -161,8 +170,13 @@ def follow(observations: DataFrame, block_frames: int = BLOCK_FRAMES) -> DataFra
         numbers = f"place div {block_frames} AS block", f"(length - 1) div {block_frames} AS last_block"
         blocks = materialize(long.groupBy("video_id", *map(F.expr, numbers)).agg(frames))
         runs = runs.union(blocks.join(_entering_boxes(blocks), _BLOCK).select(runs.columns))
-    results = "frame_no bigint, status string, box array<double>"
-    return expand_rows(runs, ["video_id"], ["entry", "frames"], _track, results)
+    steps = F.arrays_zip(F.col("frames").alias("frame"), _found_boxes().alias("box"))
+    runs = runs.select("video_id", "entry", steps.alias("steps"))
+    first = F.when(F.size("entry") > 0, 1).otherwise(F.array_position(F.transform("steps.box", F.isnotnull), True))
+    started = F.when(first > 0, F.slice("steps", first.cast("int"), F.size("steps")))
+    status = F.when(F.isnotnull("frame.start"), "start").when(F.isnotnull("box"), "tracked").otherwise("lost")
+    rows = runs.select("video_id", F.inline(started))
+    return rows.select("video_id", "frame.frame_no", status.alias("status"), "box")
 
 
 def as_rectangles(tracks: DataFrame) -> DataFrame:

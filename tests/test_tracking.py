@@ -7,10 +7,20 @@ import pytest
 
 from assayer.operators.tracking import as_rectangles, detected_observations, follow
 from assayer.plans.frames.sql import OBJECT_TRACKING
-from assayer.plans.frames.tracking import appearance_tracking, object_tracking
+from assayer.plans.frames.tracking import appearance_tracking, object_tracking, object_tracking_stream
+from assayer.sources.keyed_table import KeyedTable
 from assayer.sources.tables import read_table
 from tests.awkward_rows import NOON, image_row
-from tests.support import assert_same_rows, run_sql, stored, tuples, write_source
+from tests.support import (
+    assert_same_rows,
+    deliver,
+    physical_plan,
+    run_sql,
+    session_settings,
+    stored,
+    tuples,
+    write_source,
+)
 
 
 def wandering_frames(seed):
@@ -65,6 +75,40 @@ def test_an_object_is_followed_by_its_colors_past_a_twin(spark, tmp_path, many_s
     assert_same_rows(appearance_tracking(spark, write_source(tmp_path, video_frames=frames[::-1])), expected)
 
 
+def test_tracks_by_color_stay_on_planted_boxes(spark, tmp_path):
+    generator, frames, planted = np.random.default_rng(1), [], {}
+    for video in range(12):
+        color, size, corner = generator.integers(150, 250, 3), generator.integers(6, 11, 2), np.array([20, 14])
+        for number in range(25):
+            image, corner = generator.integers(0, 170, (40, 56, 3)), (corner + generator.integers(-2, 3, 2)).clip(0, 28)
+            x, y, w, h = planted[video, number] = [*corner.tolist(), *size.tolist()]
+            image[y : y + h, x : x + w] = color + generator.integers(-5, 6, (h, w, 3))
+            start = None if number else planted[video, number]
+            frames.append({"video_id": video, "frame_no": number, "start_box": start, **image_row(image)})
+    tracks = appearance_tracking(spark, write_source(tmp_path, video_frames=frames)).collect()
+    errors = [np.abs(np.subtract(row[3:], planted[row.video_id, row.frame_no])).max() for row in tracks]
+    assert len(errors) == len(planted) and max(errors) <= 1
+
+
+def test_a_frame_in_order_reads_few_stored_rows_of_a_long_video(spark, tmp_path, monkeypatch):
+    still = {"video_id": 1, "height": 16, "width": 16, "detections": [[0, 1, 0.5, 0, 0, 0.25, 0.25]]}
+    frames = [{**still, "frame_no": number, "start_box": None if number else [0, 0, 4, 4]} for number in range(3001)]
+    source, output = deliver(tmp_path / "in", "video_frames", frames[:-1]), str(tmp_path / "out")
+    object_tracking_stream(spark, source, output)
+    picked, latest = [], KeyedTable._latest
+
+    def watched(table, history):
+        picked.append(history)
+        return latest(table, history)
+
+    monkeypatch.setattr(KeyedTable, "_latest", watched)
+    tracks = object_tracking_stream(spark, deliver(source, "video_frames", frames[-1:]), output)
+    assert tracks.where("status = 'tracked'").count() == 3000
+    assert sum(history.count() for history in picked) <= 3
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "GreaterThan(frame_no,3000)" in physical_plan(picked[0])
+
+
 def test_tracks_by_color_agree_with_tracks_by_detection(spark, source):
     detected = run_sql(source, OBJECT_TRACKING).to_pandas()
     both = appearance_tracking(spark, source).toPandas().merge(detected, on=["video_id", "frame_no"], how="outer")
