@@ -25,13 +25,19 @@ class Search:
     """Posts that hold a keyword, phrase, hashtag or mention, or that are `from:` an author.
 
     `since` (inclusive) and `until` (exclusive) are UTC dates such as `2022-12-06`. `newest` is how many
-    posts `newest_posts` lists; `find_posts` finds them all.
+    posts `newest_posts` lists; `find_posts` finds them all. Searches that share a term need a `name` each.
     """
 
     term: str
     since: str | None = None
     until: str | None = None
     newest: int = 100
+    name: str | None = None
+
+    @property
+    def label(self) -> str:
+        """What the search's results are listed under: its name, or else its term."""
+        return self.name or self.term
 
     def in_period(self) -> Column:
         """Whether a post was made within the search's dates."""
@@ -46,10 +52,10 @@ class Search:
 
 
 def find_posts(posts: DataFrame, searches: Sequence[Search]) -> DataFrame:
-    """One row per `search` term and distinct post that it finds. All searches share one scan."""
-    if len({search.term for search in searches}) != len(searches) or not searches:
-        raise ValueError("Give at least one search, and no term twice.")
-    found_by = F.array(*[F.when(search.matches(), search.term) for search in searches])
+    """One row per `search` label and distinct post that it finds. All searches share one scan."""
+    if len({search.label for search in searches}) != len(searches) or not searches:
+        raise ValueError("Give at least one search, and name those that share a term apart.")
+    found_by = F.array(*[F.when(search.matches(), search.label) for search in searches])
     dated = posts.where(reduce(or_, [search.in_period() for search in searches]))
     hits = dated.select(F.explode(found_by).alias("search"), "*").where(F.col("search").isNotNull())
     return hits.dropDuplicates(["search", "post_id"])
@@ -57,7 +63,7 @@ def find_posts(posts: DataFrame, searches: Sequence[Search]) -> DataFrame:
 
 def newest_posts(posts: DataFrame, searches: Sequence[Search]) -> DataFrame:
     """The `newest` posts of each search, with `rank` from 1. Ties go to the greater id."""
-    limits = {search.term: search.newest for search in searches}
+    limits = {search.label: search.newest for search in searches}
     newest_first = [F.desc("posted_at"), F.desc("post_id")]
     ranked = top_k(find_posts(posts, searches), max(limits.values()), newest_first, by=["search"])
     return ranked.where(F.col("rank") <= lookup(F.col("search"), limits)).select("search", "rank", *posts.columns)

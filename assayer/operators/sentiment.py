@@ -42,15 +42,19 @@ def sentiment_label(polarity: Column) -> Column:
     return F.when(polarity < 0, "Negative").when(polarity == 0, "Neutral").when(polarity > 0, "Positive")
 
 
-def polarity_scores(texts: DataFrame, keys: Sequence[str], text: str, lexicon: DataFrame) -> DataFrame:
+def polarity_scores(
+    texts: DataFrame, keys: Sequence[str], text: str, lexicon: DataFrame, keep_text: bool = False
+) -> DataFrame:
     """Per text, identified by `keys`: its `hits`, mean `polarity` and `subjectivity`, and `sentiment`.
 
     A hit is a word with a polarity. An intensifier before it scales both values, and a negation
     before it or before that intensifier halves and reverses the polarity. Null text gives null scores.
+    With `keep_text`, each text rides along on its first word, which spares a join to get it back.
     """
     split = texts.withColumns({"_has_text": named(text).isNotNull(), "_words": words(named(text))})
-    rows = _look_up(_in_context(split, [*keys, "_has_text"], reach=2), F.col("_word_0"), lexicon, "_own")
-    is_hit = F.col("_own.polarity").isNotNull()
+    rows = _look_up(_in_context(split, [*keys, text, "_has_text"], reach=2), F.col("_word_0"), lexicon, "_own")
+    is_hit, is_first = F.col("_own.polarity").isNotNull(), F.coalesce("_place", F.lit(0)) == 0
+    rows = rows.where(is_hit | is_first).withColumn(text, F.when(is_first, named(text)))
     rows = _look_up(rows, F.when(is_hit, F.col("_word_1")), lexicon, "_previous")
     intensity = F.col("_previous.intensity")
     rows = _look_up(rows, F.when(intensity.isNotNull(), F.col("_word_2")), lexicon, "_before_intensifier")
@@ -64,6 +68,7 @@ def polarity_scores(texts: DataFrame, keys: Sequence[str], text: str, lexicon: D
         F.count_if(is_hit).cast("int").alias("hits"),
         F.coalesce(F.avg(polarity), without_hits).alias("polarity"),
         F.coalesce(F.avg(subjectivity), without_hits).alias("subjectivity"),
+        *[F.max(named(text)).alias(text)] * keep_text,
     )
     return scores.withColumn("sentiment", sentiment_label(F.col("polarity")))
 

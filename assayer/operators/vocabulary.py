@@ -47,6 +47,20 @@ def top_stems(
     return ranked.select(*all_named(by), "rank", "stem", "occurrences")
 
 
+def compare_stems(texts: DataFrame, text: str, stop_words: DataFrame, by: str, groups: Sequence[str]) -> DataFrame:
+    """Per stem that is no stop word: `<group>_occurrences` and `<group>_share` in each of the `groups` of `by`.
+
+    `lift` is the first group's share over the last one's. A share or lift without a divisor is null.
+    """
+    stems = _without(stem_vocabulary(texts, text, [by]), "stem", stop_words)
+    counts = {f"{group}_occurrences": F.when(named(by) == group, F.col("occurrences")).otherwise(0) for group in groups}
+    table = materialize(stems.groupBy("stem").agg(*[F.sum(count).alias(name) for name, count in counts.items()]))
+    totals = table.agg(*map(F.sum, all_named(counts))).first()
+    shares = [F.try_divide(named(name), F.lit(total or 0)) for name, total in zip(counts, totals, strict=True)]
+    named_shares = [share.alias(f"{group}_share") for group, share in zip(groups, shares, strict=True)]
+    return table.select("*", *named_shares, F.try_divide(shares[0], shares[-1]).alias("lift"))
+
+
 def _as_terms(counts: DataFrame, columns: Sequence[str], by: Sequence[str], stop_words: DataFrame) -> DataFrame:
     """Merge possessives into their word, and drop stop words, numbers and single characters."""
     # Storing the counts keeps Spark from moving these filters ahead of the counting.

@@ -48,7 +48,7 @@ def post_search_archive(
 
     A rerun replaces the folders of its own searches and leaves other archives alone.
     """
-    archives = {search.term.replace(" ", "_"): search.term for search in searches}
+    archives = {search.label.replace(" ", "_"): search.label for search in searches}
     if len(archives) < len(searches):
         raise ValueError("Two searches would share one archive.")
     folder = output_folder(spark, output, "post_search_archive")

@@ -14,7 +14,7 @@ from assayer.operators.joins import broadcast_if_small
 from assayer.operators.profiling import counts_with_shares, estimate_distinct
 from assayer.operators.search import Search, find_posts
 from assayer.operators.sentiment import polarity_scores, valence_scores
-from assayer.operators.vocabulary import collocations, stem_vocabulary, term_weights, top_stems
+from assayer.operators.vocabulary import collocations, compare_stems, stem_vocabulary, term_weights, top_stems
 from assayer.sources.delimited import write_csv
 from assayer.sources.tables import read_table, write_table, write_tables
 from assayer.streaming.feeds import first_arrivals, follow_table
@@ -26,6 +26,10 @@ TOPICS = (
     Search("Velandrix", since="2022-01-01"),
     Search("zelmocoin", since="2022-09-01"),
 )
+PERIODS = (
+    Search("@QuorvaneAir", since="2022-12-14", until="2022-12-21", name="week"),
+    Search("@QuorvaneAir", since="2022-01-01", name="year"),
+)
 _GRID_BINS = 20
 
 
@@ -43,9 +47,9 @@ def _corpus(spark: SparkSession, source: str) -> DataFrame:
     return _with_cleaned(read_table(spark, source, "posts").select("post_id", "content").dropDuplicates(["post_id"]))
 
 
-def _opinions(posts: DataFrame, scores: DataFrame, keys: list[str]) -> DataFrame:
-    """The positive and negative posts with their `sentiment`."""
-    return posts.join(scores.where(F.col("polarity") != 0).select(*keys, "sentiment"), keys)
+def _opinions(posts: DataFrame, keys: list[str], lexicon: DataFrame) -> DataFrame:
+    """The cleaned text and `sentiment` of the positive and negative posts."""
+    return polarity_scores(posts, keys, "cleaned", lexicon, keep_text=True).where(F.col("polarity") != 0)
 
 
 @job
@@ -78,19 +82,33 @@ def post_top_words(spark: SparkSession, source: str, k: int = 20) -> DataFrame:
     return top_stems(_corpus(spark, source), "cleaned", _lexicon(spark, source).where("is_stop"), k)
 
 
+@job
+def post_period_comparison(
+    spark: SparkSession, source: str, output: str | None = None, searches: Sequence[Search] = PERIODS
+) -> DataFrame:
+    """Compare the stems of named searches, by default for one term in one week and in the whole year.
+
+    `lift` is a stem's share in the first search over its share in the last. Writes each search's hits under its name.
+    """
+    path = f"{output_folder(spark, output, 'post_period_comparison')}/hits"
+    hits = write_table(find_posts(read_table(spark, source, "posts"), searches), path, partition_by=["search"])
+    stop_words, names = _lexicon(spark, source).where("is_stop"), [search.label for search in searches]
+    return compare_stems(_with_cleaned(hits), "cleaned", stop_words, "search", names)
+
+
 @job
 def sentiment_term_weights(spark: SparkSession, source: str, k: int = 200) -> DataFrame:
     """The weighted terms behind the word clouds of the positive and of the negative posts."""
-    posts, lexicon = _corpus(spark, source), _lexicon(spark, source)
-    opinions = _opinions(posts, polarity_scores(posts, ["post_id"], "cleaned", lexicon), ["post_id"])
+    lexicon = _lexicon(spark, source)
+    opinions = _opinions(_corpus(spark, source), ["post_id"], lexicon)
     return term_weights(opinions, "cleaned", lexicon.where("is_stop"), k, by=["sentiment"])
 
 
 @job
 def sentiment_collocations(spark: SparkSession, source: str, threshold: float = 30.0) -> DataFrame:
     """The two-word phrases that belong together in the positive and in the negative posts."""
-    posts, lexicon = _corpus(spark, source), _lexicon(spark, source)
-    opinions = _opinions(posts, polarity_scores(posts, ["post_id"], "cleaned", lexicon), ["post_id"])
+    lexicon = _lexicon(spark, source)
+    opinions = _opinions(_corpus(spark, source), ["post_id"], lexicon)
     return collocations(opinions, "cleaned", lexicon.where("is_stop"), ["sentiment"], threshold)
 
 
@@ -143,7 +161,7 @@ def post_sentiment_report(
         bin_of(F.col("subjectivity"), 0.0, 1.0, _GRID_BINS).alias("subjectivity_bin"),
     ).agg(F.count("*").alias("posts"))
     means = {"mean_polarity": F.avg("polarity"), "mean_subjectivity": F.avg("subjectivity")}
-    opinions = _opinions(texts, scores, keys)
+    opinions = _opinions(texts, keys, lexicon)
     report = {
         "sentiments": counts_with_shares(scores, ["sentiment"], by=["topic"], name="posts", **means),
         "polarity_grid": grid,

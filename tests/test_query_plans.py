@@ -5,9 +5,12 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from assayer.catalog import all_jobs
 from assayer.operators import joins
+from assayer.operators.tracking import detected_observations, follow
+from assayer.sources.tables import read_table
 from tests.support import physical_plan, write_source
 
 JOBS = all_jobs()
@@ -66,3 +69,34 @@ def test_a_very_common_clip_is_spread_over_tasks(spark, many_slices, tmp_path, m
     catalog = JOBS["swing_catalog"](spark, write_source(tmp_path, swing_clips=clips, data_files=files))
     per_task = Counter(catalog.select(F.spark_partition_id()).collect())
     assert per_task.total() == 6000 and max(per_task.values()) < 1500
+
+
+@pytest.fixture
+def all_plans(monkeypatch):
+    """The plans of the steps that a job stores on its way, to which a test adds that of the result."""
+    plans, checkpoint = [], DataFrame.checkpoint
+
+    def recorded(frame):
+        plans.append(physical_plan(frame))
+        return checkpoint(frame)
+
+    monkeypatch.setattr(DataFrame, "checkpoint", recorded)
+    return plans
+
+
+@pytest.mark.parametrize("name", ["sentiment_term_weights", "sentiment_collocations"])
+def test_posts_are_read_and_shuffled_once_for_their_opinions(spark, small, many_slices, all_plans, name):
+    plans = "".join([physical_plan(JOBS[name](spark, small)), *all_plans])
+    assert len(re.findall(r"FileScan parquet \[post_id", plans)) == plans.count("hashpartitioning(post_id") == 1
+    assert "Python" not in plans
+
+
+def test_tracking_needs_no_python(spark, small, all_plans):
+    tracks = follow(detected_observations(read_table(spark, small, "video_frames")), block_frames=8)
+    assert not re.search("Python|MapInArrow", "".join([physical_plan(tracks), *all_plans]))
+
+
+def test_pixels_go_from_the_scan_to_the_search_for_an_appearance(spark, small, many_slices, all_plans):
+    JOBS["appearance_tracking"](spark, small)
+    (search,) = [plan for plan in all_plans if re.search("MapInArrow.*sought", plan)]
+    assert "hashpartitioning" not in search.partition("MapInArrow")[2]
