@@ -98,3 +98,9 @@ def warp(
     x, y = x * math.cos(rotation) - y * math.sin(rotation), x * math.sin(rotation) + y * math.cos(rotation)
     planes = np.moveaxis(image, 2, 0).astype(float, order="C")
     return np.moveaxis(read_between(planes, y + (height - 1) / 2, x + (width - 1) / 2), 0, 2)
+
+
+def zoomed(image: np.ndarray, factor: float) -> np.ndarray:
+    """The image enlarged or shrunk bilinearly by `factor`, to at least one pixel. An empty image stays empty."""
+    height, width = (max(1, round(side * factor)) for side in image.shape[:2])
+    return to_bytes(resize_bilinear(image.astype(float), height, width)) if image.size else image

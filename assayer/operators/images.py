@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.functions.batches import expand_rows
-from assayer.functions.columns import all_named, named, uniform
+from assayer.functions.columns import all_named, clipped, named, uniform
 from assayer.functions.filters import box_blur, canny, repeated, sobel, strong_corners
 from assayer.functions.keypoints import find_keypoints
-from assayer.functions.pixels import GREY_WEIGHTS, as_bgr, grey, hsv, is_grey, resize_area, to_bytes, warp
+from assayer.functions.pixels import GREY_WEIGHTS, as_bgr, grey, hsv, is_grey, resize_area, to_bytes, warp, zoomed
 
 IMAGE = ("height", "width", "channels", "pixels")
 IMAGE_FIELDS = "height int, width int, channels int, pixels binary"
+CROP_BOX = ("x", "y", "x_end", "y_end")
 CANNY_THRESHOLDS = (80, 150)
 CAMERA_FILTERS = ("blur", "edges", "corners")
 # The range of each random change in augmentation: degrees, factors, fractions of the size and byte values.
@@ -175,6 +176,27 @@ def derive(
     return map_images(images, keep, measure, f"variant string, {IMAGE_FIELDS}")
 
 
+def with_crop_box(images: DataFrame, box: Sequence[Column | int]) -> DataFrame:
+    """Add `x`, `y`, `x_end` and `y_end`: the corners `box`, fixed or per row, clipped to each image; and `has_crop`."""
+    sides = zip(CROP_BOX, box, ("width", "height") * 2, strict=True)
+    boxed = images.withColumns({name: clipped(F.lit(edge), 0, F.col(side)).cast("int") for name, edge, side in sides})
+    return boxed.withColumn("has_crop", F.expr("coalesce(x < x_end AND y < y_end, false)"))
+
+
+def crop_and_zoom(images: DataFrame, keep: Sequence[str], box: Sequence[Column | int], factor: float) -> DataFrame:
+    """Cut the pixel corners `box` (x1, y1, x2, y2, ends excluded) out of each image, and zoom the crop by `factor`.
+
+    Adds the clipped `x` and `y` of the crop's first pixel. An empty crop is left out.
+    """
+    if factor <= 0:
+        raise ValueError("The zoom factor must be positive.")
+
+    def measure(image: np.ndarray, x: int, y: int, x_end: int, y_end: int) -> Iterator[tuple]:
+        yield as_columns(zoomed(image[y:y_end, x:x_end], factor))
+
+    return map_images(with_crop_box(images, box).where("has_crop"), [*keep, "x", "y"], measure, IMAGE_FIELDS, CROP_BOX)
+
+
 def resize(images: DataFrame, keep: Sequence[str], width: int, height: int | None = None) -> DataFrame:
     """Resize by area averaging. Without a `height`, each image keeps its aspect ratio."""
     if width < 1 or (height is not None and height < 1):

@@ -1,17 +1,17 @@
 """Work on single frames: filters, face boxes and network inference."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.catalog import job
-from assayer.operators.detections import face_boxes
-from assayer.operators.images import CAMERA_FILTERS, IMAGE, CameraFilters, is_readable
+from assayer.operators.detections import CORNERS, face_boxes
+from assayer.operators.images import CAMERA_FILTERS, IMAGE, CameraFilters, crop_and_zoom, is_readable, with_crop_box
 from assayer.operators.inference import Network, run_network
 from assayer.operators.tracking import FRAME
-from assayer.sources.tables import read_table, spread, write_table
+from assayer.sources.tables import read_table, spread, write_table, write_tables
 from assayer.streaming.feeds import append_to_table, first_arrivals, follow_table
 from assayer.workspace import output_folder
 
@@ -27,14 +27,17 @@ def quarter_means(batch: np.ndarray) -> dict[str, np.ndarray]:
 QUARTER_MEANS = Network(lambda: quarter_means, height=300, width=300, means=(104, 117, 123), mirror=True)
 
 
+def _unreadable(frames: DataFrame) -> DataFrame:
+    return frames.where(~is_readable()).select(*FRAME, *IMAGE[:3]).distinct()
+
+
 @job
 def frame_batch_inference(
     spark: SparkSession, source: str, output: str | None = None, network: Network = QUARTER_MEANS
 ) -> DataFrame:
     """Prepare every frame for a `network` with one output tensor and run it. Lists the unreadable frames."""
     frames = read_table(spark, source, "video_frames")
-    unreadable = frames.where(~is_readable()).select(*FRAME, *IMAGE[:3]).distinct()
-    write_table(unreadable, f"{output_folder(spark, output, 'frame_batch_inference')}/unreadable_frames")
+    write_table(_unreadable(frames), f"{output_folder(spark, output, 'frame_batch_inference')}/unreadable_frames")
     # Dropping repeats afterwards shuffles the outputs instead of the pixels.
     outputs = run_network(spread(frames), FRAME, network).select(*FRAME, F.col("values").alias("outputs"))
     return outputs.dropDuplicates(FRAME)
@@ -50,6 +53,32 @@ def face_detection_stream(
     return append_to_table(first_arrivals(face_boxes(frames, FRAME, threshold), [*FRAME, "position"]), folder, "faces")
 
 
+@job
+def face_crop_export(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    threshold: float = 0.7,
+    zoom: float = 2,
+    box: Sequence[int | str] = CORNERS,
+) -> DataFrame:
+    """Cut every confidently detected face out of its frame, enlarge it by `zoom`, and store the crops as a table.
+
+    `box` gives the corners to cut: fixed pixels, or SQL over each face's own `x1`, `y1`, `x2` and `y2`, such as
+    "x1 - 4" for a margin. Also lists the unreadable frames and the faces whose crop is empty.
+    """
+    frames, face = read_table(spark, source, "video_frames"), [*FRAME, "position"]
+    faces = face_boxes(frames.where(is_readable()), [*FRAME, *IMAGE], threshold)
+    corners = [F.expr(str(edge)) for edge in box]
+    tables = {
+        # Dropping repeats afterwards shuffles the crops instead of the frames.
+        "face_crops": crop_and_zoom(faces, [*face, "confidence"], corners, zoom).dropDuplicates(face),
+        "empty_crops": with_crop_box(faces, corners).where("NOT has_crop").select(*face, *CORNERS).distinct(),
+        "unreadable_frames": _unreadable(frames),
+    }
+    return write_tables(spark, output_folder(spark, output, "face_crop_export"), tables)["face_crops"]
+
+
 @job
 def camera_filter_stream(
     spark: SparkSession, source: str, output: str | None = None, filters: Collection[str] = CAMERA_FILTERS

@@ -1,10 +1,12 @@
 """New images derived from the photos."""
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from assayer.catalog import job
-from assayer.functions.pixels import resize_bilinear, to_bytes
+from assayer.functions.pixels import zoomed
 from assayer.operators.images import augment, derive, resize
 from assayer.plans.images.corpus import read_photos
 from assayer.sources.tables import spread, write_table
@@ -17,30 +19,29 @@ def _patched(image: np.ndarray) -> np.ndarray:
     return patched
 
 
-def _middle_third(image: np.ndarray) -> np.ndarray:
+def _cropped(image: np.ndarray, box: Sequence[int] | None) -> np.ndarray:
     height, width, _ = image.shape
-    return image[height // 3 : 2 * height // 3, width // 3 : 2 * width // 3]
-
-
-def _zoomed(image: np.ndarray) -> np.ndarray:
-    crop = _middle_third(image)
-    return to_bytes(resize_bilinear(crop.astype(float), 2 * crop.shape[0], 2 * crop.shape[1])) if crop.size else crop
-
-
-VARIANTS = {
-    "flip_h": lambda image: image[:, ::-1],
-    "flip_v": lambda image: image[::-1],
-    "flip_both": lambda image: image[::-1, ::-1],
-    "patched": _patched,
-    "crop": _middle_third,
-    "zoom": _zoomed,
-}
+    x1, y1, x2, y2 = np.maximum(box or (width // 3, height // 3, 2 * width // 3, 2 * height // 3), 0)
+    return image[y1:y2, x1:x2]
 
 
 @job
-def image_crop_zoom_flip(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store three flips of every photo, a patched copy, its middle third and that third at double size."""
-    derived = derive(spread(read_photos(spark, source)), ["image_id"], VARIANTS)
+def image_crop_zoom_flip(
+    spark: SparkSession, source: str, output: str | None = None, box: Sequence[int] | None = None, zoom: float = 2
+) -> DataFrame:
+    """Store three flips of every photo, a patched copy, a crop and that crop enlarged.
+
+    `box` gives the crop's pixel corners x1, y1, x2, y2, by default the middle third, and `zoom` its enlargement.
+    """
+    variants = {
+        "flip_h": lambda image: image[:, ::-1],
+        "flip_v": lambda image: image[::-1],
+        "flip_both": lambda image: image[::-1, ::-1],
+        "patched": _patched,
+        "crop": lambda image: _cropped(image, box),
+        "zoom": lambda image: zoomed(_cropped(image, box), zoom),
+    }
+    derived = derive(spread(read_photos(spark, source)), ["image_id"], variants)
     return write_table(derived, f"{output_folder(spark, output, 'image_crop_zoom_flip')}/derived_images")
 
 
