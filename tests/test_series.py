@@ -1,10 +1,16 @@
 """Filtering a series in overlapping blocks equals filtering it whole."""
 
+from itertools import product
+
 import numpy as np
+import pandas as pd
 import pytest
 
 from assayer.operators import series
 from assayer.operators.series import convolve, savitzky_golay
+from assayer.plans.sensors.engines import READING, UNIT
+from assayer.plans.sensors.settings import sensor_setting_study
+from assayer.sources.schemas import ENGINE_SENSORS, ENGINE_SETTINGS
 from tests.support import assert_same_rows
 
 LENGTHS = (1, 6, 7, 10, 11, 21, 95)
@@ -46,3 +52,37 @@ def test_even_windows_are_refused(readings):
         convolve(readings, ["unit"], "time", ["x.1"], [0.5, 0.5])
     with pytest.raises(ValueError, match="odd"):
         savitzky_golay(readings, ["unit"], "time", ["x.1"], window=6)
+
+
+def _smoothed(values):
+    """Each row's value under the cubic that fits its own window of 51 rows best."""
+    smooth, basis = np.full_like(values, np.nan), np.vander(np.linspace(-1, 1, 51), 4)
+    weights = basis @ np.linalg.pinv(basis)
+    for row in range(len(values) if len(values) >= 51 else 0):
+        start = min(max(row - 25, 0), len(values) - 51)
+        smooth[row] = weights[row - start] @ values[start : start + 51]
+    return smooth
+
+
+def _pearson(table, setting, sensor, least_deviation):
+    both = table[[setting, sensor]].dropna()
+    varies = (both.nunique() > 1) & (both.std(ddof=0) >= least_deviation)
+    return len(both), both[setting].corr(both[sensor]) if varies.all() else None
+
+
+def test_the_setting_study_equals_a_pass_over_each_engine(spark, source, tmp_path):
+    columns = [*ENGINE_SETTINGS, *ENGINE_SENSORS]
+    raw = pd.read_parquet(f"{source}/sensor_readings.parquet").drop_duplicates(READING).set_index(READING).sort_index()
+    units = [_smoothed(unit[columns].to_numpy()) for _, unit in raw.groupby(UNIT)]
+    smooth = pd.DataFrame(np.concatenate(units), raw.index, columns)
+    expected = [
+        (dataset, *pair, *_pearson(raw.loc[dataset], *pair, 0), *_pearson(smooth.loc[dataset], *pair, 1e-7))
+        for dataset, *pair in product(raw.index.unique("dataset"), ENGINE_SETTINGS, ENGINE_SENSORS)
+    ]
+    assert_same_rows(sensor_setting_study(spark, source, str(tmp_path)), expected, tolerance=1e-6)
+    written, datasets = pd.read_parquet(tmp_path / "normalised_traces").set_index(READING), raw.groupby("dataset")
+    scale = datasets.transform("std", ddof=0).where(datasets.transform("nunique") > 1, np.inf)
+    for suffix, table in {"": raw, "_smoothed": smooth}.items():
+        normalised = ((table - datasets.transform("mean")) / scale)[columns]
+        found = written.loc[raw.index, [name + suffix for name in columns]]
+        assert np.allclose(found, normalised, atol=1e-6, equal_nan=True)
