@@ -6,7 +6,7 @@ Steps and learners are ordinary `pyspark.ml` transformers and estimators, so the
 
 import json
 from abc import abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields
 from functools import partial, reduce
 from importlib import import_module
@@ -73,6 +73,8 @@ class SingleClassModel(ClassifierModel):
 class Classifier(Learner):
     """Learns `label` from numeric `features` without missing values."""
 
+    scores_are_probabilities = True
+
     features: Sequence[str]
     label: str
 
@@ -87,18 +89,31 @@ class Classifier(Learner):
         return sorted(sizes), sum(sizes.values())
 
     def out_of_fold(self, frame: DataFrame, folds: int) -> DataFrame:
-        """`fold`, the label and the `probability` of class 1, each row scored by a model of the other folds."""
+        """`fold`, the label, the `score` of class 1 and the `prediction`, each by a model of the other folds."""
 
         def score(fold: int) -> DataFrame:
             model = self.fit(frame.where(F.col("fold") != fold))
             scored = model.transform(frame.where(F.col("fold") == fold))
-            return materialize(scored.select("fold", named(self.label), model.probability_of(1).alias("probability")))
+            results = model.probability_of(1).alias("score"), F.col("prediction").cast("int")
+            return materialize(scored.select("fold", named(self.label), *results))
 
         # Two fits at a time keep the cluster busy between jobs, without caching the rows once per fold.
         scored = concurrently(frame.sparkSession, [partial(score, fold) for fold in range(folds)], at_once=2)
         return reduce(DataFrame.union, scored)
 
 
+def fit_side_by_side(classifiers: Mapping[str, Classifier], frame: DataFrame) -> dict[str, ClassifierModel]:
+    """Fit several classifiers to one table at the same time."""
+    fits = [partial(classifier.fit, frame) for classifier in classifiers.values()]
+    return dict(zip(classifiers, concurrently(frame.sparkSession, fits), strict=True))
+
+
+def save_models(spark: SparkSession, preparation: Transformer, models: Mapping[str, Transformer], folder: str) -> None:
+    """Store each model behind the same `preparation`, so that `folder/<name>` scores raw rows on its own."""
+    pipelines = {f"{folder}/{name}": PipelineModel([preparation, model]) for name, model in models.items()}
+    concurrently(spark, [partial(save_model, spark, pipeline, path) for path, pipeline in pipelines.items()])
+
+
 def save_model(spark: SparkSession, model: Transformer, path: str) -> None:
     """Store a step, or a pipeline of steps, in the folder `path` as readable JSON."""
     entries = []

@@ -3,8 +3,8 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.functions.columns import category, named, number, stacked
@@ -89,19 +89,18 @@ class Indicators(Step):
 class OneHot(Learner):
     """Learns `Indicators` named `<column>_<n>` for the values of `columns`, in sorted order.
 
-    Values seen fewer than `min_count` times or in less than `min_share` of the rows get none.
+    Values seen fewer than `min_count` times get none.
     """
 
     columns: Sequence[str]
     drop_first: bool = False
     min_count: int = 1
-    min_share: float = 0.0
 
     def _fit(self, frame: DataFrame) -> Indicators:
-        frequent = (F.col("occurrences") >= self.min_count) & (F.col("share") >= self.min_share)
+        frequent = F.col("occurrences") >= self.min_count
         found = value_counts(frame, self.columns).where(frequent).limit(MAX_INDICATORS + 1).collect()
         if len(found) > MAX_INDICATORS:
-            raise ValueError(f"Over {MAX_INDICATORS} levels: raise min_share, or use number_levels instead.")
+            raise ValueError(f"Over {MAX_INDICATORS} levels: use SparseOneHot or number_levels instead.")
         levels = {}
         for column in self.columns:
             values = sorted(row["value"] for row in found if row["column_name"] == column)
@@ -110,6 +109,39 @@ class OneHot(Learner):
         return Indicators(levels)
 
 
+def _level_names(columns: Sequence[str]) -> Column:
+    return F.array_compact(F.array(*[F.concat(F.lit(f"{name}="), named(name).cast("string")) for name in columns]))
+
+
+@dataclass(eq=False)
+class SparseIndicators(Step):
+    """Adds the sparse vector `indicators`, with one place for each of the `levels`, written as column=value."""
+
+    columns: Sequence[str]
+    levels: Sequence[str]
+
+    def _transform(self, frame: DataFrame) -> DataFrame:
+        encoder = CountVectorizerModel.from_vocabulary(list(self.levels) or [""], "_levels", "indicators")
+        return encoder.transform(frame.withColumn("_levels", _level_names(self.columns))).drop("_levels")
+
+
+@dataclass(eq=False)
+class SparseOneHot(Learner):
+    """Learns `SparseIndicators` for the values seen at least `min_count` times, whatever their share.
+
+    A model must be of bounded size, so beyond `max_levels` the rarest values go.
+    """
+
+    columns: Sequence[str]
+    min_count: int = 1
+    max_levels: int = MAX_INDICATORS
+
+    def _fit(self, frame: DataFrame) -> SparseIndicators:
+        counts = frame.select(F.explode(_level_names(self.columns)).alias("level")).groupBy("level").count()
+        frequent = counts.where(F.col("count") >= self.min_count).orderBy(F.desc("count"), "level")
+        return SparseIndicators(self.columns, sorted(level for level, _ in frequent.take(self.max_levels)))
+
+
 @dataclass(eq=False)
 class Squares(Step):
     """Adds `<column>_squared` for each column."""

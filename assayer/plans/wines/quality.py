@@ -1,13 +1,14 @@
 """Predicting a wine's quality band from the principal components of its measurements."""
 
-from functools import partial, reduce
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.catalog import job
 from assayer.functions.columns import band
-from assayer.models.base import Classifier, save_model
+from assayer.models.base import Classifier, fit_side_by_side, save_model, save_models
 from assayer.models.classifiers import Forest, GaussianNaiveBayes, KernelSvm, Softmax
 from assayer.models.scaling import PrincipalComponents, Projection, Standardizer
 from assayer.operators.evaluation import Evaluation
@@ -15,7 +16,7 @@ from assayer.operators.profiling import counts_with_shares
 from assayer.operators.sampling import with_holdout
 from assayer.sources.schemas import WINE_MEASUREMENTS
 from assayer.sources.tables import read_table, spread, write_table, write_tables
-from assayer.workspace import concurrently, output_folder
+from assayer.workspace import output_folder
 
 # The ratings of poor, fair and good wines.
 BANDS = {"1": (1, 3), "2": (4, 6), "3": (7, 10)}
@@ -26,14 +27,26 @@ def _wines(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "wines").withColumn("band", band(F.col("quality"), BANDS))
 
 
-def _complete_wines(spark: SparkSession, source: str) -> DataFrame:
+def complete_wines(spark: SparkSession, source: str) -> DataFrame:
+    """The wines that have every measurement, with their `band`."""
     return _wines(spark, source).dropna(subset=WINE_MEASUREMENTS)
 
 
-def _projection(wines: DataFrame) -> Projection:
+def fit_projection(wines: DataFrame) -> Projection:
+    """The scaling and the leading principal axes of the measurements."""
     return PrincipalComponents(WINE_MEASUREMENTS, COMPONENTS).fit(wines)
 
 
+def band_classifiers(features: Sequence[str], seed: int, forest: Mapping | None) -> dict[str, Classifier]:
+    """The four competing classifiers. `forest` holds further settings of the forest by name."""
+    return {
+        "logistic": Softmax(features, "band"),
+        "forest": Forest(features, "band", seed=seed, **(forest or {})),
+        "naive_bayes": GaussianNaiveBayes(features, "band"),
+        "svm": KernelSvm(features, "band", seed=seed),
+    }
+
+
 @job
 def wine_standardize(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Every wine's band and its measurements scaled to mean 0 and deviation 1. Stores the scaling."""
@@ -46,20 +59,20 @@ def wine_standardize(spark: SparkSession, source: str, output: str | None = None
 @job
 def wine_pca_variance(spark: SparkSession, source: str, target: float = 0.9) -> DataFrame:
     """How much variance each principal component explains, and which are needed to reach `target`."""
-    return _projection(_complete_wines(spark, source)).variance_table(spark, target)
+    return fit_projection(complete_wines(spark, source)).variance_table(spark, target)
 
 
 @job
 def wine_pca_projection(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Every complete wine's coordinates on the eight leading components. Stores the scaling and the axes."""
-    wines = _complete_wines(spark, source)
-    projection = _projection(wines)
+    wines = complete_wines(spark, source)
+    projection = fit_projection(wines)
     save_model(spark, projection, f"{output_folder(spark, output, 'wine_pca_projection')}/projection")
     return projection.transform(wines).select("wine_id", F.array(*projection.components).alias("components"))
 
 
 def _band_probabilities(wines: DataFrame, classifier: type[Classifier]) -> DataFrame:
-    projection = _projection(wines)
+    projection = fit_projection(wines)
     projected = projection.transform(wines)
     model = classifier(projection.components, "band").fit(projected)
     probabilities = [model.probability_of(name).alias(f"p{name}") for name in BANDS]
@@ -69,20 +82,20 @@ def _band_probabilities(wines: DataFrame, classifier: type[Classifier]) -> DataF
 @job
 def wine_softmax(spark: SparkSession, source: str) -> DataFrame:
     """Every complete wine's band probabilities under a three-class logistic model."""
-    return _band_probabilities(_complete_wines(spark, source), Softmax)
+    return _band_probabilities(complete_wines(spark, source), Softmax)
 
 
 @job
 def wine_naive_bayes(spark: SparkSession, source: str) -> DataFrame:
     """Every complete wine's band probabilities under Gaussian naive Bayes."""
-    return _band_probabilities(_complete_wines(spark, source), GaussianNaiveBayes)
+    return _band_probabilities(complete_wines(spark, source), GaussianNaiveBayes)
 
 
 @job
 def wine_kernel_svm(spark: SparkSession, source: str, seed: int = 0) -> DataFrame:
     """Every rated, complete wine's band by a radial-kernel SVM that is trained on three quarters of them."""
-    wines = _complete_wines(spark, source)
-    projection = _projection(wines)
+    wines = complete_wines(spark, source)
+    projection = fit_projection(wines)
     rows = projection.transform(with_holdout(wines.dropna(subset="band"), "wine_id", 0.25, seed))
     model = KernelSvm(projection.components, "band", seed=seed).fit(rows.where(~F.col("held_out")))
     return model.transform(rows).select(
@@ -91,31 +104,28 @@ def wine_kernel_svm(spark: SparkSession, source: str, seed: int = 0) -> DataFram
 
 
 @job
-def wine_model_comparison(spark: SparkSession, source: str, output: str | None = None, seed: int = 0) -> DataFrame:
+def wine_model_comparison(
+    spark: SparkSession, source: str, output: str | None = None, seed: int = 0, forest: Mapping | None = None
+) -> DataFrame:
     """Four classifiers' bands for every rated, complete wine, with their accuracy on one held-out quarter.
 
     The components are learned from the training wines too. Writes the band counts, the variance per
-    component, and each model's accuracy, confusion matrix and classification report.
+    component, each model's accuracy, confusion matrix and classification report, and under `models` the
+    fitted models. `forest` may set `trees`, `max_depth`, `min_leaf_rows` and `groves`.
     """
     folder = output_folder(spark, output, "wine_model_comparison")
-    wines = with_holdout(_complete_wines(spark, source).dropna(subset="band"), "wine_id", 0.25, seed)
-    projection = _projection(wines.where(~F.col("held_out")))
+    wines = with_holdout(complete_wines(spark, source).dropna(subset="band"), "wine_id", 0.25, seed)
+    projection = fit_projection(wines.where(~F.col("held_out")))
     features = projection.components
     projected = projection.transform(wines).select("wine_id", "band", "held_out", *features)
     rows = write_table(projected, f"{folder}/components")
-    classifiers = {
-        "logistic": Softmax(features, "band"),
-        "forest": Forest(features, "band", trees=100, max_depth=10, seed=seed),
-        "naive_bayes": GaussianNaiveBayes(features, "band"),
-        "svm": KernelSvm(features, "band", seed=seed),
-    }
-
-    def predict(name: str) -> DataFrame:
-        scored = classifiers[name].fit(rows.where(~F.col("held_out"))).transform(spread(rows))
-        prediction = F.col("prediction").cast("string")
-        return scored.select(F.lit(name).alias("model_name"), "wine_id", "band", "held_out", prediction)
-
-    predicted = concurrently(spark, [partial(predict, name) for name in classifiers])
+    models = fit_side_by_side(band_classifiers(features, seed, forest), rows.where(~F.col("held_out")))
+    save_models(spark, projection, models, f"{folder}/models")
+    results = "wine_id", "band", "held_out", F.col("prediction").cast("string")
+    predicted = [
+        model.transform(spread(rows)).select(F.lit(name).alias("model_name"), *results)
+        for name, model in models.items()
+    ]
     predictions = write_table(reduce(DataFrame.union, predicted), f"{folder}/predictions")
     evaluation = Evaluation(predictions.where("held_out"), ["model_name"], label="band")
     reports = {

@@ -11,10 +11,10 @@ from assayer.models.base import load_model, save_model
 from assayer.models.boosting import BoostedTrees
 from assayer.models.classifiers import Forest, GaussianNaiveBayes, KernelSvm, Softmax
 from assayer.models.logistic import Logistic
-from assayer.models.preparation import Imputer, OneHot
-from assayer.models.trees import BoostingSettings
+from assayer.models.preparation import Imputer, OneHot, SparseOneHot
+from assayer.models.selection import cross_validate
 from assayer.plans.passengers import survival
-from assayer.plans.passengers.features import FEATURES, MODEL_FEATURES, passenger_features
+from assayer.plans.passengers.features import FEATURES, MODEL_FEATURES, labelled_passengers, passenger_features
 from assayer.plans.wines import quality
 from assayer.sources.schemas import WINE_MEASUREMENTS
 from tests.plain_models import fit_softmax, labelled_table, normalized
@@ -123,6 +123,34 @@ def test_the_baseline_forest_beats_the_commoner_outcome(spark, medium, tmp_path)
     assert before >= {"age", "fare", "embarked", "cabin"} and after <= {"full_name", "sex", "ticket"}
 
 
+def test_a_forest_learns_a_signal_deeper_than_eight_levels(spark):
+    flags = [f"flag_{place}" for place in range(11)]
+    columns = [f"int(id % 40 = {place}) AS {flag}" for place, flag in enumerate(flags)]
+    frame = spark.range(2000, numPartitions=1).selectExpr(*columns, "int(id % 40 < 11) AS label")
+
+    def mistakes(**settings):
+        forest = Forest(flags, "label", trees=1, split_features="all", **settings)
+        return forest.fit(frame).transform(frame).where("prediction != label").count()
+
+    assert mistakes() == 0 < mistakes(max_depth=8)
+
+
+def test_a_frequent_value_keeps_its_indicator_at_any_share(spark):
+    tickets = "CASE WHEN id < 20 THEN 'crew' WHEN id % 2 = 0 THEN string(id) END AS ticket"
+    frame = spark.range(20_000, numPartitions=2).selectExpr(tickets, "1.0 AS fare", "int(id < 20) AS label")
+    steps = [SparseOneHot(["ticket"], min_count=5), Forest(["fare", "indicators"], "label", trees=3, groves=1)]
+    model = Pipeline(stages=steps).fit(frame)
+    assert model.stages[0].levels == ["ticket=crew"] and len(model.stages[1].shares) == 1
+    assert model.transform(frame).where("prediction != label").isEmpty()
+
+
+def test_cross_validation_does_not_take_margins_for_probabilities(spark):
+    columns = ["id / 300 AS x", "int(id >= 150) AS label", "int(id % 2) AS fold"]
+    frame = spark.range(300, numPartitions=1).selectExpr(*columns)
+    for fold in cross_validate(KernelSvm(["x"], "label", c=0.01, landmarks=20), frame, 2).collect():
+        assert fold.accuracy > 0.95 and fold.auc > 0.99 and fold.log_loss is fold.mean_log_loss is None
+
+
 def test_the_survival_study(spark, medium, tmp_path):
     result = survival.survival_model_study(spark, medium, str(tmp_path)).toPandas().merge(labelled_table(medium))
     assert set(result.model_name) == {"boosted", "forest", "logistic"}
@@ -136,7 +164,10 @@ def test_the_survival_study(spark, medium, tmp_path):
         assert len(folds) == 10 and folds[0]["mean_auc"] > 0.7
     reports = ["class_balance", "missing_shares", "box_tidwell", "linearity", "influence", "collinearity"]
     reports += ["selected_features", "scorecard", "confusion_matrix", "roc_curve", "odds_ratios"]
-    assert all(stored(tmp_path, name) for name in reports)
+    assert all(stored(tmp_path, name) for name in [*reports, "models/forest_importances"])
+    for name, own in result.groupby("model_name"):
+        reloaded = survival.score_passengers(labelled_passengers(spark, medium), f"{tmp_path}/models/{name}")
+        assert_same_rows(reloaded, zip(own.passenger_id, own.probability, own.prediction, strict=True))
 
 
 def test_feature_vectors_are_written_in_order(spark, small, tmp_path):
@@ -154,7 +185,7 @@ def test_feature_vectors_are_written_in_order(spark, small, tmp_path):
         GaussianNaiveBayes(["x", "kind_1"], "label"),
         Forest(["x", "kind_1"], "label", trees=2),
         KernelSvm(["x", "kind_1"], "label", landmarks=5),
-        BoostedTrees(["x", "kind_1"], "label", BoostingSettings(trees=2)),
+        BoostedTrees(["x", "kind_1"], "label", trees=2),
     ],
     ids=lambda classifier: type(classifier).__name__,
 )

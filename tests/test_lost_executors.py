@@ -1,32 +1,14 @@
 """Results survive the loss of everything that executors hold."""
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from assayer.models import boosting, cells
-from assayer.models.boosting import BoostedTrees
 from assayer.models.logistic import Logistic
 from assayer.models.passes import RowBlocks
+from assayer.models.shards import ShardedRows, Trial
 from assayer.models.trees import BoostingSettings
 from assayer.operators.ordering import over_sorted, running_sum
-from tests.support import assert_same_rows
-
-
-def lose_executors(spark):
-    """Forget all cached blocks and shuffle files, as when the machines that hold them are gone."""
-    environment = spark.sparkContext._jsc.sc().env()
-    for number in list(spark.sparkContext._jsc.getPersistentRDDs()):
-        environment.blockManager().master().removeRdd(number, True)
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-
-def _losing_before(spark, step):
-    def wrapped(*arguments):
-        lose_executors(spark)
-        return step(*arguments)
-
-    return wrapped
+from tests.support import assert_same_rows, lose_executors, losing_executors_before
 
 
 @pytest.fixture
@@ -42,14 +24,13 @@ def test_running_sums(spark, rows):
 
 def test_newton_passes(spark, rows, monkeypatch):
     expected = Logistic(["x"], "label").fit(rows).coefficients
-    monkeypatch.setattr(RowBlocks, "total", _losing_before(spark, RowBlocks.total))
+    monkeypatch.setattr(RowBlocks, "total", losing_executors_before(spark, RowBlocks.total))
     assert Logistic(["x"], "label").fit(rows).coefficients == pytest.approx(expected)
 
 
-def test_distributed_boosting(spark, rows, monkeypatch):
-    classifier = BoostedTrees(["x"], "label", BoostingSettings(trees=4, max_depth=1))
-    expected = classifier.fit(rows).trees
-    monkeypatch.setattr(boosting, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(cells, "TREES_PER_CHECKPOINT", 2)
-    monkeypatch.setattr(cells.DistributedCells, "grow", _losing_before(spark, cells.DistributedCells.grow))
-    assert np.allclose(classifier.fit(rows).trees, expected)
+def test_boosting_trials(spark, rows):
+    shards = ShardedRows(rows.withColumn("fold", F.col("id") % 2), "id", ["x"], "label", "fold")
+    trials = [Trial(BoostingSettings(trees=4, max_depth=1), held_out_fold=1)]
+    expected = shards.accuracies(trials)
+    lose_executors(spark)
+    assert shards.accuracies(trials) == expected
