@@ -41,6 +41,12 @@ def as_list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.List
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def as_binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """The bytes of the runs of `values` as an Arrow column."""
+    buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def flat_lists(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The values of an Arrow column of lists, and their offsets. A null list is empty."""
     return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().fill_null(0).to_numpy())
@@ -68,9 +74,9 @@ def _text_slices(texts: pa.Array) -> Iterator[slice]:
     return chunk_slices(pc.binary_length(texts).fill_null(0).to_numpy(), CHUNK_BYTES)
 
 
-def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def chunks(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches into parts of about `CHUNK_BYTES` of text, which bounds a task's memory. No text is cut."""
-    return (batch[part] for batch in batches for part in _text_slices(batch["text"]))
+    return (batch[part] for batch in batches for part in _text_slices(batch[text]))
 
 
 def text_function(function: Callable[[pa.Array], pa.Array], text: Column, returns: str) -> Column:
