@@ -5,9 +5,11 @@ up a tree, in which neighbouring tasks' sequences become the items of further be
 up the tree; token ids are written once.
 """
 
+import os
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -18,13 +20,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from assayer.llm.documents import texts_of
+from assayer.llm.sharing import broadcast_object
 from assayer.llm.subwords import WordEncoder, tokenizer_file
-from assayer.llm.words import Words, chunks, offsets_of, ranges
+from assayer.llm.words import Words, as_binary_array, chunks, offsets_of, ranges
 from assayer.workspace import Store, materialize, output_folder, scratch_tables
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary, item long, sequence_id long, offset long"
 _PLACES = "item long, length long, sequence_id long, offset long, open boolean"
-_ID_BYTES = 4
 _TASK_SHIFT = 36
 _PACKED_AT_ONCE = 32 << 20
 _WORDWISE_PROBE = "It's  one,\ntwo  3 4."
@@ -83,42 +85,47 @@ class Packing:
         return pa.table({"item": items, "length": lengths, **self.places(items, lengths, bins)})
 
 
-def _load(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+@dataclass
+class _TaskTokenizer:
+    """A tokenizer file to broadcast. Each worker loads it once, and keeps what it has learned of the words."""
 
+    definition: str
+    end_id: int
 
-def _tokenized(batches: Iterable[pa.RecordBatch], definition: str, end_id: int) -> Iterator[tuple]:
-    """For each chunk of documents: their ids, all their token ids, and the offsets of those."""
-    encoder = None
-    for chunk in chunks(batches):
-        if encoder is None:
-            tokenizer = _load(definition)
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # A task has one core, on which the library's thread pool would only spin.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
-            def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-                ids = [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-                return np.fromiter(chain.from_iterable(ids), np.int32), offsets_of(np.fromiter(map(len, ids), int))
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoded = [each.ids for each in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(encoded), np.int32), offsets_of(np.fromiter(map(len, encoded), int))
 
-            encoder = WordEncoder(encode, end_id)
-            ignores_spacing = np.array_equal(encode([_WORDWISE_PROBE])[0], encode(_WORDWISE_PROBE.split())[0])
-        units = Words.of(chunk["text"]) if ignores_spacing else Words.whole(chunk["text"])
-        yield chunk["doc_id"], *encoder.text_ids(units)
+    @cached_property
+    def _encoder(self) -> WordEncoder:
+        return WordEncoder(self._encode, self.end_id)
+
+    def text_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All token ids and their offsets. A tokenizer that drops white space is asked word by word."""
+        drops_spacing = np.array_equal(self._encode([_WORDWISE_PROBE])[0], self._encode(_WORDWISE_PROBE.split())[0])
+        return self._encoder.text_ids(Words.of(texts) if drops_spacing else Words.whole(texts))
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, capacity: int) -> pa.Table:
     counts = -(-np.diff(offsets) // capacity)
     docs, numbers = np.repeat(np.arange(len(counts)), counts), ranges(np.zeros_like(counts), counts)
     bounds = np.append(offsets[docs] + numbers * capacity, len(ids))
-    buffers = [None, pa.py_buffer((bounds * _ID_BYTES).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]
     return pa.table(
         {
             "doc_id": doc_ids.take(docs),
             "piece": numbers.astype(np.int32),
             "start": numbers * capacity,
             "length": np.diff(bounds),
-            "ids": pa.Array.from_buffers(pa.binary(), len(docs), buffers),
+            "ids": as_binary_array(ids.astype("<u4"), bounds),
         }
     )
 
@@ -161,11 +168,11 @@ def pack_documents(
     equal length are placed in the order of the input. Other columns are left out. An empty table gives no pieces.
     """
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(tokenizer_file(spark, tokenizer).decode())
+    shared = broadcast_object(spark, _TaskTokenizer(tokenizer_file(spark, tokenizer).decode(), end_id))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_item = TaskContext.get().partitionId() << _TASK_SHIFT
-        tokenized = _tokenized(batches, definition.value, end_id)
+        tokenized = ((chunk["doc_id"], *shared.value.text_ids(chunk["text"])) for chunk in chunks(batches))
         for pieces in _gathered(_pieces(*chunk, packing.capacity) for chunk in tokenized):
             items, lengths = first_item + np.arange(len(pieces)), pieces["length"].to_numpy()
             first_item += len(pieces)
