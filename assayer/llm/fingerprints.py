@@ -19,6 +19,8 @@ _BAND = 8
 _DIGITS = 8
 _QUANTILE_BITS = 12
 _UNIFORM_BITS = 24
+_NAME_BITS = 31
+_STEPS_PER_UNIT = 2.0**15
 _WHITE_SPACE = "\t\n\x0b\x0c\r"
 
 
@@ -35,7 +37,7 @@ def _gamma_quantiles(shares: np.ndarray) -> np.ndarray:
 def _with_gamma_tables(frame: DataFrame) -> DataFrame:
     """Add the quantiles of r and of ln c, as two look-ups are far cheaper than three logarithms.
 
-    Small values of c decide the samples, so its table is spaced by squares, and indexed by the larger of two draws.
+    Small values of c decide the samples, so its table is spaced by squares, and indexed by the root of a draw.
     """
     cells = (np.arange(1 << _QUANTILE_BITS) + 0.5) / (1 << _QUANTILE_BITS)
 
@@ -47,7 +49,7 @@ def _with_gamma_tables(frame: DataFrame) -> DataFrame:
     return frame.withColumns({"r": constant(r), "log_c": constant(np.log(c))})
 
 
-def _weighted_terms(texts: DataFrame) -> DataFrame:
+def _weighted_terms(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each text's distinct words, as the hash `term` with the `log_weight` of its count, without a shuffle."""
     text, terms, starts = F.coalesce("text", F.lit("")), F.col("terms"), F.col("starts")
     for character in _WHITE_SPACE:
@@ -59,25 +61,27 @@ def _weighted_terms(texts: DataFrame) -> DataFrame:
 
     count = F.coalesce(F.get(starts, F.col("run") + 1), F.size(terms)) - F.col("start")
     return (
-        texts.select("doc", F.sort_array(F.transform(words, lambda word: F.xxhash64(word))).alias("terms"))
+        texts.select(*keys, F.sort_array(F.transform(words, lambda word: F.xxhash64(word))).alias("terms"))
         .withColumn("starts", F.filter(F.sequence(F.lit(0), F.size(terms) - 1), begins_run))
         .select("*", F.posexplode_outer(starts).alias("run", "start"))
-        .select("doc.*", F.get(terms, F.col("start")).alias("term"), F.log(count).alias("log_weight"))
+        .select(*keys, F.get(terms, F.col("start")).alias("term"), F.log(count).alias("log_weight"))
     )
 
 
 def _sample(slot: int) -> Column:
-    """The aggregate that draws one sample of a band from a text's terms."""
-    draw = F.xxhash64(F.lit(slot), "seed")
+    """The aggregate that draws one sample of a band from a text's terms, and returns a number that names it."""
+    draw = F.xxhash64(F.col("seed").bitwiseXOR(slot))
 
     def bits(first: int, count: int) -> Column:
-        return F.shiftrightunsigned(draw, first).bitwiseAND((1 << count) - 1).cast("int")
+        return F.shiftrightunsigned(draw, first).bitwiseAND((1 << count) - 1)
 
-    cells = [bits(part * _QUANTILE_BITS, _QUANTILE_BITS) for part in range(3)]
-    r, log_c = F.get("r", cells[0]), F.get("log_c", F.greatest(cells[1], cells[2]))
-    b = bits(3 * _QUANTILE_BITS, _UNIFORM_BITS) * 2.0**-_UNIFORM_BITS
-    t = F.floor(F.col("log_weight") / r + b)
-    return F.min_by(F.col("seed").bitwiseXOR(t), log_c - r * (t - b + 1))
+    r = F.get("r", bits(0, _QUANTILE_BITS).cast("int"))
+    log_c = F.get("log_c", F.floor(F.sqrt(bits(_QUANTILE_BITS, 2 * _QUANTILE_BITS))).cast("int"))
+    b = (bits(3 * _QUANTILE_BITS, _UNIFORM_BITS) + 0.5) * 2.0**-_UNIFORM_BITS
+    t = F.when(F.col("log_weight") > 0, F.rint(F.col("log_weight") / r + b - 0.5)).otherwise(0.0)
+    # The name of (term, t) rides in the low bits of one whole double, so a plain minimum finds the winner.
+    ranked = F.rint((log_c - r * (t - b + 1)) * _STEPS_PER_UNIT) * 2.0 ** (_NAME_BITS + 1) + (F.col("name") + t)
+    return F.min(ranked).cast("long").bitwiseAND((2 << _NAME_BITS) - 1)
 
 
 def fingerprints(docs: DataFrame, keys: Sequence[str] = ("doc_id",), samples: int = 64, seed: int = 0) -> DataFrame:
@@ -91,13 +95,14 @@ def fingerprints(docs: DataFrame, keys: Sequence[str] = ("doc_id",), samples: in
     if samples < 1 or samples % _BAND:
         raise ValueError(f"samples must be a positive multiple of {_BAND}.")
     own_keys = {f"key_{place}": key for place, key in enumerate(all_named(keys))} | {"version": F.xxhash64("text")}
-    doc = F.struct(*[key.alias(name) for name, key in own_keys.items()]).alias("doc")
-    terms = _with_gamma_tables(_weighted_terms(docs.select(doc, F.col("text").cast("string"))))
-    digits = [F.substring(F.lpad(F.hex(_sample(slot)), 16, "0"), -_DIGITS, _DIGITS) for slot in range(_BAND)]
+    texts = docs.select(*[key.alias(name) for name, key in own_keys.items()], F.col("text").cast("string"))
+    terms = _with_gamma_tables(_weighted_terms(texts, list(own_keys)))
+    digits = [F.lpad(F.hex(_sample(slot)), _DIGITS, "0") for slot in range(_BAND)]
     # A band's samples are drawn by one aggregate, which is small enough to be compiled, before any shuffle.
     bands = (
         terms.withColumn("band", F.explode(F.lit(list(range(samples // _BAND)))))
         .withColumn("seed", F.xxhash64(F.lit(seed), "band", "term"))
+        .withColumn("name", F.shiftrightunsigned("seed", 64 - _NAME_BITS).cast("double"))
         .groupBy(*own_keys, "band")
         .agg(F.coalesce(F.concat(*digits), F.lit("0" * _BAND * _DIGITS)).alias("digits"))
     )
