@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
-from itertools import chain, count
+from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -30,7 +30,6 @@ PAGE_ID_FIELD = "WARC-Page-ID"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d" + BLANK_LINE
 _URI_CHARACTERS = "%/:?#[]@!$&'()*+,;="
-_FILE_BYTES = 1 << 30
 _ROWS_AT_ONCE = 256
 _RECORDS = "offset long, record_type string, headers map<string, string>, http_header binary, payload binary"
 
@@ -88,8 +87,8 @@ def write_warc(
     is written as about:blank. A null id is left out of its record and ranks lowest. Repeated rows give repeated
     records. Other columns are ignored, and an empty table gives an empty folder.
 
-    `folder` must be new or empty. A file gets its name only when it is complete, so a task that is run again
-    replaces its own files and leaves no half of one.
+    `folder` must be new or empty. Each task writes one file, which gets its name only when it is complete,
+    so a task that is run again replaces its own file and leaves no half of one.
     """
     spark = pages.sparkSession
     if storage.children(spark, folder):
@@ -99,19 +98,17 @@ def write_warc(
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (system, inner), task, numbers = storage.in_task(target), TaskContext.get().partitionId(), count()
-        parts = (part for batch in batches for part in pa.table(batch).to_batches(_ROWS_AT_ONCE))
-        records = (_page_record(page, stamp, compress) for part in parts for page in part.to_pylist())
-        for first in records:
-            unfinished, written = f"{inner}/.{uuid.uuid4().hex}", 0
-            with system.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as file:
-                for record in chain([first], records):
-                    file.write(record)
-                    written += 1
-                    if file.tell() >= _FILE_BYTES:
-                        break
-            system.move(unfinished, f"{inner}/pages-{task:05d}-{next(numbers):03d}{suffix}")
-            yield pa.record_batch({"records": [written]})
+        if (first := next(batches, None)) is None:
+            return
+        (system, inner), written = storage.in_task(target), 0
+        unfinished = f"{inner}/.{uuid.uuid4().hex}"
+        with system.open_output_stream(unfinished, compression=None) as file:
+            for batch in chain([first], batches):
+                for part in pa.table(batch).to_batches(_ROWS_AT_ONCE):
+                    file.write(b"".join(_page_record(page, stamp, compress) for page in part.to_pylist()))
+                written += len(batch)
+        system.move(unfinished, f"{inner}/pages-{TaskContext.get().partitionId():05d}{suffix}")
+        yield pa.record_batch({"records": [written]})
 
     with scratch_tables(spark) as store:
         files = store(_planned_records(pages, least_revisit_bytes, store).mapInArrow(write, "records long"))

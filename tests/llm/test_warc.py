@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from assayer.functions.batches import small_table
-from assayer.llm import warc
 from assayer.llm.jobs import page_archive_inventory
 from assayer.llm.sql import PAGE_ARCHIVE_INVENTORY
 from assayer.llm.warc import read_warc, write_warc
@@ -67,10 +66,9 @@ def test_the_inventory_equals_its_sql(spark, many_slices, tmp_path):
     assert written.count(b"WARC/1.1\r\n") == len(PAGES) and written.count(prose(0, 300).encode()) == 1
 
 
-def test_null_ids_repeated_rows_and_several_files_per_task(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(warc, "_FILE_BYTES", 2000)
+def test_null_ids_and_repeated_rows_in_several_files(spark, tmp_path):
     rows = [(1, "a", DECOYS), (2, "b", DECOYS), (2, "b", DECOYS), (None, "c", DECOYS), (None, "d", "own")]
-    assert write_warc(_pages(spark, rows).coalesce(1), str(tmp_path), compress=False) == len(rows)
+    assert write_warc(_pages(spark, rows), str(tmp_path), compress=False) == len(rows)
     records = read_warc(spark, str(tmp_path), split_bytes=1000)
     found = records.select(F.col("headers")["warc-target-uri"], "record_type", F.col("payload").cast("string"))
     expected = [("a", "revisit", ""), *[("b", "response", DECOYS)] * 2, ("c", "revisit", ""), ("d", "response", "own")]
