@@ -74,7 +74,9 @@ class SuffixAutomaton:
         return statistics
 
     def maximal_spans(self, passage: bytes, doc_id: int, min_words: int) -> Iterator[tuple[int, int]]:
-        """The start and the end, exclusive, of each match of at least `min_words` that cannot be extended."""
-        lengths = np.array([*self.matching_statistics(passage, doc_id), 0])
-        ends = np.flatnonzero((lengths[:-1] >= min_words) & (lengths[1:] <= lengths[:-1])) + 1
-        return zip((ends - lengths[ends - 1]).tolist(), ends.tolist(), strict=True)
+        """The start and the end, exclusive, of each longest span that matches of at least `min_words` cover."""
+        lengths = np.array(self.matching_statistics(passage, doc_id), int)
+        ends = np.flatnonzero(lengths >= min_words) + 1
+        starts = ends - lengths[ends - 1]
+        opens = starts > np.append(-1, ends)[:-1]
+        return zip(starts[opens].tolist(), ends[np.roll(opens, -1)].tolist(), strict=True)

@@ -30,6 +30,12 @@ def test_matching_statistics_equal_a_plain_search(passages, doc_id, probe):
     assert len(serialized) < 1000 + sum((len(letters) + 1) * (MOST_BYTES_PER_WORD + 2) for _, letters in passages)
 
 
+def test_overlapping_matches_are_one_span():
+    automaton = SuffixAutomaton(build_automaton([(1, _spaced("abab"))]))
+    assert list(automaton.maximal_spans(_spaced("ababababcabcbaba"), 2, min_words=3)) == [(0, 8), (12, 16)]
+    assert list(automaton.maximal_spans(b"", 2, min_words=3)) == []
+
+
 def _kept_words(rows, width):
     def windows(own):
         return [tuple(own[start : start + width]) for start in range(len(own) - width + 1)]
