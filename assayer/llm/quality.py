@@ -37,6 +37,7 @@ from assayer.workspace import cached, materialize
 
 _EXAMPLES = "draw long, label int, buckets array<int>, shares array<float>"
 _STAMMER_BUCKET = 0
+_WORDS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -50,6 +51,11 @@ class Features:
     buckets: int = 1 << 17
     longest_gram: int = 4
 
+    def _in_parts(self, vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """`of_vocabulary` for so few words at a time that its arrays stay small."""
+        for start in range(0, len(vocabulary) + 1, _WORDS_AT_ONCE):
+            yield self.of_vocabulary(vocabulary.slice(start, _WORDS_AT_ONCE))
+
     def of_vocabulary(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The buckets of each word, and their offsets."""
         lengths = pc.utf8_length(vocabulary).to_numpy().astype(np.int64) + 2
@@ -68,8 +74,9 @@ class Features:
     def bags(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Each text's distinct buckets and their shares of all its features."""
         words = Words.of(texts)
-        (buckets, offsets), stammers = self.of_vocabulary(words.vocabulary), _stammers(words)
-        sizes = np.diff(offsets)
+        parts = [as_list_array(*part) for part in self._in_parts(words.vocabulary)]
+        buckets, offsets = flat_lists(pa.concat_arrays(parts))
+        sizes, stammers = np.diff(offsets), _stammers(words)
         for start, end in pairwise(words.offsets.tolist()):
             codes, repeated = words.codes[start:end], stammers[start:end]
             distinct, counts = np.unique(codes[~repeated], return_counts=True)
@@ -81,11 +88,15 @@ class Features:
     def means(self, texts: pa.Array, table: np.ndarray) -> np.ndarray:
         """For each text, the mean of `table`'s rows over its features; zeros without any."""
         words = Words.of(texts)
-        (buckets, offsets), stammers = self.of_vocabulary(words.vocabulary), _stammers(words)
-        sizes, sums = np.diff(offsets)[words.codes], []
-        for column in np.ascontiguousarray(table.T, float):
-            per_word = run_sums(column[buckets], offsets)[words.codes]
-            sums.append(run_sums(np.where(stammers, column[_STAMMER_BUCKET] * sizes, per_word), words.offsets))
+        columns, stammers, sums = np.ascontiguousarray(table.T, float), _stammers(words), []
+        parts = [
+            [np.diff(offsets), *[run_sums(column.take(buckets), offsets) for column in columns]]
+            for buckets, offsets in self._in_parts(words.vocabulary)
+        ]
+        sizes, *word_sums = [np.concatenate(values).take(words.codes) for values in zip(*parts, strict=True)]
+        for column, per_word in zip(columns, word_sums, strict=True):
+            per_word[stammers] = column[_STAMMER_BUCKET] * sizes[stammers]
+            sums.append(run_sums(per_word, words.offsets))
         return np.column_stack(sums) / np.maximum(run_sums(sizes, words.offsets), 1)[:, None]
 
 
