@@ -8,6 +8,7 @@ Groups of near copies are not expanded into pairs. Each text is first verified a
 shingles, and after that only texts that are not yet connected can be candidates.
 """
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 from itertools import pairwise
@@ -120,7 +121,8 @@ def _open_postings(postings: DataFrame, components: DataFrame, store: Store) ->
         F.max("max(reach)").alias("most_reach"),
     )
     within_reach = (F.col("reach") >= F.col("least_size")) & (F.col("size") <= F.col("most_reach"))
-    return labelled.join(store(tokens.where(F.col("components") > 1)), "token").where(within_reach)
+    # Stored, the join has no grouping after it, which leaves Spark free to split a very common shingle's rows.
+    return store(labelled.join(store(tokens.where(F.col("components") > 1)), "token").where(within_reach))
 
 
 def _could_link(other: str) -> Column:
@@ -164,12 +166,12 @@ def _components(sets: DataFrame, copies: DataFrame, threshold: Fraction, orders:
     """Link to leaders for as long as that pays, and then verify every candidate that is left."""
     prefixes = _prefixes(sets, threshold, orders, store)
     components = copies.limit(0).toDF("node", "component")
-    postings, work = _open_postings(_postings(prefixes, threshold), components, store), float("inf")
+    postings, work = _open_postings(_postings(prefixes, threshold), components, store), math.inf
     pairs_left = F.sum(F.when(F.col("component") != F.col("largest"), F.col("members")))
     while True:
         links = _links(_leader_pairs(postings), prefixes, sets, threshold, orders)
         components = connected_components(links.union(components), store)
-        postings = store(_open_postings(postings.select("token", "node", "size", "reach"), components, store))
+        postings = _open_postings(postings.select("token", "node", "size", "reach"), components, store)
         before, (count, work) = work, postings.agg(F.count("*"), F.coalesce(pairs_left, F.lit(0))).first()
         if work <= _CHEAP_PAIRS_PER_POSTING * count or work > before / 2:
             break
