@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _SLICES = "slice long, task long, weight double, values binary"
-_SLICE_VALUES = 1 << 14
+_SLICE_VALUES = 1 << 11
 _FAN_IN = 1024
 
 
