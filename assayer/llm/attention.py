@@ -7,9 +7,11 @@ probabilities still sum to one. That keeps it cheap enough to train on every tok
 
 import heapq
 import math
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
@@ -19,7 +21,10 @@ NO_TOKEN = -1
 
 _BRANCHES = 32
 _LARGEST_LOGIT = 40.0
-_SCORED_AT_ONCE = 2048
+_LOG2_E = math.log2(math.e)
+_SCORED_AT_ONCE = 4096
+# So many windows, or tokens at one node of the tree, keep their arrays within the processor's cache.
+_WINDOWS_IN_CACHE, _TOKENS_IN_CACHE = 192, 3072
 _FIRST_SQUARES = 1.0
 
 Gradients = dict[str, tuple[np.ndarray | slice, np.ndarray]]
@@ -74,22 +79,34 @@ def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, keys[starts]
 
 
-def _row_sums(matrix: np.ndarray) -> np.ndarray:
-    width = matrix.shape[-1]
-    return (matrix.reshape(-1, width) @ np.ones(width, matrix.dtype)).reshape(*matrix.shape[:-1], 1)
+def _rows(stack: np.ndarray) -> np.ndarray:
+    return stack.reshape(-1, stack.shape[-1])
 
 
 def _flipped(stack: np.ndarray) -> np.ndarray:
     return stack.transpose(0, 2, 1)
 
 
+class _Targets(NamedTuple):
+    """Predicted tokens in the `order` of their leaves: each leaf's `bounds` in it and its `edges` by level.
+
+    A token has one column of `states`, and one of `paths`, the sum of the weights of the edges to its leaf.
+    """
+
+    order: np.ndarray
+    bounds: np.ndarray
+    edges: np.ndarray
+    states: np.ndarray
+    paths: np.ndarray
+
+
 class Network:
     """The fixed parts of a model. Its weights and their Adagrad sums lie in one vector, which is passed in."""
 
     def __init__(self, design: Design, token_counts: np.ndarray):
         self.design, width, window = design, design.width, design.stride + design.overlap
         edges, self._edge_counts = _huffman_tree(token_counts)
-        self._children = np.count_nonzero(self._edge_counts, axis=1).tolist()
+        self._is_child = (self._edge_counts > 0).astype(np.float32)
         # Tokens are numbered by their place among the leaves, so that sorting them groups them at every level.
         leaves = np.lexsort(edges[::-1])
         self._edges, self._leaf_of = edges[:, leaves], np.argsort(leaves).astype(np.min_scalar_type(len(leaves)))
@@ -117,101 +134,110 @@ class Network:
         weights = self.parts(vector := vector.astype(np.float32))
         weights["distance"][:] = -np.log(np.maximum(np.arange(len(weights["distance"])), 1))
         weights["tree"][:] = 0
-        weights["tree"][:, 0] = np.log(self._edge_counts / _row_sums(self._edge_counts) + math.exp(-_LARGEST_LOGIT))
+        shares = self._edge_counts / self._edge_counts.sum(axis=1, keepdims=True)
+        weights["tree"][:, 0] = np.log(shares + math.exp(-_LARGEST_LOGIT))
         return vector
 
-    def _attend(self, weights: dict[str, np.ndarray], windows: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The hidden state before each predicted token, and what the gradients need of the way there."""
-        seen = weights["embeddings"].take(windows[:, :-1], axis=0, mode="clip")
-        own, keys = seen[:, self.design.overlap :], _flipped(seen).copy()
-        queries = own @ weights["query"]
-        odds = queries @ keys
-        np.clip(odds, -_LARGEST_LOGIT, _LARGEST_LOGIT, out=odds)
-        odds += weights["distance"][self._distances] + self._future
-        totals = _row_sums(np.exp(odds, out=odds)).repeat(self.design.width, axis=2)
-        context = odds @ seen
-        context /= totals
-        hidden = own @ weights["own"]
-        hidden += context @ weights["context"]
-        np.tanh(hidden, out=hidden)
-        hidden[:, :, 0] = 1
-        return hidden, seen, keys, queries, odds, totals, context
-
-    def _by_leaf(self, hidden: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The order that sorts the predicted tokens by their leaves; and the leaves and hidden states in it."""
+    def _attend(self, weights: dict[str, np.ndarray], windows: np.ndarray, hidden: np.ndarray) -> Iterator[tuple]:
+        """Fill in the hidden state before each predicted token. Yields, block by block, what the gradients need."""
+        bias = weights["distance"][self._distances] + self._future
+        ones = np.ones((bias.shape[1], self.design.width), hidden.dtype)
+        for first in range(0, len(windows), _WINDOWS_IN_CACHE):
+            block = slice(first, first + _WINDOWS_IN_CACHE)
+            seen = weights["embeddings"].take(windows[block, :-1], axis=0, mode="clip")
+            own, keys, states = _rows(seen[:, self.design.overlap :]), _flipped(seen).copy(), _rows(hidden[block])
+            queries = (own @ weights["query"]).reshape(hidden[block].shape)
+            odds = queries @ keys
+            if not -_LARGEST_LOGIT < odds.min() <= odds.max() < _LARGEST_LOGIT:
+                np.clip(odds, -_LARGEST_LOGIT, _LARGEST_LOGIT, out=odds)
+            odds += bias
+            totals = _rows(np.exp(odds, out=odds)) @ ones
+            context = _rows(odds @ seen) / totals
+            np.tanh(own @ weights["own"] + context @ weights["context"], out=states)
+            states[:, 0] = 1
+            yield block, seen, own, keys, queries, odds, totals, context
+
+    def _by_leaf(self, tree: np.ndarray, hidden: np.ndarray, windows: np.ndarray) -> _Targets:
         leaves = self._leaf_of.take(windows[:, -self.design.stride :]).ravel()
         order = np.argsort(leaves, kind="stable")
-        return order, leaves.take(order), hidden.reshape(len(order), -1).take(order, axis=0)
-
-    def _decisions(self, tree: np.ndarray, leaves: np.ndarray, states: np.ndarray) -> Iterator[tuple]:
-        """For each node that tokens pass: their rows, the probabilities of its branches, and the cells they take."""
-        starts, present = _runs(leaves)
-        sizes, places = np.diff(starts, append=len(leaves)), np.arange(len(leaves))
-        for edges in self._edges[:, present]:
-            if edges.max() < 0:
-                return
+        starts, present = _runs(leaves.take(order))
+        edges, bounds = self._edges[:, present], np.append(starts, len(order))
+        paths = (tree[edges // _BRANCHES, :, edges % _BRANCHES] * (edges >= 0)[:, :, None]).sum(axis=0)
+        states = _rows(hidden).take(order, axis=0).T.copy()
+        return _Targets(order, bounds, edges, states, paths.T.repeat(np.diff(bounds), axis=1))
+
+    def _branch_odds(self, tree: np.ndarray, targets: _Targets) -> Iterator[tuple]:
+        """For blocks of tokens that pass one node: their columns, the odds of its branches, and their totals."""
+        for edges in targets.edges:
             firsts, nodes = _runs(edges // _BRANCHES)
-            branches, bounds = np.repeat(edges % _BRANCHES, sizes), [*starts[firsts].tolist(), len(leaves)]
+            bounds = targets.bounds[np.append(firsts, -1)].tolist()
             for node, (start, end) in zip(nodes.tolist(), pairwise(bounds), strict=True):
-                if node >= 0:
-                    odds = np.dot(tree[node].T, states[start:end].T)
-                    np.exp(odds, out=odds)
-                    odds[self._children[node] :] = 0
-                    odds *= 1 / odds.sum(axis=0)
-                    yield node, slice(start, end), odds, branches[start:end] * (end - start) + places[: end - start]
+                for first in range(start, end if node >= 0 else start, _TOKENS_IN_CACHE):
+                    block = slice(first, min(first + _TOKENS_IN_CACHE, end))
+                    odds = (tree[node].T * _LOG2_E).copy() @ targets.states[:, block]
+                    yield node, block, odds, self._is_child[node] @ np.exp2(odds, out=odds)
+
+    def _new_states(self, vector: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        return np.empty((len(windows), self.design.stride, self.design.width), vector.dtype)
 
     def log_probabilities(self, vector: np.ndarray, windows: np.ndarray) -> np.ndarray:
         """The natural log probability of each predicted token of each window; 0 for `NO_TOKEN`."""
         weights, scores = self.parts(vector), np.zeros((len(windows), self.design.stride), vector.dtype)
         for first in range(0, len(windows), _SCORED_AT_ONCE):
-            part = slice(first, first + _SCORED_AT_ONCE)
-            order, leaves, states = self._by_leaf(self._attend(weights, windows[part])[0], windows[part])
-            logs = np.zeros(len(order), vector.dtype)
-            for _, rows, probabilities, taken in self._decisions(weights["tree"], leaves, states):
-                logs[rows] += np.log(probabilities.take(taken))
-            scores[part].reshape(-1)[order] = logs
+            part = windows[first : first + _SCORED_AT_ONCE]
+            deque(self._attend(weights, part, hidden := self._new_states(vector, part)), maxlen=0)
+            targets = self._by_leaf(weights["tree"], hidden, part)
+            logs = np.einsum("ij,ij->j", targets.states, targets.paths)
+            for _, block, _, totals in self._branch_odds(weights["tree"], targets):
+                logs[block] -= np.log(totals)
+            scores[first : first + len(part)].reshape(-1)[targets.order] = logs
         return scores
 
     def _output_gradients(self, tree: np.ndarray, hidden: np.ndarray, windows: np.ndarray) -> tuple:
         """The loss's gradient for the hidden states, and for the nodes of the tree that were reached."""
-        order, leaves, states = self._by_leaf(hidden, windows)
-        d_states, d_nodes, unsorted = np.zeros_like(states), {}, np.empty_like(order)
-        for node, rows, errors, taken in self._decisions(tree, leaves, states):
-            errors.reshape(-1)[taken] -= 1
-            d_nodes[node] = np.dot(errors, states[rows])
-            d_states[rows] += np.dot(errors.T, tree[node].T)
+        order, bounds, edges, states, paths = targets = self._by_leaf(tree, hidden, windows)
+        d_states, d_tree, (_, leaves), taken = -paths, np.zeros_like(tree), np.nonzero(edges >= 0), edges[edges >= 0]
+        leaf_sums = np.add.reduceat(states, bounds[:-1], axis=1).T
+        np.subtract.at(_flipped(d_tree), np.divmod(taken, _BRANCHES), leaf_sums[leaves])
+        for node, block, odds, totals in self._branch_odds(tree, targets):
+            shares = np.reciprocal(totals)
+            d_tree[node] += (states[:, block] * shares) @ odds.T * self._is_child[node]
+            d_states[:, block] += (tree[node] * self._is_child[node]) @ odds * shares
+        unsorted, reached = np.empty_like(order), np.unique(taken // _BRANCHES)
         unsorted[order] = np.arange(len(order))
-        d_tree = np.array(list(d_nodes)), _flipped(np.array(list(d_nodes.values())))
-        return d_states.take(unsorted, axis=0).reshape(hidden.shape), d_tree
+        # A product transposes faster than a copy.
+        d_hidden = d_states.T @ np.eye(len(d_states), dtype=d_states.dtype)
+        return d_hidden.take(unsorted, axis=0).reshape(hidden.shape), (reached, d_tree[reached])
 
     def gradients(self, vector: np.ndarray, windows: np.ndarray) -> Gradients:
         """The gradient of the windows' summed log loss: for each part, the rows it touches and their values."""
-        weights, overlap, whole = self.parts(vector), self.design.overlap, slice(None)
-        hidden, seen, keys, queries, odds, totals, context = self._attend(weights, windows)
+        weights, hidden = self.parts(vector), self._new_states(vector, windows)
+        blocks = list(self._attend(weights, windows, hidden))
         d_hidden, d_tree = self._output_gradients(weights["tree"], hidden, windows)
-        d_hidden *= 1 - hidden * hidden
-        d_mixture = d_hidden @ weights["context"].T.copy()
-        d_mixture /= totals
-        d_scores = d_mixture @ keys
-        d_scores -= _row_sums(d_mixture * context)
-        d_scores *= odds
-        d_queries = d_scores @ seen
-        d_seen = _flipped(odds) @ d_mixture
-        d_seen += _flipped(d_scores) @ queries
-        d_seen[:, overlap:] += d_hidden @ weights["own"].T.copy() + d_queries @ weights["query"].T.copy()
-        inputs = np.maximum(windows[:, :-1], 0).astype(np.intp).ravel()
+        back = {name: weights[name].T.copy() for name in ("query", "own", "context")}
+        sums = dict.fromkeys([*back, "distance"], 0)
+        d_inputs = np.empty((self.design.width, len(windows), windows.shape[1] - 1), vector.dtype)
+        for block, seen, own, keys, queries, odds, totals, context in blocks:
+            d_states = _rows(d_hidden[block] * (1 - hidden[block] ** 2))
+            d_mixture = (d_states @ back["context"] / totals).reshape(queries.shape)
+            d_scores = d_mixture @ keys
+            _rows(d_scores)[:] -= (_rows(d_mixture) * context) @ np.ones_like(keys[0])
+            d_scores *= odds
+            d_queries = _rows(d_scores @ seen)
+            d_seen = _flipped(odds) @ d_mixture + _flipped(d_scores) @ queries
+            d_own = d_states @ back["own"] + d_queries @ back["query"]
+            d_seen[:, self.design.overlap :] += d_own.reshape(queries.shape)
+            d_inputs[:, block] = d_seen.transpose(2, 0, 1)
+            sums["query"] += own.T @ d_queries
+            sums["own"] += own.T @ d_states
+            sums["context"] += context.T @ d_states
+            sums["distance"] += d_scores.sum(axis=0)
+        sums["distance"] = np.bincount(self._distances.ravel(), sums["distance"].ravel())
+        inputs = np.maximum(windows[:, :-1], 0, dtype=np.intp).ravel()
         tokens = np.flatnonzero(np.bincount(inputs) > 0)
-        d_embeddings = [np.bincount(inputs, column)[tokens] for column in d_seen.reshape(len(inputs), -1).T]
-        own, context = [each.reshape(-1, self.design.width).T for each in (seen[:, overlap:], context)]
-        d_hidden = d_hidden.reshape(own.T.shape)
-        return {
-            "embeddings": (tokens, np.array(d_embeddings, vector.dtype).T),
-            "query": (whole, own @ d_queries.reshape(own.T.shape)),
-            "distance": (whole, np.bincount(self._distances.ravel(), d_scores.sum(axis=0).ravel())),
-            "own": (whole, own @ d_hidden),
-            "context": (whole, context @ d_hidden),
-            "tree": d_tree,
-        }
+        d_embeddings = np.array([np.bincount(inputs, column.ravel())[tokens] for column in d_inputs], vector.dtype)
+        whole = {name: (slice(None), gradient) for name, gradient in sums.items()}
+        return {**whole, "embeddings": (tokens, d_embeddings.T), "tree": d_tree}
 
     def step(self, vector: np.ndarray, windows: np.ndarray, rate: float) -> None:
         """Update `vector` in place by one Adagrad step on a batch of windows."""

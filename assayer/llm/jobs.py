@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from assayer.llm.fingerprints import fingerprints
 from assayer.llm.jaccard_join import similarity_classes
-from assayer.llm.language_model import score_texts, train_language_model
+from assayer.llm.language_model import count_vocabulary, encode_texts, score_texts, train_language_model
 from assayer.llm.line_chunks import remove_repeated_chunks
 from assayer.llm.neighbours import nearest_neighbours
 from assayer.llm.packing import Packing, pack_documents
@@ -14,7 +14,7 @@ from assayer.llm.quality import classify, train_classifier
 from assayer.llm.substrings import remove_repeated_passages
 from assayer.llm.warc import PAGE_ID_FIELD, read_warc, write_warc
 from assayer.sources.tables import require_columns, spread, table_path
-from assayer.workspace import materialize, output_folder
+from assayer.workspace import materialize, output_folder, scratch_tables
 
 TABLES = {
     "documents": ("doc_id", "text"),
@@ -82,9 +82,12 @@ def repeated_passage_report(spark: SparkSession, source: str, min_words: int = 1
 def language_model_scores(spark: SparkSession, source: str, tokenizer: str = SCORING_TOKENIZER) -> DataFrame:
     """Score every document with a language model that has learned from six sevenths of them."""
     docs, held_out = _documents(spark, source), _in_fold(7, 2)
-    model = train_language_model(docs.where(~held_out), tokenizer)
-    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
-    scores = score_texts(docs, model).withColumn("held_out", held_out)
+    with scratch_tables(spark) as store:
+        vocabulary = count_vocabulary(docs.where(~held_out), tokenizer, store=store)
+        encoded = encode_texts(docs, vocabulary, store)
+        weights = train_language_model(encoded.where(~held_out), vocabulary)
+        scores = materialize(score_texts(encoded, vocabulary, weights)).withColumn("held_out", held_out)
+    train_tokens = F.lit(vocabulary.n_tokens).cast("long").alias("train_tokens")
     return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 

@@ -2,6 +2,11 @@
 
 Both models learn from every training text. Words are counted exactly. The attention model takes one pass of
 stochastic gradient descent in which each task trains on its own texts and the results are averaged.
+
+    vocabulary = count_vocabulary(training_docs, tokenizer)
+    encoded = encode_texts(docs, vocabulary)
+    weights = train_language_model(encoded.where(is_training), vocabulary)
+    scores = score_texts(encoded, vocabulary, weights)
 """
 
 import base64
@@ -23,8 +28,8 @@ from assayer.llm.averaging import train_and_average
 from assayer.llm.documents import texts_of
 from assayer.llm.sharing import broadcast_object
 from assayer.llm.subwords import WordEncoder, tokenizer_file
-from assayer.llm.words import Words, as_list_array, chunks, flat_lists, run_sums
-from assayer.workspace import as_table, materialize, scratch_tables
+from assayer.llm.words import Words, as_binary_array, as_list_array, chunks, flat_bytes, flat_lists, run_sums
+from assayer.workspace import Store, as_table
 
 # Only this many of the commonest words, of at most this many bytes, are collected and broadcast. The rest are joined.
 COMMON_WORDS = 200_000
@@ -41,6 +46,7 @@ class _TaskModel:
     rank_file: bytes
     network: Network | None = None
     common: pa.RecordBatch | None = None
+    end_id: int | None = None
 
     @cached_property
     def encoder(self) -> WordEncoder:
@@ -57,19 +63,24 @@ class _TaskModel:
         known = () if self.common is None else (self.common["word"], self.common["ids"])
         return WordEncoder(encode, len(opens_word), *known)
 
+    @property
+    def id_type(self) -> np.dtype:
+        """The narrowest type that holds every id."""
+        return np.min_scalar_type(self.end_id)
+
     def windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        """Each chunk of rows with its words, its windows, and the offsets of each text's windows."""
-        for chunk in chunks(batches):
-            words = Words.of(chunk["text"], lower=True)
-            yield chunk, words, *self.network.design.windows(*self.encoder.text_ids(words), self.encoder.end_id)
+        """Each chunk of encoded rows with its windows and the offsets of each text's windows."""
+        for chunk in chunks(batches, "ids"):
+            data, offsets = flat_bytes(chunk["ids"])
+            ids = data.view(self.id_type)
+            yield chunk, *self.network.design.windows(ids, offsets // ids.itemsize, self.end_id)
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """A trained attention model, and the counts of the training words, in which a text's end is one more word."""
+class Vocabulary:
+    """The counts of the training words, in which a text's end is one more word, and what tasks need of them."""
 
     shared: Broadcast
-    weights: np.ndarray
     word_counts: DataFrame
     n_texts: int
     n_tokens: int
@@ -103,28 +114,62 @@ def _task_model(tokenizer: bytes, design: Design, word_counts: DataFrame, n_text
     token_counts = np.bincount(ids, np.repeat(counts, np.diff(offsets)), encoder.end_id + 1) + 0.01
     token_counts[encoder.end_id] += n_texts
     common = pa.record_batch({"word": words, "count": counts, "ids": word_ids})
-    return _TaskModel(tokenizer, Network(design, token_counts), common)
+    return _TaskModel(tokenizer, Network(design, token_counts), common, encoder.end_id)
+
+
+def count_vocabulary(docs: DataFrame, tokenizer: str, design: Design = Design(), store: Store = as_table) -> Vocabulary:
+    """Count all words of every text, with A to Z lowered. `tokenizer` is a `tiktoken` file of byte-pair ranks.
+
+    A null text is empty, and every row counts, repeated or not. The counts stay a table, which `store` writes.
+    """
+    spark, word_counts = docs.sparkSession, store(_count_words(_valid_texts(docs)))
+    ends = F.sum(F.when(F.col("word") == "", F.col("count")))
+    totals = [total or 0 for total in word_counts.agg(ends, F.sum("count"), F.count("*")).first()]
+    model = _task_model(tokenizer_file(spark, tokenizer), design, word_counts, n_texts=totals[0])
+    return Vocabulary(broadcast_object(spark, model), word_counts, *totals)
+
+
+def _common_word_scores(words: Words, common: pa.RecordBatch) -> dict:
+    """Per text: its words, how many are common, their sum of log10(count + 1), and a list of the `rare` ones."""
+    counts = common["count"].take(pc.index_in(words.vocabulary, common["word"])).fill_null(0).to_numpy()
+    rare = np.flatnonzero((counts == 0).take(words.codes))
+    rare_offsets = np.searchsorted(rare, words.offsets)
+    return {
+        "n_words": words.counts,
+        "n_common": words.counts - np.diff(rare_offsets),
+        "common_logs": run_sums(np.log10(counts + 1.0).take(words.codes), words.offsets),
+        "rare": as_list_array(words.vocabulary.take(words.codes[rare]), rare_offsets),
+    }
+
+
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, store: Store = as_table) -> DataFrame:
+    """Split and tokenize every whole text once, for training and for scoring. Of the columns, `doc_id` is kept."""
+    shared = vocabulary.shared
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            model, words = shared.value, Words.of(chunk["text"], lower=True)
+            ids, offsets = model.encoder.text_ids(words)
+            own = {"doc_id": chunk["doc_id"], "ids": as_binary_array(ids.astype(model.id_type), offsets)}
+            yield pa.record_batch(own | _common_word_scores(words, model.common))
+
+    schema = "doc_id long, ids binary, n_words long, n_common long, common_logs double, rare array<string>"
+    return store(_valid_texts(docs).mapInArrow(encode, schema).withColumn("row", F.monotonically_increasing_id()))
 
 
 def train_language_model(
-    docs: DataFrame, tokenizer: str, design: Design = Design(), rate: float = 0.3, epochs: int = 1, seed: int = 0
-) -> LanguageModel:
-    """Learn from all of every text, with A to Z lowered. `tokenizer` is a `tiktoken` file of byte-pair ranks.
+    encoded: DataFrame, vocabulary: Vocabulary, rate: float = 0.3, epochs: int = 1, seed: int = 0
+) -> np.ndarray:
+    """The attention model's weights after learning from every token of the encoded texts.
 
     Each epoch has a short round on a sixteenth of the texts and a long one on the rest, because copies that
-    start from a common trained state average well. A null text is empty, and every row counts, repeated or not.
-    Without rows, the model finds all subwords equally likely.
+    start from a common trained state average well. Without rows, the model predicts by subword counts alone.
     """
-    spark, texts = docs.sparkSession, _valid_texts(docs)
-    word_counts = as_table(_count_words(texts))
-    ends = F.sum(F.when(F.col("word") == "", F.col("count")))
-    totals = word_counts.agg(ends, F.sum("count"), F.count("*")).first()
-    n_texts, n_tokens, n_distinct = [total or 0 for total in totals]
-    shared = broadcast_object(spark, _task_model(tokenizer_file(spark, tokenizer), design, word_counts, n_texts))
+    shared = vocabulary.shared
 
     def train(vector: np.ndarray, batches: Iterator[pa.RecordBatch]) -> int:
         model, random, seen = shared.value, np.random.default_rng(seed), 0
-        for _, _, windows, _ in model.windows(batches):
+        for _, windows, _ in model.windows(batches):
             waiting = random.permutation(len(windows))
             while len(waiting):
                 size = min(max(seen // _STEPS_PER_DOUBLING, _FEWEST_WINDOWS), _MOST_WINDOWS)
@@ -136,50 +181,37 @@ def train_language_model(
     weights = shared.value.network.initial(seed)
     warms_up = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(_WARM_UP_SHARE)) == 0
     for part in [warms_up, ~warms_up] * epochs:
-        weights = train_and_average(texts.where(part).select("text"), weights, train)
-    return LanguageModel(shared, weights, word_counts, n_texts, n_tokens, n_distinct)
+        weights = train_and_average(encoded.where(part).select("ids"), weights, train)
+    return weights
 
 
-def _common_word_scores(words: Words, common: pa.RecordBatch) -> dict:
-    """Per text: its words, the sum of log10(count + 1) over the common ones, and a list of the `rare` ones."""
-    counts = common["count"].take(pc.index_in(words.vocabulary, common["word"])).fill_null(0).to_numpy()
-    rare = np.flatnonzero((counts == 0)[words.codes])
-    return {
-        "n_words": words.counts,
-        "common_logs": run_sums(np.log10(counts + 1.0)[words.codes], words.offsets),
-        "rare": as_list_array(words.vocabulary.take(words.codes[rare]), np.searchsorted(rare, words.offsets)),
-    }
-
-
-def _rare_word_scores(scored: DataFrame, word_counts: DataFrame) -> DataFrame:
-    words = scored.select("row", F.explode("rare").alias("word")).join(word_counts, "word")
+def _rare_word_scores(encoded: DataFrame, word_counts: DataFrame) -> DataFrame:
+    words = encoded.select("row", F.explode("rare").alias("word")).join(word_counts.hint("shuffle_hash"), "word")
     return words.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
 
 
-def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """One row per row of `docs`: how likely its whole text is, with A to Z lowered and an end after it.
+def score_texts(encoded: DataFrame, vocabulary: Vocabulary, weights: np.ndarray) -> DataFrame:
+    """One row per encoded row: how likely its whole text is, with A to Z lowered and an end after it.
 
     `score` is the attention model's log10 probability; each subword is scored once, in overlapping windows.
     `base_score` sums log10((count + 1) / (all + distinct + 1)) over the `n_tokens` words and the end, of which
     `n_known` occur in the training texts. A null text is empty, so only its end is scored. Null and repeated ids
-    are passed on. Other columns are left out. An empty table gives an empty result.
+    are passed on, and equal texts get equal scores. An empty table gives an empty result.
     """
-    shared, weights = model.shared, docs.sparkSession.sparkContext.broadcast(model.weights)
+    shared, vector = vocabulary.shared, encoded.sparkSession.sparkContext.broadcast(weights)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, words, windows, offsets in shared.value.windows(batches):
-            logs = shared.value.network.log_probabilities(weights.value, windows).sum(axis=1, dtype=float)
-            own = {"doc_id": chunk["doc_id"], "score": run_sums(logs, offsets) / math.log(10)}
-            yield pa.record_batch(own | _common_word_scores(words, shared.value.common))
-
-    schema = "doc_id long, score double, n_words long, common_logs double, rare array<string>"
+        for chunk, windows, offsets in shared.value.windows(batches):
+            logs = shared.value.network.log_probabilities(vector.value, windows)
+            totals = np.add.reduceat(logs.ravel(), offsets[:-1] * logs.shape[1], dtype=float)
+            yield chunk.drop_columns("ids").append_column("score", pa.array(totals / math.log(10)))
+
+    columns = "doc_id long, n_words long, n_common long, common_logs double, row long, score double"
+    scored = encoded.drop("rare").mapInArrow(score, columns)
+    both = scored.join(_rare_word_scores(encoded, vocabulary.word_counts), "row", "left")
     n_tokens = F.col("n_words") + 1
-    n_known = F.col("n_words") - F.col("n_listed") + F.coalesce("n_rare", F.lit(0)) + int(model.n_texts > 0)
-    logs = F.col("common_logs") + F.coalesce("rare_logs", F.lit(0.0)) + math.log10(model.n_texts + 1)
-    base_score = logs - n_tokens * math.log10(model.n_tokens + model.n_distinct + 1)
-    with scratch_tables(docs.sparkSession) as store:
-        scored = _valid_texts(docs).mapInArrow(score, schema)
-        scored = store(scored.withColumns({"row": F.monotonically_increasing_id(), "n_listed": F.size("rare")}))
-        both = scored.join(_rare_word_scores(scored, model.word_counts), "row", "left")
-        both = both.select("doc_id", n_tokens, n_known, base_score, "score")
-        return materialize(both.toDF("doc_id", "n_tokens", "n_known", "base_score", "score"))
+    n_known = F.col("n_common") + F.coalesce("n_rare", F.lit(0)) + int(vocabulary.n_texts > 0)
+    logs = F.col("common_logs") + F.coalesce("rare_logs", F.lit(0.0)) + math.log10(vocabulary.n_texts + 1)
+    base_score = logs - n_tokens * math.log10(vocabulary.n_tokens + vocabulary.n_distinct + 1)
+    results = {"n_tokens": n_tokens, "n_known": n_known, "base_score": base_score}
+    return both.withColumns(results).select("doc_id", *results, "score")

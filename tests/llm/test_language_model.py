@@ -11,7 +11,7 @@ import pytest
 from assayer.llm import language_model
 from assayer.llm.attention import Design, Network
 from assayer.llm.jobs import SCORING_TOKENIZER, language_model_scores
-from assayer.llm.language_model import score_texts, train_language_model
+from assayer.llm.language_model import count_vocabulary, encode_texts, score_texts, train_language_model
 from assayer.llm.words import offsets_of
 from tests.llm.corpus import ODD_ROWS, documents, prose, words
 from tests.support import assert_same_rows, read_rows
@@ -60,6 +60,12 @@ def test_gradients_equal_finite_differences(network, vector):
     assert np.allclose(found, expected, atol=1e-6)
 
 
+def _scores(spark, training, rows):
+    vocabulary = count_vocabulary(documents(spark, training), SCORING_TOKENIZER)
+    weights = train_language_model(encode_texts(documents(spark, training), vocabulary), vocabulary)
+    return score_texts(encode_texts(documents(spark, rows), vocabulary), vocabulary, weights)
+
+
 def _base_scores(training, rows):
     counts = Counter(word for _, text in training for word in [*words(text, lower=True), None])
     divisor = counts.total() + len(counts) + 1
@@ -71,8 +77,7 @@ def _base_scores(training, rows):
 def test_word_scores_are_exact_for_common_rare_and_unknown_words(spark, many_slices, monkeypatch):
     monkeypatch.setattr(language_model, "COMMON_WORDS", 20)
     rows = [(number, prose(number, 40).title()) for number in range(40)] + ODD_ROWS
-    model = train_language_model(documents(spark, rows[1::2]), SCORING_TOKENIZER)
-    scores = score_texts(documents(spark, rows), model)
+    scores = _scores(spark, rows[1::2], rows)
     assert_same_rows(scores.drop("score"), _base_scores(rows[1::2], rows), tolerance=1e-6)
     found = [(row.doc_id, row.score) for row in scores.collect()]
     assert all(-math.inf < score < 0 for _, score in found)
@@ -82,18 +87,16 @@ def test_word_scores_are_exact_for_common_rare_and_unknown_words(spark, many_sli
 def test_word_order_is_learned_and_carries_over_to_held_out_texts(spark):
     cycle = "one two three four five six seven eight nine ten".split() * 30
     rows = [(number, " ".join(cycle[number % 10 :])) for number in range(200)]
-    model = train_language_model(documents(spark, rows), SCORING_TOKENIZER)
     shuffled = random.Random(0).sample(cycle[:100], 100)
-    scores = score_texts(documents(spark, [(1, " ".join(cycle[:100])), (2, " ".join(shuffled))]), model)
+    scores = _scores(spark, rows, [(1, " ".join(cycle[:100])), (2, " ".join(shuffled))])
     ordered, mixed = scores.orderBy("doc_id").collect()
     assert ordered.base_score == pytest.approx(mixed.base_score)
     assert ordered.score > ordered.base_score / 4 and mixed.score < mixed.base_score
 
 
 def test_empty_tables(spark):
-    model = train_language_model(documents(spark, []), SCORING_TOKENIZER)
-    assert score_texts(documents(spark, []), model).isEmpty()
-    assert_same_rows(score_texts(documents(spark, [(1, "a")]), model), [(1, 2, 0, 0.0, -2 * math.log10(50_257))], 1e-4)
+    assert _scores(spark, [], []).isEmpty()
+    assert_same_rows(_scores(spark, [], [(1, "a")]), [(1, 2, 0, 0.0, -2 * math.log10(50_257))], tolerance=1e-4)
 
 
 def test_the_job_learns_only_from_documents_that_are_not_held_out(spark, small):
