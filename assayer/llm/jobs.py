@@ -9,7 +9,7 @@ from assayer.llm.language_model import count_vocabulary, encode_texts, score_tex
 from assayer.llm.line_chunks import remove_repeated_chunks
 from assayer.llm.neighbours import nearest_neighbours
 from assayer.llm.packing import Packing, pack_documents
-from assayer.llm.pieces import decode_pieces, encode_pieces, load_codec
+from assayer.llm.pieces import encode_and_decode, load_codec
 from assayer.llm.quality import classify, train_classifier
 from assayer.llm.substrings import remove_repeated_passages
 from assayer.llm.warc import PAGE_ID_FIELD, read_warc, write_warc
@@ -132,8 +132,7 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, source: str, model: str = PIECE_MODEL) -> DataFrame:
     """Encode every document as SentencePiece ids, decode those, and say whether the text came back unchanged."""
-    codec = load_codec(spark, model)
-    both = decode_pieces(encode_pieces(_documents(spark, source), codec), codec, into="decoded")
+    both = encode_and_decode(_documents(spark, source), load_codec(spark, model))
     return both.select(
         "doc_id",
         F.coalesce(F.array_size("ids"), F.lit(0)).cast("long").alias("n_tokens"),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from assayer.llm.documents import boxed, unboxed
 from assayer.llm.piece_lattice import NO_PIECE, Lattice
 from assayer.llm.sharing import broadcast_object
 from assayer.llm.subwords import tokenizer_file
@@ -131,8 +132,8 @@ def encode_pieces(docs: DataFrame, codec: Broadcast) -> DataFrame:
     return docs.withColumn("ids", text_function(lambda texts: codec.value.encode(texts), F.col("text"), "array<int>"))
 
 
-def decode_pieces(encoded: DataFrame, codec: Broadcast, into: str = "text") -> DataFrame:
-    """Every row with its other columns and the text of its `ids` in the column `into`.
+def decode_pieces(encoded: DataFrame, codec: Broadcast) -> DataFrame:
+    """Every row with its other columns and the `text` of its `ids`.
 
     Null gives null and no ids the empty text. Ids that are null, unknown or control marks are skipped, and bytes
     that form no character become U+FFFD.
@@ -141,4 +142,15 @@ def decode_pieces(encoded: DataFrame, codec: Broadcast, into: str = "text") -> D
     def decode(ids: pa.Array) -> pa.Array:
         return codec.value.decode(ids)
 
-    return encoded.withColumn(into, F.arrow_udf(decode, "string")("ids"))
+    return encoded.withColumn("text", F.arrow_udf(decode, "string")("ids"))
+
+
+def encode_and_decode(docs: DataFrame, codec: Broadcast) -> DataFrame:
+    """Like `encode_pieces`, with the `decoded` text of the ids too, made in the same Python worker to audit them."""
+
+    def both_ways(texts: pa.Array) -> pa.Array:
+        ids = codec.value.encode(texts)
+        return pa.StructArray.from_arrays([ids, codec.value.decode(ids)], ["ids", "decoded"])
+
+    both = text_function(both_ways, F.col("row.text"), "struct<ids: array<int>, decoded: string>")
+    return unboxed(boxed(docs).withColumn("both", both), ids=F.col("both.ids"), decoded=F.col("both.decoded"))
