@@ -76,7 +76,7 @@ class PrefixForest:
             # Asking this of half the trees keeps one crowd of copies in one tree from ending the search.
             if 2 * np.count_nonzero(counts >= max(self._settings.per_tree, least)) >= len(keys):
                 found = np.zeros(self._size, bool)
-                found[self._sorted[ranges(starts, counts)] & ((1 << _ROW_BITS) - 1)] = True
+                found[self._sorted.take(ranges(starts, counts)).view(np.int64) & ((1 << _ROW_BITS) - 1)] = True
                 return np.flatnonzero(found)
         return np.arange(self._size)
 
@@ -103,6 +103,13 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             yield tuple(keys[start, :2]), keys[start, 2], batch["vec_id"][start:end].to_numpy(), vectors
 
 
+def _greatest(scores: np.ndarray, count: int) -> np.ndarray:
+    """The places of the `count` greatest scores, the greatest first and the earlier on ties."""
+    least = np.partition(scores, -count)[-count] if len(scores) > count else -np.inf
+    places = np.flatnonzero(scores >= least)
+    return places[np.argsort(-scores[places], kind="stable")[:count]]
+
+
 def _search_shard(runs: Iterator[tuple], k: int, settings: ForestSettings) -> Iterator[pa.RecordBatch]:
     """Index a shard's rows, which come first, and then answer its blocks of queries."""
     rows, forest = [], None
@@ -113,11 +120,13 @@ def _search_shard(runs: Iterator[tuple], k: int, settings: ForestSettings) -> It
             if forest is None:
                 ids, vectors = map(np.concatenate, zip(*rows, strict=True))
                 forest, norms = PrefixForest(vectors, settings), np.linalg.norm(vectors, axis=1)
+                enough = k + len(ids) - len(np.unique(ids))
             found = []
             for query_id, query, near in zip(run_ids, run_vectors, forest.candidates(run_vectors, k + 1), strict=True):
                 near = near[ids[near] != query_id]
-                scores = np.einsum("ij,j->i", vectors[near], query) / (norms[near] * np.linalg.norm(query))
-                ranked = np.argsort(-scores, kind="stable")
+                products = np.einsum("ij,j->i", vectors.take(near, axis=0), query)
+                scores = products / (norms[near] * np.linalg.norm(query))
+                ranked = _greatest(scores, enough)
                 best = ranked[np.sort(np.unique(ids[near[ranked]], return_index=True)[1])[:k]]
                 found.append((np.full(len(best), query_id), ids[near[best]], scores[best]))
             yield pa.record_batch(list(map(np.concatenate, zip(*found, strict=True))), ["query_id", "vec_id", "score"])
