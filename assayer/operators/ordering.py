@@ -15,8 +15,8 @@ from assayer.functions.columns import all_named, named
 from assayer.operators.joins import broadcast_if_small, group_key
 from assayer.workspace import materialize
 
-_GROUP, _SLICE, _SERIAL = "_group", "_slice", "_serial"
-_SALTS_PER_MERGE = 8
+_GROUP, _SLICE, _SERIAL, _SALT = "_group", "_slice", "_serial", "_salt"
+_SALTS_PER_MERGE = 16
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
 
@@ -143,6 +143,21 @@ def top_k(frame: DataFrame, k: int, order: Sequence[Column], by: Sequence[str] =
     return _ranked(frame, k, order, all_named(by))
 
 
-def _ranked(frame: DataFrame, k: int, order: Sequence[Column], groups: Sequence[Column]) -> DataFrame:
+def top_distinct(frame: DataFrame, k: Column, order: Sequence[Column], by: Sequence[str], key: str) -> DataFrame:
+    """Like `top_k`, where each group has its own `k`, and its rows with the same `key` are copies that count once.
+
+    Copies share a salt, so the shuffle that first thins a group also brings them together.
+    """
+    salts = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = [*all_named(by), F.col(_SALT)]
+    salted = frame.withColumn(_SALT, F.pmod(F.xxhash64(named(key)), F.lit(salts)))
+    rows = salted.repartition(*groups).dropDuplicates([*by, _SALT, key])
+    while salts > 1:
+        salts = max(salts // _SALTS_PER_MERGE, 1)
+        rows = _ranked(rows, k, order, groups).drop("rank").withColumn(_SALT, F.col(_SALT) % salts)
+    return _ranked(rows, k, order, groups).drop(_SALT)
+
+
+def _ranked(frame: DataFrame, k: int | Column, order: Sequence[Column], groups: Sequence[Column]) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return frame.withColumn("rank", rank).where(F.col("rank") <= k)

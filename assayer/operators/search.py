@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from assayer.functions.columns import all_of, lookup
 from assayer.functions.text import equals_term, holds_term
-from assayer.operators.ordering import top_k
+from assayer.operators.ordering import top_distinct
 
 _AUTHOR_PREFIX = "from:"
 
@@ -51,19 +51,22 @@ class Search:
         return self.in_period() & holds_term(F.col("content"), self.term)
 
 
-def find_posts(posts: DataFrame, searches: Sequence[Search]) -> DataFrame:
-    """One row per `search` label and distinct post that it finds. All searches share one scan."""
+def _hits(posts: DataFrame, searches: Sequence[Search]) -> DataFrame:
     if len({search.label for search in searches}) != len(searches) or not searches:
         raise ValueError("Give at least one search, and name those that share a term apart.")
     found_by = F.array(*[F.when(search.matches(), search.label) for search in searches])
     dated = posts.where(reduce(or_, [search.in_period() for search in searches]))
-    hits = dated.select(F.explode(found_by).alias("search"), "*").where(F.col("search").isNotNull())
-    return hits.dropDuplicates(["search", "post_id"])
+    return dated.select(F.explode(found_by).alias("search"), "*").where(F.col("search").isNotNull())
+
+
+def find_posts(posts: DataFrame, searches: Sequence[Search]) -> DataFrame:
+    """One row per `search` label and distinct post that it finds. All searches share one scan."""
+    return _hits(posts, searches).dropDuplicates(["search", "post_id"])
 
 
 def newest_posts(posts: DataFrame, searches: Sequence[Search]) -> DataFrame:
     """The `newest` posts of each search, with `rank` from 1. Ties go to the greater id."""
-    limits = {search.label: search.newest for search in searches}
+    limit = lookup(F.col("search"), {search.label: search.newest for search in searches})
     newest_first = [F.desc("posted_at"), F.desc("post_id")]
-    ranked = top_k(find_posts(posts, searches), max(limits.values()), newest_first, by=["search"])
-    return ranked.where(F.col("rank") <= lookup(F.col("search"), limits)).select("search", "rank", *posts.columns)
+    ranked = top_distinct(_hits(posts, searches), limit, newest_first, by=["search"], key="post_id")
+    return ranked.select("search", "rank", *posts.columns)

@@ -10,9 +10,18 @@ from pyspark.sql import functions as F
 
 from assayer.operators import joins, sampling
 from assayer.operators.joins import broadcast_if_small, latest_per_key, salted_join, with_totals
-from assayer.operators.ordering import following, group_total, last_present, over_sorted, position, running_sum, top_k
+from assayer.operators.ordering import (
+    following,
+    group_total,
+    last_present,
+    over_sorted,
+    position,
+    running_sum,
+    top_distinct,
+    top_k,
+)
 from assayer.operators.sampling import exact_sample, sample_per_group, with_stratified_folds
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, session_settings, tuples
 
 pytestmark = pytest.mark.usefixtures("many_slices")
 
@@ -130,3 +139,12 @@ def test_draws_per_group_are_uniform_and_with_replacement(spark):
     drawn = Counter(row["id"] for row in sample_per_group(rows, ["group"], "id", draws=2000).collect())
     assert drawn.pop(4) == sum(drawn.values()) == 2000
     assert all(420 < count < 580 for count in drawn.values())
+
+
+@pytest.mark.parametrize("partitions", [1, 8, 200])
+def test_each_group_keeps_its_own_number_of_distinct_rows(spark, partitions):
+    rows = spark.range(900).select((F.col("id") % 300).alias("id"), (F.col("id") % 3).alias("kind"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        top = top_distinct(rows, F.col("kind") * 60, [F.col("id")], ["kind"], "id")
+        expected = [(kind + 3 * place, kind, place + 1) for kind, kept in [(1, 60), (2, 100)] for place in range(kept)]
+        assert_same_rows(top, expected)

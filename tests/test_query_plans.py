@@ -28,6 +28,7 @@ MOST_SHUFFLES = {
     "post_polarity": 1,
     "post_valence": 1,
     "sensor_smoothed_traces": 1,
+    "post_search": 2,
 }
 
 
