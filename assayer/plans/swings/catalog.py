@@ -1,7 +1,5 @@
 """Matching clip annotations to video files, and cutting them into training and validation sets."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +7,9 @@ from assayer.catalog import job
 from assayer.operators.catalog import file_number, unbox, with_preset_folds
 from assayer.operators.joins import salted_join
 from assayer.operators.profiling import distinct_count
+from assayer.sources import storage
 from assayer.sources.landing import landed_files
-from assayer.sources.tables import read_table, write_tables
+from assayer.sources.tables import read_table, write_table, write_tables
 from assayer.workspace import output_folder
 
 VIDEO_FOLDER = "videos_160"
@@ -47,6 +46,7 @@ def swing_catalog(spark: SparkSession, source: str) -> DataFrame:
 def swing_fold_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write a training and a validation set for each of the four preset folds, and list their members.
 
+    One pass writes all the sets, as `folds/fold=1/role=train` and so on; an empty set is an empty table.
     Also writes the catalogue, the files whose names hold no id, and a summary of the catalogue's size.
     """
     folder = output_folder(spark, output, "swing_fold_export")
@@ -54,12 +54,9 @@ def swing_fold_export(spark: SparkSession, source: str, output: str | None = Non
     stored = write_tables(spark, folder, {"catalog": swing_catalog(spark, source), "unnumbered_files": unnumbered})
     catalog = stored["catalog"]
     summary = catalog.agg(F.count("*").alias("pairs"), distinct_count(F.col("source_video")).alias("source_videos"))
-    members = with_preset_folds(catalog, "split", FOLDS)
-    sets = {
-        f"folds/{role}_{fold}": members.where((F.col("fold") == fold) & (F.col("role") == role))
-        for fold in FOLDS
-        for role in ("train", "val")
-    }
-    written = write_tables(spark, folder, {**sets, "summary": summary})
-    listed = reduce(DataFrame.union, [written[name] for name in sets])
-    return listed.select("fold", "role", "record_no", "clip_id", "split", "file_path")
+    write_table(summary, f"{folder}/summary")
+    members = write_table(with_preset_folds(catalog, "split", FOLDS), f"{folder}/folds", ["fold", "role"])
+    for path in [f"{folder}/folds/fold={fold}/role={role}" for fold in FOLDS for role in ("train", "val")]:
+        if not storage.exists(spark, path):
+            write_table(catalog.limit(0), path)
+    return members.select("fold", "role", "record_no", "clip_id", "split", "file_path")

@@ -30,7 +30,8 @@ class KeyedTable:
     An upsert writes only the changed rows, to a new folder, and then a commit marker. A writer that stops
     midway therefore leaves the table as it was, and writing a version again gives the same table. Every
     `merge_every` changes are merged into one, every `merge_every` of those again, and so on, so a row is
-    rewritten only logarithmically often. Keys are never null, and there is one writer at a time.
+    rewritten only logarithmically often. Each file of a merge holds its own range of keys, so a look-up reads
+    rows from one of them per key. Keys are never null, and there is one writer at a time.
     """
 
     spark: SparkSession
@@ -85,7 +86,7 @@ class KeyedTable:
             span *= self.merge_every
         merged = [commit for commit in earlier if _first_version(commit) > version - span]
         if merged:
-            rows = self._overlay(self._current(merged), rows)
+            rows = self._overlay(self._current(merged), rows).repartitionByRange(*self.keys)
         kind, first = "snapshot" if merged == earlier else "changes", _first_version(merged[0]) if merged else version
         commit = f"{version:010d}-{kind}-{first}"
         rows.sortWithinPartitions(*self.keys).write.parquet(f"{self.path}/{commit}", mode="overwrite")

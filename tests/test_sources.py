@@ -229,7 +229,7 @@ def test_the_fold_export_writes_eight_sets_and_a_summary(spark, awkward, tmp_pat
     swing_fold_export(spark, awkward, str(tmp_path))
     members = swing_fold_export(spark, awkward, str(tmp_path)).count()
     catalog = stored(tmp_path, "catalog")
-    assert members == 4 * len(catalog) and len(list(tmp_path.glob("folds/*"))) == 8
+    assert members == 4 * len(catalog) and len(list(tmp_path.glob("folds/fold=*/role=*"))) == 8
     videos = len({row["source_video"] for row in catalog})
     assert stored(tmp_path, "summary") == [{"pairs": len(catalog), "source_videos": videos}]
     assert {"file_path": "videos_160/900001x.mp4"} in stored(tmp_path, "unnumbered_files")
@@ -272,3 +272,11 @@ def test_a_merge_can_be_repeated_and_resumed(spark, awkward, tmp_path, monkeypat
     for _ in range(2):
         assert_same_rows(post_table_merge(spark, awkward, str(tmp_path)), expected)
     assert len(storage.children(spark, f"{tmp_path}/merged_posts/commits")) == 2
+
+
+def test_the_files_of_a_merge_hold_separate_ranges_of_keys(spark, many_slices, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], merge_every=2)
+    for first in (0, 1):
+        table.upsert(spark.range(first, 1000, 2))
+    files = sorted(tuples(spark.read.parquet(file)) for file in table.read().inputFiles())
+    assert len(files) > 1 and [key for rows in files for (key,) in rows] == list(range(1000))
