@@ -21,7 +21,6 @@ NO_TOKEN = -1
 
 _BRANCHES = 32
 _LARGEST_LOGIT = 40.0
-_LOG2_E = math.log2(math.e)
 _SCORED_AT_ONCE = 4096
 # So many windows, or tokens at one node of the tree, keep their arrays within the processor's cache.
 _WINDOWS_IN_CACHE, _TOKENS_IN_CACHE = 192, 3072
@@ -174,8 +173,8 @@ class Network:
             for node, (start, end) in zip(nodes.tolist(), pairwise(bounds), strict=True):
                 for first in range(start, end if node >= 0 else start, _TOKENS_IN_CACHE):
                     block = slice(first, min(first + _TOKENS_IN_CACHE, end))
-                    odds = (tree[node].T * _LOG2_E).copy() @ targets.states[:, block]
-                    yield node, block, odds, self._is_child[node] @ np.exp2(odds, out=odds)
+                    odds = tree[node].T.copy() @ targets.states[:, block]
+                    yield node, block, odds, self._is_child[node] @ np.exp(odds, out=odds)
 
     def _new_states(self, vector: np.ndarray, windows: np.ndarray) -> np.ndarray:
         return np.empty((len(windows), self.design.stride, self.design.width), vector.dtype)
