@@ -1,8 +1,10 @@
 """A small causal self-attention language model in NumPy: its forward pass, its gradients and its updates.
 
-One attention layer with a learned bias per distance feeds one tanh layer. The output is a hierarchical softmax over
-a Huffman tree of the vocabulary, so a token costs about two small softmaxes instead of one over all ids, and the
-probabilities still sum to one. That keeps it cheap enough to train on every token of a corpus.
+One attention layer with a learned bias per distance feeds one tanh layer. That layer also takes a hashed embedding
+of the last two tokens (Roy and others, 2022), which remembers how words are spelled at the cost of one look-up.
+The output is a hierarchical softmax over a Huffman tree of the vocabulary, so a token costs about two small softmaxes
+instead of one over all ids, and the probabilities still sum to one. That keeps it cheap enough to train on every
+token of a corpus.
 """
 
 import heapq
@@ -24,9 +26,12 @@ _LARGEST_LOGIT = 40.0
 _SCORED_AT_ONCE = 4096
 # So many windows, or tokens at one node of the tree, keep their arrays within the processor's cache.
 _WINDOWS_IN_CACHE, _TOKENS_IN_CACHE = 192, 3072
-_FIRST_SQUARES = 1.0
+# Every token moves the dense parts. A large first Adagrad sum keeps their early steps from saturating the attention.
+_FIRST_SQUARES, _FIRST_DENSE_SQUARES = 1.0, 1e4
+_DENSE_PARTS = ("query", "own", "context", "distance")
+_PAIR_MIXER = np.uint32(0x9E3779B1)
 
-Gradients = dict[str, tuple[np.ndarray | slice, np.ndarray]]
+Gradients = dict[str, tuple[np.ndarray, np.ndarray]]
 
 
 def _huffman_tree(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -50,11 +55,19 @@ def _huffman_tree(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class Design:
-    """The size of a model. A window predicts `stride` tokens, and sees `overlap` more from the window before."""
+    """The size of a model. A window predicts `stride` tokens, and sees `overlap` more from the window before.
+
+    Pairs of tokens share 2 ** `pair_bits` embeddings.
+    """
 
     width: int = 8
     stride: int = 16
     overlap: int = 8
+    pair_bits: int = 16
+
+    def __post_init__(self):
+        if min(self.width, self.stride, self.overlap) < 1 or not 0 < self.pair_bits < 32:
+            raise ValueError("width, stride and overlap must be at least 1, and pair_bits from 1 to 31.")
 
     def windows(self, ids: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Overlapping windows whose last `stride` columns hold each token exactly once; and each text's offsets.
@@ -78,6 +91,28 @@ def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, keys[starts]
 
 
+def _pair_rows(windows: np.ndarray, design: Design) -> np.ndarray:
+    """For each predicted token, the row of the pair table that the two tokens before it hash to."""
+    ids = windows.astype(np.uint32)
+    pairs = ids[:, design.overlap - 1 : -2] * _PAIR_MIXER + ids[:, design.overlap : -1]
+    return ((pairs * _PAIR_MIXER) >> (32 - design.pair_bits)).astype(np.intp).ravel()
+
+
+def _row_sums(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct `rows` of a table, and for each the sum of its gradients, which are given by `columns`."""
+    places = np.bincount(rows)
+    used = np.flatnonzero(places > 0)
+    places[used] = np.arange(len(used))
+    places = places.take(rows)
+    return used, np.stack([np.bincount(places, column.ravel()) for column in columns], axis=1, dtype=columns.dtype)
+
+
+def _put_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """`table[rows] = values`, but several times faster, as each row is moved as one item."""
+    item = np.dtype((np.void, table[0].nbytes))
+    table.reshape(-1).view(item).put(rows, values.astype(table.dtype, copy=False).reshape(-1).view(item))
+
+
 def _rows(stack: np.ndarray) -> np.ndarray:
     return stack.reshape(-1, stack.shape[-1])
 
@@ -113,6 +148,7 @@ class Network:
         self._future, self._distances = np.where(distances < 0, -np.inf, 0).astype(np.float32), np.maximum(distances, 0)
         self._shapes = {
             "embeddings": (len(token_counts), width),
+            "pairs": (1 << design.pair_bits, width),
             "query": (width, width),
             "distance": (window,),
             "own": (width, width),
@@ -132,7 +168,9 @@ class Network:
         vector = np.concatenate([random.normal(0, self.design.width**-0.5, size), np.full(size, _FIRST_SQUARES)])
         weights = self.parts(vector := vector.astype(np.float32))
         weights["distance"][:] = -np.log(np.maximum(np.arange(len(weights["distance"])), 1))
-        weights["tree"][:] = 0
+        weights["tree"][:] = weights["pairs"][:] = 0
+        for name in _DENSE_PARTS:
+            self.parts(vector, half=1)[name][:] = _FIRST_DENSE_SQUARES
         shares = self._edge_counts / self._edge_counts.sum(axis=1, keepdims=True)
         weights["tree"][:, 0] = np.log(shares + math.exp(-_LARGEST_LOGIT))
         return vector
@@ -141,6 +179,7 @@ class Network:
         """Fill in the hidden state before each predicted token. Yields, block by block, what the gradients need."""
         bias = weights["distance"][self._distances] + self._future
         ones = np.ones((bias.shape[1], self.design.width), hidden.dtype)
+        weights["pairs"].take(_pair_rows(windows, self.design), axis=0, out=_rows(hidden), mode="clip")
         for first in range(0, len(windows), _WINDOWS_IN_CACHE):
             block = slice(first, first + _WINDOWS_IN_CACHE)
             seen = weights["embeddings"].take(windows[block, :-1], axis=0, mode="clip")
@@ -152,7 +191,8 @@ class Network:
             odds += bias
             totals = _rows(np.exp(odds, out=odds)) @ ones
             context = _rows(odds @ seen) / totals
-            np.tanh(own @ weights["own"] + context @ weights["context"], out=states)
+            states += own @ weights["own"] + context @ weights["context"]
+            np.tanh(states, out=states)
             states[:, 0] = 1
             yield block, seen, own, keys, queries, odds, totals, context
 
@@ -214,10 +254,11 @@ class Network:
         blocks = list(self._attend(weights, windows, hidden))
         d_hidden, d_tree = self._output_gradients(weights["tree"], hidden, windows)
         back = {name: weights[name].T.copy() for name in ("query", "own", "context")}
-        sums = dict.fromkeys([*back, "distance"], 0)
+        sums = dict.fromkeys(_DENSE_PARTS, 0)
         d_inputs = np.empty((self.design.width, len(windows), windows.shape[1] - 1), vector.dtype)
         for block, seen, own, keys, queries, odds, totals, context in blocks:
-            d_states = _rows(d_hidden[block] * (1 - hidden[block] ** 2))
+            d_hidden[block] *= 1 - hidden[block] ** 2
+            d_states = _rows(d_hidden[block])
             d_mixture = (d_states @ back["context"] / totals).reshape(queries.shape)
             d_scores = d_mixture @ keys
             _rows(d_scores)[:] -= (_rows(d_mixture) * context) @ np.ones_like(keys[0])
@@ -232,15 +273,15 @@ class Network:
             sums["context"] += context.T @ d_states
             sums["distance"] += d_scores.sum(axis=0)
         sums["distance"] = np.bincount(self._distances.ravel(), sums["distance"].ravel())
-        inputs = np.maximum(windows[:, :-1], 0, dtype=np.intp).ravel()
-        tokens = np.flatnonzero(np.bincount(inputs) > 0)
-        d_embeddings = np.array([np.bincount(inputs, column.ravel())[tokens] for column in d_inputs], vector.dtype)
-        whole = {name: (slice(None), gradient) for name, gradient in sums.items()}
-        return {**whole, "embeddings": (tokens, d_embeddings.T), "tree": d_tree}
+        d_embeddings = _row_sums(np.maximum(windows[:, :-1], 0, dtype=np.intp).ravel(), d_inputs)
+        d_pairs = _row_sums(_pair_rows(windows, self.design), _rows(d_hidden).T)
+        whole = {name: (np.arange(len(gradient)), gradient) for name, gradient in sums.items()}
+        return {**whole, "embeddings": d_embeddings, "pairs": d_pairs, "tree": d_tree}
 
     def step(self, vector: np.ndarray, windows: np.ndarray, rate: float) -> None:
         """Update `vector` in place by one Adagrad step on a batch of windows."""
         weights, squares = self.parts(vector), self.parts(vector, half=1)
         for name, (rows, gradient) in self.gradients(vector, windows).items():
-            squares[name][rows] = summed = squares[name][rows] + gradient * gradient
-            weights[name][rows] -= rate * gradient / np.sqrt(summed)
+            summed = squares[name].take(rows, axis=0) + gradient * gradient
+            _put_rows(squares[name], rows, summed)
+            _put_rows(weights[name], rows, weights[name].take(rows, axis=0) - rate * gradient / np.sqrt(summed))

@@ -16,7 +16,7 @@ from assayer.llm.words import offsets_of
 from tests.llm.corpus import ODD_ROWS, documents, prose, words
 from tests.support import assert_same_rows, read_rows
 
-DESIGN, VOCABULARY, END = Design(width=4, stride=3, overlap=2), 90, 89
+DESIGN, VOCABULARY, END = Design(width=4, stride=3, overlap=2, pair_bits=3), 90, 89
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +60,28 @@ def test_gradients_equal_finite_differences(network, vector):
     assert np.allclose(found, expected, atol=1e-6)
 
 
+def test_a_step_is_plain_adagrad(network, vector):
+    windows, _ = _windows([1, 70, 3, 1, 70, 3, END])
+    weights, squares = np.split(vector, 2)
+    start, gradient = np.concatenate([weights, squares**2 + 1]), np.zeros_like(vector)
+    for name, (rows, values) in network.gradients(start, windows).items():
+        network.parts(gradient)[name][rows] = values
+    gradient = gradient[: len(weights)]
+    summed = squares**2 + 1 + gradient**2
+    network.step(start, windows, rate=0.3)
+    assert np.allclose(start, np.concatenate([weights - 0.3 * gradient / np.sqrt(summed), summed]))
+
+
+def test_attention_learns_what_lies_beyond_the_last_two_tokens():
+    network, cues = Network(Design(), np.ones(VOCABULARY)), np.random.default_rng(0).integers(10, 14, 256)
+    texts = np.array([[cue, 1, 2, 3, cue, END] for cue in cues])
+    windows, _ = network.design.windows(texts.ravel(), offsets_of(np.full(len(texts), 6)), END)
+    weights = network.initial(0)
+    for batch in np.split(windows, 16) * 20:
+        network.step(weights, batch, rate=0.3)
+    assert np.exp(network.log_probabilities(weights, windows)[:, 4]).min() > 0.8
+
+
 def _scores(spark, training, rows):
     vocabulary = count_vocabulary(documents(spark, training), SCORING_TOKENIZER)
     weights = train_language_model(encode_texts(documents(spark, training), vocabulary), vocabulary)
