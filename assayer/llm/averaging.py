@@ -13,13 +13,21 @@ _SLICE_VALUES = 1 << 11
 _FAN_IN = 1024
 
 
+def _packed(values: np.ndarray) -> bytes:
+    return pa.compress(values, "lz4", asbytes=True)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, _SLICE_VALUES * np.float32().itemsize, "lz4"), np.float32)
+
+
 def _mean(slices: pa.Table) -> pa.Table:
     slices = slices.sort_by("task")
     weights = slices["weight"].to_numpy()
-    values = np.stack([np.frombuffer(each, np.float32) for each in slices["values"].to_pylist()])
+    values = np.stack([_unpacked(each) for each in slices["values"].to_pylist()])
     mean = (weights / weights.sum()).astype(np.float32) @ values
     names = {name: slices[name].slice(0, 1) for name in ("slice", "task")}
-    return pa.table({**names, "weight": [weights.sum()], "values": [mean.tobytes()]})
+    return pa.table({**names, "weight": [weights.sum()], "values": [_packed(mean)]})
 
 
 def train_and_average(
@@ -29,13 +37,15 @@ def train_and_average(
 
     `train` changes its copy in place and returns the weight, such as the number of examples. The copies are
     averaged slice by slice in a tree of two levels, so only the one mean is collected, however many tasks ran.
+    Tasks send their compressed changes, in which a weight that they did not touch costs almost nothing.
     """
     shared = rows.sparkSession.sparkContext.broadcast(start)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value.copy()
         if weight := float(train(own, batches)):
-            values = [own[first : first + _SLICE_VALUES].tobytes() for first in range(0, len(own), _SLICE_VALUES)]
+            changes = np.pad(own - shared.value, (0, -len(own) % _SLICE_VALUES))
+            values = [_packed(part) for part in changes.reshape(-1, _SLICE_VALUES)]
             tasks, weights = [TaskContext.get().partitionId()] * len(values), [weight] * len(values)
             yield pa.record_batch({"slice": np.arange(len(values)), "task": tasks, "weight": weights, "values": values})
 
@@ -43,4 +53,4 @@ def train_and_average(
     means = slices.groupBy("slice", "group").applyInArrow(_mean, _SLICES).groupBy("slice").applyInArrow(_mean, _SLICES)
     parts = sorted(means.select("slice", "values").collect())
     shared.destroy()
-    return np.concatenate([np.frombuffer(values, np.float32) for _, values in parts]) if parts else start
+    return start + np.concatenate([_unpacked(values) for _, values in parts])[: len(start)] if parts else start
