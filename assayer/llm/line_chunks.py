@@ -11,12 +11,15 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def line_chunks(docs: DataFrame, window: int = 2, divisor: int = 2) -> DataFrame:
+def line_chunks(docs: DataFrame, window: int = 2, divisor: int = 2, cut_every: int = 8) -> DataFrame:
     """Cut every text into chunks of lines: `doc`, `first_line` (from 0) and `lines`.
 
     A line is marked if the rolling hash of the `window` line hashes that end with it is divisible by `divisor`.
     A chunk ends at a marked line that follows an unmarked one, but not at the last line but one, so that no chunk
-    of a longer text is a single line. Marks depend on nearby lines alone: text added above moves no later cut.
+    of a longer text is a single line. Marks depend on nearby lines alone: text added above moves no later such cut.
+
+    Where lines repeat, the marks may never change. So a cut is also forced every `cut_every` lines after the last
+    one that marks made, unless it would leave a single line. No chunk has more than `cut_every` + 1 lines.
     """
     hashes, marks, cuts, count = F.col("hashes"), F.col("marks"), F.col("cuts"), F.size("lines")
 
@@ -28,6 +31,9 @@ def line_chunks(docs: DataFrame, window: int = 2, divisor: int = 2) -> DataFrame
         inner = line.between(2, count - 2) & F.get(marks, line - 1) & ~F.get(marks, line - 2)
         return (line == 0) | (line == count) | inner
 
+    def with_forced(start: Column, place: Column) -> Column:
+        return F.sequence(start, F.greatest(start, F.get(cuts, place + 1) - 2), F.lit(cut_every))
+
     def chunk(start: Column, place: Column) -> Column:
         lines = F.slice("lines", start + 1, F.get(cuts, place + 1) - start)
         return F.struct(start.alias("first_line"), lines.alias("lines"))
@@ -39,6 +45,7 @@ def line_chunks(docs: DataFrame, window: int = 2, divisor: int = 2) -> DataFrame
         .withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line)))
         .withColumn("marks", F.transform(hashes, marked))
         .withColumn("cuts", F.filter(F.sequence(F.lit(0), count), is_cut))
+        .withColumn("cuts", F.flatten(F.transform(cuts, with_forced)))
         .select("doc", F.inline_outer(F.transform(F.slice(cuts, 1, F.size(cuts) - 1), chunk)))
     )
 
@@ -59,6 +66,8 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, divisor: int = 2, m
 
     Chunks are those of `line_chunks`, four lines on average by default. Only those with `min_lines` lines that are
     not blank can go. The occurrence with the smallest id and line number stays, so repeats within one text go too.
+    Cuts are forced every four times `divisor` or `min_lines` lines, whichever is more. Repeated lines that share their
+    chunk with new ones stay, as at the ends of a run of one line, or in a short block that no cuts enclose.
     Returns every row with its other columns, the shortened `text`, `n_lines` (before) and `n_removed_lines`.
 
     A null text stays null and has no lines; an empty text is one blank line; a text that loses all its lines
@@ -69,7 +78,8 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, divisor: int = 2, m
     if min(window, divisor - 1, min_lines) < 1:
         raise ValueError("window and min_lines must be at least 1, and divisor at least 2.")
     filled = F.size(F.filter("lines", lambda line: F.trim(line, F.lit(" \t\r")) != ""))
-    chunks = line_chunks(docs.where(F.col("doc_id").isNotNull()), window, divisor).where(filled >= min_lines)
+    cut_every = 4 * max(divisor, min_lines)
+    chunks = line_chunks(docs.where(F.col("doc_id").isNotNull()), window, divisor, cut_every).where(filled >= min_lines)
     gap = F.struct(F.col("first_line").alias("start"), (F.col("first_line") + F.col("n_lines")).alias("end"))
     with scratch_tables(docs.sparkSession) as store:
         gaps = _later_copies(chunks, store).groupBy("doc").agg(F.sort_array(F.collect_set(gap)).alias("gaps"))

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from assayer.llm.line_chunks import line_chunks, remove_repeated_chunks
@@ -48,6 +49,24 @@ def test_later_copies_go_and_first_ones_stay(spark, many_slices):
     assert "Python" not in physical_plan(cleaned) + physical_plan(line_chunks(cleaned))
 
 
+def test_runs_of_any_length_are_cut_into_short_chunks(spark):
+    texts = ["\n".join([line] * count) for line in BLOCK[:4] for count in range(2, 40)]
+    chunks = _chunks_by_text(spark, texts)
+    for text in texts:
+        assert "\n".join(sum(chunks[text], ())) == text and all(2 <= len(chunk) <= 9 for chunk in chunks[text])
+
+
+@pytest.mark.parametrize("min_lines", [2, 10])
+def test_a_long_run_of_one_line_keeps_only_its_ends_and_one_chunk(spark, min_lines):
+    rows = [(number, "\n".join([f"top {number}", *[BLOCK[number]] * 500, f"end {number}"])) for number in range(8)]
+    cleaned = remove_repeated_chunks(documents(spark, rows), min_lines=min_lines).collect()
+    assert len(cleaned) == len(rows)
+    for row in cleaned:
+        top, *run, end = row.text.split("\n")
+        assert (top, set(run), end) == (f"top {row.doc_id}", {BLOCK[row.doc_id]}, f"end {row.doc_id}")
+        assert len(run) == 500 - row.n_removed_lines <= 3 * 4 * min_lines
+
+
 def test_equal_hashes_are_not_enough(spark, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", lambda *_: F.lit(1).cast("long"))
     rows = [(1, "a\nb"), (2, "a\nB"), (3, "a\nb"), (4, "a"), (5, "a"), (6, None)]
