@@ -1,8 +1,8 @@
 """Packing tokenized documents into training sequences by best fit, without cutting any that would fit whole.
 
 Each task tokenizes and packs its own documents, and the sequences that it nearly fills are final. The others go
-up a tree, in which neighbouring tasks' sequences become the items of further best-fit rounds. Only lengths travel
-up the tree; token ids are written once.
+up a tree, in which neighbouring tasks' sequences become the items of further best-fit rounds. Those for which the
+tree has no room are dealt into merge groups that mix all tasks. Only lengths travel; token ids are written once.
 """
 
 import os
@@ -15,7 +15,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -26,7 +26,8 @@ from assayer.llm.words import Words, as_binary_array, chunks, offsets_of, ranges
 from assayer.workspace import Store, materialize, output_folder, scratch_tables
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary, item long, sequence_id long, offset long"
-_PLACES = "item long, length long, sequence_id long, offset long, open boolean"
+_STATE = "open boolean, underfull boolean"
+_PLACES = f"item long, length long, sequence_id long, offset long, {_STATE}"
 _TASK_SHIFT = 36
 _PACKED_AT_ONCE = 32 << 20
 _WORDWISE_PROBE = "It's  one,\ntwo  3 4."
@@ -37,8 +38,8 @@ class Packing:
     """How sequences are filled.
 
     A sequence with at most `slack` of its `capacity` free is final. Of the others, a packing round passes its
-    `carry` emptiest up the tree and closes the rest, which bounds a merge of `fan_in` rounds. Best fit leaves at most
-    one sequence half empty, so those that are closed could never have been merged with each other.
+    `carry` emptiest up the tree, which bounds a merge of `fan_in` rounds. The rest wait for further merges of about
+    `carry` times `fan_in` sequences, drawn from all tasks.
     """
 
     capacity: int = 4096
@@ -66,14 +67,14 @@ class Packing:
         return bins
 
     def places(self, items: np.ndarray, lengths: np.ndarray, bins: np.ndarray) -> dict[str, np.ndarray]:
-        """Lay items end to end in their bins. A bin is named after its first item."""
+        """Lay items end to end in their bins. A bin is named after its first item, and goes up the tree if `open`."""
         order, sizes = np.argsort(bins, kind="stable"), np.bincount(bins, lengths).astype(np.int64)
         offsets = np.empty_like(lengths)
         offsets[order] = offsets_of(lengths[order])[:-1] - offsets_of(sizes)[bins[order]]
         names = items[order][offsets_of(np.bincount(bins))[:-1]]
-        emptiest = np.argsort(sizes, kind="stable")[: self.carry]
-        underfull = emptiest[sizes[emptiest] < self.capacity * (1 - self.slack)]
-        return {"sequence_id": names[bins], "offset": offsets, "open": np.isin(bins, underfull)}
+        emptiest = np.isin(bins, np.argsort(sizes, kind="stable")[: self.carry])
+        underfull = sizes[bins] < self.capacity * (1 - self.slack)
+        return {"sequence_id": names[bins], "offset": offsets, "open": emptiest & underfull, "underfull": underfull}
 
     def merge(self, members: pa.Table) -> pa.Table:
         """Pack underfull sequences as whole items. They are taken apart only where that saves a sequence."""
@@ -141,19 +142,42 @@ def _gathered(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
         yield pa.concat_tables(held)
 
 
-def _merge_up(members: DataFrame, packing: Packing, store: Store) -> DataFrame:
-    """The final places of the pieces in underfull sequences, after a best-fit round at each level of the tree."""
-    task = F.shiftright("item", _TASK_SHIFT)
-    (last_task,) = members.agg(F.max(task)).first()
-    settled, reach = members.limit(0), 1
-    while reach <= max(last_task or 0, 1):
+def _merge_groups(members: DataFrame, group: Column, packing: Packing, store: Store) -> DataFrame:
+    groups = members.withColumn("group", group).groupBy("group")
+    return store(groups.applyInArrow(lambda own: packing.merge(own), _PLACES))
+
+
+def _merge_up(places: DataFrame, leaf: Column, last_leaf: int, packing: Packing, store: Store) -> DataFrame:
+    """The places of the pieces after a best-fit round of the open sequences at each level of the tree."""
+    settled, members, reach = places.where(~F.col("open")), places.where("open"), 1
+    while reach <= max(last_leaf, 1):
         reach *= packing.fan_in
-        groups = members.withColumn("group", F.floor(task / reach)).groupBy("group")
-        merged = store(groups.applyInArrow(lambda group: packing.merge(group), _PLACES))
+        merged = _merge_groups(members, F.floor(leaf / reach), packing, store)
         settled, members = settled.union(merged.where(~F.col("open"))), merged.where("open")
     return settled.union(members)
 
 
+def _merge_underfull(members: DataFrame, packing: Packing, store: Store) -> DataFrame:
+    """The final places of the pieces in underfull sequences.
+
+    If some found no room in the tree, all that are still underfull are dealt by a salted hash into groups of bounded
+    size, whose emptiest go up a tree in turn. That is repeated until it saves no sequence.
+    """
+    task, underfull = F.shiftright("item", _TASK_SHIFT), F.col("underfull")
+    (last_task,) = members.agg(F.max(task)).first()
+    places, before = _merge_up(members, task, last_task or 0, packing, store), None
+    counts = F.count("*"), F.count_if(underfull), F.count_if(underfull & ~F.col("open"))
+    while True:
+        sequences, loose, waiting = places.where(F.col("offset") == 0).agg(*counts).first()
+        if not waiting or sequences == before:
+            return places
+        groups, before = -(-loose // (packing.carry * packing.fan_in)), sequences
+        # The number of sequences falls with every pass, so it deals them differently each time.
+        group = F.pmod(F.xxhash64("sequence_id", F.lit(sequences)), F.lit(groups))
+        merged = _merge_groups(places.where(underfull), group, packing, store)
+        places = store(places.where(~underfull).union(_merge_up(merged, group, groups - 1, packing, store)))
+
+
 def pack_documents(
     docs: DataFrame, tokenizer: str, end_id: int, packing: Packing = Packing(), output: str | None = None
 ) -> DataFrame:
@@ -181,15 +205,15 @@ def pack_documents(
             yield from pieces.to_batches()
 
     texts = texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
-    packed, path = texts.mapInArrow(pack, f"{_PIECES}, open boolean"), output_folder(spark, output, "pieces")
+    packed, path = texts.mapInArrow(pack, f"{_PIECES}, {_STATE}"), output_folder(spark, output, "pieces")
     packed.write.parquet(path, compression="zstd")
     pieces = spark.read.schema(packed.schema).parquet(path)
-    loose = pieces.where("open")
+    loose = pieces.where("underfull")
     with scratch_tables(spark) as store:
-        places = _merge_up(loose.select("item", "length", "sequence_id", "offset", "open"), packing, store)
-        places = materialize(places.select("item", "sequence_id", "offset"))
+        members = loose.select("item", "length", "sequence_id", "offset", "open", "underfull")
+        places = materialize(_merge_underfull(members, packing, store).select("item", "sequence_id", "offset"))
     moved = loose.drop("sequence_id", "offset").join(places, "item")
-    return pieces.where(~F.col("open")).unionByName(moved).drop("item", "open")
+    return pieces.where(~F.col("underfull")).unionByName(moved).drop("item", "open", "underfull")
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

@@ -50,6 +50,15 @@ def test_underfull_sequences_of_many_tasks_merge_up_the_tree(spark):
     assert len(pieces) == len(rows) and len(filled) == math.ceil(filled.total() / 512) < 10
 
 
+@pytest.mark.parametrize("tasks, copies", [(2, 40), (4, 16)])
+def test_sequences_that_a_task_or_a_merge_cannot_pass_up_still_merge(spark, tasks, copies):
+    text = f"repeat('a ', IF(id < {copies}, 38, 22)) AS text"
+    docs = spark.range(2 * copies, numPartitions=tasks).selectExpr("id AS doc_id", text)
+    pieces = pack_documents(docs, PACKING_TOKENIZER, 1, Packing(capacity=64, carry=8, fan_in=2)).collect()
+    assert sorted(piece.doc_id for piece in pieces) == list(range(2 * copies))
+    assert list(_assert_gapless(pieces, 64).values()) == [39 + 23] * copies
+
+
 def test_best_fit_takes_the_fullest_bin_with_room():
     assert Packing(capacity=10).best_fit(np.array([1, 4, 7, 5, 3])).tolist() == [1, 1, 0, 1, 0]
 
