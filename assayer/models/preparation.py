@@ -17,6 +17,7 @@ from assayer.operators.quantiles import exact_quantiles
 from assayer.workspace import concurrently
 
 MAX_INDICATORS = 2_000
+SHARED_INDICATORS = 256
 
 
 @dataclass(eq=False)
@@ -115,31 +116,45 @@ def _level_names(columns: Sequence[str]) -> Column:
 
 @dataclass(eq=False)
 class SparseIndicators(Step):
-    """Adds the sparse vector `indicators`, with one place for each of the `levels`, written as column=value."""
+    """Adds the sparse vector `indicators`, with one place for each of the `levels`, written as column=value.
+
+    With `shared_slots`, so many places follow them, and every other value marks the one that its hash names.
+    """
 
     columns: Sequence[str]
     levels: Sequence[str]
+    shared_slots: int = 0
 
     def _transform(self, frame: DataFrame) -> DataFrame:
-        encoder = CountVectorizerModel.from_vocabulary(list(self.levels) or [""], "_levels", "indicators")
-        return encoder.transform(frame.withColumn("_levels", _level_names(self.columns))).drop("_levels")
+        def own_or_shared(level: Column) -> Column:
+            slot = F.pmod(F.xxhash64(level), F.lit(self.shared_slots)).cast("string")
+            return F.when(level.isin(*self.levels), level).otherwise(slot)
+
+        names, places = _level_names(self.columns), [*self.levels, *map(str, range(self.shared_slots))]
+        marked = F.transform(names, own_or_shared) if self.shared_slots else names
+        encoder = CountVectorizerModel.from_vocabulary(places or [""], "_levels", "indicators", binary=True)
+        return encoder.transform(frame.withColumn("_levels", marked)).drop("_levels")
 
 
 @dataclass(eq=False)
 class SparseOneHot(Learner):
     """Learns `SparseIndicators` for the values seen at least `min_count` times, whatever their share.
 
-    A model must be of bounded size, so beyond `max_levels` the rarest values go.
+    A model must be of bounded size, so only the `max_levels` commonest get a place of their own. If there are more,
+    all other values, rare and unseen ones too, are hashed into `shared_slots` further places.
     """
 
     columns: Sequence[str]
     min_count: int = 1
     max_levels: int = MAX_INDICATORS
+    shared_slots: int = SHARED_INDICATORS
 
     def _fit(self, frame: DataFrame) -> SparseIndicators:
         counts = frame.select(F.explode(_level_names(self.columns)).alias("level")).groupBy("level").count()
         frequent = counts.where(F.col("count") >= self.min_count).orderBy(F.desc("count"), "level")
-        return SparseIndicators(self.columns, sorted(level for level, _ in frequent.take(self.max_levels)))
+        levels = [level for level, _ in frequent.take(self.max_levels + 1)]
+        shared_slots = self.shared_slots if len(levels) > self.max_levels else 0
+        return SparseIndicators(self.columns, sorted(levels[: self.max_levels]), shared_slots)
 
 
 @dataclass(eq=False)

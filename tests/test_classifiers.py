@@ -144,6 +144,18 @@ def test_a_frequent_value_keeps_its_indicator_at_any_share(spark):
     assert model.transform(frame).where("prediction != label").isEmpty()
 
 
+def test_values_beyond_the_most_levels_share_indicators(spark, tmp_path):
+    tickets = "CASE WHEN id < 20 THEN 'crew' WHEN id < 170 THEN string(id % 30) END AS ticket"
+    frame = spark.range(200).selectExpr(tickets)
+    model = Pipeline(stages=[SparseOneHot(["ticket"], min_count=5, max_levels=1)]).fit(frame)
+    save_model(spark, model, f"{tmp_path}/model")
+    marks = dict(load_model(spark, f"{tmp_path}/model").transform(frame).collect())
+    assert marks == dict(model.transform(frame).collect())
+    assert marks.pop("crew").indices.tolist() == [0] and marks.pop(None).numNonzeros() == 0
+    assert all(vector.values.tolist() == [1.0] and vector[0] == 0 and vector.size == 257 for vector in marks.values())
+    assert len({vector.indices[0] for vector in marks.values()}) > 20
+
+
 def test_cross_validation_does_not_take_margins_for_probabilities(spark):
     columns = ["id / 300 AS x", "int(id >= 150) AS label", "int(id % 2) AS fold"]
     frame = spark.range(300, numPartitions=1).selectExpr(*columns)
