@@ -12,7 +12,7 @@ stochastic gradient descent in which each task trains on its own texts and the r
 import base64
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -28,7 +28,7 @@ from assayer.llm.averaging import train_and_average
 from assayer.llm.documents import texts_of
 from assayer.llm.sharing import broadcast_object
 from assayer.llm.subwords import WordEncoder, tokenizer_file
-from assayer.llm.words import Words, as_binary_array, as_list_array, chunks, flat_bytes, flat_lists, run_sums
+from assayer.llm.words import Words, as_binary_array, as_list_array, chunks, flat_bytes, run_sums
 from assayer.workspace import Store, as_table
 
 # Only this many of the commonest words, of at most this many bytes, are collected and broadcast. The rest are joined.
@@ -104,16 +104,32 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def _count_subwords(tokenizer: bytes, word_counts: DataFrame, size: int) -> np.ndarray:
+    """How often each of `size` ids occurs in all the counted words. Only one sum per id is collected."""
+    shared = broadcast_object(word_counts.sparkSession, _TaskModel(tokenizer))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A copy of its own lets the task free the tokenizer, which the worker would keep beside the later one.
+        model, totals = replace(shared.value), np.zeros(size, np.int64)
+        for batch in batches:
+            ids, offsets = model.encoder.encode_words(batch["word"].to_numpy(zero_copy_only=False).tolist())
+            np.add.at(totals, ids, np.repeat(batch["count"].to_numpy(), np.diff(offsets)))
+        yield pa.record_batch({"id": np.flatnonzero(totals), "count": totals[totals > 0]})
+
+    counted = word_counts.where(F.col("word") != "").mapInArrow(count, "id long, count long")
+    found = counted.groupBy("id").agg(F.sum("count").alias("count")).toArrow()
+    return np.bincount(found["id"].to_numpy(), found["count"].to_numpy(), size)
+
+
 def _task_model(tokenizer: bytes, design: Design, word_counts: DataFrame, n_texts: int) -> _TaskModel:
-    """Encode the commonest words once for all tasks, and shape the output tree by their subwords."""
+    """Encode the commonest words once for all tasks, and shape the output tree by the subwords of all words."""
     short = word_counts.where(F.octet_length("word").between(1, _COMMON_WORD_BYTES))
     common = short.orderBy(F.desc("count"), "word").limit(COMMON_WORDS).toArrow()
     words, counts = common["word"].combine_chunks().cast(pa.string()), common["count"].to_numpy()
     encoder = _TaskModel(tokenizer).encoder
-    ids, offsets = flat_lists(word_ids := encoder.word_ids(words))
-    token_counts = np.bincount(ids, np.repeat(counts, np.diff(offsets)), encoder.end_id + 1) + 0.01
+    token_counts = _count_subwords(tokenizer, word_counts, encoder.end_id + 1) + 0.01
     token_counts[encoder.end_id] += n_texts
-    common = pa.record_batch({"word": words, "count": counts, "ids": word_ids})
+    common = pa.record_batch({"word": words, "count": counts, "ids": encoder.word_ids(words)})
     return _TaskModel(tokenizer, Network(design, token_counts), common, encoder.end_id)
 
 

@@ -39,11 +39,11 @@ class WordEncoder:
         known_words: pa.Array = pa.array([], pa.string()),
         known_ids: pa.Array = pa.array([], pa.list_(pa.int32())),
     ):
-        self._encode_words, self.end_id = encode_words, end_id
+        self.encode_words, self.end_id = encode_words, end_id
         self._words, self._ids = known_words, known_ids
 
     def _encode(self, words: pa.Array) -> pa.Array:
-        ids, offsets = self._encode_words(words.to_numpy(zero_copy_only=False).tolist())
+        ids, offsets = self.encode_words(words.to_numpy(zero_copy_only=False).tolist())
         return as_list_array(ids.astype(np.int32), offsets)
 
     def word_ids(self, words: pa.Array) -> pa.Array:

@@ -6,13 +6,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from assayer.llm import language_model
 from assayer.llm.attention import Design, Network
 from assayer.llm.jobs import SCORING_TOKENIZER, language_model_scores
 from assayer.llm.language_model import count_vocabulary, encode_texts, score_texts, train_language_model
-from assayer.llm.words import offsets_of
+from assayer.llm.words import Words, offsets_of
 from tests.llm.corpus import ODD_ROWS, documents, prose, words
 from tests.support import assert_same_rows, read_rows
 
@@ -106,6 +107,15 @@ def test_word_scores_are_exact_for_common_rare_and_unknown_words(spark, many_sli
     assert dict(found)[9001] == pytest.approx(dict(found)[9002]) == pytest.approx(dict(found)[9003])
 
 
+def test_subwords_of_rare_and_long_words_shape_the_output_tree(spark, many_slices, monkeypatch):
+    monkeypatch.setattr(language_model, "COMMON_WORDS", 20)
+    monkeypatch.setattr(language_model, "Network", lambda _, token_counts: token_counts)
+    rows = [(number, prose(number, 40).title()) for number in range(40)] + ODD_ROWS
+    model = count_vocabulary(documents(spark, rows), SCORING_TOKENIZER).shared.value
+    ids, _ = model.encoder.text_ids(Words.of(pa.array([text for _, text in rows]), lower=True))
+    np.testing.assert_allclose(model.network, np.bincount(ids) + 0.01)
+
+
 def test_word_order_is_learned_and_carries_over_to_held_out_texts(spark):
     cycle = "one two three four five six seven eight nine ten".split() * 30
     rows = [(number, " ".join(cycle[number % 10 :])) for number in range(200)]
