@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assayer.operators.joins import broadcast_or_hashed
+
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """Only the id, as a long, and the text."""
@@ -19,12 +21,13 @@ def boxed(docs: DataFrame) -> DataFrame:
     return docs.select(identity(), F.struct("*").alias("row"))
 
 
-def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
+def with_findings(docs: DataFrame, findings: DataFrame, stored: bool = False) -> DataFrame:
     """The boxed documents with the columns of `findings`, which has at most one row per `doc`.
 
-    The findings are hashed partition by partition, so the texts are shuffled once and never sorted.
+    The findings are hashed partition by partition, so the texts are shuffled once and never sorted. Findings that
+    are `stored` can be measured; if they are few they are broadcast, and the texts stay where they are.
     """
-    return boxed(docs).join(findings.hint("shuffle_hash"), "doc", "left")
+    return boxed(docs).join(broadcast_or_hashed(findings) if stored else findings.hint("shuffle_hash"), "doc", "left")
 
 
 def unboxed(frame: DataFrame, **results: Column) -> DataFrame:

@@ -118,7 +118,7 @@ def _merged_spans(matches: DataFrame) -> DataFrame:
 
 def _repeated_spans(texts: DataFrame, min_words: int, shard_words: int) -> DataFrame:
     with scratch_tables(texts.sparkSession) as store:
-        wanted = texts.join(store(_requests(texts, min_words, shard_words, store)).hint("shuffle_hash"), "doc_id")
+        wanted = texts.join(joins.broadcast_or_hashed(store(_requests(texts, min_words, shard_words, store))), "doc_id")
         wanted = wanted.select(identity(), F.col("text").cast("binary"), "stretches")
         columns = "is_reference boolean, shard long, start int, n_words long, words binary"
         passages = store(expand_rows(wanted, ["doc"], ["text", "stretches"], _cut_passages, columns))
@@ -144,8 +144,10 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, shard_words:
     if min(min_words, shard_words) < 1:
         raise ValueError("min_words and shard_words must be at least 1.")
     text, spans = F.col("row.text"), F.col("spans")
-    found = with_findings(docs, _repeated_spans(texts_of(docs), min_words, shard_words))
-    found = found.withColumn("words", F.when(spans.isNotNull(), F.regexp_extract_all(text, F.lit(_WORD_WITH_SPACE), 0)))
+    found = with_findings(docs, _repeated_spans(texts_of(docs), min_words, shard_words), stored=True)
+    words = F.when(spans.isNotNull(), F.regexp_extract_all(text, F.lit(_WORD_WITH_SPACE), 0))
+    # The explode keeps Spark from copying the split into later filters, where it would run once for every span.
+    found = found.withColumn("words", F.explode(F.array(words)))
     return unboxed(
         found,
         text=F.when(spans.isNull(), text).otherwise(F.array_join(outside_spans(F.col("words"), spans), "")),

@@ -85,5 +85,14 @@ def test_the_rest_of_a_text_keeps_its_spacing(spark):
     assert_extras_kept(cleaned)
 
 
+def test_few_findings_move_no_text_and_a_later_filter_splits_none_again(spark, many_slices, capsys):
+    docs = documents(spark, [(1, "a b c d"), (2, "x a b c y b c d"), (3, "b c d")]).localCheckpoint()
+    filled = remove_repeated_passages(docs, min_words=3).where("text != ''").select("doc_id", "text")
+    filled.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("regexp_extract_all") == 1 and "Exchange hashpartitioning" not in plan
+    assert_same_rows(filled, [(1, "a b c d"), (2, "x y ")])
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
