@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.ml import Pipeline
 
+from assayer.models import classifiers
 from assayer.models.base import load_model, save_model
 from assayer.models.boosting import BoostedTrees
 from assayer.models.classifiers import Forest, GaussianNaiveBayes, KernelSvm, Softmax
@@ -135,6 +136,21 @@ def test_a_forest_learns_a_signal_deeper_than_eight_levels(spark):
     assert mistakes() == 0 < mistakes(max_depth=8)
 
 
+def _three_classes(spark):
+    columns = ["id % 17 / 4 AS x", "hash(id) % 50 AS y", "int((id % 17 + pmod(hash(id, 1), 9)) / 9) AS label"]
+    return spark.range(900, numPartitions=1).selectExpr("id", *columns)
+
+
+def test_a_large_forest_leaves_memory_and_scores_the_same(spark, monkeypatch):
+    frame, forest = _three_classes(spark), Forest(["x", "y"], "label", trees=5, groves=2)
+    held = forest.fit(frame)
+    monkeypatch.setattr(classifiers, "HELD_NODES", 10)
+    packed = forest.fit(frame)
+    assert isinstance(packed, classifiers.PackedForest) and packed.trees.count() == 5
+    assert_same_rows(packed.transform(frame), tuples(held.transform(frame)))
+    assert classifiers.feature_importances(packed) == pytest.approx(classifiers.feature_importances(held))
+
+
 def test_a_frequent_value_keeps_its_indicator_at_any_share(spark):
     tickets = "CASE WHEN id < 20 THEN 'crew' WHEN id % 2 = 0 THEN string(id) END AS ticket"
     frame = spark.range(20_000, numPartitions=2).selectExpr(tickets, "1.0 AS fare", "int(id < 20) AS label")
