@@ -151,6 +151,16 @@ def test_a_large_forest_leaves_memory_and_scores_the_same(spark, monkeypatch):
     assert classifiers.feature_importances(packed) == pytest.approx(classifiers.feature_importances(held))
 
 
+def test_a_forest_of_merged_rows_gives_every_row_its_weight(spark):
+    frame = spark.range(20_000).selectExpr("id % 2 AS x", "int(id % 20 < IF(id % 2 = 0, 4, 16)) AS label")
+    forest = Forest(["x"], "label", trees=200, groves=1)
+    parts = forest._weighted(frame.groupBy("x", "label").count().withColumnRenamed("count", "_weight")).toPandas()
+    assert len(parts) == 48 and parts["_weight"].sum() == pytest.approx(20_000)
+    model = forest.fit(frame)
+    shares = dict(model.transform(frame.select("x").distinct()).select("x", model.probability_of(1)).collect())
+    assert model.cuts == [[0.5]] and shares == pytest.approx({0: 0.2, 1: 0.8}, abs=0.03)
+
+
 def test_a_frequent_value_keeps_its_indicator_at_any_share(spark):
     tickets = "CASE WHEN id < 20 THEN 'crew' WHEN id % 2 = 0 THEN string(id) END AS ticket"
     frame = spark.range(20_000, numPartitions=2).selectExpr(tickets, "1.0 AS fare", "int(id < 20) AS label")
