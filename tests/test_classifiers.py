@@ -161,6 +161,13 @@ def test_a_forest_of_merged_rows_gives_every_row_its_weight(spark):
     assert model.cuts == [[0.5]] and shares == pytest.approx({0: 0.2, 1: 0.8}, abs=0.03)
 
 
+@pytest.mark.parametrize(("trees", "depth"), [(1000, 12), (100, 15)])
+def test_groves_bound_the_growing_leaves_and_keep_every_tree(spark, trees, depth):
+    groves = [grove for grove, _ in Forest(["x"], "label", trees)._members(rows=10**7)]
+    assert sum(grove.getNumTrees() for grove in groves) == trees
+    assert all(grove.getMaxDepth() == depth and grove.getNumTrees() << depth <= 1 << 17 for grove in groves)
+
+
 def test_a_frequent_value_keeps_its_indicator_at_any_share(spark):
     tickets = "CASE WHEN id < 20 THEN 'crew' WHEN id % 2 = 0 THEN string(id) END AS ticket"
     frame = spark.range(20_000, numPartitions=2).selectExpr(tickets, "1.0 AS fare", "int(id < 20) AS label")
