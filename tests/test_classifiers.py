@@ -168,6 +168,17 @@ def test_groves_bound_the_growing_leaves_and_keep_every_tree(spark, trees, depth
     assert all(grove.getMaxDepth() == depth and grove.getNumTrees() << depth <= 1 << 17 for grove in groves)
 
 
+def test_a_large_forest_is_stored_and_reloaded_as_a_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(classifiers, "HELD_NODES", 10)
+    monkeypatch.setattr(classifiers, "UNMERGED_ROWS", 100)
+    frame = _three_classes(spark)
+    model = Forest(["x", "y"], "label", trees=3, groves=2, bins=4).fit(frame)
+    save_model(spark, model, str(tmp_path))
+    (reloaded,) = load_model(spark, str(tmp_path)).stages
+    assert isinstance(reloaded, classifiers.PackedForest) and reloaded.cuts
+    assert sorted(reloaded.transform(frame).collect()) == sorted(model.transform(frame).collect())
+
+
 def test_a_frequent_value_keeps_its_indicator_at_any_share(spark):
     tickets = "CASE WHEN id < 20 THEN 'crew' WHEN id % 2 = 0 THEN string(id) END AS ticket"
     frame = spark.range(20_000, numPartitions=2).selectExpr(tickets, "1.0 AS fare", "int(id < 20) AS label")
