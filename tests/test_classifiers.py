@@ -179,6 +179,14 @@ def test_a_large_forest_is_stored_and_reloaded_as_a_table(spark, tmp_path, monke
     assert sorted(reloaded.transform(frame).collect()) == sorted(model.transform(frame).collect())
 
 
+def test_cross_validated_forests_of_merged_rows_score_every_row(spark, monkeypatch):
+    monkeypatch.setattr(classifiers, "HELD_NODES", 1)
+    monkeypatch.setattr(classifiers, "UNMERGED_ROWS", 100)
+    frame = spark.range(600, numPartitions=1).selectExpr("id % 5 AS x", "int(id % 5 > 2) AS label", "id % 2 AS fold")
+    folds = cross_validate(Forest(["x"], "label", trees=5, groves=1), frame, 2)
+    assert_same_rows(folds.select("fold", "n", "accuracy", "auc"), [(0, 300, 1.0, 1.0), (1, 300, 1.0, 1.0)])
+
+
 def test_a_frequent_value_keeps_its_indicator_at_any_share(spark):
     tickets = "CASE WHEN id < 20 THEN 'crew' WHEN id % 2 = 0 THEN string(id) END AS ticket"
     frame = spark.range(20_000, numPartitions=2).selectExpr(tickets, "1.0 AS fare", "int(id < 20) AS label")
