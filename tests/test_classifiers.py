@@ -81,6 +81,24 @@ def test_the_kernel_machine_learns_a_ring_from_much_repeated_rows(spark):
     assert (held.prediction == held.ring).mean() > 0.9
 
 
+def test_the_machines_of_a_large_table_train_in_turn_to_the_same_weights(spark, monkeypatch):
+    frame = spark.range(300, numPartitions=1).selectExpr("id / 100 AS x", "int(id / 100) AS label")
+    learner, fit, running, most = KernelSvm(["x"], "label", c=0.01, landmarks=4), KernelSvm._against_the_rest, [], []
+    together = learner.fit(frame)
+
+    def watched(*arguments):
+        running.append(arguments)
+        machine = fit(*arguments)
+        most.append(len(running))
+        running.pop()
+        return machine
+
+    monkeypatch.setattr(KernelSvm, "_against_the_rest", watched)
+    monkeypatch.setattr(classifiers, "_MOST_COPIED_VALUES", 1000, raising=False)
+    in_turn = learner.fit(frame)
+    assert most == [1, 1, 1] and (in_turn.weights, in_turn.intercepts) == (together.weights, together.intercepts)
+
+
 def test_the_kernel_machine_keeps_up_with_softmax_on_wines(spark, medium):
     keys, bands, x, _ = _components(medium)
     result = quality.wine_kernel_svm(spark, medium).toPandas().set_index("wine_id").loc[keys[pd.notna(bands)]]
