post_sentiment_report: compute the scores once for all tables

Symptom: Each output table went back to the saved posts or their scores, so the study kept parsing and scoring the same rows.
Evidence: On 612,000 posts the CSV was parsed four times, polarity was scored twice and the polarity table was scanned twice: 2,676,198 rows read.
Fix: Score once and store the result with its text for the word tables, in rows no wider than before; the grid and the sentiment counts share one sum of the scores.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 660 -> 626 s, shuffle 0.69 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 1.78 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2211 -> 2131 s, shuffle 3.99 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 19.38 -> 10.69 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 672 -> 680 s, shuffle 0.69 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 1.78 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -109,11 +109,20 @@ def describe_approximately(
 
 
 def counts_with_shares(
-    frame: DataFrame, keys: Sequence[str], by: Sequence[str] = (), name: str = "n", **figures: Column
+    frame: DataFrame,
+    keys: Sequence[str],
+    by: Sequence[str] = (),
+    name: str = "n",
+    counted_in: str | None = None,
+    **figures: Column,
 ) -> DataFrame:
-    """Rows per combination of `keys`, their `share` of the `by` group, and any further aggregates."""
+    """Rows per combination of `keys`, their `share` of the `by` group, and any further aggregates.
+
+    If each row of `frame` stands for several, `counted_in` names the column that tells how many.
+    """
+    rows = F.sum(named(counted_in)) if counted_in else F.count("*")
     aggregates = [figure.alias(title) for title, figure in figures.items()]
-    counts = materialize(frame.groupBy(*all_named([*by, *keys])).agg(F.count("*").alias(name), *aggregates))
+    counts = materialize(frame.groupBy(*all_named([*by, *keys])).agg(rows.alias(name), *aggregates))
     share = (named(name) / F.col("_total")).alias("share")
     return with_totals(counts, by, _total=F.sum(named(name))).select(*all_named([*by, *keys, name]), share, *figures)
 

@@ -63,9 +63,11 @@ def polarity_scores(
     negated = F.col("_previous.is_negation") | F.col("_before_intensifier.is_negation")
     polarity = clipped(F.col("_own.polarity") * scale, -1.0, 1.0) * F.when(negated, _NEGATED_POLARITY).otherwise(1.0)
     subjectivity = F.when(is_hit, clipped(F.coalesce("_own.subjectivity", F.lit(0.0)) * scale, 0.0, 1.0))
-    without_hits = F.when(F.bool_or("_has_text"), 0.0)
+    # Spark sorts the rows to group them when texts are kept, so they stay narrow: no flag where the text tells.
+    has_text = named(text).isNotNull() if keep_text else F.col("_has_text")
+    without_hits = F.when(F.bool_or(has_text), 0.0)
     scores = rows.groupBy(*all_named(keys)).agg(
-        F.count_if(is_hit).cast("int").alias("hits"),
+        F.count("_own.polarity").cast("int").alias("hits"),
         F.coalesce(F.avg(polarity), without_hits).alias("polarity"),
         F.coalesce(F.avg(subjectivity), without_hits).alias("subjectivity"),
         *[F.max(named(text)).alias(text)] * keep_text,

@@ -19,7 +19,7 @@ from assayer.sources.delimited import write_csv
 from assayer.sources.tables import read_table, write_table, write_tables
 from assayer.streaming.feeds import first_arrivals, follow_table
 from assayer.streaming.upserts import keep_totals
-from assayer.workspace import output_folder
+from assayer.workspace import materialize, output_folder
 
 TOPICS = (
     Search("@QuorvaneAir", since="2022-01-01"),
@@ -47,9 +47,14 @@ def _corpus(spark: SparkSession, source: str) -> DataFrame:
     return _with_cleaned(read_table(spark, source, "posts").select("post_id", "content").dropDuplicates(["post_id"]))
 
 
-def _opinions(posts: DataFrame, keys: list[str], lexicon: DataFrame) -> DataFrame:
-    """The cleaned text and `sentiment` of the positive and negative posts."""
-    return polarity_scores(posts, keys, "cleaned", lexicon, keep_text=True).where(F.col("polarity") != 0)
+def _scored(posts: DataFrame, keys: list[str], lexicon: DataFrame) -> DataFrame:
+    """The scores and `sentiment` of every post, with its cleaned text."""
+    return polarity_scores(posts, keys, "cleaned", lexicon, keep_text=True)
+
+
+def _opinions(scored: DataFrame) -> DataFrame:
+    """The positive and the negative posts."""
+    return scored.where(F.col("polarity") != 0)
 
 
 @job
@@ -100,7 +105,7 @@ def post_period_comparison(
 def sentiment_term_weights(spark: SparkSession, source: str, k: int = 200) -> DataFrame:
     """The weighted terms behind the word clouds of the positive and of the negative posts."""
     lexicon = _lexicon(spark, source)
-    opinions = _opinions(_corpus(spark, source), ["post_id"], lexicon)
+    opinions = _opinions(_scored(_corpus(spark, source), ["post_id"], lexicon))
     return term_weights(opinions, "cleaned", lexicon.where("is_stop"), k, by=["sentiment"])
 
 
@@ -108,7 +113,7 @@ def sentiment_term_weights(spark: SparkSession, source: str, k: int = 200) -> Da
 def sentiment_collocations(spark: SparkSession, source: str, threshold: float = 30.0) -> DataFrame:
     """The two-word phrases that belong together in the positive and in the negative posts."""
     lexicon = _lexicon(spark, source)
-    opinions = _opinions(_corpus(spark, source), ["post_id"], lexicon)
+    opinions = _opinions(_scored(_corpus(spark, source), ["post_id"], lexicon))
     return collocations(opinions, "cleaned", lexicon.where("is_stop"), ["sentiment"], threshold)
 
 
@@ -153,20 +158,23 @@ def post_sentiment_report(
     keys, stop_words = ["topic", "post_id"], lexicon.where("is_stop")
     hits = find_posts(read_table(spark, source, "posts"), topics).withColumnRenamed("search", "topic")
     texts = write_csv(_with_cleaned(hits.select(*keys, "content")), f"{folder}/texts", partition_by=["topic"])
-    scores = write_table(polarity_scores(texts, keys, "cleaned", lexicon), f"{folder}/polarity")
+    scored = materialize(_scored(texts, keys, lexicon))
+    scores = write_table(scored.drop("cleaned"), f"{folder}/polarity")
 
-    grid = scores.groupBy(
+    # One pass over the scores gives the few cells from which both the grid and the sentiments add up.
+    cells = scores.groupBy(
         "topic",
+        "sentiment",
         bin_of(F.col("polarity"), -1.0, 1.0, _GRID_BINS).alias("polarity_bin"),
         bin_of(F.col("subjectivity"), 0.0, 1.0, _GRID_BINS).alias("subjectivity_bin"),
-    ).agg(F.count("*").alias("posts"))
-    means = {"mean_polarity": F.avg("polarity"), "mean_subjectivity": F.avg("subjectivity")}
-    opinions = _opinions(texts, keys, lexicon)
+    ).agg(F.count("*").alias("posts"), F.sum("polarity").alias("polarity"), F.sum("subjectivity").alias("subjectivity"))
+    cells, posts = materialize(cells), F.sum("posts")
+    means = {"mean_polarity": F.sum("polarity") / posts, "mean_subjectivity": F.sum("subjectivity") / posts}
     report = {
-        "sentiments": counts_with_shares(scores, ["sentiment"], by=["topic"], name="posts", **means),
-        "polarity_grid": grid,
-        "term_weights": partial(term_weights, opinions, "cleaned", stop_words, by=["topic", "sentiment"]),
-        "top_stems": top_stems(texts, "cleaned", stop_words, by=["topic"]),
+        "sentiments": counts_with_shares(cells, ["sentiment"], by=["topic"], name="posts", counted_in="posts", **means),
+        "polarity_grid": cells.groupBy("topic", "polarity_bin", "subjectivity_bin").agg(posts.alias("posts")),
+        "term_weights": partial(term_weights, _opinions(scored), "cleaned", stop_words, by=["topic", "sentiment"]),
+        "top_stems": top_stems(scored, "cleaned", stop_words, by=["topic"]),
         "valence": valence_scores(texts, keys, "content", lexicon),
     }
     return write_tables(spark, folder, report)["sentiments"]

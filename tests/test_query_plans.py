@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
@@ -92,6 +93,21 @@ def test_posts_are_read_and_shuffled_once_for_their_opinions(spark, small, many_
     assert "Python" not in plans
 
 
+def test_the_sentiment_study_scores_and_sums_its_posts_once(spark, small, all_plans, monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def recorded(writer, *arguments, **options):
+        all_plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    JOBS["post_sentiment_report"](spark, small)
+    plans = "".join(all_plans)
+    assert sum("intensity" in plan for plan in all_plans) == 1
+    assert plans.count("FileScan csv") == 2, "one reload for polarity and one for valence"
+    assert plans.count("FileScan parquet [topic") == 1
+
+
 def test_tracking_needs_no_python(spark, small, all_plans):
     tracks = follow(detected_observations(read_table(spark, small, "video_frames")), block_frames=8)
     assert not re.search("Python|MapInArrow", "".join([physical_plan(tracks), *all_plans]))

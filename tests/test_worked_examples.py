@@ -85,6 +85,28 @@ def test_collocations(spark, tmp_path):
     assert_same_rows(JOBS["sentiment_collocations"](spark, _posts(tmp_path, texts)), expected)
 
 
+def test_the_sentiment_study_on_null_empty_and_repeated_posts(spark, tmp_path):
+    rows = [(1, "good tea"), (1, "good tea"), (2, "good tea"), (3, "the tea"), (4, None), (5, ""), (6, "@tea")]
+    rows += [(None, "bad tea's"), (None, "bad tea's")]
+    posts = [{"post_id": key, "posted_at": _day(1), "content": text, "username": "bot"} for key, text in rows]
+    source, output = write_source(tmp_path / "in", posts=posts, lexicon=LEXICON), tmp_path / "out"
+    report = JOBS["post_sentiment_report"](spark, source, str(output), [Search("from:bot", name="all")])
+
+    def written(name):
+        return spark.read.parquet(str(output / name)).drop("topic")
+
+    good, neutral, bad = (0.5, 0.25), (0.0, 0.0), (-0.75, 0.0)
+    shares = [("Positive", 2, 2 / 7, *good), ("Neutral", 3, 3 / 7, *neutral), ("Negative", 1, 1 / 7, *bad)]
+    assert_same_rows(report.drop("topic"), [*shares, (None, 1, 1 / 7, None, None)])
+    scores = [(key, 1, *good, "Positive") for key in (1, 2)] + [(key, 0, *neutral, "Neutral") for key in (3, 5, 6)]
+    assert_same_rows(written("polarity"), [*scores, (4, 0, None, None, None), (None, 1, *bad, "Negative")])
+    assert_same_rows(written("top_stems"), [(1, "tea", 4), (2, "good", 2), (3, "bad", 1)])
+    assert_same_rows(written("polarity_grid"), [(15, 5, 2), (10, 0, 3), (2, 0, 1), (None, None, 1)])
+    terms = [("Positive", 1, "good", 2), ("Positive", 2, "tea", 2)]
+    terms += [("Negative", 1, "bad", 1), ("Negative", 2, "tea", 1)]
+    assert_same_rows(written("term_weights"), [(*term, 1.0) for term in terms])
+
+
 def test_searches_that_share_a_term(spark, tmp_path):
     rows = [(1, _day(5, 23), "tea"), (2, _day(6), "Tea!"), (3, _day(6), "#tea")]
     rows += [(4, _day(7), "tea"), (5, _day(6), "tea_")]
