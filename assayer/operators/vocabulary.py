@@ -1,10 +1,10 @@
 """Word statistics of a corpus: stems, word-cloud weights and collocations.
 
-`stop_words` is a table with a `word` column. Occurrences are counted before anything is stemmed,
-ranked or joined, so a very common word costs no more than a rare one.
+`stop_words` is a table with a `word` column; pass it through `broadcast_if_small`. Occurrences are counted
+before anything is stemmed, ranked or shuffled, so a very common word costs no more than a rare one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +16,9 @@ from assayer.operators.joins import salted_join, with_totals
 from assayer.operators.ordering import top_k
 from assayer.workspace import materialize
 
+MOST_LISTED_WORDS = 10_000
+MOST_COMMON_TERMS = 10_000
+
 
 def _count(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*all_named(keys)).agg(F.count("*").alias("occurrences"))
@@ -25,7 +28,15 @@ def _add_up(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.groupBy(*all_named(keys)).agg(F.sum("occurrences").alias("occurrences"))
 
 
-def _without(rows: DataFrame, column: str, stop_words: DataFrame) -> DataFrame:
+def _listed_if_few(stop_words: DataFrame) -> DataFrame | list[str]:
+    """The stop words as a list if they are few: a filter on it takes less of a task's memory than a join."""
+    found = stop_words.select("word").dropna().limit(MOST_LISTED_WORDS + 1).collect()
+    return [word for (word,) in found] if len(found) <= MOST_LISTED_WORDS else stop_words
+
+
+def _without(rows: DataFrame, column: str, stop_words: DataFrame | list[str]) -> DataFrame:
+    if isinstance(stop_words, list):
+        return rows.where(~F.col(column).isin(stop_words))
     return rows.join(stop_words.select(F.col("word").alias(column)), column, "left_anti")
 
 
@@ -61,15 +72,13 @@ def compare_stems(texts: DataFrame, text: str, stop_words: DataFrame, by: str, g
     return table.select("*", *named_shares, F.try_divide(shares[0], shares[-1]).alias("lift"))
 
 
-def _as_terms(counts: DataFrame, columns: Sequence[str], by: Sequence[str], stop_words: DataFrame) -> DataFrame:
-    """Merge possessives into their word, and drop stop words, numbers and single characters."""
-    # Storing the counts keeps Spark from moving these filters ahead of the counting.
-    counts = materialize(counts)
+def _as_terms(rows: DataFrame, columns: Sequence[str], stop_words: DataFrame | list[str]) -> DataFrame:
+    """Turn possessives into their word, and drop the rows with stop words, numbers and single characters."""
     for column in columns:
-        counts = counts.withColumn(column, F.regexp_replace(column, r"'s\z", ""))
-        counts = counts.where((F.length(column) >= 2) & F.col(column).rlike(r"\P{Nd}"))
-        counts = _without(counts, column, stop_words)
-    return _add_up(counts, [*by, *columns])
+        word = F.col(column)
+        rows = rows.withColumn(column, F.when(word.endswith("'s"), F.left(word, F.length(word) - 2)).otherwise(word))
+        rows = _without(rows, column, stop_words).where((F.length(word) >= 2) & word.rlike(r"\P{Nd}"))
+    return rows
 
 
 def term_weights(
@@ -77,7 +86,8 @@ def term_weights(
 ) -> DataFrame:
     """The `k` commonest terms with their `weight`: occurrences relative to the commonest term's."""
     counts = _count(texts.select(*all_named(by), F.explode(words(named(text))).alias("term")), [*by, "term"])
-    terms = _as_terms(counts, ["term"], by, stop_words)
+    # Storing the counts keeps Spark from moving the filters ahead of the counting.
+    terms = _add_up(_as_terms(materialize(counts), ["term"], stop_words), [*by, "term"])
     ranked = top_k(terms, k, [F.desc("occurrences"), F.col("term")], by)
     weight = F.col("occurrences") / F.max("occurrences").over(Window.partitionBy(*all_named(by)))
     return ranked.select(*all_named(by), "rank", "term", "occurrences", weight.alias("weight"))
@@ -87,29 +97,52 @@ def _evidence(observed: Column, row: Column, column: Column, total: Column) -> C
     return F.when(observed > 0, observed * F.log(observed / row * total / column)).otherwise(0.0)
 
 
-def collocations(
-    texts: DataFrame, text: str, stop_words: DataFrame, by: Sequence[str] = (), threshold: float = 30.0
-) -> DataFrame:
-    """Adjacent terms that occur together far more often than chance, by Dunning's likelihood ratio."""
-    split = texts.select(*all_named(by), words(named(text)).alias("words"))
-    adjacent = split.select("*", F.posexplode_outer("words").alias("place", "second_term")).where("place > 0")
-    pair = ["first_term", "second_term"]
-    counts = _count(adjacent.withColumn("first_term", F.expr("words[place - 1]")), [*by, *pair])
-    pairs = materialize(_as_terms(counts, pair, by, stop_words))
-
-    margins = with_totals(pairs, by, total=F.sum("occurrences"))
-    for term in pair:
-        totals = _add_up(pairs, [*by, term]).withColumnRenamed("occurrences", f"{term}_total")
-        margins = salted_join(margins, totals, [*by, term], weight=f"{term}_total")
-
+def _attracted(margins: DataFrame, first: Column, second: Column, threshold: float) -> DataFrame:
+    """The pairs that occur more often than the totals of their terms suggest, with a ratio above `threshold`."""
     both, total = F.col("occurrences"), F.col("total")
-    first, second = F.col("first_term_total"), F.col("second_term_total")
     ratio = 2 * (
         _evidence(both, first, second, total)
         + _evidence(first - both, first, total - second, total)
         + _evidence(second - both, total - first, second, total)
         + _evidence(total - first - second + both, total - first, total - second, total)
     )
-    attracted = margins.where(both / first > second / total)
-    scored = attracted.select(*all_named(by), *pair, "occurrences", ratio.alias("likelihood_ratio"))
+    scored = margins.where(both / first > second / total).withColumn("likelihood_ratio", ratio)
     return scored.where(F.col("likelihood_ratio") > threshold)
+
+
+def _candidates(pairs: DataFrame, totals: Mapping[str, DataFrame], by: Sequence[str], threshold: float) -> DataFrame:
+    """The pairs that may pass `threshold`, with their group's `total`.
+
+    A pair's ratio only falls as its terms get commoner. So the pair is tried with the true totals of common
+    terms, and for any other term with the least possible total: the pair's own occurrences.
+    """
+    (all_pairs,) = pairs.agg(F.sum("occurrences")).first()
+    margins = with_totals(pairs, by, total=F.sum("occurrences"))
+    for term, counts in totals.items():
+        # At most MOST_COMMON_TERMS terms can hold this share of all pairs, which bounds the broadcast.
+        common = counts.where(F.col(f"{term}_total") > (all_pairs or 0) / MOST_COMMON_TERMS)
+        margins = margins.join(F.broadcast(common), [*by, term], "left")
+    first, second = (F.coalesce(f"{term}_total", "occurrences") for term in totals)
+    return _attracted(margins, first, second, threshold).select(*all_named(pairs.columns), "total")
+
+
+def collocations(
+    texts: DataFrame, text: str, stop_words: DataFrame, by: Sequence[str] = (), threshold: float = 30.0
+) -> DataFrame:
+    """Adjacent terms that occur together far more often than chance, by Dunning's likelihood ratio."""
+    split = texts.select(*all_named(by), words(named(text)).alias("words"))
+    adjacent = split.select("*", F.posexplode_outer("words").alias("place", "second_term")).where("place > 0")
+    pair = ["first_term", "second_term"]
+    adjacent = adjacent.withColumn("first_term", F.expr("words[place - 1]"))
+    # Many distinct pairs hold a word that is no term, so those go before the counts are shuffled.
+    pairs = materialize(_count(_as_terms(adjacent, pair, _listed_if_few(stop_words)), [*by, *pair]))
+    totals = {
+        term: materialize(_add_up(pairs, [*by, term]).withColumnRenamed("occurrences", f"{term}_total"))
+        for term in pair
+    }
+
+    margins = _candidates(pairs, totals, by, threshold)
+    for term in pair:
+        margins = salted_join(margins, totals[term], [*by, term], weight=f"{term}_total")
+    scored = _attracted(margins, F.col("first_term_total"), F.col("second_term_total"), threshold)
+    return scored.select(*all_named(by), *pair, "occurrences", "likelihood_ratio")

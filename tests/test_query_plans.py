@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from assayer.catalog import all_jobs
-from assayer.operators import joins
+from assayer.operators import joins, vocabulary
 from assayer.operators.tracking import detected_observations, follow
 from assayer.sources.tables import read_table
 from tests.support import physical_plan, write_source
@@ -93,6 +93,27 @@ def test_posts_are_read_and_shuffled_once_for_their_opinions(spark, small, many_
     assert "Python" not in plans
 
 
+def test_word_pairs_are_filtered_before_their_counts_are_shuffled(spark, small, many_slices, all_plans):
+    result = physical_plan(JOBS["sentiment_collocations"](spark, small))
+    by_pair = r"hashpartitioning\(sentiment#\d+, first_term#\d+, second_term#"
+    (counting,) = [plan for plan in [*all_plans, result] if re.search(by_pair, plan)]
+    _, before_the_shuffle = re.split(by_pair, counting)
+    assert "INSET" in before_the_shuffle and "LeftAnti" not in counting
+    assert "Aggregate" not in result
+
+
+def test_pairs_that_cannot_pass_are_not_joined_to_their_totals(spark, small, monkeypatch):
+    joined = []
+
+    def recorded(pairs, *arguments, **options):
+        joined.append(pairs.count())
+        return joins.salted_join(pairs, *arguments, **options)
+
+    monkeypatch.setattr(vocabulary, "salted_join", recorded)
+    found = JOBS["sentiment_collocations"](spark, small).count()
+    assert found and joined == [found, found]
+
+
 def test_the_sentiment_study_scores_and_sums_its_posts_once(spark, small, all_plans, monkeypatch):
     write = DataFrameWriter.parquet
 
